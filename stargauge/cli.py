@@ -1,0 +1,243 @@
+"""The command line: ``python -m stargauge <command>``. A failed job exits with status 1."""
+
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from stargauge.jobs import loading, merges, rating_reports, review_reports, training
+from stargauge.plans.ratings.audiences import enrich_ratings
+from stargauge.plans.ratings.inputs import MIN_RATINGS
+from stargauge.plans.reviews.words import TOP_WORDS
+from stargauge.queries.catalog import all_queries
+from stargauge.session import build_session
+from stargauge.sources.lines import read_lines, stream_lines
+from stargauge.sources.reviews import stream_review_csv
+from stargauge.sources.versioned import VersionedTable
+from stargauge.sources.warehouse import read_table, read_tables, stream_table
+from stargauge.streaming import ratings as rating_streams
+from stargauge.streaming import reviews as review_streams
+from stargauge.streaming.runner import StreamJob
+
+Arguments = argparse.Namespace
+
+# Each stream's function, what arrives in its input folder, and the stored tables it needs.
+_STREAMS = {
+    "movie-stats": (rating_streams.keep_movie_stats, "rating_lines", ["movies"]),
+    "genre-daily": (rating_streams.keep_genre_daily_ratings, "ratings", ["movies"]),
+    "audiences": (rating_streams.keep_audience_ratings, "ratings", ["users"]),
+    "one-vote": (rating_streams.keep_one_vote_per_user, "ratings", []),
+    "trending": (rating_streams.keep_trending_movies, "ratings", []),
+    "sittings": (rating_streams.keep_rating_sittings, "ratings", []),
+    "top-words": (review_streams.keep_top_words_by_category, "review_files", ["stopwords"]),
+    "aspect-counts": (review_streams.keep_aspect_sentiment_counts, "reviews", ["stopwords"]),
+}
+
+_MODELS = {
+    "ratings": (training.train_rating_model, ["ratings", "movies"]),
+    "recommender": (training.train_recommender, ["ratings"]),
+    "segments": (training.train_segments, ["ratings", "movies"]),
+    "sentiment": (training.train_sentiment_model, ["reviews", "stopwords"]),
+    "categories": (training.train_category_tagger, ["reviews", "stopwords"]),
+}
+
+# How each merged table is started from the stored history.
+_MERGE_STARTS = {
+    "movies": (merges.store_movies, ["movies"]),
+    "users": (merges.store_users, ["users"]),
+    "latest-ratings": (merges.store_latest_ratings, ["ratings"]),
+    "movie-stats": (merges.store_movie_stats, ["ratings"]),
+    "cleaned-reviews": (merges.store_cleaned_reviews, ["reviews", "stopwords"]),
+}
+
+
+def _rating_reports(spark: SparkSession, args: Arguments) -> None:
+    """Write rating reports from movie, rating and user files."""
+    delivery = rating_reports.RatingDelivery(args.movies, args.ratings, args.users or ())
+    rating_reports.write_rating_reports(
+        spark, delivery, args.output, args.only, args.strict, args.min_ratings
+    )
+
+
+def _clean_reviews(spark: SparkSession, args: Arguments) -> None:
+    """Clean review CSV files into OUTPUT/cleaned."""
+    review_reports.clean_review_files(spark, args.reviews, args.stopwords, args.output)
+
+
+def _report_cleaned(spark: SparkSession, args: Arguments) -> None:
+    """Write review outputs from a stored cleaned table."""
+    review_reports.report_on_cleaned(spark, args.cleaned, args.output, args.only, args.top)
+
+
+def _review_reports(spark: SparkSession, args: Arguments) -> None:
+    """Clean review CSV files and write the review outputs."""
+    review_reports.run_review_reports(
+        spark, args.reviews, args.stopwords, args.output, args.only, args.top
+    )
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Count each delivered file's lines by status, and set the unusable ones aside."""
+    given = {"movies": args.movies, "ratings": args.ratings, "users": args.users}
+    delivery = {source: read_lines(spark, paths) for source, paths in given.items() if paths}
+    if not delivery:
+        raise ValueError("name the movie, rating or user files to audit")
+    _emit(loading.audit_delivery(delivery, VersionedTable(spark, args.quarantine)), args)
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Append rating or review files that are not loaded yet to a table."""
+    table = VersionedTable(spark, args.table)
+    if args.kind == "ratings":
+        n_files = loading.load_ratings(table, _quarantine_of(spark, args), args.files)
+    else:
+        n_files = loading.load_review_files(table, args.files)
+    print(f"new files loaded: {n_files}")
+
+
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge delivered files into a table, which the first run starts from the history."""
+    table = VersionedTable(spark, args.table)
+    if not table.exists():
+        store, history = _MERGE_STARTS[args.kind]
+        store(table, *read_tables(spark, args.data, *history))
+    match args.kind:
+        case "movies":
+            merges.upsert_movies(table, args.files).groupBy("action").count().show()
+        case "users":
+            merged = merges.upsert_users(table, _quarantine_of(spark, args), args.files)
+            merged.groupBy("action").count().show()
+        case "latest-ratings":
+            merges.merge_latest_ratings(table, args.files)
+        case "movie-stats":
+            print(f"new files merged: {merges.refresh_movie_stats(table, args.files)}")
+        case "cleaned-reviews":
+            stopwords = read_table(spark, args.data, "stopwords")
+            print(f"new files merged: {merges.merge_cleaned_reviews(table, args.files, stopwords)}")
+
+
+def _enrich(spark: SparkSession, args: Arguments) -> None:
+    """Replace a table by every stored rating with its rater's audience and its title."""
+    enriched = enrich_ratings(*read_tables(spark, args.data, "ratings", "users", "movies"))
+    VersionedTable(spark, args.table).replace(enriched)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep the table OUTPUT/current up to date with the files that arrive in a folder."""
+    keep, arriving, static = _STREAMS[args.kind]
+    if static and not args.data:
+        raise ValueError(f"the {args.kind} stream needs --data for its {static[0]}")
+    match arriving:
+        case "rating_lines":
+            rows = stream_lines(spark, args.input, args.files_per_batch)
+        case "review_files":
+            rows = stream_review_csv(spark, args.input, args.files_per_batch)
+        case table:
+            rows = stream_table(spark, args.input, table, args.files_per_batch)
+    job = StreamJob(spark, args.output, args.interval)
+    keep(job, rows, *read_tables(spark, args.data, *static))
+    job.wait()
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a model into a new folder and print how it does on held-out data."""
+    train, tables = _MODELS[args.kind]
+    train(*read_tables(spark, args.data, *tables), args.output)
+    spark.read.parquet(f"{args.output}/report").show(truncate=False)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the ready-made queries over a data folder."""
+    _emit(all_queries()[args.name].run(spark, args.data), args)
+
+
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Print or export the current rows of a table that a job or stream keeps."""
+    _emit(VersionedTable(spark, args.table).read(), args)
+
+
+def _quarantine_of(spark: SparkSession, args: Arguments) -> VersionedTable:
+    return VersionedTable(spark, f"{args.table}/quarantine")
+
+
+def _emit(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stargauge", description="Rating and review analytics.")
+    parser.add_argument("--master", help="Spark master, such as local[8]")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the ready-made queries.")
+
+    def command(
+        name: str, run: Callable, folders: str, files: str = "", kinds: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        if kinds:
+            sub.add_argument("kind", choices=kinds)
+        for option in files.split():
+            is_required = not option.endswith("?")
+            sub.add_argument(option.rstrip("?"), nargs="+", required=is_required, metavar="PATH")
+        for option in folders.split():
+            sub.add_argument(option.rstrip("?"), required=not option.endswith("?"))
+        return sub
+
+    sub = command("rating-reports", _rating_reports, "--output", "--movies --ratings --users?")
+    names = rating_reports.REPORTS
+    sub.add_argument("--only", nargs="+", choices=names, default=names)
+    sub.add_argument("--strict", action="store_true", help="fail on an unreadable rating or age")
+    sub.add_argument("--min-ratings", type=int, default=MIN_RATINGS, help="for the best movie")
+
+    command("clean-reviews", _clean_reviews, "--output", "--reviews --stopwords")
+    for sub in (
+        command("report-cleaned", _report_cleaned, "--output", "--cleaned"),
+        command("review-reports", _review_reports, "--output", "--reviews --stopwords"),
+    ):
+        names = review_reports.OUTPUTS
+        sub.add_argument("--only", nargs="+", choices=names, default=names)
+        sub.add_argument("--top", type=int, default=TOP_WORDS, help="words per list")
+
+    command("load", _load, "--table", "--files", kinds=("ratings", "reviews"))
+    command("merge", _merge, "--table --data", "--files", kinds=list(_MERGE_STARTS))
+    command("enrich", _enrich, "--table --data")
+    command("train", _train, "--data --output", kinds=list(_MODELS))
+
+    sub = command("stream", _stream, "--input --output --data?", kinds=list(_STREAMS))
+    sub.add_argument("--files-per-batch", type=int, default=1000)
+    sub.add_argument("--interval", help="keep running, such as '1 minute'; else stop when caught up")
+
+    query = command("query", _query, "--data --output?")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    for sub in (
+        query,
+        command("audit", _audit, "--quarantine --output?", "--movies? --ratings? --users?"),
+        command("show", _show, "--table --output?"),
+    ):
+        sub.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name}: {query.summary}")
+        return 0
+    if any("=" not in setting for setting in args.conf):
+        parser.error("--conf takes KEY=VALUE")
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    try:
+        args.run(spark, args)
+    except (PySparkException, OSError, RuntimeError, ValueError) as error:
+        print(f"stargauge {args.command} failed: {error}", file=sys.stderr)
+        return 1
+    return 0
