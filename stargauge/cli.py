@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("stream", _stream, "--input --output --data?", kinds=list(_STREAMS))
     sub.add_argument("--files-per-batch", type=int, default=1000)
-    sub.add_argument("--interval", help="keep running, such as '1 minute'; else stop when caught up")
+    sub.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
 
     query = command("query", _query, "--data --output?")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")

@@ -27,11 +27,12 @@ def load_ratings(table: VersionedTable, quarantine: VersionedTable, offered: Pat
     Returns the number of files loaded; a file that was loaded before is skipped.
     """
     files = new_files(table, offered)
-    if not files:
+    if not files and table.exists():
         return 0
     text = lines.read_lines(table.spark, offered)
     # The quarantine goes first and keeps its own record, in case the run stops in between.
-    if unchecked := files.missing_from(quarantine):
+    unchecked = files.missing_from(quarantine)
+    if unchecked or not quarantine.exists():
         parsed = lines.parse_rating_lines(unchecked.select_from(text))
         unusable = lines.rejects(parsed, (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
         quarantine.append(unusable, unchecked.note())
@@ -42,7 +43,7 @@ def load_ratings(table: VersionedTable, quarantine: VersionedTable, offered: Pat
 def load_review_files(table: VersionedTable, offered: Paths) -> int:
     """Append the valid records of new CSV files to ``table``; return the number of files."""
     files = new_files(table, offered)
-    if files:
+    if files or not table.exists():
         records = files.select_from(read_review_csv(table.spark, offered))
         table.append(valid_reviews(records), files.note())
     return len(files)

@@ -28,7 +28,8 @@ def _one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _upsert_listing(table: VersionedTable, delivered: DataFrame, key: str) -> DataFrame:
-    merged = materialize(merge_by_key(table.read(), _one_row_per_id(delivered, key), [key]), "merged")
+    merged = merge_by_key(table.read(), _one_row_per_id(delivered, key), [key])
+    merged = materialize(merged, "merged")
     table.upsert(filter_by_label(merged, "action", INSERTED, UPDATED).drop("action"), [key])
     return merged
 

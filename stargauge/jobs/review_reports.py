@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.operators.sizing import spread_if_small
-from stargauge.plans.reviews.cleaning import clean_reviews, tokenize_cleaned, valid_reviews
-from stargauge.plans.reviews.reports import REVIEW_OUTPUTS
+from stargauge.plans.reviews.cleaning import clean_reviews, valid_reviews
+from stargauge.plans.reviews.reports import REVIEW_OUTPUTS, ReviewCounts, count_cleaned
 from stargauge.plans.reviews.words import TOP_WORDS
 from stargauge.scratch import materialize
 from stargauge.session import run_together
@@ -37,7 +37,7 @@ def clean_review_files(spark: SparkSession, reviews: Paths, stopwords: Paths, ou
 
 
 def write_review_outputs(
-    tokenized: DataFrame, folder: OutputFolder, names: Sequence[str] = OUTPUTS, k: int = TOP_WORDS
+    counts: ReviewCounts, folder: OutputFolder, names: Sequence[str] = OUTPUTS, k: int = TOP_WORDS
 ) -> dict[str, DataFrame]:
     """Write each named output that is not finished as comma-separated lines; return their rows.
 
@@ -46,13 +46,10 @@ def write_review_outputs(
     if unknown := set(names) - set(OUTPUTS):
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     pending = {name: REVIEW_OUTPUTS[name] for name in names if not folder.is_finished(name)}
-    needed = list({output.count for output in pending.values()})
-    stored = run_together(
-        tokenized.sparkSession,
-        *(partial(materialize, count(tokenized), "review-counts") for count in needed),
-    )
-    counts = dict(zip(needed, stored, strict=True))
-    rows = {name: output.derive(counts[output.count], k) for name, output in pending.items()}
+    needed = sorted({output.source for output in pending.values()})
+    stores = (partial(materialize, getattr(counts, source), source) for source in needed)
+    stored = dict(zip(needed, run_together(counts.words.sparkSession, *stores), strict=True))
+    rows = {name: output.derive(stored[output.source], k) for name, output in pending.items()}
     folder.produce_all(
         {name: partial(write_delimited, table, separator=",") for name, table in rows.items()}
     )
@@ -68,7 +65,7 @@ def report_on_cleaned(
 ) -> dict[str, DataFrame]:
     """Write the named outputs of a stored cleaned table, each to ``<output>/<name>``."""
     folder = OutputFolder(spark, output, input_signature(spark, cleaned, k=k))
-    return write_review_outputs(tokenize_cleaned(read_cleaned(spark, cleaned)), folder, names, k)
+    return write_review_outputs(count_cleaned(read_cleaned(spark, cleaned)), folder, names, k)
 
 
 def run_review_reports(

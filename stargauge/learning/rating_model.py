@@ -42,10 +42,8 @@ class RatingModel(TableModel):
             "movie-facts",
         )
         described = lookup(pairs, movie_facts, ["movie_id"])
-        users = materialize(
-            remaining_bias(described, ["user_id"], biases.mean, damping).toDF("user_id", "user_bias"),
-            "user-biases",
-        )
+        users = remaining_bias(described, ["user_id"], biases.mean, damping)
+        users = materialize(users.toDF("user_id", "user_bias"), "user-biases")
         by_genre = (
             lookup(described, users, ["user_id"], skew=KeySkew(pairs, ["user_id"]))
             .withColumn("bias", F.col("bias") + F.col("user_bias"))

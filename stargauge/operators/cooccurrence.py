@@ -157,8 +157,8 @@ def _tile_counter(min_common: int, pairs_per_pass: int) -> Callable[[pa.Table],
 
     def count_tile(tile: pa.Table) -> pa.Table:
         anchors, partners = pc.list_flatten(tile["anchors"]), pc.list_flatten(tile["partners"])
-        items = [*pc.struct_field(anchors, "item").chunks, *pc.struct_field(partners, "item").chunks]
-        items = pc.unique(pa.chunked_array(items)).sort()
+        names = (pc.struct_field(side, "item").combine_chunks() for side in (anchors, partners))
+        items = pc.unique(pa.chunked_array(names)).sort()
         width = len(items)
 
         def unpack(name, flat):

@@ -8,12 +8,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import count_by, sum_by
-from stargauge.operators.joins import KeySkew, lookup, repeated_lookup
+from stargauge.operators.aggregates import count_by
+from stargauge.operators.joins import KeySkew, RepeatedLookup, lookup
 from stargauge.scratch import materialize
 
 # Peeling usually ends within a few steps. If it lasts this long, it is following a chain.
 _STEPS_BETWEEN_CHAIN_CUTS = 6
+_ITERATIONS_PER_STORE = 2
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -104,15 +105,26 @@ def _with_dependent_chains(
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each ``node`` with its ``degree`` and its ``score``, starting from a score of 1."""
-    arcs = _both_directions(edges)
-    degrees = materialize(count_by(arcs, "node", name="degree"), "degrees")
-    scores = degrees.select("node", F.lit(1.0).alias("score"))
-    with repeated_lookup(materialize(lookup(arcs, degrees, ["node"]), "arcs"), ["node"]) as send:
-        for _ in range(iterations):
-            shares = send(scores).select(
-                F.col("other").alias("node"), (F.col("score") / F.col("degree")).alias("share")
-            )
-            score = (1 - damping) + damping * F.col("share")
-            scores = sum_by(shares, "node", column="share").select("node", score.alias("score"))
-        return materialize(degrees.join(scores, "node"), "scores")
+    """Each ``node`` with its ``degree`` and its ``score``, starting from a score of 1.
+
+    The nodes are numbered first, so that the iterations join and shuffle only integers.
+    """
+    nodes = count_by(_both_directions(edges), "node", name="degree")
+    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    numbered = edges
+    for end in ("a", "b"):
+        numbers = nodes.select(F.col("node").alias(end), F.col("number").alias(f"number_{end}"))
+        numbered = lookup(numbered, numbers, [end], skew=KeySkew(edges, [end]))
+    numbered = materialize(numbered.select("number_a", "number_b").toDF("a", "b"), "edges")
+
+    scores = nodes.select("number", "degree", F.lit(1.0).alias("score"))
+    target = F.col("to").alias("number")
+    share = (F.col("score") / F.col("degree")).alias("share")
+    score = ((1 - damping) + damping * F.sum("share")).alias("score")
+    with RepeatedLookup(_both_directions(numbered).toDF("number", "to"), ["number"]) as arcs:
+        for done in range(1, iterations + 1):
+            received = arcs.join(scores.select("number", share)).select(target, "share")
+            scores = received.groupBy("number").agg(F.count("*").alias("degree"), score)
+            if done % _ITERATIONS_PER_STORE == 0 or done == iterations:
+                scores = materialize(scores, "scores")
+    return nodes.join(scores.drop("degree"), "number").select("node", "degree", "score")

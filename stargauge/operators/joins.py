@@ -1,13 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.sizing import fits_broadcast, shuffle_partitions
+from stargauge.scratch import materialize
 
 SALT = "_salt"
 _N_SALTS = "_n_salts"
@@ -94,33 +95,46 @@ def lookup(
     return skew.scatter(facts).join(skew.replicate(dimension), skew.join_keys, how).drop(SALT)
 
 
-@contextmanager
-def repeated_lookup(
-    facts: DataFrame, keys: Sequence[str]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay out stored ``facts`` once, for a loop that joins them to changing values.
+class RepeatedLookup(AbstractContextManager):
+    """The inner join of stored ``facts`` to values that change in each iteration of a loop.
 
-    Yields the join as a function of the dimension. The facts are salted, partitioned, sorted
-    and cached, so each iteration shuffles only the dimension. Store the loop's result before
-    leaving the block, which drops the cache.
+    The values must always cover the same keys, so their size is checked once, on the first.
+    Small values are broadcast. For larger ones the facts are salted, partitioned, sorted and
+    cached, and each iteration shuffles only the values. Leaving the block drops the cache.
     """
-    skew = KeySkew(facts, keys)
-    laid_out = (
-        skew.scatter(facts)
-        .repartition(shuffle_partitions(facts.sparkSession), *skew.join_keys)
-        .sortWithinPartitions(*skew.join_keys)
-        .persist()
-    )
-
-    def join(dimension: DataFrame) -> DataFrame:
-        return laid_out.join(skew.replicate(dimension).hint("merge"), skew.join_keys).drop(SALT)
-
-    try:
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+        self._facts = facts
+        self._keys = list(keys)
+        self._skew = KeySkew(facts, keys)
+        self._is_measured = False
+        self._laid_out: DataFrame | None = None
+
+    def join(self, values: DataFrame) -> DataFrame:
+        if not self._is_measured:
+            self._is_measured = True
+            if not fits_broadcast(values):
+                values = materialize(values, "values")
+            if not fits_broadcast(values):
+                self._lay_out()
+        if self._laid_out is None:
+            return self._facts.join(F.broadcast(values), self._keys)
+        salted = self._skew.replicate(values).hint("merge")
+        return self._laid_out.join(salted, self._skew.join_keys).drop(SALT)
+
+    def _lay_out(self) -> None:
+        self._laid_out = (
+            self._skew.scatter(self._facts)
+            .repartition(shuffle_partitions(self._facts.sparkSession), *self._skew.join_keys)
+            .sortWithinPartitions(*self._skew.join_keys)
+            .persist()
+        )
         # The planner relies on a cached table's partitioning only once the cache is filled.
-        laid_out.count()
-        yield join
-    finally:
-        laid_out.unpersist()
+        self._laid_out.count()
+
+    def __exit__(self, *_: object) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
 
 
 def filter_by_keys(

@@ -75,7 +75,8 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     def rare_elements(side: str, least_share: Fraction) -> DataFrame:
         reach = F.col("left") + _extra_matches("size")
         renamed = (F.col(name).alias(f"{name}_{side}") for name in ("owner", "size", "left"))
-        return ordered.where(_at_least(reach, F.col("size"), least_share)).select("element", *renamed)
+        rare = ordered.where(_at_least(reach, F.col("size"), least_share))
+        return rare.select("element", *renamed)
 
     smaller = rare_elements("a", 2 * threshold / (1 + threshold))
     larger = rare_elements("b", threshold)

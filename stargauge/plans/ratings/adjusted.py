@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import mean_rating, merge_totals
 from stargauge.operators.graph import k_core
-from stargauge.operators.joins import lookup, repeated_lookup
+from stargauge.operators.joins import RepeatedLookup, lookup
 from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals
 from stargauge.scratch import materialize
 
@@ -33,13 +33,14 @@ def fit_movie_biases(pairs: DataFrame, iterations: int, damping: float) -> Movie
     mean = merge_totals(pairs).select(mean_rating()).first()[0] or 0.0
     movies = remaining_bias(pairs.withColumn("bias", F.lit(0.0)), ["movie_id"], mean, damping)
     with (
-        repeated_lookup(pairs, ["movie_id"]) as by_movie,
-        repeated_lookup(pairs, ["user_id"]) as by_user,
+        RepeatedLookup(pairs, ["movie_id"]) as by_movie,
+        RepeatedLookup(pairs, ["user_id"]) as by_user,
     ):
         for _ in range(iterations - 1):
-            users = remaining_bias(by_movie(movies), ["user_id"], mean, damping)
-            movies = remaining_bias(by_user(users), ["movie_id"], mean, damping)
-        return MovieBiases(mean, materialize(movies, "movie-biases"))
+            users = remaining_bias(by_movie.join(movies), ["user_id"], mean, damping)
+            movies = remaining_bias(by_user.join(users), ["movie_id"], mean, damping)
+            movies = materialize(movies, "movie-biases")
+    return MovieBiases(mean, movies)
 
 
 def debiased_movie_ratings(
@@ -74,13 +75,13 @@ def reputation_weighted_ratings(
 
     consensus = consensus_of(votes.withColumn("weight", F.lit(1.0)))
     with (
-        repeated_lookup(votes, ["movie_id"]) as by_movie,
-        repeated_lookup(votes, ["user_id"]) as by_user,
+        RepeatedLookup(votes, ["movie_id"]) as by_movie,
+        RepeatedLookup(votes, ["user_id"]) as by_user,
     ):
         for _ in range(iterations - 1):
-            weights = by_movie(consensus).groupBy("user_id").agg(reputation.alias("weight"))
-            consensus = consensus_of(by_user(weights))
-        return materialize(consensus, "consensus")
+            weights = by_movie.join(consensus).groupBy("user_id").agg(reputation.alias("weight"))
+            consensus = materialize(consensus_of(by_user.join(weights)), "consensus")
+    return consensus
 
 
 def well_supported_ratings(ratings: DataFrame, min_partners: int = MIN_RATINGS) -> DataFrame:

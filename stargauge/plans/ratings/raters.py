@@ -52,7 +52,9 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.min(standing)["genre"].alias("top_genre"), *(F.sum(name).alias(name) for name in figures)
     )
     crowd_avg = (F.col("crowd_total") / F.col("n_ratings")).alias("crowd_avg")
-    return profiles.select("user_id", "n_ratings", "n_movies", mean_rating(), crowd_avg, "top_genre")
+    return profiles.select(
+        "user_id", "n_ratings", "n_movies", mean_rating(), crowd_avg, "top_genre"
+    )
 
 
 def latest_votes(ratings: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def tokenize_reviews(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def tokenize_cleaned(cleaned: DataFrame) -> DataFrame:
     """The cleaned table as a tokenized one. It serves every analysis that ignores word order."""
-    return cleaned.select(*CLEANED_KEYS, split_words("review", TOKEN_SEPARATOR).alias("tokens"))
+    tokens = F.array_remove(split_words("review", TOKEN_SEPARATOR), " ")
+    return cleaned.select(*CLEANED_KEYS, tokens.alias("tokens"))
 
 
 def pool_tokens(tokenized: DataFrame) -> DataFrame:

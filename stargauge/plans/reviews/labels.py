@@ -18,12 +18,22 @@ from stargauge.scratch import materialize
 
 def label_counts(tokenized: DataFrame) -> DataFrame:
     """The ``total`` of cleaned rows per aspect, category and sentiment, null ones included."""
-    return count_by(cleaned_keys(tokenized), *LABELS)
+    return count_by(cleaned_keys(tokenized), *LABELS).withColumn("is_complete", F.lit(True))
+
+
+def stored_label_counts(cleaned: DataFrame) -> DataFrame:
+    """The ``label_counts`` of a stored cleaned table, whose rows need no regrouping.
+
+    In a table that was cleaned elsewhere, a row may lack its id or text and is not complete.
+    """
+    is_complete = F.isnotnull("id") & F.isnotnull("review")
+    return count_by(cleaned, *LABELS, is_complete.alias("is_complete"))
 
 
 def topic_counts(counts: DataFrame, label: str) -> DataFrame:
-    """From ``label_counts``, the total per category or per aspect, of rows that have both."""
-    return sum_by(require_not_null(counts, "category", "aspect"), label, column="total")
+    """From ``label_counts``, the total per category or aspect of complete rows that have both."""
+    labelled = require_not_null(counts.where("is_complete"), "category", "aspect")
+    return sum_by(labelled, label, column="total")
 
 
 def aspect_sentiment_counts(counts: DataFrame) -> DataFrame:

@@ -9,20 +9,36 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import sum_by
 from stargauge.operators.relational import filter_by_label, require_not_null
 from stargauge.operators.tokens import term_frequency
-from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE
-from stargauge.plans.reviews.labels import label_counts, leading_aspects, topic_counts
+from stargauge.plans.reviews import labels
+from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE, tokenize_cleaned
 from stargauge.plans.reviews.words import most_frequent
 
 
+class ReviewCounts(NamedTuple):
+    """Word frequencies and label totals, split as finely as any of the outputs needs."""
+
+    words: DataFrame
+    labels: DataFrame
+
+
 class ReviewOutput(NamedTuple):
-    """``count`` summarises the tokenized reviews; ``derive`` takes that and a top-k size."""
+    """``derive`` takes the table of ``ReviewCounts`` that ``source`` names, and a top-k size."""
 
-    count: Callable[[DataFrame], DataFrame]
+    source: str
     derive: Callable[[DataFrame, int], DataFrame]
 
 
-def word_counts(tokenized: DataFrame) -> DataFrame:
-    """Word frequencies, split as finely as any of the outputs needs."""
+def count_tokenized(tokenized: DataFrame) -> ReviewCounts:
+    """The counts straight from raw reviews, without building the cleaned table."""
+    return ReviewCounts(_word_counts(tokenized), labels.label_counts(tokenized))
+
+
+def count_cleaned(cleaned: DataFrame) -> ReviewCounts:
+    words = _word_counts(tokenize_cleaned(cleaned))
+    return ReviewCounts(words, labels.stored_label_counts(cleaned))
+
+
+def _word_counts(tokenized: DataFrame) -> DataFrame:
     rows = require_not_null(tokenized, "category").withColumn("has_aspect", F.isnotnull("aspect"))
     return term_frequency(rows, "category", "sentiment", "has_aspect")
 
@@ -38,19 +54,22 @@ def _category_words(sentiment: str | None) -> ReviewOutput:
         best = most_frequent(sum_by(counts, "category", "word", column="freq"), "category", k=k)
         return best.sortWithinPartitions("category", F.desc("freq"), "word")
 
-    return ReviewOutput(word_counts, derive)
+    return ReviewOutput("words", derive)
 
 
 def _topic_totals(label: str) -> ReviewOutput:
-    return ReviewOutput(label_counts, lambda counts, _: topic_counts(counts, label))
+    def derive(counts: DataFrame, _: int) -> DataFrame:
+        return labels.topic_counts(counts, label).sortWithinPartitions(label)
+
+    return ReviewOutput("labels", derive)
 
 
 def _leading_aspect(sentiment: str) -> ReviewOutput:
-    return ReviewOutput(label_counts, lambda counts, _: leading_aspects(counts, sentiment))
+    return ReviewOutput("labels", lambda counts, _: labels.leading_aspects(counts, sentiment))
 
 
 REVIEW_OUTPUTS = {
-    "top_words": ReviewOutput(word_counts, _top_words),
+    "top_words": ReviewOutput("words", _top_words),
     "category": _topic_totals("category"),
     "aspect": _topic_totals("aspect"),
     "most_negative_aspect": _leading_aspect(NEGATIVE),

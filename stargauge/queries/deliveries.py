@@ -86,7 +86,9 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.upsert_users(table, scratch_table(spark, "quarantine"), delivered)
 
 
-UPSERT_USERS_SQL = _upsert_sql("users", "new_users", "user_id", "gender", "age", "occupation", "zip")
+UPSERT_USERS_SQL = _upsert_sql(
+    "users", "new_users", "user_id", "gender", "age", "occupation", "zip"
+)
 
 
 def merge_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GENRE_MONTHLY_TREND_SQL = f"""WITH {HISTORY},
 months AS (
-    SELECT genre, date_trunc('month', rated_on)::DATE AS month_start, count(*) AS n, sum(rating) AS s
+    SELECT genre, date_trunc('month', rated_on)::DATE AS month_start,
+           count(*) AS n, sum(rating) AS s
     FROM dated JOIN movie_genres USING (movie_id) GROUP BY ALL)
 SELECT m.genre, m.month_start, m.n AS n_ratings, m.s / m.n AS avg_rating,
        sum(b.s) / sum(b.n) AS avg_3_months

@@ -68,7 +68,8 @@ def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.movie_rating_history(read_table(spark, data_dir, "ratings"))
 
 
-_DAYS = "days AS (SELECT movie_id, rated_on, count(*) AS n, sum(rating) AS s FROM dated GROUP BY ALL)"
+_DAYS = """
+days AS (SELECT movie_id, rated_on, count(*) AS n, sum(rating) AS s FROM dated GROUP BY ALL)"""
 
 MOVIE_RATING_HISTORY_SQL = f"""WITH {HISTORY}, {_DAYS}
 SELECT movie_id, rated_on, n AS n_day, (sum(n) OVER so_far)::BIGINT AS n_ratings,
@@ -154,7 +155,8 @@ FROM votes JOIN peeled USING (user_id, movie_id) WHERE settled GROUP BY 1"""
 
 def rating_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored ratings that are incomplete, out of range, repeated or lost in joins."""
-    return audits.rating_integrity_audit(*read_tables(spark, data_dir, "ratings", "movies", "users"))
+    tables = read_tables(spark, data_dir, "ratings", "movies", "users")
+    return audits.rating_integrity_audit(*tables)
 
 
 RATING_INTEGRITY_AUDIT_SQL = """

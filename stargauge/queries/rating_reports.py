@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs.rating_reports import REPORTS, RatingDelivery, write_rating_reports
-from stargauge.queries.sql_views import AGE_BAND, DELIVERY, listed_genres, two_decimals
+from stargauge.queries.sql_views import (
+    AGE_BAND,
+    DELIVERY,
+    listed_genres,
+    shortest_decimal,
+    two_decimals,
+)
 from stargauge.scratch import scratch_path
 from stargauge.session import run_together
 from stargauge.sources.replay import export_lines, export_rating_lines
@@ -28,8 +34,8 @@ def _write_one(spark: SparkSession, data_dir: str, name: str, with_users: bool)
 
 
 def _band_sql(printed: str, band: str) -> str:
-    mean = f"(avg(rating) FILTER (age_band = '{band}'))::FLOAT::VARCHAR"
-    return f"'{printed}: ' || coalesce({mean}, 'NA') || '  '"
+    mean = shortest_decimal(f"avg(rating) FILTER (age_band = '{band}')")
+    return f"'{printed}: ' || {mean} || '  '"
 
 
 _REPORT_VIEWS = f"""{DELIVERY},

@@ -20,12 +20,19 @@ from stargauge.queries.audiences import (
 )
 from stargauge.queries.genres import GENRE_RATING_STATS_SQL, genre_rating_stats
 from stargauge.queries.movies import MOVIE_RATING_STATS_SQL, TOP_RATED_MOVIE_SQL, movie_rating_stats
-from stargauge.queries.sql_views import DELIVERY, HISTORY, listed_genres, two_decimals
+from stargauge.queries.sql_views import (
+    DELIVERY,
+    HISTORY,
+    listed_genres,
+    shortest_decimal,
+    two_decimals,
+)
 from stargauge.scratch import scratch_path
 from stargauge.sources import lines, replay
 from stargauge.sources.warehouse import read_table, read_tables
 
-_MOVIE_TOTALS = "(SELECT movie_id, sum(rating) AS total, count(*) AS n_ratings FROM votes GROUP BY 1)"
+_MOVIE_TOTALS = """
+(SELECT movie_id, sum(rating) AS total, count(*) AS n_ratings FROM votes GROUP BY 1)"""
 
 
 def _movie_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +129,8 @@ def join_movies_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_MOVIES_FULL_SQL = f"""WITH {HISTORY}
-SELECT movie_id, total, n_ratings, title FROM {_MOVIE_TOTALS} FULL JOIN catalogue USING (movie_id)"""
+SELECT movie_id, total, n_ratings, title
+FROM {_MOVIE_TOTALS} FULL JOIN catalogue USING (movie_id)"""
 
 
 def join_genres_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +151,8 @@ def join_ratings_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_RATINGS_USERS_SQL = f"""WITH {HISTORY}
-SELECT user_id, movie_id, rating, rated_at, gender, age_band FROM votes JOIN raters USING (user_id)"""
+SELECT user_id, movie_id, rating, rated_at, gender, age_band
+FROM votes JOIN raters USING (user_id)"""
 
 
 def join_movies_left(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +269,8 @@ def format_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORMAT_AGE_REPORT_SQL = f"""
-SELECT movie_id, concat(title, chr(9), '0-18: ', avg_0_18, '  18-35: ', avg_18_35,
-                        '  35-45: ', avg_35_50, '  50+: ', avg_50_plus, '  ') AS line
-FROM (SELECT movie_id, title, ifnull(COLUMNS('^avg_')::FLOAT::VARCHAR, 'NA')
-      FROM ({MOVIE_RATINGS_BY_AGE_SQL}))"""
+SELECT movie_id, concat(title, chr(9), '0-18: ', {shortest_decimal("avg_0_18")},
+                        '  18-35: ', {shortest_decimal("avg_18_35")},
+                        '  35-45: ', {shortest_decimal("avg_35_50")},
+                        '  50+: ', {shortest_decimal("avg_50_plus")}, '  ') AS line
+FROM ({MOVIE_RATINGS_BY_AGE_SQL})"""

@@ -8,6 +8,7 @@ from stargauge.jobs import review_reports as jobs
 from stargauge.operators.relational import union_all, union_labelled
 from stargauge.plans.reviews import cleaning, labels, words
 from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE
+from stargauge.plans.reviews.reports import count_tokenized
 from stargauge.queries.inputs import tokenized_reviews
 from stargauge.queries.sql_views import CSV_RECORDS, REVIEWS, place, review_views
 from stargauge.scratch import scratch_path
@@ -20,7 +21,8 @@ from stargauge.sources.warehouse import read_tables
 
 def _write(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     folder = OutputFolder(spark, scratch_path(spark, "reports"), signature=data_dir)
-    return jobs.write_review_outputs(tokenized_reviews(spark, data_dir), folder, names)
+    counts = count_tokenized(tokenized_reviews(spark, data_dir))
+    return jobs.write_review_outputs(counts, folder, names)
 
 
 def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ _WITH_OUTPUTS = f"WITH {REVIEWS}, {OUTPUT_VIEWS}"
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the reviews into sorted tokens, store them as text, and return the stored rows."""
     path = scratch_path(spark, "cleaned")
-    write_cleaned(cleaning.clean_reviews(*read_tables(spark, data_dir, "reviews", "stopwords")), path)
+    reviews, stopwords = read_tables(spark, data_dir, "reviews", "stopwords")
+    write_cleaned(cleaning.clean_reviews(reviews, stopwords), path)
     return read_cleaned(spark, path)
 
 
@@ -113,8 +116,11 @@ RELATED_WORDS_REPORT_SQL = f"{_WITH_OUTPUTS} SELECT * FROM top_related_words"
 
 def run_review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered CSV files through cleaning to all eight outputs; return their lines."""
-    exports = (partial(export, spark, data_dir) for export in (export_review_files, export_stopwords))
-    reviews, stopwords = run_together(spark, *exports)
+    reviews, stopwords = run_together(
+        spark,
+        partial(export_review_files, spark, data_dir),
+        partial(export_stopwords, spark, data_dir),
+    )
     output = scratch_path(spark, "reports")
     jobs.run_review_reports(spark, reviews, stopwords, output)
     return read_outputs(spark, output, *jobs.OUTPUTS)

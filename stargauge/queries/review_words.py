@@ -62,7 +62,8 @@ complaints AS (SELECT * FROM tokens WHERE category IS NOT NULL AND sentiment = '
 top AS (
     SELECT category, word, word AS matched FROM complaints
     GROUP BY 1, 2 QUALIFY {place("count(*) DESC, word", "category")} <= 5)
-SELECT category, {place("n_matched DESC, n_tokens, id", "category")} AS rank, id, n_matched, n_tokens
+SELECT category, {place("n_matched DESC, n_tokens, id", "category")} AS rank,
+       id, n_matched, n_tokens
 FROM (SELECT category, id, count(DISTINCT matched)::INT AS n_matched, count(*) AS n_tokens
       FROM complaints LEFT JOIN top USING (category, word) GROUP BY 1, 2)
 WHERE n_matched > 0 QUALIFY rank <= 5"""
@@ -79,7 +80,8 @@ def top_phrases_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PHRASES_BY_CATEGORY_SQL = f"""WITH {REVIEWS}
-SELECT category, sentiment, {place("freq DESC, phrase", "category, sentiment")} AS rank, phrase, freq
+SELECT category, sentiment, {place("freq DESC, phrase", "category, sentiment")} AS rank,
+       phrase, freq
 FROM (SELECT category, sentiment, word || ' ' || next_word AS phrase, count(*) AS freq
       FROM successors
       WHERE touching AND category IS NOT NULL AND sentiment IN ('positive', 'negative')
@@ -95,7 +97,8 @@ def compound_words(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPOUND_WORDS_SQL = f"""WITH {REVIEWS}
 SELECT word || ' ' || next_word AS phrase, freq, ln(seen / expected) AS association
 FROM (SELECT *, freq * sum(freq) OVER () AS seen,
-             sum(freq) OVER (PARTITION BY word) * sum(freq) OVER (PARTITION BY next_word) AS expected
+             sum(freq) OVER (PARTITION BY word)
+             * sum(freq) OVER (PARTITION BY next_word) AS expected
       FROM (SELECT word, next_word, count(*) AS freq FROM successors WHERE touching GROUP BY ALL))
 WHERE freq >= 5 AND seen > expected"""
 

@@ -11,6 +11,12 @@ def two_decimals(mean: str) -> str:
     return f"coalesce(printf('%.2f', {rounded}), 'NaN')"
 
 
+def shortest_decimal(mean: str) -> str:
+    narrowed = f"({mean})::FLOAT"
+    texts = f"[printf('%.' || digits || 'f', {narrowed}::DOUBLE) FOR digits IN range(1, 20)]"
+    return f"coalesce([text FOR text IN {texts} IF text::FLOAT = {narrowed}][1], 'NA')"
+
+
 def place(order: str, by: str = "") -> str:
     """A row's number in ``order``, within its group if there is one."""
     return f"row_number() OVER ({f'PARTITION BY {by} ' if by else ''}ORDER BY {order})::INT"

@@ -10,7 +10,8 @@ Paths = str | Sequence[str]
 
 
 def as_path_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+    """The different paths, in order. Spark would read a path that is named twice two times."""
+    return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

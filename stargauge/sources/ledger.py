@@ -7,7 +7,7 @@ and modification time are on record is skipped without being read.
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.strings import in_list_sql
@@ -53,7 +53,10 @@ def new_files(table: VersionedTable, offered: Paths) -> NewFiles:
 
     One row per new file is collected, which is as much as Spark holds to plan the read.
     """
-    lines = table.spark.read.text(as_path_list(offered))
+    paths = as_path_list(offered)
+    if len(paths) > 1:
+        _refuse_overlap(table.spark, paths)
+    lines = table.spark.read.text(paths)
     path = F.col("_metadata.file_path")
     size = F.col("_metadata.file_size")
     stamp = F.concat_ws(" ", path, size, F.unix_millis("_metadata.file_modification_time"))
@@ -71,3 +74,10 @@ def new_files(table: VersionedTable, offered: Paths) -> NewFiles:
         for row in sorted(found.collect())
     }
     return NewFiles(tuple(files.values())).missing_from(table)
+
+
+def _refuse_overlap(spark: SparkSession, paths: list[str]) -> None:
+    """A file that two of the paths reach, such as it and its folder, would be read twice."""
+    listed = spark.read.format("binaryFile").load(paths).groupBy("path").count()
+    if repeated := listed.where(F.col("count") > 1).first():
+        raise ValueError(f"{repeated.path} is offered through more than one path")

@@ -25,7 +25,7 @@ LINE_COLUMNS = ("file_name", "line", "status")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return text.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:

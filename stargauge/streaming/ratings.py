@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import greatest_row, mean_rating, rating_totals
+from stargauge.operators.joins import lookup
 from stargauge.operators.merge import add_to_stored
 from stargauge.plans.ratings import inputs, raters, timeline
 from stargauge.plans.ratings.audiences import audience_totals
@@ -19,6 +20,9 @@ from stargauge.sources import lines
 from stargauge.sources.versioned import DELETED
 from stargauge.streaming.runner import RESULT, StreamJob, TableUpdate
 
+# A larger vote has cost its movie's total too many digits, so replacing it takes a recount.
+MAX_SUBTRACTED_RATING = 1e4
+
 
 def _running_totals(table: str, keys: Sequence[str]) -> TableUpdate:
     """Add each batch's totals to the stored ones."""
@@ -61,31 +65,35 @@ def keep_audience_ratings(job: StreamJob, ratings: DataFrame, users: DataFrame)
 def keep_one_vote_per_user(job: StreamJob, ratings: DataFrame) -> None:
     """Keep movie means over each user's latest vote, and those votes in the table ``votes``."""
 
-    def newer(votes: DataFrame, current: DataFrame | None) -> DataFrame:
-        return raters.newer_votes(votes, votes.limit(0) if current is None else current)
-
-    def revised_means(votes: DataFrame, stored: DataFrame | None) -> DataFrame:
-        current = None if stored is None else job.table("votes").read()
-        changes = (
-            newer(votes, current)
-            .groupBy("movie_id")
-            .agg(
-                F.count_if(F.isnull("replaced_rating")).alias("n_raters"),
-                F.sum(F.col("rating") - F.zeroifnull("replaced_rating")).alias("total"),
-            )
-        )
-        totals = add_to_stored(changes, stored, ["movie_id"])
+    def changed_votes(batch: DataFrame) -> DataFrame:
+        votes, table = raters.latest_votes(batch), job.table("votes")
+        return raters.newer_votes(votes, table.read() if table.exists() else votes.limit(0))
+
+    def revised_means(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
+        totals = add_to_stored(_vote_balance(changed), stored, ["movie_id"])
+        outsize = F.abs("replaced_rating") > MAX_SUBTRACTED_RATING
+        blurred = changed.where(outsize).select("movie_id").distinct()
+        if not changed.where(outsize).isEmpty():
+            standing = job.table("votes").read().join(changed, [*raters.VOTE_KEYS], "left_anti")
+            votes = lookup(standing.unionByName(changed, True), blurred, ["movie_id"], "left_semi")
+            recount = _vote_balance(votes.withColumn("replaced_rating", F.lit(None).cast("double")))
+            totals = totals.join(blurred, "movie_id", "left_anti").unionByName(recount)
         return totals.withColumn("avg_rating", F.col("total") / F.col("n_raters"))
 
-    def revised_votes(votes: DataFrame, current: DataFrame | None) -> DataFrame:
-        return newer(votes, current).drop("replaced_rating")
-
-    # The means come first, because they need the votes as they were before the batch.
+    # The votes come last, so that a batch repeated after a stop finds the same changes again.
     updates = [
         TableUpdate(RESULT, revised_means, ["movie_id"]),
-        TableUpdate("votes", revised_votes, raters.VOTE_KEYS),
+        TableUpdate("votes", lambda changed, _: changed.drop("replaced_rating"), raters.VOTE_KEYS),
     ]
-    job.start(ratings, updates, raters.latest_votes)
+    job.start(ratings, updates, changed_votes)
+
+
+def _vote_balance(changed: DataFrame) -> DataFrame:
+    """What new and replacing votes add to each movie's number of raters and total."""
+    return changed.groupBy("movie_id").agg(
+        F.count_if(F.isnull("replaced_rating")).alias("n_raters"),
+        F.sum(F.col("rating") - F.zeroifnull("replaced_rating")).alias("total"),
+    )
 
 
 def keep_trending_movies(
