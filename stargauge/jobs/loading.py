@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stargauge.operators.relational import filter_by_label
-from stargauge.operators.sizing import spread_if_small
 from stargauge.plans.ratings.audits import count_line_statuses, line_statuses
 from stargauge.plans.reviews.cleaning import valid_reviews
 from stargauge.sources import lines
@@ -54,8 +53,6 @@ def audit_delivery(delivery: Mapping[str, DataFrame], quarantine: VersionedTable
 
     ``delivery`` maps any of ``movies``, ``ratings`` and ``users`` to its lines.
     """
-    statuses = line_statuses(
-        {source: _PARSERS[source](spread_if_small(text)) for source, text in delivery.items()}
-    )
+    statuses = line_statuses({name: _PARSERS[name](text) for name, text in delivery.items()})
     quarantine.replace(filter_by_label(statuses, "status", lines.SHORT, lines.BAD_NUMBER))
     return count_line_statuses(statuses)

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.text import without_accents
 from stargauge.operators.aggregates import count_by, overall, sum_by
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.joins import lookup
+from stargauge.operators.margins import with_margins
 from stargauge.operators.ranking import top_k, top_k_per_group
+from stargauge.operators.sizing import measured
+from stargauge.plans.reviews.cleaning import distinct_texts
 from stargauge.plans.reviews.phrases import neighbours
 from stargauge.scratch import materialize
 
@@ -17,7 +20,7 @@ def _context_counts(tokenized: DataFrame) -> DataFrame:
     Contexts lose their accents and words keep them. A word typed without accents stands among
     others typed that way, and only thus comes to share the contexts of its usual spelling.
     """
-    pairs = count_by(neighbours(tokenized, "tokens"), "first", "second", name="n")
+    pairs = count_by(neighbours(distinct_texts(tokenized), "tokens"), "first", "second", name="n")
     sides = (
         F.struct(F.col(word).alias("word"), F.concat(F.lit(mark), other).alias("context"))
         for word, mark, other in (("first", ">", "second"), ("second", "<", "first"))
@@ -30,27 +33,24 @@ def _context_counts(tokenized: DataFrame) -> DataFrame:
 def related_words(
     tokenized: DataFrame, n_top_words: int = 100, k: int = 5, min_count: int = 2
 ) -> DataFrame:
-    """For each of the commonest words, the ``k`` words of the vocabulary with the likest contexts.
+    """For each of the commonest words, the ``k`` words whose contexts are most like its own.
 
-    A word is the vector of its positive pointwise mutual information with each context seen
-    ``min_count`` times (Levy and Goldberg, 2014), and ``similarity`` is the cosine of two such
-    vectors. ``tokens`` must be in text order.
+    A word is the vector of its t-scores with the contexts that it has ``min_count`` times and
+    more often than by chance (Curran and Moens, 2002), and ``similarity`` is the cosine of two
+    such vectors. ``tokens`` must be in text order.
     """
     counts = materialize(_context_counts(tokenized), "word-contexts")
-    sizes = {key: sum_by(counts, key, column="n", name=f"n_{key}") for key in ("word", "context")}
-    cells = counts.where(F.col("n") >= min_count)
-    for key, size in sizes.items():
-        cells = lookup(cells, size, [key], skew=KeySkew(counts, [key]))
-    context_share = F.col("n_context") / overall(counts, F.sum("n"))
-    association = F.log(F.col("n") / F.col("n_word") / context_share)
+    cells = with_margins(counts.where(F.col("n") >= min_count), counts, "n", "word", "context")
+    by_chance = F.col("n_word") * (F.col("n_context") / overall(counts, F.sum("n")))
+    association = (F.col("n") - by_chance) / F.sqrt("n")
     vectors = cells.select("word", "context", association.alias("value")).where(F.col("value") > 0)
     vectors = materialize(vectors, "word-vectors")
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    units = lookup(vectors, lengths, ["word"]).select(
+    units = lookup(vectors, measured(lengths), ["word"]).select(
         "word", "context", (F.col("value") / F.col("length")).alias("value")
     )
 
-    top = top_k(sizes["word"], [F.desc("n_word"), "word"], n_top_words)
+    top = top_k(sum_by(counts, "word", column="n"), [F.desc("n"), "word"], n_top_words)
     wanted = materialize(units.join(F.broadcast(top), "word", "left_semi"), "top-word-vectors")
     similarities = (
         lookup(units.toDF("related_word", "context", "related_value"), wanted, ["context"])

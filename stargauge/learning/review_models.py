@@ -6,10 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions.text import split_words
 from stargauge.learning.storage import TableModel
 from stargauge.learning.word_evidence import learn_weights, sum_evidence
 from stargauge.operators.aggregates import count_by, overall
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.joins import lookup
 from stargauge.operators.relational import filter_by_label
 from stargauge.operators.tokens import explode_words
 from stargauge.plans.reviews.cleaning import CLEANED_KEYS, NEGATIVE, POSITIVE, cleaned_keys
@@ -47,18 +48,25 @@ def sentiment_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def review_categories(tokenized: DataFrame) -> DataFrame:
-    """Each id that has a token, with the sorted array of its categories as ``labels``."""
-    reviews = tokenized.groupBy("id").agg(
-        F.sort_array(F.collect_set("category")).alias("labels"),
-        F.max(F.size("tokens")).alias("n_tokens"),
-    )
-    return reviews.where(F.col("n_tokens") > 0).drop("n_tokens")
+def _review_texts(tokenized: DataFrame) -> DataFrame:
+    """Store each id's different texts as sets of ``words``, with the categories given to them.
+
+    A text is repeated for each of its labels. Counting it that often would give labels away.
+    """
+    text = F.array_join(F.array_distinct("tokens"), " ").alias("text")
+    texts = tokenized.groupBy("id", text).agg(F.collect_set("category").alias("labels"))
+    stored = materialize(texts, "review-texts")
+    return stored.select("id", "labels", "text", split_words("text").alias("words"))
 
 
-def _review_words(tokenized: DataFrame) -> DataFrame:
-    """A word counts once per review, or else the number of label rows would give labels away."""
-    return explode_words(tokenized, "tokens", "id").distinct()
+def _review_labels(texts: DataFrame) -> DataFrame:
+    """Each id that has a token, with the sorted array of its categories as ``labels``."""
+    reviews = (
+        texts.select("id", (F.col("text") != "").alias("has_token"), F.explode_outer("labels"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_set("col")).alias("labels"), F.max("has_token").alias("kept"))
+    )
+    return reviews.where("kept").drop("kept")
 
 
 @dataclass(frozen=True)
@@ -71,23 +79,26 @@ class CategoryTagger(TableModel):
     @classmethod
     def fit(cls, tokenized: DataFrame, min_reviews: int = 5) -> Self:
         """Learn the categories that at least ``min_reviews`` reviews have."""
-        reviews = materialize(review_categories(tokenized), "review-categories")
+        texts = _review_texts(tokenized)
+        reviews = materialize(_review_labels(texts), "review-categories")
         sizes = count_by(reviews.select(F.explode("labels").alias("label")), "label", name="n")
         odds = F.col("n") / (overall(reviews, F.count("*")) - F.col("n") + 1)
         priors = sizes.where(F.col("n") >= min_reviews).select("label", F.log(odds).alias("prior"))
-        skew = KeySkew(tokenized, ["id"])
-        weights = learn_weights(lookup(_review_words(tokenized), reviews, ["id"], skew=skew))
+        labelled = lookup(texts.select("id", "words"), reviews, ["id"])
+        weights = learn_weights(explode_words(labelled, "words", "labels"))
         return cls(weights.join(priors, "label", "left_semi"), priors)
 
     def predict(self, tokenized: DataFrame) -> DataFrame:
         """A row per id and learned category: whether the id has it, and whether it seems to."""
+        texts = _review_texts(tokenized)
         all_priors = overall(self.priors, F.collect_list(F.struct("label", "prior")))
         questions = (
-            review_categories(tokenized)
+            _review_labels(texts)
             .withColumn("priors", all_priors)
             .select("id", "labels", F.inline("priors"))
         )
-        evidence = sum_evidence(_review_words(tokenized), self.weights, ["id"])
+        words = explode_words(texts, "words", "id").distinct()
+        evidence = sum_evidence(words, self.weights, ["id"])
         return questions.join(evidence, ["id", "label"], "left").select(
             "id",
             F.col("label").alias("category"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import top_k
+from stargauge.operators.sizing import measured
 from stargauge.scratch import materialize
 
 _MAX_BASKETS_SET_ASIDE = 4
@@ -118,7 +119,7 @@ def _tiled_product(
     baskets_per_share = tiling.pairs_per_tile / 4 / (workload.n_ordered_pairs / workload.n_entries)
 
     support = count_by(entries, "item", name="n_baskets").where(F.col("n_baskets") >= min_common)
-    frequent = lookup(entries, support, ["item"])
+    frequent = lookup(entries, measured(support), ["item"])
 
     n_shares = F.ceil(F.col("n_baskets") / baskets_per_share)
     share = F.pmod(F.xxhash64("basket"), n_shares)

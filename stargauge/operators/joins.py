@@ -7,8 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import fits_broadcast, shuffle_partitions
-from stargauge.scratch import materialize
+from stargauge.operators.sizing import fits_broadcast, measured, shuffle_partitions
 
 SALT = "_salt"
 _N_SALTS = "_n_salts"
@@ -63,7 +62,8 @@ class KeySkew:
         """
         if self.hot_keys is None:
             return facts
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.col(_N_SALTS))
+        hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(_N_SALTS))
         return self._with_salt_count(facts).withColumn(SALT, salt).drop(_N_SALTS)
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
@@ -113,8 +113,7 @@ class RepeatedLookup(AbstractContextManager):
     def join(self, values: DataFrame) -> DataFrame:
         if not self._is_measured:
             self._is_measured = True
-            if not fits_broadcast(values):
-                values = materialize(values, "values")
+            values = measured(values)
             if not fits_broadcast(values):
                 self._lay_out()
         if self._laid_out is None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums
+from stargauge.operators.sizing import measured
 from stargauge.scratch import materialize
 
 # For this many elements of a set, one more is joined and one more match is demanded. That
@@ -36,8 +37,8 @@ def similar_sets(
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
     threshold = Fraction(str(min_overlap)).limit_denominator(10**6)
-    sizes = count_by(members, "owner", name="size").where(F.col("size") >= min_size)
-    popularity = count_by(members, "element", name="popularity")
+    sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
+    popularity = measured(count_by(members, "element", name="popularity"))
     described = lookup(lookup(members, sizes, ["owner"]), popularity, ["element"])
     # "left" counts an element and all the more popular ones of its set.
     ordered = running_sums(
@@ -98,7 +99,7 @@ def _count_common(candidates: DataFrame, ordered: DataFrame, elements_per_array:
     n_ranges = math.ceil(largest / elements_per_array)
     owners = candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct()
     arrays = (
-        lookup(ordered, owners, ["owner"], "left_semi")
+        lookup(ordered, measured(owners), ["owner"], "left_semi")
         .groupBy("owner", F.pmod(F.hash("element"), F.lit(n_ranges)).alias("range"))
         .agg(F.collect_list("element").alias("elements"))
     )

@@ -1,6 +1,9 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stargauge.scratch import materialize
 
 # Below this many bytes per core, file splits alone leave most cores idle.
 SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -17,16 +20,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate with a size that a join can rely on.
+
+    The planner takes an aggregate to be about as large as its input. Unless that is small
+    enough already, the aggregate is stored, which often spares the other side a shuffle.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary, "summary")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+def spread_if_small(table: DataFrame, rows_per_run: int = 128) -> DataFrame:
+    """Give every core a share of a small Parquet table before costly per-row work.
 
-    A large input has enough splits already and is not shuffled.
+    Rows are dealt out in runs, so that neighbours, which often share a key, can still be
+    combined before the next shuffle. A large table has enough splits and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(table) >= cores * SMALL_INPUT_BYTES_PER_CORE:
+        return table
+    run = F.floor(F.col("_metadata.row_index") / rows_per_run) + F.hash("_metadata.file_size")
+    return table.repartitionById(cores, F.pmod(run, F.lit(cores)).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import count_by, mean_rating, min_support, overall
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums, top_k, top_k_per_group
+from stargauge.operators.sizing import measured
 from stargauge.plans.ratings.inputs import (
     MIN_RATINGS,
     catalogue,
@@ -80,7 +81,7 @@ def movie_rating_distribution(ratings: DataFrame) -> DataFrame:
         F.sum(n).alias("n_ratings"), (F.sum(n * rating) / F.sum(n)).alias("mean")
     )
     cumulative = running_sums(
-        lookup(histogram, summary, ["movie_id"]), ["rating"], by=["movie_id"], n_up_to=n
+        lookup(histogram, measured(summary), ["movie_id"]), ["rating"], by=["movie_id"], n_up_to=n
     )
     quartiles = (
         F.min(F.when(F.col("n_up_to") >= share * F.col("n_ratings"), rating)).alias(name)

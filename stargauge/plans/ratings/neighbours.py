@@ -10,6 +10,7 @@ from stargauge.operators.cooccurrence import cooccurrences
 from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.ranking import top_k_per_group
+from stargauge.operators.sizing import measured
 from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals
 from stargauge.scratch import materialize
 
@@ -25,7 +26,7 @@ def _scores(ratings: DataFrame) -> DataFrame:
 
 def describe_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add the columns of ``items`` for each side of the pairs, suffixed ``_a`` and ``_b``."""
-    described = pairs
+    described, items = pairs, measured(items)
     for side in ("a", "b"):
         keys = [f"item_{side}"]
         renamed = items.toDF(*(f"{name}_{side}" for name in items.columns))

@@ -66,3 +66,9 @@ def cleaned_keys(tokenized: DataFrame) -> DataFrame:
     """The id and labels of each cleaned row, found without shuffling any text."""
     longest = tokenized.groupBy(*CLEANED_KEYS).agg(F.max(F.size("tokens")).alias("n_tokens"))
     return longest.where(F.col("n_tokens") > 0).drop("n_tokens")
+
+
+def distinct_texts(tokenized: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``tokens`` once, although a text is repeated for each of its labels."""
+    texts = tokenized.select("id", F.array_join("tokens", " ").alias("text")).distinct()
+    return texts.select("id", split_words("text").alias("tokens"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import exact_product
 from stargauge.functions.text import neighbour_pairs
-from stargauge.operators.aggregates import count_by, overall, sum_by
+from stargauge.operators.aggregates import count_by, overall
 from stargauge.operators.graph import page_rank
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.margins import with_margins
 from stargauge.operators.ranking import top_k_per_group
 from stargauge.operators.relational import filter_by_label, require_not_null
 from stargauge.plans.reviews.cleaning import (
@@ -48,9 +48,7 @@ def compound_words(reviews: DataFrame, stopwords: DataFrame, min_freq: int = MIN
     pairs = neighbours(pieces_between_stopwords(reviews, stopwords), "pieces")
     counts = materialize(count_by(pairs, "first", "second", name="freq"), "phrases")
     common = counts.where(F.col("freq") >= min_freq)
-    for side in ("first", "second"):
-        sums = sum_by(counts, side, column="freq", name=f"n_{side}")
-        common = lookup(common, sums, [side], skew=KeySkew(counts, [side]))
+    common = with_margins(common, counts, "freq", "first", "second")
     seen = exact_product(F.col("freq"), overall(counts, F.sum("freq")))
     expected = exact_product(F.col("n_first"), F.col("n_second"))
     return common.where(seen > expected).select(

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import overall, sum_by
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.aggregates import overall
+from stargauge.operators.joins import lookup
+from stargauge.operators.margins import with_margins
 from stargauge.operators.ranking import running_sums, top_k, top_k_per_group
 from stargauge.operators.relational import filter_by_label, require_not_null
 from stargauge.operators.tokens import explode_words, term_frequency
@@ -58,9 +59,7 @@ def distinctive_words_by_category(
     counts = term_frequency(require_not_null(tokenized, "category"), "category")
     counts = materialize(counts, "category-words")
     common = counts.where(F.col("freq") >= min_freq)
-    for key in ("category", "word"):
-        sums = sum_by(counts, key, column="freq", name=f"n_{key}")
-        common = lookup(common, sums, [key], skew=KeySkew(counts, [key]))
+    common = with_margins(common, counts, "freq", "category", "word")
     own_share = F.col("freq") / F.col("n_category")
     general_share = F.col("n_word") / overall(counts, F.sum("freq"))
     scored = common.where(own_share > general_share).withColumn(

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs import loading, merges
+from stargauge.operators.sizing import spread_if_small
 from stargauge.queries.inputs import scratch_table
 from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, review_views
 from stargauge.session import run_together
@@ -49,7 +50,10 @@ LOAD_REVIEW_FILES_SQL = f"WITH {CSV_RECORDS}, {review_views('csv_records')} SELE
 def audit_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's blank, short, unreadable and good lines."""
     tables = {"movies": "movie_lines", "ratings": "rating_lines", "users": "user_lines"}
-    delivery = {source: read_table(spark, data_dir, name) for source, name in tables.items()}
+    delivery = {
+        source: spread_if_small(read_table(spark, data_dir, name))
+        for source, name in tables.items()
+    }
     return loading.audit_delivery(delivery, scratch_table(spark, "quarantine"))
 
 

@@ -37,6 +37,12 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, facts, dimension):
         assert max(size for _, size in rows_of(sizes)) < N_FACTS / 6
 
 
+def test_rows_with_a_map_column_can_be_salted(spark, facts, dimension):
+    mapped = facts.withColumn("entry", F.create_map(F.lit("value"), "value"))
+    with settings(spark, NO_BROADCAST):
+        assert lookup(mapped, dimension, ["key"], "left").count() == N_FACTS
+
+
 def test_only_hot_keys_are_salted(facts):
     assert_rows(KeySkew(facts, ["key"]).hot_keys.select("key"), [(0,)])
     assert KeySkew(facts.where("value > 0"), ["key"]).hot_keys is None
