@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain cast would also accept such text as "4d", "0x1p2" and "NaN".
-DECIMAL_PATTERN = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
-INTEGER_PATTERN = r"\A[+-]?+[0-9]++\z"
+DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+INTEGER_PATTERN = r"[+-]?+[0-9]++"
 
 
 def is_finite(number: Column) -> Column:
@@ -15,15 +15,23 @@ def is_finite(number: Column) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
+def parse_number(text: Column, pattern: str, number_type: str) -> Column:
+    """Cast text that matches ``pattern``, apart from spaces and control characters around it."""
+    padded = rf"\A[\x00-\x20]*+{pattern}[\x00-\x20]*+\z"
+    return F.when(text.rlike(padded), text.try_cast(number_type))
+
+
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal number as a double; sign, point and exponent are optional."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
+    """A decimal number as a double, which is infinite if the number is too large for one.
+
+    Sign, point and exponent are optional.
+    """
+    return parse_number(text, DECIMAL_PATTERN, "double")
 
 
 def parse_integer(text: Column) -> Column:
     """A whole number that fits 32 bits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return parse_number(text, INTEGER_PATTERN, "int")
 
 
 def exact_product(left: Column, right: Column) -> Column:

@@ -22,8 +22,14 @@ def in_list_sql(name: str, values: Iterable[str]) -> str:
     """SQL that tests whether the column or lambda variable ``name`` is one of ``values``.
 
     ``Column.isin`` calls into the JVM several times per value, which is slow for long lists.
-    The values are written as bytes, so that no character needs escaping. Spark folds them
-    into one hash set.
+    Spark folds the values into one hash set.
     """
-    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in sorted(set(values)))
+    literals = ", ".join(map(_text_literal, sorted(set(values))))
     return f"{name} IN ({literals})" if literals else "false"
+
+
+def _text_literal(value: str) -> str:
+    """Text whose escaping would depend on the session's settings is written as bytes."""
+    if any(special in value for special in "'\\$"):
+        return f"string(X'{value.encode().hex()}')"
+    return f"'{value}'"

@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stargauge.functions.numbers import parse_number
+
 SECONDS_PER_DAY = 86_400
-EPOCH_SECONDS_PATTERN = r"\A[0-9]{1,10}\z"
+EPOCH_SECONDS_PATTERN = "[0-9]{1,10}"
 
 
 def parse_epoch_seconds(text: Column) -> Column:
     """One to ten digits as a timestamp. Anything else, such as milliseconds, is null."""
-    return F.when(text.rlike(EPOCH_SECONDS_PATTERN), F.timestamp_seconds(text.try_cast("long")))
+    return F.timestamp_seconds(parse_number(text, EPOCH_SECONDS_PATTERN, "long"))
 
 
 def utc_date(moment: Column | str) -> Column:

@@ -9,7 +9,7 @@ from stargauge.plans.ratings.audits import count_line_statuses, line_statuses
 from stargauge.plans.reviews.cleaning import valid_reviews
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
-from stargauge.sources.ledger import new_files
+from stargauge.sources.ledger import NewFiles, new_files
 from stargauge.sources.reviews import read_review_csv
 from stargauge.sources.versioned import VersionedTable
 
@@ -28,14 +28,16 @@ def load_ratings(table: VersionedTable, quarantine: VersionedTable, offered: Pat
     files = new_files(table, offered)
     if not files and table.exists():
         return 0
-    text = lines.read_lines(table.spark, offered)
+
+    def parse(chosen: NewFiles) -> DataFrame:
+        return lines.parse_rating_lines(lines.read_lines(table.spark, chosen.paths))
+
     # The quarantine goes first and keeps its own record, in case the run stops in between.
     unchecked = files.missing_from(quarantine)
     if unchecked or not quarantine.exists():
-        parsed = lines.parse_rating_lines(unchecked.select_from(text))
-        unusable = lines.rejects(parsed, (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
+        unusable = lines.rejects(parse(unchecked), (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
         quarantine.append(unusable, unchecked.note())
-    table.append(lines.records(lines.parse_rating_lines(files.select_from(text))), files.note())
+    table.append(lines.records(parse(files)), files.note())
     return len(files)
 
 
@@ -43,8 +45,7 @@ def load_review_files(table: VersionedTable, offered: Paths) -> int:
     """Append the valid records of new CSV files to ``table``; return the number of files."""
     files = new_files(table, offered)
     if files or not table.exists():
-        records = files.select_from(read_review_csv(table.spark, offered))
-        table.append(valid_reviews(records), files.note())
+        table.append(valid_reviews(read_review_csv(table.spark, files.paths)), files.note())
     return len(files)
 
 

@@ -82,7 +82,7 @@ def refresh_movie_stats(table: VersionedTable, offered: Paths) -> int:
     """Add the votes of new rating files to the stored totals; return the number of files."""
     files = new_files(table, offered)
     if files:
-        text = files.select_from(lines.read_lines(table.spark, offered))
+        text = lines.read_lines(table.spark, files.paths)
         added = movie_totals(lines.records(lines.parse_rating_lines(text)))
         added = added.withColumn("n_added", F.col("n_ratings"))
         updated = add_to_stored(added, table.read(), ["movie_id"])
@@ -101,7 +101,7 @@ def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: Data
     """
     files = new_files(table, offered)
     if files:
-        records = stage_records(files.select_from(read_review_csv(table.spark, offered)))
+        records = stage_records(read_review_csv(table.spark, files.paths))
         delivered_keys = records.select(*cleaning.CLEANED_KEYS).distinct()
         revisited = filter_by_keys(table.read(), delivered_keys, cleaning.CLEANED_KEYS)
         tokenized = cleaning.tokenize_reviews(records, stopwords).unionByName(

@@ -1,4 +1,8 @@
-"""From one delivery of movie, user and rating files to the four rating reports."""
+"""From one delivery of movie, user and rating files to the four rating reports.
+
+The rating files are by far the largest input. One pass sums them into a *tally*, from which
+all reports and the quarantine are made, so no copy of the ratings is ever stored.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,12 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.operators.aggregates import count_by, merge_totals
+from stargauge.operators.joins import SKEW_SAMPLE_FRACTION, KeySkew, lookup
 from stargauge.plans.ratings import reports
-from stargauge.plans.ratings.audiences import audience_means, for_titled_movies
-from stargauge.plans.ratings.genres import genre_rating_stats
-from stargauge.plans.ratings.inputs import MIN_RATINGS
-from stargauge.plans.ratings.movies import movie_rating_stats
-from stargauge.scratch import materialize
+from stargauge.plans.ratings.audiences import for_titled_movies, pivot_audiences
+from stargauge.plans.ratings.genres import genre_stats_from_totals
+from stargauge.plans.ratings.inputs import MIN_RATINGS, raters
+from stargauge.plans.ratings.movies import movie_stats_from_totals
+from stargauge.scratch import materialize_all
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
 from stargauge.sources.sinks import OutputFolder, input_signature
@@ -57,14 +63,28 @@ def write_rating_reports(
     if not pending and not strict:
         return {}
 
-    parsed = _parse(spark, delivery)
-    checked = ("ratings", "users") if "age" in names else ("ratings",)
-    rejected = {source: lines.rejects(parsed[source]) for source in checked}
+    user_lines = None
+    if _needs_users(names):
+        user_lines = lines.parse_user_lines(lines.read_lines(spark, delivery.users))
+    movie_lines = lines.parse_movie_lines(lines.read_lines(spark, delivery.movies))
+    stored = materialize_all(
+        {
+            "tally": _tally(lines.read_lines(spark, delivery.ratings), user_lines),
+            "movies": lines.records(movie_lines),
+        }
+    )
+
+    rejected = {"ratings": _rejected_lines(stored["tally"])}
+    if "age" in names:
+        rejected["users"] = count_by(lines.rejects(user_lines), *lines.LINE_COLUMNS, name="n_lines")
     if strict:
         for bad_lines in rejected.values():
             _fail_on_any(bad_lines)
 
-    rows = _report_rows(parsed, pending, min_ratings)
+    totals = stored["tally"].where(F.col("status") == lines.OK)
+    rows = materialize_all(
+        {name: _report_rows(name, totals, stored["movies"], min_ratings) for name in pending}
+    )
     folder.produce_all(
         {
             **{f"quarantine/{source}": bad.write.parquet for source, bad in rejected.items()},
@@ -81,24 +101,41 @@ def write_report(report: DataFrame, path: str) -> None:
     report.orderBy(*order).select("line").write.text(path)
 
 
+def _needs_users(names: Sequence[str]) -> bool:
+    return any(name in _AUDIENCE_LAYOUTS for name in names)
+
+
 def _check_request(delivery: RatingDelivery, names: Sequence[str]) -> None:
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"unknown reports: {sorted(unknown)}")
-    if not delivery.users and set(names) & set(_AUDIENCE_LAYOUTS):
+    if _needs_users(names) and not delivery.users:
         raise ValueError("the gender and age reports need a user file")
 
 
-def _parse(spark: SparkSession, delivery: RatingDelivery) -> dict[str, DataFrame]:
-    """Parse the files. The ratings are by far the largest, so they are parsed only once."""
-    ratings = lines.parse_rating_lines(lines.read_lines(spark, delivery.ratings)).drop("rated_at")
-    text_if_bad = F.when(F.col("status") == lines.BAD_NUMBER, F.col("line"))
-    parsed = {
-        "ratings": materialize(ratings.withColumn("line", text_if_bad), "parsed-ratings"),
-        "movies": lines.parse_movie_lines(lines.read_lines(spark, delivery.movies)),
-    }
-    if delivery.users:
-        parsed["users"] = lines.parse_user_lines(lines.read_lines(spark, delivery.users))
-    return parsed
+def _tally(rating_text: DataFrame, user_lines: DataFrame | None) -> DataFrame:
+    """Totals per movie and, given users, per gender and age band.
+
+    A line with a bad rating keeps its file name and text, and so forms a group of its own.
+    """
+    is_bad = F.col("status") == lines.BAD_NUMBER
+    origin = {name: F.when(is_bad, F.col(name)).otherwise("") for name in ("file_name", "line")}
+    parsed = lines.parse_rating_lines(rating_text)
+    votes = parsed.where(F.col("status").isin(lines.OK, lines.BAD_NUMBER)).withColumns(origin)
+    keys = ["movie_id", *lines.LINE_COLUMNS]
+    if user_lines is not None:
+        # A user whose age is unreadable has no band, but still has a gender.
+        users = raters(lines.records(user_lines, (lines.OK, lines.BAD_NUMBER)))
+        some_votes = lines.parse_rating_lines(rating_text.sample(SKEW_SAMPLE_FRACTION, seed=0))
+        busy_users = KeySkew(some_votes, ["user_id"], fraction=1.0)
+        votes = lookup(votes, users, ["user_id"], "left", busy_users)
+        keys += ["gender", "age_band"]
+    return votes.groupBy(*keys).agg(F.sum("rating").alias("total"), F.count("*").alias("n_ratings"))
+
+
+def _rejected_lines(tally: DataFrame) -> DataFrame:
+    """Each file's different lines with a bad rating, and how often it has them (``n_lines``)."""
+    bad = tally.where(F.col("status") == lines.BAD_NUMBER)
+    return bad.select(*lines.LINE_COLUMNS, F.col("n_ratings").alias("n_lines"))
 
 
 def _fail_on_any(bad_lines: DataFrame) -> None:
@@ -106,18 +143,10 @@ def _fail_on_any(bad_lines: DataFrame) -> None:
         raise BadLinesError(f"unreadable number in {example.file_name}: {example.line!r}")
 
 
-def _report_rows(
-    parsed: dict[str, DataFrame], names: Sequence[str], min_ratings: int
-) -> dict[str, DataFrame]:
-    ratings, movies = lines.records(parsed["ratings"]), lines.records(parsed["movies"])
-    rows = {}
-    if "movie" in names:
-        rows["movie"] = reports.movie_report(movie_rating_stats(ratings, movies), min_ratings)
-    if "genre" in names:
-        rows["genre"] = reports.genre_report(genre_rating_stats(ratings, movies))
-    if by_audience := [name for name in names if name in _AUDIENCE_LAYOUTS]:
-        # A user whose age is unreadable has no band, but still has a gender.
-        users = lines.records(parsed["users"], (lines.OK, lines.BAD_NUMBER))
-        means = materialize(for_titled_movies(audience_means(ratings, users), movies), "means")
-        rows.update({name: _AUDIENCE_LAYOUTS[name](means) for name in by_audience})
-    return rows
+def _report_rows(name: str, totals: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
+    if name in _AUDIENCE_LAYOUTS:
+        return _AUDIENCE_LAYOUTS[name](for_titled_movies(pivot_audiences(totals), movies))
+    per_movie = merge_totals(totals, "movie_id")
+    if name == "genre":
+        return reports.genre_report(genre_stats_from_totals(per_movie, movies))
+    return reports.movie_report(movie_stats_from_totals(per_movie, movies), min_ratings)

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.operators.sizing import spread_if_small
 from stargauge.plans.reviews.cleaning import clean_reviews, valid_reviews
-from stargauge.plans.reviews.reports import REVIEW_OUTPUTS, ReviewCounts, count_cleaned
+from stargauge.plans.reviews.reports import (
+    LABEL_OUTPUTS,
+    WORD_OUTPUTS,
+    ReportInput,
+    input_from_cleaned,
+    word_counts,
+)
 from stargauge.plans.reviews.words import TOP_WORDS
-from stargauge.scratch import materialize
-from stargauge.session import run_together
+from stargauge.scratch import materialize, materialize_all
 from stargauge.sources.files import Paths
 from stargauge.sources.reviews import read_cleaned, read_review_csv, read_stopwords, write_cleaned
 from stargauge.sources.sinks import OutputFolder, input_signature, write_delimited
 
 CLEANED = "cleaned"
-OUTPUTS = tuple(REVIEW_OUTPUTS)
+OUTPUTS = (*WORD_OUTPUTS, *LABEL_OUTPUTS)
 
 
 def stage_records(records: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def clean_review_files(spark: SparkSession, reviews: Paths, stopwords: Paths, ou
 
 
 def write_review_outputs(
-    counts: ReviewCounts, folder: OutputFolder, names: Sequence[str] = OUTPUTS, k: int = TOP_WORDS
+    reviews: ReportInput, folder: OutputFolder, names: Sequence[str] = OUTPUTS, k: int = TOP_WORDS
 ) -> dict[str, DataFrame]:
     """Write each named output that is not finished as comma-separated lines; return their rows.
 
@@ -45,17 +50,30 @@ def write_review_outputs(
     """
     if unknown := set(names) - set(OUTPUTS):
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
-    pending = {name: REVIEW_OUTPUTS[name] for name in names if not folder.is_finished(name)}
-    needed = sorted({output.source for output in pending.values()})
-    stores = (partial(materialize, getattr(counts, source), source) for source in needed)
-    stored = dict(zip(needed, run_together(counts.words.sparkSession, *stores), strict=True))
-    rows = {name: output.derive(stored[output.source], k) for name, output in pending.items()}
+    pending = [name for name in names if not folder.is_finished(name)]
+    rows = materialize_all(_output_rows(reviews, pending, k))
     folder.produce_all(
         {name: partial(write_delimited, table, separator=",") for name, table in rows.items()}
     )
     return rows
 
 
+def _output_rows(reviews: ReportInput, names: Sequence[str], k: int) -> dict[str, DataFrame]:
+    """The rows of the named outputs. Counts that several of them need are stored first."""
+    word_outputs = {name: WORD_OUTPUTS[name] for name in names if name in WORD_OUTPUTS}
+    label_outputs = {name: LABEL_OUTPUTS[name] for name in names if name in LABEL_OUTPUTS}
+    counts = {
+        "words": word_counts(reviews.tokenized, word_outputs.values()),
+        "labels": reviews.label_counts,
+    }
+    n_readers = {"words": len(word_outputs), "labels": len(label_outputs)}
+    counts |= materialize_all({kind: counts[kind] for kind in counts if n_readers[kind] > 1})
+    return {
+        **{name: output.derive(counts["words"], k) for name, output in word_outputs.items()},
+        **{name: derive(counts["labels"]) for name, derive in label_outputs.items()},
+    }
+
+
 def report_on_cleaned(
     spark: SparkSession,
     cleaned: Paths,
@@ -65,7 +83,7 @@ def report_on_cleaned(
 ) -> dict[str, DataFrame]:
     """Write the named outputs of a stored cleaned table, each to ``<output>/<name>``."""
     folder = OutputFolder(spark, output, input_signature(spark, cleaned, k=k))
-    return write_review_outputs(count_cleaned(read_cleaned(spark, cleaned)), folder, names, k)
+    return write_review_outputs(input_from_cleaned(read_cleaned(spark, cleaned)), folder, names, k)
 
 
 def run_review_reports(

@@ -1,6 +1,7 @@
 """Recommending movies from what the raters of a user's movies also rated."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,11 @@ from pyspark.sql import functions as F
 
 from stargauge.learning.storage import TableModel
 from stargauge.operators.aggregates import count_by
-from stargauge.operators.cooccurrence import cooccurrences
+from stargauge.operators.cooccurrence import cooccurrences, in_both_directions
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums, top_k_per_group
 from stargauge.operators.relational import union_all, union_labelled
-from stargauge.plans.ratings.neighbours import describe_both, in_both_directions
-from stargauge.scratch import materialize
+from stargauge.session import run_together
 
 # Popularity only orders the movies for which a user's own history gives no evidence.
 _POPULARITY_WEIGHT = 1e-9
@@ -42,18 +42,21 @@ class Recommender(TableModel):
         movies with few raters and discounted so that hits are not everyone's neighbours.
         """
         entries = seen.select("user_id", "movie_id", F.lit(1.0)).toDF("basket", "item", "weight")
-        audience = materialize(count_by(entries, "item", name="n_raters"), "audience")
-        pairs = in_both_directions(describe_both(cooccurrences(entries, min_common), audience))
-        share = F.col("n_common") / (F.col("n_raters_a") + shrinkage)
-        weighted = pairs.select(
+        audience = count_by(seen, "movie_id", name="n_raters")
+        pairs, chart = run_together(
+            seen.sparkSession,
+            partial(cooccurrences, entries, min_common),
+            partial(running_sums, audience, [F.desc("n_raters"), "movie_id"], place=F.lit(1)),
+        )
+        share = F.col("n_common") / (F.col("n_baskets_a") + shrinkage)
+        weighted = in_both_directions(pairs).select(
             F.col("item_a").alias("movie_id"),
             F.col("item_b").alias("other_id"),
-            (share / F.col("n_raters_b") ** popularity_discount).alias("score"),
+            (share / F.col("n_baskets_b") ** popularity_discount).alias("score"),
         )
         order = [F.desc("score"), "other_id"]
         neighbours = top_k_per_group(weighted, ["movie_id"], order, n_neighbours).drop("rank")
-        chart = running_sums(audience, [F.desc("n_raters"), "item"], place=F.lit(1))
-        return cls(neighbours, chart.select(F.col("item").alias("movie_id"), "place"))
+        return cls(neighbours, chart.select("movie_id", "place"))
 
     def recommend(self, seen: DataFrame, k: int = 5) -> DataFrame:
         """For each user in ``seen``, the ``k`` best movies that they have not rated."""

@@ -35,12 +35,16 @@ def min_support(totals: DataFrame, min_ratings: int) -> DataFrame:
 
 
 def conditional_means(column: str, names: Mapping[str, str]) -> list[Column]:
-    """Aggregates for the mean rating at each value of ``column``, named as ``names`` says.
+    """Aggregates over totals: the mean at each value of ``column``, named as ``names`` says.
 
     Other values are ignored. This pivots in one shuffle where ``pivot`` takes two.
     """
+
+    def sum_at(value: str, figure: str) -> Column:
+        return F.sum(F.when(F.col(column) == value, F.col(figure)))
+
     return [
-        F.avg(F.when(F.col(column) == value, F.col("rating"))).alias(name)
+        F.try_divide(sum_at(value, "total"), sum_at(value, "n_ratings")).alias(name)
         for value, name in names.items()
     ]
 

@@ -2,41 +2,44 @@
 
 A self-join would turn every pair within every basket into a row. Here the items are dealt to
 tiles instead. A tile receives the baskets of its *anchor* items as packed arrays, counts their
-partners in NumPy, and returns only the pairs that share enough baskets.
+partners in NumPy, and returns only the pairs that share enough baskets. Items are numbered
+from rare to popular and a pair is counted at its rarer item, so a hit has few partners.
 
 Uneven data is split, never cut:
 
 * A hot item's baskets are shared among several tiles, whose partial counts are added up.
-* Partners are divided into as many ranges as keep the longest basket's arrays small.
+* A long basket is packed in parts, by as many tasks as keep its arrays small.
 * A few baskets that would outweigh all others are left out of the product. A pair needs more
   baskets than those, so the tiles still find it, and its count is completed afterwards.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
-from stargauge.operators.joins import lookup
+from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.ranking import top_k
-from stargauge.operators.sizing import measured
+from stargauge.operators.sizing import measured, shuffle_partitions
 from stargauge.scratch import materialize
+from stargauge.session import run_together
 
 _MAX_BASKETS_SET_ASIDE = 4
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """How much work and memory one task gets. No result depends on these sizes."""
+    """How much work and memory one task gets at a time. No result depends on these sizes."""
 
     pairs_per_tile: int = 2_000_000
-    items_per_array: int = 100_000
+    items_per_array: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -46,26 +49,68 @@ class _Workload:
     longest_basket: float
 
 
-def cooccurrences(entries: DataFrame, min_common: int, tiling: Tiling = Tiling()) -> DataFrame:
-    """The pairs of items that share at least ``min_common`` baskets.
+def cooccurrences(
+    entries: DataFrame, min_common: int, figures: Sequence[Column] = (), tiling: Tiling = Tiling()
+) -> DataFrame:
+    """The pairs of items that share at least ``min_common`` baskets, each pair once.
 
     ``entries`` has one row per ``basket`` and ``item``, with a ``weight``, and should be
-    stored because it is read several times. The result is a stored table of ``item_a`` <
-    ``item_b``, the number of shared baskets ``n_common``, and ``dot``, the sum of the products
-    of the two weights in those baskets.
+    stored because it is read several times. The result has the number of shared baskets
+    ``n_common`` and ``dot``, the sum of the products of the two weights in those baskets. For
+    either side it has the ``item``, its ``n_baskets`` and its ``figures``, which are aggregates
+    of its entries. These end in ``_a`` for the rarer item and in ``_b`` for the other.
     """
     sizes = count_by(entries, "basket", name="size")
-    workload = _measure(sizes)
+    items, workload = run_together(
+        entries.sparkSession,
+        partial(_number_frequent_items, entries, min_common, figures),
+        partial(_measure, sizes),
+    )
+    coded = lookup(entries, items.select("item", "code", "n_baskets"), ["item"]).drop("item")
+
     giants = _giant_baskets(sizes, workload, min_common, tiling)
     if giants is None:
-        return materialize(_tiled_product(entries, min_common, workload, tiling), "pairs")
+        pairs = _tiled_product(coded, sizes, min_common, workload, tiling)
+    else:
+        giants, n_giants = F.broadcast(giants), giants.count()
+        rest, sizes = (rows.join(giants, "basket", "left_anti") for rows in (coded, sizes))
+        found = _tiled_product(rest, sizes, min_common - n_giants, _measure(sizes), tiling)
+        set_aside = coded.join(giants, "basket", "left_semi")
+        pairs = _add_baskets(materialize(found, "partial-pairs"), set_aside)
+        pairs = pairs.where(F.col("n_common") >= min_common)
+    return describe_both(materialize(pairs, "pairs"), items, "code").drop("code_a", "code_b")
+
+
+def describe_both(pairs: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``details`` to both ``<key>_a`` and ``<key>_b`` of stored pairs, with those suffixes."""
+    described, details = pairs, measured(details)
+    for side in ("a", "b"):
+        keys = [f"{key}_{side}"]
+        renamed = details.toDF(*(f"{name}_{side}" for name in details.columns))
+        described = lookup(described, renamed, keys, how, KeySkew(pairs, keys))
+    return described
+
 
-    rest = entries.join(F.broadcast(giants), "basket", "left_anti")
-    workload = _measure(count_by(rest, "basket", name="size"))
-    partial = _tiled_product(rest, min_common - giants.count(), workload, tiling)
-    set_aside = entries.join(F.broadcast(giants), "basket", "left_semi")
-    pairs = _add_baskets(materialize(partial, "partial-pairs"), set_aside)
-    return materialize(pairs.where(F.col("n_common") >= min_common), "pairs")
+def in_both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is, and once more with its ``_a`` and ``_b`` columns exchanged."""
+    opposite = {"_a": "_b", "_b": "_a"}
+    sided = [name for name in pairs.columns if name[-2:] in opposite]
+    swapped = (F.col(name[:-2] + opposite[name[-2:]]).alias(name) for name in sided)
+    shared = (name for name in pairs.columns if name not in sided)
+    return pairs.select(F.inline(F.array(F.struct(*sided), F.struct(*swapped))), *shared)
+
+
+def _number_frequent_items(
+    entries: DataFrame, min_common: int, figures: Sequence[Column]
+) -> DataFrame:
+    """Store the items that have enough baskets to be in a pair, with a rising ``code``."""
+    frequent = (
+        entries.groupBy("item")
+        .agg(F.count("*").alias("n_baskets"), *figures)
+        .where(F.col("n_baskets") >= min_common)
+        .orderBy("n_baskets", "item")
+    )
+    return materialize(frequent.withColumn("code", F.monotonically_increasing_id()), "items")
 
 
 def _measure(sizes: DataFrame) -> _Workload:
@@ -92,117 +137,149 @@ def _giant_baskets(
 
 def _add_baskets(pairs: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Add what the few baskets in ``set_aside`` contribute to each pair."""
-    weights = set_aside.groupBy("item").agg(
-        F.map_from_entries(F.collect_list(F.struct("basket", "weight")))
+    weights = set_aside.groupBy("code").agg(
+        F.map_from_entries(F.collect_list(F.struct("basket", "weight"))).alias("weights")
     )
-    for side in ("a", "b"):
-        item = f"item_{side}"
-        pairs = lookup(pairs, weights.toDF(item, f"weights_{side}"), [item], "left")
     by_basket = F.map_zip_with("weights_a", "weights_b", lambda _, left, right: left * right)
     products = F.coalesce(F.array_compact(F.map_values(by_basket)), F.array())
-    return pairs.withColumn("products", products).select(
-        "item_a",
-        "item_b",
-        (F.col("n_common") + F.size("products")).alias("n_common"),
-        F.aggregate("products", F.col("dot"), lambda total, term: total + term).alias("dot"),
+    return (
+        describe_both(pairs, weights, "code", "left")
+        .withColumn("products", products)
+        .select(
+            "code_a",
+            "code_b",
+            (F.col("n_common") + F.size("products")).alias("n_common"),
+            F.aggregate("products", F.col("dot"), lambda total, term: total + term).alias("dot"),
+        )
     )
 
 
 def _tiled_product(
-    entries: DataFrame, min_common: int, workload: _Workload, tiling: Tiling
+    coded: DataFrame, sizes: DataFrame, min_common: int, workload: _Workload, tiling: Tiling
 ) -> DataFrame:
-    cores = entries.sparkSession.sparkContext.defaultParallelism
+    spark = coded.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     n_tiles = max(cores, math.ceil(workload.n_ordered_pairs / 2 / tiling.pairs_per_tile))
-    n_ranges = math.ceil(workload.longest_basket / tiling.items_per_array)
-    n_blocks = math.ceil(n_tiles / n_ranges)
+
     # An item is split so that no share of it is likely to fill more than a quarter of a tile.
     baskets_per_share = tiling.pairs_per_tile / 4 / (workload.n_ordered_pairs / workload.n_entries)
-
-    support = count_by(entries, "item", name="n_baskets").where(F.col("n_baskets") >= min_common)
-    frequent = lookup(entries, measured(support), ["item"])
-
     n_shares = F.ceil(F.col("n_baskets") / baskets_per_share)
     share = F.pmod(F.xxhash64("basket"), n_shares)
-    block = (F.pmod(F.xxhash64("item"), F.lit(n_blocks)) + share) % n_blocks
-    anchor = F.struct("item", "weight", (n_shares > 1).alias("is_split"))
-    anchors = (
-        frequent.groupBy("basket", block.alias("block"))
-        .agg(F.collect_list(anchor).alias("anchors"), F.min("item").alias("first_anchor"))
-        .withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))))
-    )
-    partners = frequent.groupBy(
-        "basket", F.pmod(F.hash("item"), F.lit(n_ranges)).alias("range")
-    ).agg(F.collect_list(F.struct("item", "weight")).alias("partners"))
-    work = anchors.join(partners, ["basket", "range"]).select(
-        (F.col("block") * n_ranges + F.col("range")).cast("int").alias("tile"),
-        "anchors",
-        F.filter("partners", lambda entry: entry["item"] > F.col("first_anchor")).alias("partners"),
-    )
+    tile = ((F.pmod(F.xxhash64("code"), F.lit(n_tiles)) + share) % n_tiles).cast("int")
+    dealt = coded.withColumns({"tile": tile, "is_split": n_shares > 1})
 
-    item_type = entries.schema["item"].dataType.simpleString()
+    work = _rows_per_tile(_pack_baskets(_split_long_baskets(dealt, sizes, workload, tiling)))
+    n_tasks = min(n_tiles, max(cores, shuffle_partitions(spark)))
     return (
-        work.repartitionById(n_blocks * n_ranges, "tile")
+        work.repartitionById(n_tasks, "tile")
         .groupBy("tile")
         .applyInArrow(
-            _tile_counter(min_common, tiling.pairs_per_tile),
-            f"item_a {item_type}, item_b {item_type}, n_common long, dot double",
+            _tile_counter(min_common, pairs_per_pass=max(tiling.pairs_per_tile // 16, 1)),
+            "code_a long, code_b long, n_common long, dot double",
         )
-        .groupBy("item_a", "item_b")
+        .groupBy("code_a", "code_b")
         .agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
         .where(F.col("n_common") >= min_common)
     )
 
 
+def _split_long_baskets(
+    dealt: DataFrame, sizes: DataFrame, workload: _Workload, tiling: Tiling
+) -> DataFrame:
+    """Add the ``part`` of its basket in which an entry ``is_anchor``, ``is_partner`` or both.
+
+    A long basket's entries fall into n ranges, and it has a part for each of the n * n ways
+    to take the anchors from one range and the partners from one. Other baskets have one part.
+    """
+    if workload.longest_basket <= tiling.items_per_array:
+        whole = {"part": F.lit(0), "is_anchor": F.lit(True), "is_partner": F.lit(True)}
+        return dealt.withColumns(whole)
+
+    long_baskets = measured(sizes.where(F.col("size") > tiling.items_per_array))
+    n = F.coalesce(F.ceil(F.col("size") / tiling.items_per_array), F.lit(1))
+    own = F.col("tile") % n
+    as_anchor = F.sequence(own * n, own * n + n - 1)
+    as_partner = F.sequence(own, own + (n - 1) * n, n)
+    return (
+        lookup(dealt, long_baskets, ["basket"], "left")
+        .withColumn("part", F.explode(F.array_union(as_anchor, as_partner)))
+        .withColumn("is_anchor", F.floor(F.col("part") / n) == own)
+        .withColumn("is_partner", F.col("part") % n == own)
+    )
+
+
+def _pack_baskets(parts: DataFrame) -> DataFrame:
+    """A row per part: its ``anchors`` by tile, and its partners' sorted ``codes`` and weights."""
+    anchor = F.when(F.col("is_anchor"), F.struct("tile", "code", "weight", "is_split"))
+    partner = F.when(F.col("is_partner"), F.struct("code", "weight"))
+    # A fixed number of tasks, because the rows grow too much for their size to tell the work.
+    spread = parts.repartition(shuffle_partitions(parts.sparkSession), "basket", "part")
+    packed = spread.groupBy("basket", "part").agg(
+        F.sort_array(F.collect_list(anchor)).alias("anchors"),
+        F.sort_array(F.collect_list(partner)).alias("partners"),
+    )
+    return packed.select("anchors", "anchors.tile", "partners.code", "partners.weight").toDF(
+        "anchors", "tiles", "codes", "weights"
+    )
+
+
+def _rows_per_tile(packed: DataFrame) -> DataFrame:
+    """For each tile of a part, its anchors and the partners that follow the first of them."""
+    tile = F.col("tile")
+    n_anchors = F.size("tiles") - F.size(F.array_remove("tiles", tile))
+    rows = packed.withColumn("tile", F.explode(F.array_distinct("tiles"))).withColumn(
+        "anchors", F.slice("anchors", F.array_position("tiles", tile).cast("int"), n_anchors)
+    )
+    first_code = F.col("anchors")[0]["code"]
+    start = F.array_position("codes", first_code).cast("int") + 1
+    followers = (F.slice(name, start, F.size(name)).alias(name) for name in ("codes", "weights"))
+    return rows.where(first_code < F.try_element_at("codes", F.lit(-1))).select(
+        "tile", "anchors", *followers
+    )
+
+
 def _tile_counter(min_common: int, pairs_per_pass: int) -> Callable[[pa.Table], pa.Table]:
     """The task's function. As a closure it is sent by value, so executors need no install."""
 
+    def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different values, and the position of each given value among them."""
+        encoded = pc.dictionary_encode(values)
+        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
     def count_tile(tile: pa.Table) -> pa.Table:
-        anchors, partners = pc.list_flatten(tile["anchors"]), pc.list_flatten(tile["partners"])
-        names = (pc.struct_field(side, "item").combine_chunks() for side in (anchors, partners))
-        items = pc.unique(pa.chunked_array(names)).sort()
-        width = len(items)
-
-        def unpack(name, flat):
-            rows = pc.list_parent_indices(tile[name]).to_numpy()
-            codes = pc.index_in(pc.struct_field(flat, "item"), items).to_numpy().astype(np.int64)
-            return rows, codes, pc.struct_field(flat, "weight").to_numpy()
-
-        a_row, a_code, a_weight = unpack("anchors", anchors)
-        p_row, p_code, p_weight = unpack("partners", partners)
-        is_split = np.zeros(width, dtype=bool)
-        is_split[a_code] = pc.struct_field(anchors, "is_split").to_numpy()
-
-        # With the partners sorted by basket and item, each anchor's greater ones form one run.
-        p_key = p_row * width + p_code
-        order = np.argsort(p_key)
-        p_key, p_code, p_weight = p_key[order], p_code[order], p_weight[order]
-        starts = np.searchsorted(p_key, a_row * width + a_code, side="right")
-        lengths = np.searchsorted(p_key, (a_row + 1) * width) - starts
-
-        # All baskets of an anchor go into one pass, so that its counts are complete.
-        load = np.bincount(a_code, weights=lengths, minlength=width)
-        pass_of = (np.cumsum(load) // pairs_per_pass)[a_code]
+        anchors = pc.list_flatten(tile["anchors"])
+        a_code, a_weight, a_is_split = (
+            pc.struct_field(anchors, name).to_numpy() for name in ("code", "weight", "is_split")
+        )
+        p_code, p_weight = (pc.list_flatten(tile[name]).to_numpy() for name in ("codes", "weights"))
+        (a_items, a_item), (p_items, p_item) = factorize(a_code), factorize(p_code)
+        # A split item's count is partial here, so that no pair of it may be dropped yet.
+        needed = np.empty(len(a_items))
+        needed[a_item] = np.where(a_is_split, 1, min_common)
+
+        a_row = pc.list_parent_indices(tile["anchors"]).to_numpy()
+        row_lengths = pc.list_value_length(tile["codes"]).to_numpy().astype(np.int64)
+        lengths, ends = row_lengths[a_row], np.cumsum(row_lengths)[a_row]
+
+        # All baskets of an anchor item go into one pass, so that its counts are complete.
+        pass_of = (np.cumsum(np.bincount(a_item, weights=lengths)) // pairs_per_pass)[a_item]
         found = []
         for current in np.unique(pass_of):
             chosen = np.flatnonzero(pass_of == current)
             runs = lengths[chosen]
             left = np.repeat(chosen, runs)
-            right = np.arange(len(left)) + np.repeat(starts[chosen] - np.cumsum(runs) + runs, runs)
-            pairs, pair_of, n_common = np.unique(
-                a_code[left] * width + p_code[right], return_inverse=True, return_counts=True
-            )
-            dot = np.bincount(pair_of, weights=a_weight[left] * p_weight[right])
-            keep = (n_common >= min_common) | is_split[pairs // width]
-            found.append((pairs[keep], n_common[keep], dot[keep]))
-
-        pairs, n_common, dot = map(np.concatenate, zip(*found))
-        return pa.table(
-            {
-                "item_a": items.take(pairs // width),
-                "item_b": items.take(pairs % width),
-                "n_common": pa.array(n_common, pa.int64()),
-                "dot": pa.array(dot, pa.float64()),
-            }
-        )
+            right = np.arange(len(left)) + np.repeat(ends[chosen] - np.cumsum(runs), runs)
+            in_order = a_code[left] < p_code[right]
+            left, right = left[in_order], right[in_order]
+
+            pairs, pair_of = factorize(a_item[left] * len(p_items) + p_item[right])
+            n_common = np.bincount(pair_of)
+            dot = np.bincount(pair_of, weights=a_weight[left] * p_weight[right]).astype(float)
+            first, second = np.divmod(pairs, len(p_items))
+            keep = n_common >= needed[first]
+            found.append((a_items[first[keep]], p_items[second[keep]], n_common[keep], dot[keep]))
+
+        columns = map(np.concatenate, zip(*found, strict=True))
+        return pa.table(list(columns), names=["code_a", "code_b", "n_common", "dot"])
 
     return count_tile

@@ -11,7 +11,7 @@ from stargauge.operators.sizing import fits_broadcast, measured, shuffle_partiti
 
 SALT = "_salt"
 _N_SALTS = "_n_salts"
-_SAMPLE_FRACTION = 0.02
+SKEW_SAMPLE_FRACTION = 0.02
 # Fewer sampled rows than this say little about a key's share, and are no burden anyway.
 _MIN_SAMPLED_ROWS = 20
 
@@ -19,12 +19,16 @@ _MIN_SAMPLED_ROWS = 20
 class KeySkew:
     """The keys of a table that would overfill a partition, measured on first use.
 
-    A sample decides how widely a key is spread. It never decides which rows are joined.
+    A ``fraction`` of the rows decides how widely a key is spread. It never decides which rows
+    are joined.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], fraction: float = SKEW_SAMPLE_FRACTION
+    ) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._fraction = fraction
 
     @cached_property
     def hot_keys(self) -> DataFrame | None:
@@ -34,7 +38,7 @@ class KeySkew:
         the table is, so they can be collected and broadcast.
         """
         spark = self._rows.sparkSession
-        sample = self._rows.select(*self._keys).sample(_SAMPLE_FRACTION, seed=0)
+        sample = self._rows.select(*self._keys).sample(self._fraction, seed=0)
         counts = sample.groupBy(*self._keys).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         hot = (

@@ -39,16 +39,21 @@ def _votes(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "movie_id", "rating")
 
 
+def pivot_audiences(totals: DataFrame, bands: Sequence[AgeBand] = AGE_BANDS) -> DataFrame:
+    """From totals with a ``gender`` and an ``age_band``, each movie's mean for each of these."""
+    by_band = {band.label: band.mean_column for band in bands}
+    return totals.groupBy("movie_id").agg(
+        *conditional_means("gender", GENDER_MEANS), *conditional_means("age_band", by_band)
+    )
+
+
 def audience_means(
     ratings: DataFrame, users: DataFrame, bands: Sequence[AgeBand] = AGE_BANDS
 ) -> DataFrame:
     """One mean per gender and one per age band, of each movie that a listed user has rated."""
-    by_band = {band.label: band.mean_column for band in bands}
-    return (
-        with_rater(_votes(ratings), raters(users, bands))
-        .groupBy("movie_id")
-        .agg(*conditional_means("gender", GENDER_MEANS), *conditional_means("age_band", by_band))
-    )
+    votes = with_rater(_votes(ratings), raters(users, bands))
+    totals = votes.withColumns({"total": F.col("rating"), "n_ratings": F.lit(1)})
+    return pivot_audiences(totals, bands)
 
 
 def for_titled_movies(figures: DataFrame, movies: DataFrame) -> DataFrame:

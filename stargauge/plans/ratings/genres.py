@@ -34,14 +34,19 @@ def explode_genres(rows: DataFrame) -> DataFrame:
     return rows.withColumn("genre", F.explode(listed_genres("genres"))).drop("genres")
 
 
-def totals_per_listed_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Totals per genre. A movie that names a genre twice gives it its ratings twice."""
-    return merge_totals(explode_genres(join_genre_lists(movie_totals(ratings), movies)), "genre")
+def totals_per_listed_genre(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per-movie totals added up by genre. A movie that names a genre twice counts twice."""
+    return merge_totals(explode_genres(join_genre_lists(totals, movies)), "genre")
+
+
+def genre_stats_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rated genre's mean and count: over ratings, not over movie means."""
+    return totals_per_listed_genre(totals, movies).select("genre", mean_rating(), "n_ratings")
 
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The mean and number of ratings of every genre: over ratings, not over movie means."""
-    return totals_per_listed_genre(ratings, movies).select("genre", mean_rating(), "n_ratings")
+    """The mean and number of ratings of every genre that has received any."""
+    return genre_stats_from_totals(movie_totals(ratings), movies)
 
 
 def sampled_genre_ratings(

@@ -24,13 +24,18 @@ def join_titles(totals: DataFrame, movies: DataFrame) -> DataFrame:
     return totals.join(movie_titles(movies), "movie_id", "full")
 
 
-def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The mean and number of ratings of every movie that is listed or rated."""
-    return join_titles(movie_totals(ratings), movies).select(
+def movie_stats_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each movie's title, mean and count. An unrated movie has a null mean and a count of 0."""
+    return join_titles(totals, movies).select(
         "movie_id", "title", mean_rating(), F.zeroifnull("n_ratings").alias("n_ratings")
     )
 
 
+def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The mean and number of ratings of every movie that is listed or rated."""
+    return movie_stats_from_totals(movie_totals(ratings), movies)
+
+
 def best_movie(stats: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The row with the highest positive mean among those with enough ratings, if there is one.
 

@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by, mean_rating
-from stargauge.operators.cooccurrence import cooccurrences
+from stargauge.operators.cooccurrence import cooccurrences, describe_both, in_both_directions
 from stargauge.operators.graph import connected_components
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import top_k_per_group
-from stargauge.operators.sizing import measured
 from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals
 from stargauge.scratch import materialize
 
@@ -24,36 +23,17 @@ def _scores(ratings: DataFrame) -> DataFrame:
     return scores.toDF("basket", "item", "weight")
 
 
-def describe_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the columns of ``items`` for each side of the pairs, suffixed ``_a`` and ``_b``."""
-    described, items = pairs, measured(items)
-    for side in ("a", "b"):
-        keys = [f"item_{side}"]
-        renamed = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        described = lookup(described, renamed, keys, skew=KeySkew(pairs, keys))
-    return described
-
-
-def in_both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is, and once more with its ``_a`` and ``_b`` columns exchanged."""
-    opposite = {"_a": "_b", "_b": "_a"}
-    sided = [name for name in pairs.columns if name[-2:] in opposite]
-    swapped = (F.col(name[:-2] + opposite[name[-2:]]).alias(name) for name in sided)
-    shared = (name for name in pairs.columns if name not in sided)
-    return pairs.select(F.inline(F.array(F.struct(*sided), F.struct(*swapped))), *shared)
-
-
 def similar_movies(ratings: DataFrame, k: int = 5, min_common: int = MIN_RATINGS) -> DataFrame:
     """Each movie's ``k`` nearest by cosine similarity, among those sharing enough raters."""
     scores = materialize(_scores(ratings), "scores")
-    lengths = scores.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    pairs = describe_both(cooccurrences(scores, min_common), lengths.where(F.col("length") > 0))
-    neighbours = in_both_directions(pairs).select(
-        F.col("item_a").alias("movie_id"),
-        F.col("item_b").alias("other_id"),
-        "n_common",
-        F.try_divide("dot", F.col("length_a") * F.col("length_b")).alias("similarity"),
+    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    similarity = F.try_divide("dot", F.col("length_a") * F.col("length_b"))
+    pairs = (
+        cooccurrences(scores, min_common, [length])
+        .where(F.least("length_a", "length_b") > 0)
+        .select("item_a", "item_b", "n_common", similarity.alias("similarity"))
     )
+    neighbours = in_both_directions(pairs).toDF("movie_id", "other_id", "n_common", "similarity")
     order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "other_id"]
     nearest = top_k_per_group(neighbours, ["movie_id"], order, k)
     return nearest.select("movie_id", "rank", "other_id", "n_common", "similarity")
@@ -68,16 +48,15 @@ def movie_audience_clusters(
     the users who rated either. A cluster is named after its smallest movie id.
     """
     scores = materialize(_scores(ratings), "scores")
-    audience = count_by(scores, "item", name="n_raters")
-    n_either = F.col("n_raters_a") + F.col("n_raters_b") - F.col("n_common")
+    n_either = F.col("n_baskets_a") + F.col("n_baskets_b") - F.col("n_common")
     links = (
-        describe_both(cooccurrences(scores, min_common), audience)
+        cooccurrences(scores, min_common)
         .where(F.col("n_common") / n_either >= min_overlap)
         .select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
     )
     members = connected_components(links).toDF("movie_id", "cluster_id")
     sized = lookup(members, count_by(members, "cluster_id", name="cluster_size"), ["cluster_id"])
-    rated_movies = audience.select(F.col("item").alias("movie_id"))
+    rated_movies = scores.select(F.col("item").alias("movie_id")).distinct()
     return rated_movies.join(sized, "movie_id", "left").select(
         "movie_id",
         F.coalesce("cluster_id", "movie_id").alias("cluster_id"),
@@ -99,14 +78,15 @@ def movies_liked_together(
     likes = materialize(_scores(ratings).where(F.col("weight") >= liked_from), "likes")
     n_users = likes.select("basket").distinct().count()
     support = max(min_users, math.ceil(n_users / at_least_one_in))
-    share = (F.count("*") / max(n_users, 1)).alias("share")
-    movies = likes.groupBy("item").agg(F.struct(F.col("item").alias("id"), share).alias("movie"))
-
-    first, second = F.col("movie_a"), F.col("movie_b")
-    first_is_rarer = first["share"] <= second["share"]
-    pairs = describe_both(cooccurrences(likes, support), movies).select(
-        F.when(first_is_rarer, first).otherwise(second).alias("rare"),
-        F.when(first_is_rarer, second).otherwise(first).alias("partner"),
+
+    def movie(side: str) -> Column:
+        share = F.col(f"n_baskets_{side}") / max(n_users, 1)
+        return F.struct(F.col(f"item_{side}").alias("id"), share.alias("share"))
+
+    pairs = cooccurrences(likes, support).select(
+        F.monotonically_increasing_id().alias("item"),
+        movie("a").alias("rare"),
+        movie("b").alias("partner"),
         "n_common",
     )
     pairs = materialize(pairs, "liked-pairs")
@@ -115,7 +95,7 @@ def movies_liked_together(
     )
 
     ids = F.sort_array(F.col("movies.id"))
-    by_chance = F.aggregate("movies", F.lit(1.0), lambda product, movie: product * movie["share"])
+    by_chance = F.aggregate("movies", F.lit(1.0), lambda product, entry: product * entry["share"])
     return sets.select(
         *(F.get(ids, place).alias(f"movie_{letter}") for place, letter in enumerate("abc")),
         F.col("n_common").alias("n_users"),
@@ -126,17 +106,16 @@ def movies_liked_together(
 def _liked_triples(likes: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
     """A frequent triple is two frequent pairs that share their rarest movie and enough users.
 
-    Starting from the rarer movie keeps the fans of a hit from being matched with its many
-    partners.
+    So the pairs become the items, and each user with one rare movie becomes a basket. Starting
+    from the rarer movie keeps the fans of a hit from being matched with its many partners.
     """
-    rare, partner = F.col("rare.id"), F.col("partner.id")
-    named = pairs.select(F.to_json(F.array(rare, partner)).alias("item"), "rare", "partner")
-    offers = named.select("item", rare.alias("rare_id"), partner.alias("partner_id"))
+    offers = pairs.select("item", "rare.id", "partner.id").toDF("item", "rare_id", "partner_id")
     fans = likes.select("basket", "item")
     offered = lookup(fans.toDF("user_id", "rare_id"), offers, ["rare_id"])
     liked = offered.join(fans.toDF("user_id", "partner_id"), ["user_id", "partner_id"], "left_semi")
     entries = liked.select(
         F.struct("user_id", "rare_id").alias("basket"), "item", F.lit(1.0).alias("weight")
     )
-    triples = describe_both(cooccurrences(materialize(entries, "pair-fans"), support), named)
+    meetings = cooccurrences(materialize(entries, "pair-fans"), support)
+    triples = describe_both(meetings, pairs.drop("n_common"), "item")
     return triples.select(F.array("rare_a", "partner_a", "partner_b").alias("movies"), "n_common")

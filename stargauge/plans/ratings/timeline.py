@@ -4,11 +4,11 @@ Ratings are summed per period first, so a window holds one row per day or month
 however many ratings its movie or genre has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.times import month_number, utc_date
-from stargauge.operators.aggregates import mean_rating, merge_totals, rating_totals
+from stargauge.operators.aggregates import mean_rating, rating_totals
 from stargauge.operators.ranking import top_k_per_group
 from stargauge.plans.ratings.inputs import MIN_RATINGS, dated_ratings, genre_totals
 
@@ -64,11 +64,32 @@ def rating_bursts(
     return days.where((F.col("n_day") >= min_ratings) & (F.col("n_day") > F.col("n_before")))
 
 
-def sliding_totals(daily_totals: DataFrame, window_days: int) -> DataFrame:
-    """Totals per movie and window of ``window_days`` days; one starts on every day."""
-    starts = F.sequence(F.date_sub("rated_on", window_days - 1), F.col("rated_on"))
-    spread = daily_totals.withColumn("window_start", F.explode(starts))
-    return merge_totals(spread, "window_start", "movie_id")
+def sliding_windows(ratings: DataFrame, window_days: int) -> DataFrame:
+    """Each movie's count and mean per window of ``window_days`` days; one starts on every day.
+
+    The windows that start within one block of ``window_days`` days are summed in one row. A
+    rating thus goes to two rows at most, and a stream keeps one row of state per block.
+    """
+    day = F.unix_date(utc_date("rated_at"))
+    blocks = F.sequence(F.floor((day - window_days + 1) / window_days), F.floor(day / window_days))
+
+    def window(offset: int) -> Column:
+        start = (F.col("block") * window_days + offset).cast("int")
+        rating = F.when((F.col("day") - start).between(0, window_days - 1), F.col("rating"))
+        return F.struct(
+            F.date_from_unix_date(start).alias("window_start"),
+            F.count(rating).alias("n_ratings"),
+            F.try_divide(F.sum(rating), F.count(rating)).alias("avg_rating"),
+        )
+
+    return (
+        dated_ratings(ratings)
+        .select("movie_id", "rating", day.alias("day"), F.explode(blocks).alias("block"))
+        .groupBy("movie_id", "block")
+        .agg(F.array(*map(window, range(window_days))).alias("windows"))
+        .select("movie_id", F.inline("windows"))
+        .where(F.col("n_ratings") > 0)
+    )
 
 
 def most_rated(window_figures: DataFrame, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by, overall, sum_by
-from stargauge.operators.ranking import top_k_per_group
+from stargauge.operators.ranking import top_k, top_k_per_group
 from stargauge.operators.relational import filter_by_label, require_not_null
 from stargauge.plans.reviews.cleaning import (
     LABELS,
@@ -42,14 +42,18 @@ def aspect_sentiment_counts(counts: DataFrame) -> DataFrame:
     return sum_by(labelled, "aspect", "sentiment", column="total")
 
 
-def leading_aspects(counts: DataFrame, *sentiments: str) -> DataFrame:
-    """From ``label_counts``, the aspect with the most rows (not the largest share) per sentiment.
+def leading_aspect(counts: DataFrame, sentiment: str) -> DataFrame:
+    """From ``label_counts``, the aspect with the most rows (not the largest share) of a sentiment.
 
-    Without ``sentiments``, every sentiment that occurs has a row.
+    A sentiment that no row has gives no row.
     """
+    totals = aspect_sentiment_counts(filter_by_label(counts, "sentiment", sentiment))
+    return top_k(totals, [F.desc("total"), "aspect"], 1)
+
+
+def leading_aspects(counts: DataFrame) -> DataFrame:
+    """The ``leading_aspect`` of every sentiment that occurs."""
     totals = aspect_sentiment_counts(counts)
-    if sentiments:
-        totals = filter_by_label(totals, "sentiment", *sentiments)
     return top_k_per_group(totals, ["sentiment"], [F.desc("total"), "aspect"], 1).drop("rank")
 
 

@@ -1,6 +1,7 @@
-"""The eight review outputs, derived from two shared count tables."""
+"""The eight review outputs, derived from two count tables that they share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,67 +15,67 @@ from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE, tokenize_cleane
 from stargauge.plans.reviews.words import most_frequent
 
 
-class ReviewCounts(NamedTuple):
-    """Word frequencies and label totals, split as finely as any of the outputs needs."""
+class ReportInput(NamedTuple):
+    """What the outputs are made from: the tokens, and the cleaned rows per set of labels."""
 
-    words: DataFrame
-    labels: DataFrame
+    tokenized: DataFrame
+    label_counts: DataFrame
 
 
-class ReviewOutput(NamedTuple):
-    """``derive`` takes the table of ``ReviewCounts`` that ``source`` names, and a top-k size."""
+def input_from_tokenized(tokenized: DataFrame) -> ReportInput:
+    """Report straight on raw reviews, without building the cleaned table."""
+    return ReportInput(tokenized, labels.label_counts(tokenized))
 
-    source: str
-    derive: Callable[[DataFrame, int], DataFrame]
 
+def input_from_cleaned(cleaned: DataFrame) -> ReportInput:
+    """Report on a stored cleaned table."""
+    return ReportInput(tokenize_cleaned(cleaned), labels.stored_label_counts(cleaned))
 
-def count_tokenized(tokenized: DataFrame) -> ReviewCounts:
-    """The counts straight from raw reviews, without building the cleaned table."""
-    return ReviewCounts(_word_counts(tokenized), labels.label_counts(tokenized))
 
+class WordOutput(NamedTuple):
+    """A list of top words. ``derive`` takes counts that are split ``by`` some columns, and k."""
 
-def count_cleaned(cleaned: DataFrame) -> ReviewCounts:
-    words = _word_counts(tokenize_cleaned(cleaned))
-    return ReviewCounts(words, labels.stored_label_counts(cleaned))
+    by: tuple[str, ...]
+    derive: Callable[[DataFrame, int], DataFrame]
 
 
-def _word_counts(tokenized: DataFrame) -> DataFrame:
+def word_counts(tokenized: DataFrame, outputs: Iterable[WordOutput]) -> DataFrame:
+    """Word frequencies, split just finely enough to serve all of ``outputs``."""
     rows = require_not_null(tokenized, "category").withColumn("has_aspect", F.isnotnull("aspect"))
-    return term_frequency(rows, "category", "sentiment", "has_aspect")
+    return term_frequency(rows, *sorted({column for output in outputs for column in output.by}))
 
 
 def _top_words(counts: DataFrame, k: int) -> DataFrame:
     return most_frequent(sum_by(counts.where("has_aspect"), "word", column="freq"), k=k)
 
 
-def _category_words(sentiment: str | None) -> ReviewOutput:
-    def derive(counts: DataFrame, k: int) -> DataFrame:
-        if sentiment is not None:
-            counts = filter_by_label(counts, "sentiment", sentiment)
-        best = most_frequent(sum_by(counts, "category", "word", column="freq"), "category", k=k)
-        return best.sortWithinPartitions("category", F.desc("freq"), "word")
+def _category_words(counts: DataFrame, k: int) -> DataFrame:
+    best = most_frequent(sum_by(counts, "category", "word", column="freq"), "category", k=k)
+    return best.sortWithinPartitions("category", F.desc("freq"), "word")
 
-    return ReviewOutput("words", derive)
 
+def _sentiment_words(sentiment: str) -> WordOutput:
+    def derive(counts: DataFrame, k: int) -> DataFrame:
+        return _category_words(filter_by_label(counts, "sentiment", sentiment), k)
 
-def _topic_totals(label: str) -> ReviewOutput:
-    def derive(counts: DataFrame, _: int) -> DataFrame:
-        return labels.topic_counts(counts, label).sortWithinPartitions(label)
+    return WordOutput(("category", "sentiment"), derive)
 
-    return ReviewOutput("labels", derive)
 
+def _topic_totals(counts: DataFrame, label: str) -> DataFrame:
+    return labels.topic_counts(counts, label).sortWithinPartitions(label)
 
-def _leading_aspect(sentiment: str) -> ReviewOutput:
-    return ReviewOutput("labels", lambda counts, _: labels.leading_aspects(counts, sentiment))
 
+WORD_OUTPUTS = {
+    "top_words": WordOutput(("has_aspect",), _top_words),
+    "top_positive_words": _sentiment_words(POSITIVE),
+    "top_negative_words": _sentiment_words(NEGATIVE),
+    "top_related_words": WordOutput(("category",), _category_words),
+}
 
-REVIEW_OUTPUTS = {
-    "top_words": ReviewOutput("words", _top_words),
-    "category": _topic_totals("category"),
-    "aspect": _topic_totals("aspect"),
-    "most_negative_aspect": _leading_aspect(NEGATIVE),
-    "most_positive_aspect": _leading_aspect(POSITIVE),
-    "top_positive_words": _category_words(POSITIVE),
-    "top_negative_words": _category_words(NEGATIVE),
-    "top_related_words": _category_words(None),
+# Each takes the ``label_counts`` of a ``ReportInput``.
+LABEL_OUTPUTS = {
+    "category": partial(_topic_totals, label="category"),
+    "aspect": partial(_topic_totals, label="aspect"),
+    "most_negative_aspect": partial(labels.leading_aspect, sentiment=NEGATIVE),
+    "most_positive_aspect": partial(labels.leading_aspect, sentiment=POSITIVE),
 }

@@ -70,7 +70,7 @@ def drop_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rating lines that have enough fields, with the fields trimmed."""
     text = spread_if_small(read_table(spark, data_dir, "rating_lines"))
     return lines.drop_malformed_lines(text, min_fields=3).select(
-        "file_name", F.size("fields").alias("n_fields"), F.array_join("fields", ",").alias("line")
+        "file_name", "n_fields", F.array_join("fields", ",").alias("line")
     )
 
 
@@ -177,7 +177,8 @@ EXPLODE_GENRES_SQL = f"SELECT movie_id, title, genre FROM {listed_genres('movies
 
 def weighted_avg_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's sum, count and mean, merged from the totals of its movies."""
-    totals = genres.totals_per_listed_genre(*read_tables(spark, data_dir, "ratings", "movies"))
+    listed = read_table(spark, data_dir, "movies")
+    totals = genres.totals_per_listed_genre(_movie_totals(spark, data_dir), listed)
     return totals.select("*", aggregates.mean_rating())
 
 

@@ -8,7 +8,7 @@ from stargauge.jobs import review_reports as jobs
 from stargauge.operators.relational import union_all, union_labelled
 from stargauge.plans.reviews import cleaning, labels, words
 from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE
-from stargauge.plans.reviews.reports import count_tokenized
+from stargauge.plans.reviews.reports import input_from_tokenized
 from stargauge.queries.inputs import tokenized_reviews
 from stargauge.queries.sql_views import CSV_RECORDS, REVIEWS, place, review_views
 from stargauge.scratch import scratch_path
@@ -21,8 +21,8 @@ from stargauge.sources.warehouse import read_tables
 
 def _write(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     folder = OutputFolder(spark, scratch_path(spark, "reports"), signature=data_dir)
-    counts = count_tokenized(tokenized_reviews(spark, data_dir))
-    return jobs.write_review_outputs(counts, folder, names)
+    reviews = input_from_tokenized(tokenized_reviews(spark, data_dir))
+    return jobs.write_review_outputs(reviews, folder, names)
 
 
 def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ SELECT * FROM most_negative_aspect UNION ALL SELECT * FROM most_positive_aspect"
 def sentiment_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each category's five most frequent words in praise and in complaints."""
     written = _write(spark, data_dir, "top_positive_words", "top_negative_words")
-    return union_labelled(dict(zip((POSITIVE, NEGATIVE), written.values())), "sentiment")
+    lists = {POSITIVE: written["top_positive_words"], NEGATIVE: written["top_negative_words"]}
+    return union_labelled(lists, "sentiment")
 
 
 SENTIMENT_WORDS_REPORT_SQL = f"""{_WITH_OUTPUTS}
@@ -161,7 +162,7 @@ ASPECT_COUNTS_SQL = f"{_WITH_OUTPUTS} SELECT * FROM aspect"
 
 def most_negative_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aspect with the most negative cleaned rows."""
-    return labels.leading_aspects(_label_counts(spark, data_dir), NEGATIVE)
+    return labels.leading_aspect(_label_counts(spark, data_dir), NEGATIVE)
 
 
 MOST_NEGATIVE_ASPECT_SQL = f"{_WITH_OUTPUTS} SELECT * FROM most_negative_aspect"
@@ -169,7 +170,7 @@ MOST_NEGATIVE_ASPECT_SQL = f"{_WITH_OUTPUTS} SELECT * FROM most_negative_aspect"
 
 def most_positive_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aspect with the most positive cleaned rows."""
-    return labels.leading_aspects(_label_counts(spark, data_dir), POSITIVE)
+    return labels.leading_aspect(_label_counts(spark, data_dir), POSITIVE)
 
 
 MOST_POSITIVE_ASPECT_SQL = f"{_WITH_OUTPUTS} SELECT * FROM most_positive_aspect"

@@ -12,7 +12,7 @@ from stargauge.jobs.review_reports import OUTPUTS, write_review_outputs
 from stargauge.operators import relational, tokens
 from stargauge.operators.aggregates import count_by
 from stargauge.plans.reviews import cleaning, labels, words
-from stargauge.plans.reviews.reports import count_tokenized
+from stargauge.plans.reviews.reports import input_from_tokenized
 from stargauge.queries.inputs import tokenized_reviews
 from stargauge.queries.review_reports import OUTPUT_LINES, OUTPUT_VIEWS
 from stargauge.queries.sql_views import CSV_RECORDS, REVIEWS, SCRUBBED, place
@@ -209,8 +209,8 @@ GROUP BY 1, 2 QUALIFY {place("freq DESC, word", "aspect")} <= 5"""
 def sink_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eight outputs of the stored reviews, and return the lines in their files."""
     output = scratch_path(spark, "reports")
-    counts = count_tokenized(tokenized_reviews(spark, data_dir))
-    write_review_outputs(counts, OutputFolder(spark, output, data_dir))
+    report_input = input_from_tokenized(tokenized_reviews(spark, data_dir))
+    write_review_outputs(report_input, OutputFolder(spark, output, data_dir))
     return read_outputs(spark, output, *OUTPUTS)
 
 

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargauge.session import run_together
 from stargauge.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,3 +51,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` tables that do not depend on each other side by side, keeping their names."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    stores = (partial(materialize, rows, name) for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *stores), strict=True))

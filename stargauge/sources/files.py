@@ -1,5 +1,6 @@
 """What all file readers have in common."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ def as_path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters of a file's path that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files that takes them however old their modification time is.
 

@@ -3,20 +3,30 @@
 A file is recognised by its name and content, so a copy that is offered again from another
 folder is skipped, while new content under a familiar name is not. A file whose path, size
 and modification time are on record is skipped without being read.
+
+The record grows with every delivery and is only ever joined. What is collected is one row per
+offered file, which is as much as Spark holds to plan the read.
 """
 
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.strings import in_list_sql
-from stargauge.sources.files import Paths, as_path_list
+from stargauge.sources.files import Paths, as_path_list, literal_path
 from stargauge.sources.versioned import VersionedTable
 
+_NOTE_SCHEMA = "files array<struct<stamp: string, identity: string>>"
+
 
 @dataclass(frozen=True)
 class DeliveredFile:
+    """``stamp`` is made of path, size and modification time; ``identity`` of name and content."""
+
     path: str
     stamp: str
     identity: str
@@ -24,60 +34,80 @@ class DeliveredFile:
 
 @dataclass(frozen=True)
 class NewFiles:
-    """Files that are yet to be applied to a table; false if there are none."""
+    """Files that are yet to be applied to a table; false if there are none.
 
-    files: tuple[DeliveredFile, ...]
+    A reader that is given ``paths`` reads exactly these files.
+    """
+
+    files: Sequence[DeliveredFile]
+    paths: Sequence[str]
 
     def __len__(self) -> int:
         return len(self.files)
 
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``file_name`` is one of these files. Spark does not open the others."""
-        return rows.where(in_list_sql("file_name", (file.path for file in self.files)))
-
     def missing_from(self, table: VersionedTable) -> "NewFiles":
-        applied = {file.identity for file in applied_files(table)}
-        return NewFiles(tuple(file for file in self.files if file.identity not in applied))
+        """One of each different file that ``table`` has not taken in."""
+        different = {file.identity: file for file in self.files}
+        known = _on_record(table, "identity", list(different))
+        missing = [file for identity, file in different.items() if identity not in known]
+        if len(missing) == len(self.files):
+            return self
+        return NewFiles(missing, [literal_path(file.path) for file in missing])
 
     def note(self) -> dict:
         """The note to store with the change that applies these files."""
-        return {"files": [asdict(file) for file in self.files]}
-
-
-def applied_files(table: VersionedTable) -> list[DeliveredFile]:
-    return [DeliveredFile(**file) for note in table.notes() for file in note.get("files", ())]
+        return {"files": [{"stamp": file.stamp, "identity": file.identity} for file in self.files]}
 
 
 def new_files(table: VersionedTable, offered: Paths) -> NewFiles:
-    """The offered text files that ``table`` has not taken in.
-
-    One row per new file is collected, which is as much as Spark holds to plan the read.
-    """
-    paths = as_path_list(offered)
-    if len(paths) > 1:
-        _refuse_overlap(table.spark, paths)
-    lines = table.spark.read.text(paths)
-    path = F.col("_metadata.file_path")
-    size = F.col("_metadata.file_size")
-    stamp = F.concat_ws(" ", path, size, F.unix_millis("_metadata.file_modification_time"))
-    unread = lines.select(
-        path.alias("path"),
-        stamp.alias("stamp"),
-        F.concat_ws(" ", "_metadata.file_name", size).alias("name"),
+    """The offered text files that ``table`` has not taken in."""
+    paths = _unread_paths(table, as_path_list(offered))
+    if not paths:
+        return NewFiles([], [])
+    return NewFiles(_identify(table.spark.read.text(paths)), paths).missing_from(table)
+
+
+def _stamp() -> Column:
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified).alias("stamp")
+
+
+def _unread_paths(table: VersionedTable, paths: list[str]) -> list[str]:
+    """Narrow ``paths`` to the files whose stamp is not on record, without opening any."""
+    if not paths or (len(paths) == 1 and not table.has_notes()):
+        return paths
+    files = table.spark.read.format("binaryFile").load(paths)
+    listing = files.select("_metadata.file_path", _stamp()).collect()
+    for path, n_offers in Counter(row.file_path for row in listing).items():
+        if n_offers > 1:
+            raise ValueError(f"{path} is offered through more than one path and would count twice")
+    known = _on_record(table, "stamp", [row.stamp for row in listing])
+    if not known:
+        return paths
+    return [literal_path(unquote(row.file_path)) for row in listing if row.stamp not in known]
+
+
+def _identify(lines: DataFrame) -> list[DeliveredFile]:
+    """The content's part in an identity is a sum of line hashes, which a file's splits share."""
+    described = lines.select(
+        "_metadata.file_path",
+        _stamp(),
+        F.concat_ws(" ", "_metadata.file_name", "_metadata.file_size").alias("name"),
         F.xxhash64("value").cast("decimal(20,0)").alias("line_hash"),
-    ).where(~F.expr(in_list_sql("stamp", (file.stamp for file in applied_files(table)))))
-    found = unread.groupBy("path", "stamp", "name").agg(
+    )
+    files = described.groupBy("file_path", "stamp", "name").agg(
         F.concat_ws(" ", "name", F.sum("line_hash")).alias("identity")
     )
-    files = {
-        row.identity: DeliveredFile(row.path, row.stamp, row.identity)
-        for row in sorted(found.collect())
-    }
-    return NewFiles(tuple(files.values())).missing_from(table)
-
-
-def _refuse_overlap(spark: SparkSession, paths: list[str]) -> None:
-    """A file that two of the paths reach, such as it and its folder, would be read twice."""
-    listed = spark.read.format("binaryFile").load(paths).groupBy("path").count()
-    if repeated := listed.where(F.col("count") > 1).first():
-        raise ValueError(f"{repeated.path} is offered through more than one path")
+    return [
+        DeliveredFile(unquote(row.file_path), row.stamp, row.identity)
+        for row in sorted(files.collect())
+    ]
+
+
+def _on_record(table: VersionedTable, field: str, values: list[str]) -> set[str]:
+    """Those of ``values`` that are the stamp or the identity of a file in ``table``."""
+    if not values or not table.has_notes():
+        return set()
+    asked = table.spark.createDataFrame(pa.table({field: values}))
+    applied = table.notes(_NOTE_SCHEMA).select(F.inline("files"))
+    return {row[field] for row in applied.join(asked, field, "left_semi").collect()}

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.functions.numbers import parse_decimal, parse_integer
+from stargauge.functions.numbers import is_finite, parse_decimal, parse_integer
 from stargauge.functions.strings import trim_blanks
 from stargauge.functions.times import parse_epoch_seconds
 from stargauge.operators.relational import compute_once
@@ -38,41 +38,44 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _with_origin(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``, whose elements are not trimmed yet."""
-    return compute_once(lines, fields=F.split(F.rtrim(trim_blanks("line"), F.lit(",")), ","))
+def _split_lines(lines: DataFrame, **numbers: Column) -> DataFrame:
+    """Add the untrimmed ``fields``, their number ``n_fields``, and ``numbers`` read from them."""
+    fields = F.split(F.rtrim(trim_blanks("line"), F.lit(",")), ",")
+    return compute_once(lines.withColumn("fields", fields), n_fields=F.size("fields"), **numbers)
 
 
-def drop_malformed_lines(lines: DataFrame, min_fields: int) -> DataFrame:
-    """Keep the lines that have at least ``min_fields`` fields, and add the trimmed ``fields``."""
-    complete = split_lines(lines).where(_status(min_fields, F.lit(False)) == OK)
-    return complete.withColumn("fields", F.transform("fields", trim_blanks))
+def _padded_field(position: int) -> Column:
+    return F.get("fields", position)
 
 
 def _field(position: int) -> Column:
-    return trim_blanks(F.get("fields", position))
+    return trim_blanks(_padded_field(position))
 
 
-def _status(min_fields: int, has_bad_number: Column) -> Column:
-    return (
-        F.when((F.size("fields") == 1) & (trim_blanks("line") == ""), BLANK)
-        .when(F.size("fields") < min_fields, SHORT)
-        .when(has_bad_number, BAD_NUMBER)
-        .otherwise(OK)
+def _with_status(split: DataFrame, min_fields: int, has_good_numbers: Column) -> DataFrame:
+    too_few_fields = F.when(trim_blanks("line") == "", BLANK).otherwise(SHORT)
+    status = (
+        F.when(F.col("n_fields") < min_fields, too_few_fields)
+        .when(has_good_numbers, OK)
+        .otherwise(BAD_NUMBER)
     )
+    return split.withColumn("status", status)
+
+
+def drop_malformed_lines(lines: DataFrame, min_fields: int) -> DataFrame:
+    """Keep the lines that have at least ``min_fields`` fields, and add the trimmed ``fields``."""
+    filled = lines.where(trim_blanks("line") != "")
+    complete = _split_lines(filled).where(F.col("n_fields") >= min_fields)
+    return complete.withColumn("fields", F.transform("fields", trim_blanks))
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``movie_id, title, genres``. Two fields suffice; missing genres are null."""
-    return (
-        split_lines(lines)
-        .withColumn("status", _status(2, F.lit(False)))
-        .select(
-            *LINE_COLUMNS,
-            _field(0).alias("movie_id"),
-            _field(1).alias("title"),
-            _field(2).alias("genres"),
-        )
+    return _with_status(_split_lines(lines), 2, F.lit(True)).select(
+        *LINE_COLUMNS,
+        _field(0).alias("movie_id"),
+        _field(1).alias("title"),
+        _field(2).alias("genres"),
     )
 
 
@@ -81,16 +84,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
     Three fields suffice. The rating must be a finite decimal; an unreadable time is null.
     """
-    return (
-        compute_once(split_lines(lines), rating=parse_decimal(_field(2)))
-        .withColumn("status", _status(3, F.col("rating").isNull()))
-        .select(
-            *LINE_COLUMNS,
-            _field(0).alias("user_id"),
-            _field(1).alias("movie_id"),
-            "rating",
-            parse_epoch_seconds(_field(3)).alias("rated_at"),
-        )
+    split = _split_lines(lines, rating=parse_decimal(_padded_field(2)))
+    is_usable = is_finite(F.col("rating"))
+    return _with_status(split, 3, is_usable).select(
+        *LINE_COLUMNS,
+        _field(0).alias("user_id"),
+        _field(1).alias("movie_id"),
+        F.when(is_usable, F.col("rating")).alias("rating"),
+        parse_epoch_seconds(_padded_field(3)).alias("rated_at"),
     )
 
 
@@ -99,17 +100,14 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
     Four fields suffice. The age must be a whole number, or empty, which is null.
     """
-    return (
-        compute_once(split_lines(lines), age=parse_integer(_field(2)))
-        .withColumn("status", _status(4, F.col("age").isNull() & (_field(2) != "")))
-        .select(
-            *LINE_COLUMNS,
-            _field(0).alias("user_id"),
-            _field(1).alias("gender"),
-            "age",
-            _field(3).alias("occupation"),
-            _field(4).alias("zip"),
-        )
+    split = _split_lines(lines, age=parse_integer(_padded_field(2)))
+    return _with_status(split, 4, F.isnotnull("age") | (_field(2) == "")).select(
+        *LINE_COLUMNS,
+        _field(0).alias("user_id"),
+        _field(1).alias("gender"),
+        "age",
+        _field(3).alias("occupation"),
+        _field(4).alias("zip"),
     )
 
 

@@ -32,6 +32,7 @@ class _Version:
     changes: list[str]
     keys: list[str]
     note: dict
+    has_notes: bool
 
 
 class VersionedTable:
@@ -53,9 +54,14 @@ class VersionedTable:
     def last_note(self) -> dict:
         return self._head.note if self._head else {}
 
-    def notes(self) -> list[dict]:
-        """The notes of all changes, oldest first."""
-        return [self._load(number).note for number in range(1, self._next_number())]
+    def has_notes(self) -> bool:
+        """Whether any change so far has carried a note."""
+        return self._head is not None and self._head.has_notes
+
+    def notes(self, schema: str) -> DataFrame:
+        """The notes of all changes, as a table with the fields that the DDL ``schema`` names."""
+        versions = StructType().add("note", StructType.fromDDL(schema))
+        return self.spark.read.schema(versions).json(str(self._root / "versions")).select("note.*")
 
     def read(self) -> DataFrame:
         head = self._head
@@ -133,9 +139,16 @@ class VersionedTable:
         keys: Sequence[str] = (),
         note: dict | None = None,
     ) -> None:
-        number = self._next_number()
-        version = _Version(number, schema.jsonValue(), [*base], [*changes], [*keys], note or {})
-        self._version_file(number).create_text(json.dumps(asdict(version)))
+        version = _Version(
+            number=self._next_number(),
+            schema=schema.jsonValue(),
+            base=list(base),
+            changes=list(changes),
+            keys=list(keys),
+            note=note or {},
+            has_notes=bool(note) or self.has_notes(),
+        )
+        self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._head = version
 
 

@@ -1,16 +1,16 @@
 """Rating figures that stay current as votes arrive.
 
-Votes can be months late and none may be dropped, so there are no watermarks. State that is as
-large as the catalogue lives in Spark's state store. State that grows with the votes lives in
-the stored tables, of which a batch rewrites only the rows it changes.
+Votes can be months late and none may be dropped, so there are no watermarks. Plain running
+totals live in Spark's state store. Where a batch must first be joined, which is done with care
+for hot keys, or must know the rows it replaces, the state is the stored table itself.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import greatest_row, mean_rating, rating_totals
+from stargauge.operators.aggregates import greatest_row, mean_rating, merge_totals, rating_totals
 from stargauge.operators.joins import lookup
 from stargauge.operators.merge import add_to_stored
 from stargauge.plans.ratings import inputs, raters, timeline
@@ -24,15 +24,6 @@ from stargauge.streaming.runner import RESULT, StreamJob, TableUpdate
 MAX_SUBTRACTED_RATING = 1e4
 
 
-def _running_totals(table: str, keys: Sequence[str]) -> TableUpdate:
-    """Add each batch's totals to the stored ones."""
-
-    def add(totals: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return add_to_stored(totals, stored, keys).select("*", mean_rating())
-
-    return TableUpdate(table, add, keys)
-
-
 def keep_movie_stats(job: StreamJob, rating_lines: DataFrame, movies: DataFrame) -> None:
     """Keep each rated movie's mean and count; lines with a bad rating go to ``quarantine``."""
 
@@ -52,13 +43,22 @@ def keep_genre_daily_ratings(job: StreamJob, ratings: DataFrame, movies: DataFra
     def summarise(batch: DataFrame) -> DataFrame:
         return inputs.genre_totals(timeline.daily_movie_totals(batch), movies, "rated_on")
 
-    job.start(ratings, [_running_totals(RESULT, ["genre", "rated_on"])], summarise)
+    def revised_days(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+        both = added if stored is None else stored.select(*added.columns).unionByName(added)
+        return merge_totals(both, "genre", "rated_on").select("*", mean_rating())
+
+    job.start(ratings, [TableUpdate(RESULT, revised_days)], summarise)
 
 
 def keep_audience_ratings(job: StreamJob, ratings: DataFrame, users: DataFrame) -> None:
     """Keep each movie's totals and mean by gender and age band."""
     members = materialize(inputs.audiences(users), "audiences")
-    update = _running_totals(RESULT, ["movie_id", "gender", "age_band"])
+    keys = ["movie_id", "gender", "age_band"]
+
+    def revised_totals(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+        return add_to_stored(added, stored, keys).select("*", mean_rating())
+
+    update = TableUpdate(RESULT, revised_totals, keys)
     job.start(ratings, [update], lambda batch: audience_totals(batch, members))
 
 
@@ -101,30 +101,16 @@ def keep_trending_movies(
 ) -> None:
     """Keep a chart of the ``k`` most rated movies for the window that starts on each day."""
 
-    def revised_charts(days: DataFrame, charts: DataFrame | None) -> DataFrame:
-        reach = days.groupBy("movie_id").agg(
-            F.date_sub(F.min("rated_on"), window_days - 1).alias("first_start"),
-            F.max("rated_on").alias("last_start"),
-        )
-        last_day = F.date_add("last_start", window_days - 1)
-        nearby = job.table("daily_totals").read().join(reach, "movie_id")
-        nearby = nearby.where(F.col("rated_on").between(F.col("first_start"), last_day))
-        # Windows at the edge of the reach are counted only in part. No batch changed them,
-        # and a partial count can neither enter a chart nor outdo the entry it has there.
-        windows = timeline.sliding_totals(nearby, window_days)
-        figures = ["window_start", "movie_id", "n_ratings", mean_rating()]
-        entrants = timeline.most_rated(windows.select(*figures), k)
+    def revised_charts(entrants: DataFrame, charts: DataFrame | None) -> DataFrame:
         if charts is None:
             return entrants
         # Counts only rise, so a movie that is neither charted nor changed cannot get in.
         keys, values = ["window_start", "movie_id"], ["n_ratings", "avg_rating"]
-        return timeline.most_rated(greatest_row(entrants.unionByName(charts), keys, values), k)
+        both = entrants.unionByName(charts).repartition("window_start")
+        return timeline.most_rated(greatest_row(both, keys, values), k)
 
-    updates = [
-        _running_totals("daily_totals", ["movie_id", "rated_on"]),
-        TableUpdate(RESULT, revised_charts),
-    ]
-    job.start(ratings, updates, timeline.daily_movie_totals)
+    windows = timeline.sliding_windows(ratings, window_days)
+    job.start(windows, [TableUpdate(RESULT, revised_charts)], partial(timeline.most_rated, k=k))
 
 
 def keep_rating_sittings(

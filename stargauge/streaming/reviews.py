@@ -1,13 +1,13 @@
 """Review counts that stay current as reviews arrive. The counts live in Spark's state store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by, greatest_row
 from stargauge.operators.relational import require_not_null
 from stargauge.operators.tokens import term_frequency
 from stargauge.plans.reviews.cleaning import CLEANED_KEYS, tokenize_reviews
-from stargauge.plans.reviews.labels import aspect_sentiment_counts, leading_aspects
+from stargauge.plans.reviews.labels import aspect_sentiment_counts
 from stargauge.plans.reviews.words import TOP_WORDS, most_frequent
 from stargauge.streaming.runner import RESULT, StreamJob, TableUpdate
 
@@ -17,16 +17,18 @@ def keep_top_words_by_category(
 ) -> None:
     """Keep each category's ``k`` most frequent words."""
 
-    def revised_top(changed: DataFrame, top: DataFrame | None) -> DataFrame:
-        # Counts only rise, so a word that is neither listed nor changed cannot get in.
-        entrants = most_frequent(changed, "category", k=k)
+    def leaders(frequencies: DataFrame) -> DataFrame:
+        return most_frequent(frequencies, "category", k=k)
+
+    def revised_top(entrants: DataFrame, top: DataFrame | None) -> DataFrame:
         if top is None:
             return entrants
-        latest = greatest_row(top.unionByName(entrants), ["category", "word"], ["freq"])
-        return most_frequent(latest, "category", k=k)
+        # Counts only rise, so a word that is neither listed nor changed cannot get in.
+        both = top.unionByName(entrants).repartition("category")
+        return leaders(greatest_row(both, ["category", "word"], ["freq"]))
 
     tokenized = require_not_null(tokenize_reviews(reviews, stopwords), "category")
-    job.start(term_frequency(tokenized, "category"), [TableUpdate(RESULT, revised_top)])
+    job.start(term_frequency(tokenized, "category"), [TableUpdate(RESULT, revised_top)], leaders)
 
 
 def keep_aspect_sentiment_counts(job: StreamJob, reviews: DataFrame, stopwords: DataFrame) -> None:
@@ -41,10 +43,9 @@ def keep_aspect_sentiment_counts(job: StreamJob, reviews: DataFrame, stopwords:
 
     def revised_counts(added: DataFrame, stored: DataFrame | None) -> DataFrame:
         both = added if stored is None else stored.drop("is_top").unionByName(added)
-        counts = aspect_sentiment_counts(both)
-        tops = leading_aspects(counts).select("sentiment", F.col("aspect").alias("top"))
-        is_top = (F.col("aspect") == F.col("top")).alias("is_top")
-        return counts.join(tops, "sentiment").select("aspect", "sentiment", "total", is_top)
+        standing = Window.partitionBy("sentiment").orderBy(F.desc("total"), "aspect")
+        is_top = F.row_number().over(standing) == 1
+        return aspect_sentiment_counts(both).withColumn("is_top", is_top)
 
     # The current time is fixed for a batch, also when the batch is repeated. Unlike
     # dropDuplicates, an aggregate folds the copies of a hot row before they are shuffled.

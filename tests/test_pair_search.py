@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stargauge.operators.cooccurrence import Tiling, cooccurrences
 from stargauge.operators.similar_sets import similar_sets
@@ -34,6 +35,11 @@ def entries_of(spark, baskets):
     return frame(spark, rows, ENTRIES)
 
 
+def by_name(pairs):
+    sides = ("item_a", "item_b")
+    return pairs.select(F.least(*sides), F.greatest(*sides), "n_common", "dot")
+
+
 @pytest.mark.parametrize(
     ("n_giants", "min_common", "tiling"),
     [
@@ -45,15 +51,22 @@ def entries_of(spark, baskets):
 )
 def test_cooccurrences_are_exact_however_they_are_tiled(spark, n_giants, min_common, tiling):
     baskets = random_baskets(random.Random(6), 120, n_giants)
-    found = cooccurrences(entries_of(spark, baskets), min_common, tiling)
-    assert_rows(found, all_pairs(baskets, min_common))
+    found = cooccurrences(entries_of(spark, baskets), min_common, tiling=tiling)
+    assert_rows(by_name(found), all_pairs(baskets, min_common))
+
+
+def test_the_rarer_item_comes_first_and_both_bring_their_figures(spark):
+    baskets = [{"a": 1.0, "b": 2.0}, {"a": 3.0, "b": 4.0, "c": 1.0}, {"a": 5.0}]
+    found = cooccurrences(entries_of(spark, baskets), 2, [F.sum("weight").alias("total")])
+    sides = (f"{name}_{side}" for side in "ab" for name in ("item", "n_baskets", "total"))
+    assert_rows(found.select(*sides, "dot"), [("b", 2, 6.0, "a", 3, 9.0, 14.0)])
 
 
 def test_one_basket_with_every_item_is_never_multiplied_out(spark):
     items = [f"{number:05d}" for number in range(60_000)]
     couples = [dict.fromkeys(items[start : start + 2], 1.0) for start in range(0, len(items), 2)]
     found = cooccurrences(entries_of(spark, [dict.fromkeys(items, 2.0), *couples]), min_common=2)
-    assert_rows(found, [(*couple, 2, 5.0) for couple in couples])
+    assert_rows(by_name(found), [(*couple, 2, 5.0) for couple in couples])
 
 
 @pytest.mark.parametrize(("min_overlap", "elements_per_array"), [("0.5", 1000), ("0.1", 7)])

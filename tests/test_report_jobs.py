@@ -85,7 +85,7 @@ def test_a_new_file_makes_a_finished_report_stale(rating_command, output, tmp_pa
 
 def test_bad_ratings_are_set_aside_or_fail_a_strict_run(spark, rating_command, output, tmp_path):
     # An unreadable line, made up for the test.
-    bad_file = write_file(tmp_path / "ratings" / "3.txt", "1, 10, four, 1\n")
+    bad_file = write_file(tmp_path / "ratings" / "3.txt", "1, 10, four, 1\n" * 2)
     command = [*rating_command, "--only", "movie"]
     assert main([*command, "--strict"]) == 1
     assert not output.exists()
@@ -93,7 +93,7 @@ def test_bad_ratings_are_set_aside_or_fail_a_strict_run(spark, rating_command, o
     assert main(command) == 0
     assert lines_in(output / "movie") == examples.RATING_REPORTS["movie"]
     quarantined = spark.read.parquet(str(output / "quarantine" / "ratings"))
-    assert_rows(quarantined, [(f"file:{bad_file}", "1, 10, four, 1", "bad_number")])
+    assert_rows(quarantined, [(f"file:{bad_file}", "1, 10, four, 1", "bad_number", 2)])
 
 
 def test_a_bad_age_matters_to_the_age_report_only(spark, rating_command, output, tmp_path):

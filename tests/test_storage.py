@@ -44,7 +44,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         table.replace(failing, {"step": 2})
 
     reopened = VersionedTable(spark, str(tmp_path))
-    assert reopened.notes() == [{"step": 1}]
+    assert_rows(reopened.notes("step int"), [(1,)])
     assert_rows(reopened.read(), [("a", 1)])
     reopened.replace(frame(spark, [("b", 2)], PAIRS))
     assert_rows(reopened.read(), [("b", 2)])
@@ -73,6 +73,16 @@ def test_files_are_known_by_name_and_content(spark, tmp_path):
     assert offer("first day", {"a.txt": "3\n"}) == ["a.txt"]
 
 
+def test_new_files_are_read_although_their_names_look_like_patterns(spark, tmp_path):
+    table, inbox = VersionedTable(spark, str(tmp_path / "table")), tmp_path / "in box"
+    write_file(inbox / "a1.txt", "old\n")
+    table.append(frame(spark, [], PAIRS), new_files(table, str(inbox)).note())
+    names = ["a[1].txt", "a*.txt", "{a1,b}.txt", "50%25 é+.txt"]
+    for name in names:
+        write_file(inbox / name, name)
+    assert_rows(spark.read.text(new_files(table, str(inbox)).paths), [(name,) for name in names])
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
