@@ -16,9 +16,8 @@ from stargauge.learning.recommender import Recommender, count_hits
 from stargauge.learning.segments import segment_raters
 from stargauge.operators.aggregates import mean_rating
 from stargauge.operators.joins import lookup
-from stargauge.plans.ratings.inputs import pair_totals, rated_pairs
+from stargauge.plans.ratings.inputs import pair_totals, rated_pairs, store_by_user
 from stargauge.plans.reviews.cleaning import NEGATIVE, POSITIVE, tokenize_reviews
-from stargauge.scratch import materialize
 
 
 def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -43,7 +42,7 @@ def train_recommender(
 ) -> DataFrame:
     """Recommend from the earlier ratings; report the later hits beside the popularity chart's."""
     earlier, later = map(rated_pairs, split_by_time(ratings, held_out_from))
-    seen = materialize(earlier, "seen")
+    seen = store_by_user(earlier)
     model = Recommender.fit(seen).save(f"{folder}/model")
     recommended = _store(model.recommend(seen, k), folder, "results")
     returning = lookup(seen, later.select("user_id").distinct(), ["user_id"], "left_semi")

@@ -11,7 +11,7 @@ from stargauge.operators.aggregates import mean_rating, merge_totals
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.plans.ratings.adjusted import fit_movie_biases, remaining_bias
 from stargauge.plans.ratings.audits import HIGHEST_RATING, LOWEST_RATING
-from stargauge.plans.ratings.inputs import catalogue, pair_totals
+from stargauge.plans.ratings.inputs import catalogue, pair_totals, store_by_user
 from stargauge.scratch import materialize
 
 
@@ -32,7 +32,7 @@ class RatingModel(TableModel):
     def fit(
         cls, ratings: DataFrame, movies: DataFrame, iterations: int = 2, damping: float = 5.0
     ) -> Self:
-        pairs = materialize(pair_totals(ratings), "pair-totals")
+        pairs = store_by_user(pair_totals(ratings))
         biases = fit_movie_biases(pairs, iterations, damping)
         plain_means = merge_totals(pairs, "movie_id").select("movie_id", mean_rating())
         movie_facts = materialize(

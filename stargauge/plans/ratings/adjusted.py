@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import mean_rating, merge_totals
 from stargauge.operators.graph import k_core
 from stargauge.operators.joins import RepeatedLookup, lookup
-from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals
+from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals, store_by_user, user_votes
 from stargauge.scratch import materialize
 
 
@@ -47,7 +47,7 @@ def debiased_movie_ratings(
     ratings: DataFrame, iterations: int = 10, damping: float = 5.0
 ) -> DataFrame:
     """Each movie's plain mean, and its mean once its raters' harshness is taken out."""
-    pairs = materialize(pair_totals(ratings), "pair-totals")
+    pairs = store_by_user(pair_totals(ratings))
     biases = fit_movie_biases(pairs, iterations, damping)
     adjusted = (biases.mean + F.col("bias")).alias("adjusted_rating")
     plain = merge_totals(pairs, "movie_id")
@@ -64,8 +64,7 @@ def reputation_weighted_ratings(
     A user has one vote per movie, the mean of their ratings of it. ``error_floor`` keeps a
     user who always agrees from getting unlimited weight.
     """
-    votes = pair_totals(ratings).select("user_id", "movie_id", mean_rating().alias("vote"))
-    votes = materialize(votes, "votes")
+    votes = store_by_user(user_votes(ratings))
     vote, weight = F.col("vote"), F.col("weight")
     weighted_mean = F.try_divide(F.sum(weight * vote), F.sum(weight)).alias("weighted_rating")
     reputation = 1 / (error_floor + F.avg((vote - F.col("weighted_rating")) ** 2))

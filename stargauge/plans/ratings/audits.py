@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import is_finite
+from stargauge.functions.strings import trim_blanks
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.relational import union_all, union_labelled
 from stargauge.sources.lines import LINE_COLUMNS
@@ -27,6 +28,27 @@ def count_line_statuses(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _unlisted_ids(ratings: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    counts = count_by(ratings, key, name="n_rows")
+    return counts.join(listed.select(key).distinct(), key, "left_anti")
+
+
+def unlisted_id_audit(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """The movie and user ids whose ratings the joins lose, and whom they may have meant.
+
+    ``listed_as`` is the smallest listed id that differs only in padding and leading zeros.
+    """
+
+    def audit(listed: DataFrame, key: str) -> DataFrame:
+        bare_id = F.ltrim(trim_blanks(key), F.lit("0")).alias("bare_id")
+        lookalikes = listed.groupBy(bare_id).agg(F.min(key).alias("listed_as"))
+        lost = _unlisted_ids(ratings, listed, key).select(F.col(key).alias("id"), "n_rows", bare_id)
+        return lost.join(lookalikes, "bare_id", "left").drop("bare_id")
+
+    kinds = {"movie": audit(movies, "movie_id"), "user": audit(users, "user_id")}
+    return union_labelled(kinds, "kind")
+
+
 def rating_integrity_audit(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """The number of ratings that fail each check, beside the number of ``all`` of them."""
     rating, copies = F.col("rating"), F.col("copies")
@@ -45,15 +67,11 @@ def rating_integrity_audit(ratings: DataFrame, movies: DataFrame, users: DataFra
     )
     repeats = pairs.agg(*(F.sum(name).alias(name) for name in ("repeated_row", "repeated_pair")))
 
-    def unlisted(listed: DataFrame, key: str, name: str) -> DataFrame:
-        lost = count_by(ratings, key).join(listed.select(key).distinct(), key, "left_anti")
-        return lost.agg(F.sum("total").alias(name))
-
     summaries = (
         plain,
         repeats,
-        unlisted(users, "user_id", "unknown_user"),
-        unlisted(movies, "movie_id", "unknown_movie"),
+        _unlisted_ids(ratings, users, "user_id").agg(F.sum("n_rows").alias("unknown_user")),
+        _unlisted_ids(ratings, movies, "movie_id").agg(F.sum("n_rows").alias("unknown_movie")),
     )
     checks = union_all(summary.unpivot([], None, "check_name", "n_rows") for summary in summaries)
     return checks.fillna({"n_rows": 0})

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from stargauge.functions.audience import AGE_BANDS, FEMALE, MALE, AgeBand, age_band
 from stargauge.functions.genres import distinct_genres
 from stargauge.functions.numbers import is_finite
-from stargauge.operators.aggregates import greatest_values, merge_totals, rating_totals
+from stargauge.operators.aggregates import greatest_values, mean_rating, merge_totals, rating_totals
 from stargauge.operators.joins import lookup
 from stargauge.operators.relational import drop_blank_values, filter_by_label, require_not_null
+from stargauge.scratch import materialize
 
 MIN_RATINGS = 5
 
 
 def finite_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows that count: those whose rating is not null, NaN or infinite."""
     return ratings.where(is_finite(F.col("rating")))
 
 
 def dated_ratings(ratings: DataFrame) -> DataFrame:
+    """The finite ratings that have a time."""
     return require_not_null(finite_ratings(ratings), "rated_at")
 
 
@@ -33,16 +36,32 @@ def pair_totals(ratings: DataFrame) -> DataFrame:
     return rating_totals(finite_ratings(ratings), "user_id", "movie_id")
 
 
+def user_votes(ratings: DataFrame) -> DataFrame:
+    """One ``vote`` per user and movie: the mean of the user's ratings of it."""
+    return pair_totals(ratings).select("user_id", "movie_id", mean_rating().alias("vote"))
+
+
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Who has rated what, each pair once."""
     return finite_ratings(ratings).select("user_id", "movie_id").distinct()
 
 
+def store_by_user(pairs: DataFrame) -> DataFrame:
+    """Store rows per user and movie for a job that groups them by user again and again.
+
+    Each user's rows then lie together and are summed before any shuffle. The movie is part of
+    the order so that a very busy user is still divided among tasks.
+    """
+    return materialize(pairs.orderBy("user_id", "movie_id"), "pairs-by-user")
+
+
 def movie_titles(movies: DataFrame) -> DataFrame:
+    """One row per movie. Of several titles the greatest is kept, whatever the row order."""
     return greatest_values(movies, "movie_id", "title")
 
 
 def titled_movies(movies: DataFrame) -> DataFrame:
+    """The ``movie_titles`` that are neither null nor empty."""
     return drop_blank_values(movie_titles(movies), "title")
 
 

@@ -5,12 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import count_by, mean_rating
+from stargauge.operators.aggregates import count_by
 from stargauge.operators.cooccurrence import cooccurrences, describe_both, in_both_directions
 from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import top_k_per_group
-from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals
+from stargauge.plans.ratings.inputs import MIN_RATINGS, user_votes
 from stargauge.scratch import materialize
 
 # Similarities that agree to this many decimals tie, whatever order they were summed in.
@@ -19,8 +19,7 @@ SIMILARITY_DECIMALS = 9
 
 def _scores(ratings: DataFrame) -> DataFrame:
     """Users as baskets and movies as items, weighted by the user's mean rating of the movie."""
-    scores = pair_totals(ratings).select("user_id", "movie_id", mean_rating())
-    return scores.toDF("basket", "item", "weight")
+    return user_votes(ratings).toDF("basket", "item", "weight")
 
 
 def similar_movies(ratings: DataFrame, k: int = 5, min_common: int = MIN_RATINGS) -> DataFrame:

@@ -1,18 +1,22 @@
-"""What each user does: profiles, current votes, sittings and copied accounts."""
+"""What users do: profiles, loyalty, current votes, sittings and suspicious accounts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import greatest_row, mean_rating
+from stargauge.functions.times import month_number, utc_date
+from stargauge.operators.aggregates import count_by, greatest_row, mean_rating
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.similar_sets import similar_sets
+from stargauge.operators.sizing import measured
 from stargauge.plans.ratings.inputs import (
+    MIN_RATINGS,
     catalogue,
     dated_ratings,
     finite_ratings,
     movie_totals,
     pair_totals,
     rated_pairs,
+    user_votes,
 )
 from stargauge.scratch import materialize
 
@@ -57,6 +61,46 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def rater_agreement(
+    ratings: DataFrame, min_movies: int = 10, min_others: int = MIN_RATINGS
+) -> DataFrame:
+    """How closely each active user's votes follow the mean of all other users' votes.
+
+    ``agreement`` is their correlation: near 0 for an account that votes at random, and null for
+    one that always votes the same. ``mean_gap`` is their mean distance. Only movies with
+    ``min_others`` other voters count, and a user needs ``min_movies`` of those.
+    """
+    votes, vote = materialize(user_votes(ratings), "votes"), F.col("vote")
+    crowds = (
+        votes.groupBy("movie_id")
+        .agg(F.sum(vote).alias("total"), (F.count("*") - 1).alias("n_others"))
+        .where(F.col("n_others") >= max(min_others, 1))
+    )
+    others = (F.col("total") - vote) / F.col("n_others")
+    correlation = F.try_divide(F.covar_pop(vote, others), F.stddev_pop(vote) * F.stddev_pop(others))
+    return (
+        lookup(votes, measured(crowds), ["movie_id"])
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_movies"),
+            correlation.alias("agreement"),
+            F.avg(F.abs(vote - others)).alias("mean_gap"),
+        )
+        .where(F.col("n_movies") >= min_movies)
+    )
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Of the users who first rated in a UTC month (``cohort``), how many rate in each later one."""
+    month = F.trunc(utc_date("rated_at"), "month").alias("month")
+    active = dated_ratings(ratings).select("user_id", month).distinct()
+    joined = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    months_later = (month_number("month") - month_number("cohort")).alias("months_later")
+    cohort_size = F.max("n_raters").over(Window.partitionBy("cohort"))
+    counts = count_by(joined, "cohort", months_later, name="n_raters")
+    return counts.withColumn("share", F.col("n_raters") / cohort_size)
+
+
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest, and the highest among equal times."""
     latest = greatest_row(finite_ratings(ratings), VOTE_KEYS, VOTE_ORDER)

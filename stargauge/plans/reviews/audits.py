@@ -1,19 +1,27 @@
-"""What cleaning removes, by category and by stopword."""
+"""What cleaning removes and misses, and which labels the reports fail to recognise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargauge.functions.strings import trim_blanks
 from stargauge.functions.text import text_pieces
-from stargauge.operators.aggregates import count_by
+from stargauge.operators.aggregates import count_by, overall
 from stargauge.operators.joins import lookup
-from stargauge.operators.relational import require_not_null
-from stargauge.operators.tokens import blank_stopwords, explode_words
+from stargauge.operators.margins import with_margins
+from stargauge.operators.ranking import top_k
+from stargauge.operators.relational import filter_by_label, require_not_null
+from stargauge.operators.tokens import blank_stopwords, explode_words, term_frequency
 from stargauge.plans.reviews.cleaning import (
     CLEANED_KEYS,
+    LABELS,
+    NEGATIVE,
+    POSITIVE,
     is_review,
     review_pieces,
+    valid_reviews,
     with_null_labels,
 )
+from stargauge.scratch import materialize
 
 
 def review_cleaning_funnel(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -52,3 +60,41 @@ def stopword_list_audit(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_removed"), F.count_distinct("id").alias("n_reviews"))
     )
     return entries.join(removed, "stopword", "left").fillna(0)
+
+
+def suggest_stopwords(tokenized: DataFrame, k: int = 20, at_least_one_in: int = 1_000) -> DataFrame:
+    """The ``k`` common tokens that say least about a row's category and sentiment.
+
+    Such words crowd the top-word reports and are candidates for the stopword list. A word is
+    common if it is ``at_least_one_in`` so many tokens. Its ``divergence`` (Kullback-Leibler) is 0
+    if it is spread over praise and complaints of each category just as all tokens are.
+    """
+    rows = filter_by_label(require_not_null(tokenized, "category"), "sentiment", POSITIVE, NEGATIVE)
+    topic = F.concat_ws(" ", "sentiment", "category")
+    counts = materialize(term_frequency(rows.withColumn("topic", topic), "topic"), "topic-words")
+    cells = with_margins(counts, counts, "freq", "word", "topic")
+    cells = cells.withColumn("n_all", overall(counts, F.sum("freq")))
+    own_share, general_share = F.col("freq") / F.col("n_word"), F.col("n_topic") / F.col("n_all")
+    scored = (
+        cells.where(F.col("n_word") * at_least_one_in >= F.col("n_all"))
+        .groupBy("word")
+        .agg(
+            F.sum("freq").alias("freq"),
+            F.sum(own_share * F.log(own_share / general_share)).alias("divergence"),
+        )
+    )
+    # Rounded, so that the order in which the terms were added cannot break a tie.
+    return top_k(scored, [F.round("divergence", 9), "word"], k)
+
+
+def label_spelling_audit(reviews: DataFrame) -> DataFrame:
+    """The label values that differ from a commoner one only in case or padding.
+
+    Labels compare exactly, so the reports count these ``n_rows`` apart from the ``usual_value``,
+    or not at all.
+    """
+    cells = valid_reviews(reviews).unpivot([], list(LABELS), "label", "value")
+    spellings = count_by(require_not_null(cells, "value"), "label", "value", name="n_rows")
+    alike = Window.partitionBy("label", F.lower(trim_blanks("value")))
+    usual = F.first("value").over(alike.orderBy(F.desc("n_rows"), "value"))
+    return spellings.withColumn("usual_value", usual).where(F.col("value") != F.col("usual_value"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.plans.ratings import adjusted, audits, movies, timeline
-from stargauge.queries.sql_views import HISTORY, place
+from stargauge.queries.sql_views import HISTORY, place, trim
 from stargauge.sources.warehouse import read_table, read_tables
 
 
@@ -171,3 +171,19 @@ UNPIVOT (
            count(*) - count(DISTINCT (user_id, movie_id)) AS repeated_pair
     FROM ratings)
 ON COLUMNS(*) INTO NAME check_name VALUE n_rows"""
+
+
+def unlisted_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose ratings are lost in joins, each with the listed id that it resembles."""
+    return audits.unlisted_id_audit(*read_tables(spark, data_dir, "ratings", "movies", "users"))
+
+
+UNLISTED_ID_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{kind}' AS kind, id, n_rows, min({kind}_id) AS listed_as
+FROM (SELECT {kind}_id AS id, count(*) AS n_rows
+      FROM ratings ANTI JOIN {kind}s USING ({kind}_id) GROUP BY 1)
+LEFT JOIN {kind}s ON ltrim({trim("id")}, '0') = ltrim({trim(f"{kind}_id")}, '0')
+GROUP BY ALL"""
+    for kind in ("movie", "user")
+)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.plans.reviews import audits, labels
 from stargauge.queries.inputs import tokenized_reviews
-from stargauge.queries.sql_views import REVIEWS
+from stargauge.queries.sql_views import REVIEWS, trim
 from stargauge.sources.warehouse import read_table, read_tables
 
 
@@ -69,3 +69,16 @@ FROM (SELECT nullif(category, '') AS category, 'raw' AS stage FROM reviews
       UNION ALL SELECT category, 'emptied' FROM split ANTI JOIN tokens USING (row_no)
       UNION ALL SELECT category, 'cleaned' FROM cleaned)
 GROUP BY 1"""
+
+
+def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the reports count apart only because of their case or padding."""
+    return audits.label_spelling_audit(read_table(spark, data_dir, "reviews"))
+
+
+LABEL_SPELLING_AUDIT_SQL = f"""WITH {REVIEWS}
+SELECT label, value, count(*) AS n_rows,
+       first(value) OVER (PARTITION BY label, lower({trim("value")})
+                          ORDER BY count(*) DESC, value) AS usual_value
+FROM (UNPIVOT valid ON aspect, category, sentiment INTO NAME label VALUE value)
+GROUP BY 1, 2 QUALIFY value <> usual_value"""

@@ -44,11 +44,16 @@ SCAN_REVIEWS_CSV_SQL = f"WITH {CSV_RECORDS} SELECT * FROM csv_records"
 
 
 def scan_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stopword list from a text file, each entry exactly as typed."""
-    return reviews.read_stopwords(spark, replay.export_stopwords(spark, data_dir))
+    """Read the stopword file, each entry exactly as typed, and tell whether any review has it."""
+    entries = reviews.read_stopwords(spark, replay.export_stopwords(spark, data_dir))
+    used = tokenize_text(spark, data_dir).select(F.col("word").alias("stopword")).distinct()
+    marked = entries.join(used.withColumn("is_used", F.lit(True)), "stopword", "left")
+    return marked.fillna({"is_used": False})
 
 
-SCAN_STOPWORDS_SQL = r"SELECT * FROM stopwords WHERE regexp_full_match(stopword, '[^\r\n]+')"
+SCAN_STOPWORDS_SQL = rf"""WITH {REVIEWS}
+SELECT stopword, stopword IN (SELECT word FROM pieces) AS is_used
+FROM stopwords WHERE regexp_full_match(stopword, '[^\r\n]+')"""
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,19 @@ STOPWORD_LIST_AUDIT_SQL = f"""WITH {REVIEWS}
 SELECT stopword, n_listed, count(word) AS n_removed, count(DISTINCT id) AS n_reviews
 FROM (SELECT stopword, count(*) AS n_listed FROM stopwords WHERE stopword IS NOT NULL GROUP BY 1)
 LEFT JOIN pieces ON word = stopword GROUP BY 1, 2"""
+
+
+def suggest_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common words that say least about any label, as candidates for the stopword list."""
+    return audits.suggest_stopwords(tokenized_reviews(spark, data_dir))
+
+
+SUGGEST_STOPWORDS_SQL = f"""WITH {REVIEWS},
+cells AS (
+    SELECT word, count(*) AS n, n / sum(n) OVER (PARTITION BY word) AS own,
+           sum(n) OVER (PARTITION BY category, sentiment) / sum(n) OVER () AS general
+    FROM tokens WHERE category IS NOT NULL AND sentiment IN ('positive', 'negative')
+    GROUP BY word, category, sentiment)
+SELECT word, sum(n)::BIGINT AS freq, sum(own * ln(own / general)) AS divergence
+FROM cells GROUP BY 1 HAVING 1000 * freq >= (SELECT sum(n) FROM cells)
+ORDER BY round(divergence, 9), word LIMIT 20"""

@@ -32,6 +32,35 @@ FROM votes JOIN means USING (movie_id) LEFT JOIN favourites USING (user_id)
 GROUP BY user_id, top_genre"""
 
 
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each active rater follows the crowd, which exposes random voters."""
+    return raters.rater_agreement(read_table(spark, data_dir, "ratings"))
+
+
+RATER_AGREEMENT_SQL = f"""WITH {HISTORY}
+SELECT user_id, count(*) AS n_movies, nullif(corr(score, others), 'NaN') AS agreement,
+       avg(abs(score - others)) AS mean_gap
+FROM (SELECT user_id, score, avg(score) OVER crowd AS others FROM scores
+      WINDOW crowd AS (PARTITION BY movie_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+      QUALIFY count(*) OVER crowd >= 5)
+GROUP BY 1 HAVING n_movies >= 10"""
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new raters come back in each later month."""
+    return raters.rater_retention(read_table(spark, data_dir, "ratings"))
+
+
+RATER_RETENTION_SQL = f"""WITH {HISTORY},
+newcomers AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort) AS size
+    FROM (SELECT user_id, date_trunc('month', min(rated_on))::DATE AS cohort FROM dated GROUP BY 1))
+SELECT cohort, date_diff('month', cohort, date_trunc('month', rated_on))::INT AS months_later,
+       count(DISTINCT user_id) AS n_raters, n_raters / min(size) AS share
+FROM dated JOIN newcomers USING (user_id) GROUP BY 1, 2"""
+
+
 def copycat_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of accounts that rated nearly the same movies, a sign of vote stuffing."""
     return raters.copycat_raters(read_table(spark, data_dir, "ratings"))

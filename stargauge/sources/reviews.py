@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.strings import empty_to_null
 from stargauge.operators.relational import compute_once, drop_blank_values
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources.files import Paths, as_path_list, file_stream
 from stargauge.sources.sinks import write_delimited
+from stargauge.sources.split_csv import csv_records
 from stargauge.sources.warehouse import SCHEMAS
 
 REVIEW_COLUMNS = ("id", "review", "aspect", "category", "sentiment")
 FIELD_SEPARATOR = ";"
+SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+
+_RECORD_OPTIONS = {"sep": FIELD_SEPARATOR, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Unless it is told the line end, Spark takes a file's first line break for it, even one within
 # quotes. With LF named, the CR of a CRLF stays behind at the end of the record's last field.
-_CSV_OPTIONS = {
-    "sep": FIELD_SEPARATOR,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-}
+_FILE_OPTIONS = {**_RECORD_OPTIONS, "multiLine": True, "lineSep": "\n"}
 
 # What stands in the cleaned table for the characters that would break an unquoted row.
 _ESCAPES = {";": "%3B", "\n": "%0A", "\r": "%0D"}
@@ -33,27 +32,37 @@ def _tidy_field(name: str) -> Column:
     return F.when(field.contains("\r"), with_lf).otherwise(field).alias(name)
 
 
-def _tidy_records(records: DataFrame) -> DataFrame:
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    tidy = records.select(file_name, *map(_tidy_field, REVIEW_COLUMNS))
+def _tidy_records(records: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
+    tidy = records.select(F.col(file_name).alias("file_name"), *map(_tidy_field, REVIEW_COLUMNS))
     return tidy.dropna(how="all", subset=list(REVIEW_COLUMNS))
 
 
-def read_review_csv(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_review_csv(
+    spark: SparkSession, paths: Paths, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read every record of ``;``-separated files, headers included, with its ``file_name``.
 
     Records end with LF or CRLF. A quoted field may hold separators, doubled quotes and line
     breaks, which are read as LF. Empty and missing fields are null and further ones are
-    ignored. Such a file cannot be split, so each is read by one task.
+    ignored. A file of up to ``split_above`` bytes is read by one task. A larger one is shared
+    among many, at the price of a shuffle.
     """
-    reader = spark.read.schema(SCHEMAS["reviews"]).options(**_CSV_OPTIONS)
-    return _tidy_records(reader.csv(as_path_list(paths)))
+    paths = as_path_list(paths)
+    files = spark.read.schema(SCHEMAS["reviews"]).options(**_FILE_OPTIONS).csv(paths)
+    if estimated_bytes(files) <= split_above:
+        return _tidy_records(files)
+
+    is_large = F.col("_metadata.file_size") > split_above
+    records = csv_records(spark.read.text(paths).where(is_large), FIELD_SEPARATOR)
+    parsed = compute_once(records, row=F.from_csv("record", SCHEMAS["reviews"], _RECORD_OPTIONS))
+    from_large_files = _tidy_records(parsed.select("file_name", "row.*"), "file_name")
+    return _tidy_records(files.where(~is_large)).unionByName(from_large_files)
 
 
 def stream_review_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Follow the files that arrive in a folder, reading them as ``read_review_csv`` does."""
+    """Follow the files that arrive in a folder, reading each of them in one task."""
     reader = file_stream(spark, files_per_batch).schema(SCHEMAS["reviews"])
-    return _tidy_records(reader.options(**_CSV_OPTIONS).csv(folder))
+    return _tidy_records(reader.options(**_FILE_OPTIONS).csv(folder))
 
 
 def read_stopwords(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -4,12 +4,21 @@ import csv
 import io
 import random
 
+import pytest
+
 from stargauge.sources.reviews import read_cleaned, read_review_csv, read_stopwords, write_cleaned
-from tests.support import assert_rows, frame, lines_in, write_file
+from tests.support import assert_rows, frame, lines_in, settings, write_file
 
 AWKWARD = ["a", "é", " ", "\t", ";", '"', '"', "\\", "\n", "\r\n", "\ra", "#", "\x00"]
 
 
+def splits_of(n_bytes: int) -> dict[str, str]:
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+    }
+
+
 def random_csv(chance: random.Random) -> str:
     def field() -> str:
         text = "".join(chance.choices(AWKWARD, k=chance.randint(0, 5)))
@@ -20,7 +29,8 @@ def random_csv(chance: random.Random) -> str:
     return "".join(record + chance.choice(["\n", "\r\n", "\r\n\r\n"]) for record in records)
 
 
-def test_csv_reader_agrees_with_the_standard_library(spark, tmp_path):
+@pytest.mark.parametrize("split_above", [10**9, 950], ids=["whole files", "larger files split"])
+def test_csv_reader_agrees_with_the_standard_library(spark, tmp_path, split_above):
     chance, expected = random.Random(1), []
     for number in range(20):
         text = random_csv(chance)
@@ -28,7 +38,22 @@ def test_csv_reader_agrees_with_the_standard_library(spark, tmp_path):
         for record in csv.reader(io.StringIO(text, newline=None), delimiter=";"):
             if any(record[:5]):
                 expected.append([field or None for field in (record + [""] * 5)[:5]])
-    assert_rows(read_review_csv(spark, str(tmp_path)).drop("file_name"), expected)
+    sizes = [path.stat().st_size for path in tmp_path.iterdir()]
+    assert min(sizes) <= 950 < max(sizes)
+    with settings(spark, splits_of(200)):
+        assert_rows(read_review_csv(spark, str(tmp_path), split_above).drop("file_name"), expected)
+
+
+def test_a_record_may_span_many_splits_and_look_like_records_inside(spark, tmp_path):
+    lookalike = "7;text;A;B;positive\n" * 20 + '8;"x";A\n' * 20
+    quoted = lookalike.replace('"', '""')
+    write_file(tmp_path / "a.csv", f'1;5" nail\r2;"{quoted}";"A\n"\r3;last')
+    with settings(spark, splits_of(50)):
+        records = read_review_csv(spark, str(tmp_path), split_above=0)
+    assert_rows(
+        records.select("id", "review", "aspect"),
+        [("1", '5" nail', None), ("2", lookalike, "A\n"), ("3", "last", None)],
+    )
 
 
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
