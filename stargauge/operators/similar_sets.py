@@ -1,8 +1,11 @@
-"""An exact Jaccard similarity join that avoids pairing the owners of a popular element.
-
-Two sets that overlap enough must share some of their *rarest* elements, so only those are
-joined; the prefix, length and position filters are those of Xiao et al., "Efficient Similarity
-Joins for Near Duplicate Detection" (2008). The candidates are then compared in full.
+"""An exact Jaccard similarity join that never pairs all the owners of one element.
+
+Two sets that overlap enough must share some of their *rarest* elements (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). If those are hashed into k
+classes and k + 1 of them are shared, two shared ones lie in the same class (Wang et al., "Local
+Similarity Search for Unstructured Text", 2016). So sets are joined on *signatures* of two rare
+elements of one class, which unrelated sets hardly ever have in common. A class holds about a
+dozen elements however large its set is. The candidates are then compared in full.
 """
 
 import math
@@ -17,10 +20,9 @@ from stargauge.operators.ranking import running_sums
 from stargauge.operators.sizing import measured
 from stargauge.scratch import materialize
 
-# For this many elements of a set, one more is joined and one more match is demanded. That
-# rules out most chance meetings of large sets before they are compared in full.
-_ELEMENTS_PER_EXTRA_MATCH = 8
 ELEMENTS_PER_ARRAY = 50_000
+# There is a class for every so many elements that two sets must share, or up to twice as many.
+_SHARED_PER_CLASS = 5
 
 
 def similar_sets(
@@ -32,74 +34,116 @@ def similar_sets(
     """All pairs of sets of ``min_size`` or more whose Jaccard overlap reaches ``min_overlap``.
 
     ``members`` has one row per ``owner`` and ``element`` and should be stored. The result has
-    ``owner_a`` < ``owner_b``, ``n_common`` and ``overlap``.
+    ``owner_a`` < ``owner_b``, ``n_common`` and ``overlap``. The classes, and with them the
+    work, grow quickly as ``min_overlap`` falls below a half.
     """
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
     threshold = Fraction(str(min_overlap)).limit_denominator(10**6)
-    sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
-    popularity = measured(count_by(members, "element", name="popularity"))
-    described = lookup(lookup(members, sizes, ["owner"]), popularity, ["element"])
-    # "left" counts an element and all the more popular ones of its set.
-    ordered = running_sums(
-        described, [F.desc("popularity"), "element"], by=["owner"], left=F.lit(1)
-    )
-    ordered = materialize(ordered.drop("popularity"), "ordered-sets")
+    classes = _rare_classes(_rank_elements(members, min_size), min_size, threshold)
+    candidates = materialize(_candidates(materialize(classes, "classes"), threshold), "candidates")
+    counted = _count_common(candidates, members, elements_per_array)
 
-    candidates = materialize(_candidates(ordered, threshold), "candidates")
-    counted = _count_common(candidates, ordered, elements_per_array)
-    n_either = F.col("size_a") + F.col("size_b") - F.col("n_common")
-    return counted.where(_suffices(F.col("n_common"), threshold)).select(
+    size_a, size_b, n_common = F.col("size_a"), F.col("size_b"), F.col("n_common")
+    return counted.where(n_common >= _needed(size_a, size_b, threshold)).select(
         F.least("owner_a", "owner_b").alias("owner_a"),
         F.greatest("owner_a", "owner_b").alias("owner_b"),
-        "n_common",
-        (F.col("n_common") / n_either).alias("overlap"),
+        n_common,
+        (n_common / (size_a + size_b - n_common)).alias("overlap"),
     )
 
 
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
+def _share_of(whole: Column, share: Fraction) -> Column:
+    """Rounded up, in whole numbers so that a pair exactly at the threshold is never lost."""
+    dividend = whole * share.numerator + share.denominator - 1
+    return F.call_function("div", dividend, F.lit(share.denominator))
+
+
+def _needed(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    """How many elements two sets must share to reach the threshold."""
+    return _share_of(size_a + size_b, threshold / (1 + threshold))
+
+
+def _level(size: Column, threshold: Fraction) -> Column:
+    """The level at which a set meets larger ones. At level 0 one shared element must do."""
+    needed = _needed(size, size, threshold)
+    doublings = F.floor(F.log2(F.greatest(needed / _SHARED_PER_CLASS, F.lit(1))))
+    return F.when(needed < 2, 0).otherwise(doublings + 1).cast("int")
+
 
+def _n_classes() -> Column:
+    """0, 1, 2, 4 and so on, as the ``level`` rises."""
+    return F.floor(F.pow(2, F.col("level") - 1))
 
-def _suffices(n_common: Column, threshold: Fraction) -> Column:
-    """Whether sets of ``size_a`` and ``size_b`` that share ``n_common`` reach the threshold."""
-    return _at_least(n_common, F.col("size_a") + F.col("size_b"), threshold / (1 + threshold))
 
+def _rank_elements(members: DataFrame, min_size: int) -> DataFrame:
+    """Add each set's ``size``, and each element's ``rank`` in it, the most popular first."""
+    sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
+    popularity = measured(count_by(members, "element", name="popularity"))
+    described = lookup(lookup(members, sizes, ["owner"]), popularity, ["element"])
+    return running_sums(described, [F.desc("popularity"), "element"], by=["owner"], rank=F.lit(1))
+
+
+def _rare_classes(ranked: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
+    """Each set's rare ``elements`` by class, at its own level and at any smaller partner's."""
+    size = F.col("size")
+    smallest_partner = F.greatest(_share_of(size, threshold), F.lit(min_size))
+    levels = F.sequence(_level(smallest_partner, threshold), _level(size, threshold))
+    own_class = F.pmod(F.xxhash64("element"), F.greatest(_n_classes(), F.lit(1)))
+    return (
+        ranked.withColumn("level", F.explode(levels))
+        .where(F.col("rank") + _n_classes() >= _needed(size, smallest_partner, threshold))
+        .groupBy("owner", "size", "level", own_class.alias("class"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "element"))).alias("elements"))
+        .drop("class")
+    )
 
-def _extra_matches(size: str) -> Column:
-    return F.floor(F.col(size) / _ELEMENTS_PER_EXTRA_MATCH)
 
+def _signatures(classes: DataFrame) -> DataFrame:
+    """A ``signature`` for any two elements of a class, or at level 0 for any one.
 
-def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs in which ``a`` is the smaller set and that share enough of their rare elements."""
+    It can be the first that two sets share only if they need no more than ``reach`` in common.
+    """
+    first, position = F.col("first"), F.col("position")
+    rarer = F.slice("elements", position + 2, F.size("elements"))
+    partners = F.when(F.col("level") == 0, F.array(first)).otherwise(rarer)
+    return (
+        classes.select("*", F.posexplode("elements").alias("position", "first"))
+        .withColumn("second", F.explode(partners))
+        .select(
+            F.xxhash64("level", "first.element", "second.element").alias("signature"),
+            "owner",
+            "size",
+            (first["rank"] + _n_classes()).alias("reach"),
+        )
+    )
 
-    def rare_elements(side: str, least_share: Fraction) -> DataFrame:
-        reach = F.col("left") + _extra_matches("size")
-        renamed = (F.col(name).alias(f"{name}_{side}") for name in ("owner", "size", "left"))
-        rare = ordered.where(_at_least(reach, F.col("size"), least_share))
-        return rare.select("element", *renamed)
 
-    smaller = rare_elements("a", 2 * threshold / (1 + threshold))
-    larger = rare_elements("b", threshold)
-    meetings = lookup(smaller, larger, ["element"]).where(
-        (F.struct("size_a", "owner_a") < F.struct("size_b", "owner_b"))
-        & _suffices(F.least("left_a", "left_b") + _extra_matches("size_a"), threshold)
+def _candidates(classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a signature within reach; ``a`` is the smaller set."""
+    size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+    at_own_level = classes.where(F.col("level") == _level(size, threshold))
+    smaller = _signatures(at_own_level).where(F.col("reach") >= _needed(size, size, threshold))
+    meetings = lookup(
+        _signatures(classes).toDF("signature", "owner_b", "size_b", "reach_b"),
+        materialize(smaller.toDF("signature", "owner_a", "size_a", "reach_a"), "signatures"),
+        ["signature"],
     )
-    matches = F.col("n_matches")
     return (
-        count_by(meetings, "owner_a", "size_a", "owner_b", "size_b", name="n_matches")
-        .where((matches > _extra_matches("size_a")) | _suffices(matches, threshold))
-        .drop("n_matches")
+        meetings.where(F.struct(size_a, "owner_a") < F.struct(size_b, "owner_b"))
+        .where(F.least(size_a, "reach_a", "reach_b") >= _needed(size_a, size_b, threshold))
+        .select("owner_a", "size_a", "owner_b", "size_b")
+        .distinct()
     )
 
 
-def _count_common(candidates: DataFrame, ordered: DataFrame, elements_per_array: int) -> DataFrame:
+def _count_common(candidates: DataFrame, members: DataFrame, elements_per_array: int) -> DataFrame:
     """Intersect the candidates' sets, in as many hash ranges as keep the arrays small."""
     largest = candidates.agg(F.max("size_b")).first()[0] or 1
     n_ranges = math.ceil(largest / elements_per_array)
     owners = candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct()
     arrays = (
-        lookup(ordered, measured(owners), ["owner"], "left_semi")
+        lookup(members, measured(owners), ["owner"], "left_semi")
         .groupBy("owner", F.pmod(F.hash("element"), F.lit(n_ranges)).alias("range"))
         .agg(F.collect_list("element").alias("elements"))
     )

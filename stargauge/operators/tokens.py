@@ -19,27 +19,42 @@ MAX_POOLED_ROWS = 2_000
 _SAMPLED_ROWS_AT_LIMIT = 20
 
 
-def blank_stopwords(
+def remove_stopwords(
     rows: DataFrame, column: str, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS
 ) -> DataFrame:
-    """Put a null in place of each element of the array ``column`` that is exactly a stopword.
+    """Drop each element of the array ``column`` that is exactly a stopword. Repeats stay.
 
-    The nulls keep apart the words that a stopword stood between. A list of up to
-    ``max_inline`` entries becomes a hash set in the plan, so no row is shuffled. A longer one
-    is joined, which is possible for batches only.
+    A list of up to ``max_inline`` entries becomes a hash set in the plan, so no row is
+    shuffled. A longer one is joined, which is possible for batches only.
     """
-    entries = drop_blank_values(stopwords.select("stopword"), "stopword")
-    listed = entries.limit(max_inline + 1).collect()
+    if is_stopword := _inline_test(stopwords, max_inline):
+        return rows.withColumn(column, F.expr(f"filter(`{column}`, piece -> NOT {is_stopword})"))
+    return _blank_by_join(rows, column, stopwords).withColumn(column, F.array_compact(column))
+
+
+def blank_stopwords(
+    rows: DataFrame, column: str, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS
+) -> DataFrame:
+    """As ``remove_stopwords``, but leave a null, which keeps the words on either side apart."""
+    if is_stopword := _inline_test(stopwords, max_inline):
+        blanked = f"transform(`{column}`, piece -> if({is_stopword}, NULL, piece))"
+        return rows.withColumn(column, F.expr(blanked))
+    return _blank_by_join(rows, column, stopwords)
+
+
+def _inline_test(stopwords: DataFrame, max_inline: int) -> str | None:
+    """SQL for whether ``piece`` is a stopword; ``None`` if the list is too long for that."""
+    listed = drop_blank_values(stopwords, "stopword").limit(max_inline + 1).collect()
     if len(listed) > max_inline:
-        return _blank_by_join(rows, column, entries.distinct())
-    is_stopword = in_list_sql("piece", (entry.stopword for entry in listed))
-    return rows.withColumn(
-        column, F.expr(f"transform(`{column}`, piece -> if({is_stopword}, NULL, piece))")
-    )
+        return None
+    return in_list_sql("piece", (entry.stopword for entry in listed))
 
 
-def _blank_by_join(rows: DataFrame, column: str, entries: DataFrame) -> DataFrame:
+def _blank_by_join(rows: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
     """Find the stopwords in each different text, and hand every row those of its own text."""
+    if rows.isStreaming:
+        raise ValueError("the stopword list is too long to be applied to a stream")
+    entries = stopwords.select("stopword").distinct()
     keyed = rows.withColumn("_text", F.sha2(F.to_json(column), 256))
     pieces = explode_words(keyed, column, "_text", name="stopword").distinct()
     found = (

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.strings import empty_to_null
 from stargauge.functions.text import split_words, text_pieces
-from stargauge.operators.tokens import TOKEN_SEPARATOR, blank_stopwords, regroup_tokens
+from stargauge.operators.tokens import (
+    TOKEN_SEPARATOR,
+    blank_stopwords,
+    regroup_tokens,
+    remove_stopwords,
+)
 from stargauge.sources.reviews import REVIEW_COLUMNS
 
 POSITIVE = "positive"
@@ -42,8 +47,8 @@ def pieces_between_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFr
 
 def tokenize_reviews(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """The valid rows with their ``tokens`` in text order, which may be none. Works on streams."""
-    pieces = pieces_between_stopwords(reviews, stopwords)
-    return pieces.select(*CLEANED_KEYS, F.array_compact("pieces").alias("tokens"))
+    pieces = review_pieces(reviews).withColumnRenamed("pieces", "tokens")
+    return remove_stopwords(pieces, "tokens", stopwords)
 
 
 def tokenize_cleaned(cleaned: DataFrame) -> DataFrame:

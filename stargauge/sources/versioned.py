@@ -107,6 +107,10 @@ class VersionedTable:
             changes = [*head.changes, self._write(rows)]
             self._commit(StructType.fromJson(head.schema), head.base, changes, keys, note)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder. The last note stays the last, so a stream can go on."""
+        self.replace(self.read(), self.last_note())
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current table does not need, for a retention job to remove."""
         used = {*self._head.base, *self._head.changes} if self._head else set()

@@ -5,12 +5,19 @@ totals live in Spark's state store. Where a batch must first be joined, which is
 for hot keys, or must know the rows it replaces, the state is the stored table itself.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.aggregates import greatest_row, mean_rating, merge_totals, rating_totals
+from stargauge.operators.aggregates import (
+    greatest_row,
+    mean_rating,
+    merge_totals,
+    overall,
+    rating_totals,
+)
 from stargauge.operators.joins import lookup
 from stargauge.operators.merge import add_to_stored
 from stargauge.plans.ratings import inputs, raters, timeline
@@ -121,7 +128,7 @@ def keep_rating_sittings(
     def revised_sittings(spans: DataFrame, stored: DataFrame | None) -> DataFrame:
         pieces = spans.withColumn("is_new", F.lit(True))
         if stored is not None:
-            known = stored.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+            known = _sittings_within_reach(stored, spans, gap_minutes)
             pieces = known.select(*spans.columns, F.lit(False).alias("is_new")).unionByName(pieces)
         sittings = (
             raters.number_sittings(pieces, gap_minutes)
@@ -145,3 +152,10 @@ def keep_rating_sittings(
 
     update = TableUpdate(RESULT, revised_sittings, ["user_id", "first_at"])
     job.start(ratings, [update], lambda batch: raters.rating_spans(batch, gap_minutes))
+
+
+def _sittings_within_reach(stored: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sittings that a batch might change. Older ones are dropped at the scan."""
+    horizon = overall(spans, F.min("first_at") - F.lit(timedelta(minutes=gap_minutes)))
+    recent = stored.where(F.col("last_at") >= horizon)
+    return recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +69,17 @@ def test_one_basket_with_every_item_is_never_multiplied_out(spark):
     assert_rows(by_name(found), [(*couple, 2, 5.0) for couple in couples])
 
 
+def test_similar_sets_at_the_threshold_whose_rarest_elements_all_differ(spark):
+    rows, expected = [], []
+    for number, (n_common, n_own_a) in enumerate(product(range(1, 90), (0, 1, 30))):
+        n_own_a = min(n_own_a, n_common // 2)
+        for side, n_own in enumerate((n_own_a, n_common - n_own_a)):
+            own = (f"{side}-{place}" for place in range(n_own))
+            rows += [(2 * number + side, f"{number}/{name}") for name in (*range(n_common), *own)]
+        expected.append((2 * number, 2 * number + 1, n_common, 0.5))
+    assert_rows(similar_sets(frame(spark, rows, "owner int, element string"), 1, 0.5), expected)
+
+
 @pytest.mark.parametrize(("min_overlap", "elements_per_array"), [("0.5", 1000), ("0.1", 7)])
 def test_similar_sets_finds_every_pair(spark, min_overlap, elements_per_array):
     chance, sets = random.Random(7), []

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from stargauge.functions.text import neighbour_pairs, text_pieces, without_accents
-from stargauge.operators.tokens import blank_stopwords, regroup_tokens
+from stargauge.operators.tokens import blank_stopwords, regroup_tokens, remove_stopwords
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 
 
@@ -43,6 +43,16 @@ def test_stopwords_match_exactly_and_leave_gaps(spark, max_inline):
     assert_rows(blanked, [([None, "b", None, "c"],)] * 2 + [([None] * 3,), *texts[3:]])
 
 
+@pytest.mark.parametrize("max_inline", [100, 1], ids=["inline list", "joined list"])
+def test_removing_stopwords_keeps_order_and_repeats(spark, max_inline):
+    awkward = ["--", "/*", '"', "`", "\x00", "a\nb", "\U0001f600", ":x", "?", "{x}", "%_"]
+    texts = frame(spark, [(["z", *awkward, "b", "z"],), (awkward,)], "pieces array<string>")
+    stopwords = frame(spark, [(entry,) for entry in awkward], "stopwords")
+    assert_rows(
+        remove_stopwords(texts, "pieces", stopwords, max_inline), [(["z", "b", "z"],), ([],)]
+    )
+
+
 @pytest.mark.parametrize("max_pooled_rows", [10**6, 10], ids=["pooled", "hot keys counted"])
 def test_regrouping_sorts_all_tokens_of_a_key(spark, max_pooled_rows):
     chance = random.Random(2)
