@@ -5,13 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character up to U+0020. Spark's own trim removes spaces only.
-BLANKS = "".join(chr(code) for code in range(0x21))
+# From the first to the last character above U+0020. Spark's own trim removes spaces only.
+_TRIMMED_PATTERN = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
 
 def trim_blanks(text: Column | str) -> Column:
     """Remove spaces and control characters from both ends."""
-    return F.btrim(text, F.lit(BLANKS))
+    return F.regexp_extract(text, _TRIMMED_PATTERN, 0)
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -25,7 +25,7 @@ OUTPUTS = (*WORD_OUTPUTS, *LABEL_OUTPUTS)
 
 
 def stage_records(records: DataFrame) -> DataFrame:
-    """Store the valid CSV records as Parquet, so that many tasks can share one huge file's work."""
+    """Store the valid CSV records as Parquet, which is cheap to read again and splits evenly."""
     return spread_if_small(materialize(valid_reviews(records), "review-records"))
 
 

@@ -8,7 +8,7 @@ from stargauge.operators.aggregates import count_by, overall, sum_by
 from stargauge.operators.joins import lookup
 from stargauge.operators.margins import with_margins
 from stargauge.operators.ranking import top_k, top_k_per_group
-from stargauge.operators.sizing import measured
+from stargauge.operators.sizing import measured, spread_if_small
 from stargauge.plans.reviews.cleaning import distinct_texts
 from stargauge.plans.reviews.phrases import neighbours
 from stargauge.scratch import materialize
@@ -46,7 +46,7 @@ def related_words(
     vectors = cells.select("word", "context", association.alias("value")).where(F.col("value") > 0)
     vectors = materialize(vectors, "word-vectors")
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    units = lookup(vectors, measured(lengths), ["word"]).select(
+    units = lookup(spread_if_small(vectors), measured(lengths), ["word"]).select(
         "word", "context", (F.col("value") / F.col("length")).alias("value")
     )
 

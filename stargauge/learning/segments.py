@@ -12,7 +12,7 @@ from stargauge.operators.joins import KeySkew, lookup
 from stargauge.plans.ratings.inputs import catalogue, movie_genres, rated_pairs
 from stargauge.scratch import materialize
 
-# With more genres than this, the rarest ones share their dimensions.
+# With more genres than this, the rarest ones share one dimension.
 MAX_DIMENSIONS = 512
 
 
@@ -43,21 +43,15 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int) -> Da
 
 
 def _with_features(profiles: DataFrame, movies: DataFrame, max_dimensions: int) -> DataFrame:
+    """Add each profile as a vector: the shares of the commonest genres, then that of the rest."""
     genres = count_by(movie_genres(movies), "genre").orderBy(F.desc("total"), "genre")
-    names = [row.genre for row in genres.limit(max_dimensions).collect()]
-
-    def add_share(vector, entry):
-        own = F.nullifzero(F.array_position(F.lit(names), entry["key"])) - 1
-        dimension = F.coalesce(own, F.pmod(F.hash(entry["key"]), F.lit(len(names)))).cast("int")
-        return F.concat(
-            F.slice(vector, 1, dimension),
-            F.array(F.get(vector, dimension) + entry["value"]),
-            F.slice(vector, dimension + 2, len(names)),
-        )
-
-    zeros = F.array_repeat(F.lit(0.0), len(names))
-    dense = F.aggregate(F.map_entries("profile"), zeros, add_share)
-    return profiles.withColumn("features", array_to_vector(dense))
+    names = [row.genre for row in genres.limit(max_dimensions - 1).collect()]
+    shares = F.transform(
+        F.lit(names).cast("array<string>"), lambda name: F.zeroifnull(F.col("profile")[name])
+    )
+    rest = F.aggregate("shares", F.lit(1.0), lambda left, share: left - share)
+    features = array_to_vector(F.array_append("shares", rest))
+    return profiles.withColumn("shares", shares).withColumn("features", features).drop("shares")
 
 
 def segment_raters(

@@ -87,14 +87,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to ``dimension``.
 
-    A dimension within the broadcast threshold is left for Spark to broadcast, and the facts
-    do not move. A larger one is joined by shuffle, with only the hot keys salted. Pass
-    ``skew`` to measure them on a table that is cheaper to read than ``facts``.
+    A dimension within the broadcast threshold is broadcast, and the facts do not move. A
+    larger one is joined by shuffle, with only the hot keys salted. Pass ``skew`` to measure
+    them on a table that is cheaper to read than ``facts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of salted keys")
     if fits_broadcast(dimension):
-        return facts.join(dimension, list(keys), how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
     skew = skew or KeySkew(facts, keys)
     return skew.scatter(facts).join(skew.replicate(dimension), skew.join_keys, how).drop(SALT)
 

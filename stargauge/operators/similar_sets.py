@@ -11,13 +11,13 @@ dozen elements however large its set is. The candidates are then compared in ful
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums
-from stargauge.operators.sizing import measured
+from stargauge.operators.sizing import fits_broadcast, measured
 from stargauge.scratch import materialize
 
 ELEMENTS_PER_ARRAY = 50_000
@@ -40,8 +40,9 @@ def similar_sets(
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
     threshold = Fraction(str(min_overlap)).limit_denominator(10**6)
-    classes = _rare_classes(_rank_elements(members, min_size), min_size, threshold)
-    candidates = materialize(_candidates(materialize(classes, "classes"), threshold), "candidates")
+    ranked = _rank_elements(members, min_size, elements_per_array)
+    classes = materialize(_rare_classes(ranked, min_size, threshold), "classes")
+    candidates = materialize(_candidates(classes, threshold), "candidates")
     counted = _count_common(candidates, members, elements_per_array)
 
     size_a, size_b, n_common = F.col("size_a"), F.col("size_b"), F.col("n_common")
@@ -76,12 +77,22 @@ def _n_classes() -> Column:
     return F.floor(F.pow(2, F.col("level") - 1))
 
 
-def _rank_elements(members: DataFrame, min_size: int) -> DataFrame:
-    """Add each set's ``size``, and each element's ``rank`` in it, the most popular first."""
+def _rank_elements(members: DataFrame, min_size: int, elements_per_array: int) -> DataFrame:
+    """Add each set's ``size``, and each element's ``rank`` in it, the most popular first.
+
+    A set that is too large for one array is ranked by several tasks.
+    """
     sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
     popularity = measured(count_by(members, "element", name="popularity"))
     described = lookup(lookup(members, sizes, ["owner"]), popularity, ["element"])
-    return running_sums(described, [F.desc("popularity"), "element"], by=["owner"], rank=F.lit(1))
+
+    order, is_huge = [F.desc("popularity"), "element"], F.col("size") > elements_per_array
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy(*order))
+    ranked = described.where(~is_huge).withColumn("rank", rank)
+    if sizes.where(is_huge).isEmpty():
+        return ranked
+    huge = running_sums(described.where(is_huge), order, by=["owner"], rank=F.lit(1))
+    return ranked.unionByName(huge)
 
 
 def _rare_classes(ranked: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
@@ -124,11 +135,12 @@ def _candidates(classes: DataFrame, threshold: Fraction) -> DataFrame:
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
     at_own_level = classes.where(F.col("level") == _level(size, threshold))
     smaller = _signatures(at_own_level).where(F.col("reach") >= _needed(size, size, threshold))
-    meetings = lookup(
-        _signatures(classes).toDF("signature", "owner_b", "size_b", "reach_b"),
-        materialize(smaller.toDF("signature", "owner_a", "size_a", "reach_a"), "signatures"),
-        ["signature"],
-    )
+    smaller = materialize(smaller.toDF("signature", "owner_a", "size_a", "reach_a"), "signatures")
+    if not fits_broadcast(smaller):
+        # The planner takes the other side to be as small as its classes, and might broadcast it.
+        smaller = smaller.hint("merge")
+    larger = _signatures(classes).toDF("signature", "owner_b", "size_b", "reach_b")
+    meetings = lookup(larger, smaller, ["signature"])
     return (
         meetings.where(F.struct(size_a, "owner_a") < F.struct(size_b, "owner_b"))
         .where(F.least(size_a, "reach_a", "reach_b") >= _needed(size_a, size_b, threshold))

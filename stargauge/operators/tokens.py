@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from stargauge.functions.strings import in_list_sql
 from stargauge.functions.text import split_words
 from stargauge.operators.aggregates import count_by
-from stargauge.operators.joins import KeySkew, lookup
+from stargauge.operators.joins import lookup
+from stargauge.operators.ranking import top_k
 from stargauge.operators.relational import drop_blank_values
-from stargauge.scratch import materialize
 
 TOKEN_SEPARATOR = ","
 MAX_INLINE_STOPWORDS = 20_000
 MAX_POOLED_ROWS = 2_000
+_MAX_CROWDED_KEYS = 20_000
 # Groups are sampled at a rate that shows this many rows of one at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 20
 
@@ -94,20 +95,25 @@ def regroup_tokens(
     only its vocabulary is gathered in one place. Both ways give the same text.
     """
     keyed = tokenized.select(F.struct(*keys).alias("key"), "tokens")
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_pooled_rows)
-    sizes = count_by(keyed.select("key").sample(fraction, seed=0), "key")
-    crowded = sizes.where(F.col("total") > max_pooled_rows * fraction).select("key")
-    if crowded.isEmpty():
-        texts = _pool_and_sort(keyed)
-    else:
-        crowded = materialize(crowded, "crowded-keys")
-        skew = KeySkew(keyed, ["key"])
-        texts = _pool_and_sort(lookup(keyed, crowded, ["key"], "left_anti", skew)).unionByName(
-            _count_and_repeat(lookup(keyed, crowded, ["key"], "left_semi", skew))
+    if crowded := _crowded_key_hashes(keyed, max_pooled_rows):
+        # A filter, unlike a join, is applied before the tokens are computed.
+        is_crowded = F.expr(f"xxhash64(key) IN ({', '.join(map(str, crowded))})")
+        texts = _pool_and_sort(keyed.where(~is_crowded)).unionByName(
+            _count_and_repeat(keyed.where(is_crowded))
         )
+    else:
+        texts = _pool_and_sort(keyed)
     return texts.select("key.*", F.col("text").alias(name))
 
 
+def _crowded_key_hashes(keyed: DataFrame, max_pooled_rows: int) -> list[int]:
+    """The most crowded keys, going by a sample. Any that this misses are simply pooled."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_pooled_rows)
+    hashes = keyed.select(F.xxhash64("key").alias("hash")).sample(fraction, seed=0)
+    crowded = count_by(hashes, "hash").where(F.col("total") > max_pooled_rows * fraction)
+    return [row.hash for row in top_k(crowded, [F.desc("total")], _MAX_CROWDED_KEYS).collect()]
+
+
 def _pool_and_sort(keyed: DataFrame) -> DataFrame:
     # Joined text takes less than half the shuffle space of an array of short strings.
     pooled = keyed.groupBy("key").agg(

@@ -31,10 +31,12 @@ def similar_movies(ratings: DataFrame, k: int = 5, min_common: int = MIN_RATINGS
         cooccurrences(scores, min_common, [length])
         .where(F.least("length_a", "length_b") > 0)
         .select("item_a", "item_b", "n_common", similarity.alias("similarity"))
+        .withColumn("rounded", F.round("similarity", SIMILARITY_DECIMALS))
     )
-    neighbours = in_both_directions(pairs).toDF("movie_id", "other_id", "n_common", "similarity")
-    order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "other_id"]
-    nearest = top_k_per_group(neighbours, ["movie_id"], order, k)
+    neighbours = in_both_directions(pairs).withColumnsRenamed(
+        {"item_a": "movie_id", "item_b": "other_id"}
+    )
+    nearest = top_k_per_group(neighbours, ["movie_id"], [F.desc("rounded"), "other_id"], k)
     return nearest.select("movie_id", "rank", "other_id", "n_common", "similarity")
 
 
