@@ -39,7 +39,8 @@ class Recommender(TableModel):
         """Learn from a stored table of distinct ``(user_id, movie_id)``.
 
         A neighbour's weight is the share of a movie's raters who also rated it, shrunk for
-        movies with few raters and discounted so that hits are not everyone's neighbours.
+        movies with few raters and discounted so that hits are not everyone's neighbours. All
+        ratings are counted; ``n_neighbours`` is the size of the model that is kept per movie.
         """
         entries = seen.select("user_id", "movie_id", F.lit(1.0)).toDF("basket", "item", "weight")
         audience = count_by(seen, "movie_id", name="n_raters")

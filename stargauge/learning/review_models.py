@@ -3,20 +3,32 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.text import split_words
 from stargauge.learning.storage import TableModel
 from stargauge.learning.word_evidence import learn_weights, sum_evidence
 from stargauge.operators.aggregates import count_by, overall
-from stargauge.operators.joins import lookup
 from stargauge.operators.relational import filter_by_label
 from stargauge.operators.tokens import explode_words
 from stargauge.plans.reviews.cleaning import CLEANED_KEYS, NEGATIVE, POSITIVE, cleaned_keys
 from stargauge.scratch import materialize
 
 
+def _word_set() -> Column:
+    """A row's different tokens as one ``text``, which is cheaper to shuffle than an array."""
+    return F.array_join(F.array_distinct("tokens"), " ").alias("text")
+
+
+def _sightings(examples: DataFrame) -> DataFrame:
+    """A row per ``word`` of each example's ``text``, with the example's ``labels``.
+
+    Copies of a row count once, so that a review pasted a million times cannot drown the rest.
+    """
+    return explode_words(examples.distinct(), split_words("text"), "labels")
+
+
 @dataclass(frozen=True)
 class SentimentModel(TableModel):
     """Tells praise from complaint, taking both as equally likely although praise is commoner."""
@@ -26,8 +38,9 @@ class SentimentModel(TableModel):
     @classmethod
     def fit(cls, tokenized: DataFrame) -> Self:
         labelled = filter_by_label(tokenized, "sentiment", POSITIVE, NEGATIVE)
-        observations = explode_words(labelled, "tokens", F.array("sentiment").alias("labels"))
-        return cls(filter_by_label(learn_weights(observations), "label", POSITIVE))
+        labels = F.array("sentiment").alias("labels")
+        examples = labelled.select("aspect", "category", labels, _word_set())
+        return cls(learn_weights(_sightings(examples), F.lit([POSITIVE])))
 
     def predict(self, tokenized: DataFrame) -> DataFrame:
         """The id and labels of each cleaned row, with its ``predicted`` sentiment."""
@@ -49,14 +62,12 @@ def sentiment_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _review_texts(tokenized: DataFrame) -> DataFrame:
-    """Store each id's different texts as sets of ``words``, with the categories given to them.
+    """Store each id's different texts, with the categories given to them as ``labels``.
 
     A text is repeated for each of its labels. Counting it that often would give labels away.
     """
-    text = F.array_join(F.array_distinct("tokens"), " ").alias("text")
-    texts = tokenized.groupBy("id", text).agg(F.collect_set("category").alias("labels"))
-    stored = materialize(texts, "review-texts")
-    return stored.select("id", "labels", "text", split_words("text").alias("words"))
+    labels = F.sort_array(F.collect_set("category")).alias("labels")
+    return materialize(tokenized.groupBy("id", _word_set()).agg(labels), "review-texts")
 
 
 def _review_labels(texts: DataFrame) -> DataFrame:
@@ -84,9 +95,9 @@ class CategoryTagger(TableModel):
         sizes = count_by(reviews.select(F.explode("labels").alias("label")), "label", name="n")
         odds = F.col("n") / (overall(reviews, F.count("*")) - F.col("n") + 1)
         priors = sizes.where(F.col("n") >= min_reviews).select("label", F.log(odds).alias("prior"))
-        labelled = lookup(texts.select("id", "words"), reviews, ["id"])
-        weights = learn_weights(explode_words(labelled, "words", "labels"))
-        return cls(weights.join(priors, "label", "left_semi"), priors)
+        priors = materialize(priors, "category-priors")
+        categories = overall(priors, F.collect_list("label"))
+        return cls(learn_weights(_sightings(texts.drop("id")), categories), priors)
 
     def predict(self, tokenized: DataFrame) -> DataFrame:
         """A row per id and learned category: whether the id has it, and whether it seems to."""
@@ -97,7 +108,7 @@ class CategoryTagger(TableModel):
             .withColumn("priors", all_priors)
             .select("id", "labels", F.inline("priors"))
         )
-        words = explode_words(texts, "words", "id").distinct()
+        words = explode_words(texts, split_words("text"), "id")
         evidence = sum_evidence(words, self.weights, ["id"])
         return questions.join(evidence, ["id", "label"], "left").select(
             "id",

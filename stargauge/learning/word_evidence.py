@@ -14,14 +14,16 @@ PRIOR_OBSERVATIONS = 2.0
 MIN_G_STATISTIC = 9.0
 
 
-def learn_weights(observations: DataFrame) -> DataFrame:
+def learn_weights(observations: DataFrame, wanted: Column) -> DataFrame:
     """For each ``label`` and telling ``word``, the log likelihood ratio against the other rows.
 
-    Each row of ``observations`` is one sighting of a ``word`` under the array ``labels``. A
-    word is telling if it passes the G-test of Dunning (1993).
+    Each row of ``observations`` is one sighting of a ``word`` under the array ``labels``. Only
+    the labels in the array ``wanted`` are learned. A word is telling if it passes the G-test of
+    Dunning (1993).
     """
     counts = materialize(count_by(observations, "word", "labels", name="n"), "word-labels")
     label_sizes = sum_by(counts.withColumn("label", F.explode("labels")), "label", column="n")
+    label_sizes = label_sizes.where(F.array_contains(wanted, F.col("label")))
     all_labels = overall(label_sizes, F.collect_list(F.struct("label", F.col("n").alias("size"))))
     has_label = F.array_contains("labels", F.col("label"))
     table = (
@@ -48,6 +50,6 @@ def learn_weights(observations: DataFrame) -> DataFrame:
 
 
 def sum_evidence(words: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The summed weight (``evidence``) of each key's words for each label they bear on."""
-    weighed = lookup(words, weights, ["word"])
+    """The summed weight (``evidence``) of each key's different words for each label."""
+    weighed = lookup(words, weights, ["word"]).distinct()
     return sum_by(weighed, *keys, "label", column="weight", name="evidence")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
-from stargauge.operators.joins import lookup
+from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.ranking import running_sums
 from stargauge.operators.sizing import fits_broadcast, measured
 from stargauge.scratch import materialize
@@ -84,7 +84,8 @@ def _rank_elements(members: DataFrame, min_size: int, elements_per_array: int) -
     """
     sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
     popularity = measured(count_by(members, "element", name="popularity"))
-    described = lookup(lookup(members, sizes, ["owner"]), popularity, ["element"])
+    sized = lookup(members, sizes, ["owner"])
+    described = lookup(sized, popularity, ["element"], skew=KeySkew(members, ["element"]))
 
     order, is_huge = [F.desc("popularity"), "element"], F.col("size") > elements_per_array
     rank = F.row_number().over(Window.partitionBy("owner").orderBy(*order))

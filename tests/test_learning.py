@@ -151,6 +151,19 @@ def test_sentiment_model_is_right_on_both_sentiments(spark, sample_dir, tmp_path
     assert_rows(predictions.select("id", "predicted"), [("0", "negative"), ("1", "positive")])
 
 
+def test_copies_of_one_review_do_not_change_the_sentiment_model(spark):
+    rows = [
+        (f"{word}{number}", None, None, sentiment, [word, "room", str(number)])
+        for word, sentiment in (("good", "positive"), ("bad", "negative"))
+        for number in range(30)
+    ]
+    weights = rows_of(SentimentModel.fit(frame(spark, rows, TOKENIZED)).weights)
+    assert {word: weight > 0 for word, _, weight in weights} == {"good": True, "bad": False}
+
+    copies = [(f"copy{number}", *rows[-1][1:]) for number in range(500)]
+    assert_rows(SentimentModel.fit(frame(spark, rows + copies, TOKENIZED)).weights, weights)
+
+
 def test_tagger_finds_the_categories_of_held_out_reviews(spark, sample_dir, tmp_path):
     reviews, stopwords = read_tables(spark, sample_dir, "reviews", "stopwords")
     results = training.train_category_tagger(reviews, stopwords, str(tmp_path))
