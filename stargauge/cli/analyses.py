@@ -5,7 +5,7 @@ from argparse import Action, Namespace
 from pyspark.sql import SparkSession
 
 from stargauge.cli.options import add_command, add_data_folder, add_result_options, print_or_export
-from stargauge.jobs import training
+from stargauge.jobs import scoring, training
 from stargauge.queries.catalog import all_queries
 from stargauge.sources.warehouse import read_tables
 
@@ -18,6 +18,14 @@ _MODELS = {
     "categories": (training.train_category_tagger, ["reviews", "stopwords"]),
 }
 
+# The job that applies each stored model, and the tables that it is applied to.
+_SCORERS = {
+    "ratings": (scoring.expected_ratings, ["ratings"]),
+    "recommender": (scoring.recommendations, ["ratings"]),
+    "sentiment": (scoring.review_sentiments, ["reviews", "stopwords"]),
+    "categories": (scoring.review_categories, ["reviews", "stopwords"]),
+}
+
 
 def add_commands(commands: Action) -> None:
     parser = add_command(commands, "train", _train)
@@ -25,6 +33,12 @@ def add_commands(commands: Action) -> None:
     add_data_folder(parser)
     parser.add_argument("--output", required=True, help="new folder for model, results and report")
 
+    parser = add_command(commands, "predict", _predict)
+    parser.add_argument("kind", choices=_SCORERS, help="the model to apply")
+    parser.add_argument("--model", required=True, help="the folder OUTPUT/model that train wrote")
+    add_data_folder(parser)
+    add_result_options(parser)
+
     parser = add_command(commands, "query", _query)
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     add_data_folder(parser)
@@ -38,6 +52,12 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(f"{args.output}/report").show(truncate=False)
 
 
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Apply a stored model to the ratings or reviews of a data folder, without training."""
+    score, tables = _SCORERS[args.kind]
+    print_or_export(score(*read_tables(spark, args.data, *tables), args.model), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
     print_or_export(all_queries()[args.name].run(spark, args.data), args)

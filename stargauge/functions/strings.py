@@ -15,6 +15,7 @@ def trim_blanks(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for empty text, which is how delimited files write a missing value."""
     return F.nullif(text, F.lit(""))
 
 

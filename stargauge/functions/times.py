@@ -15,6 +15,7 @@ def parse_epoch_seconds(text: Column) -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The day in UTC on which a moment falls, also before 1970."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 

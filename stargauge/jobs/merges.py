@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stargauge.jobs.review_reports import stage_records
 from stargauge.operators.aggregates import greatest_row, mean_rating
-from stargauge.operators.joins import filter_by_keys
 from stargauge.operators.merge import INSERTED, UPDATED, add_to_stored, merge_by_key
 from stargauge.operators.relational import filter_by_label
 from stargauge.plans.ratings.inputs import movie_totals
@@ -67,8 +66,9 @@ def store_latest_ratings(table: VersionedTable, ratings: DataFrame) -> None:
 
 def merge_latest_ratings(table: VersionedTable, delivered: Paths) -> None:
     """Merge rating files into the current ratings. A late vote never replaces a newer one."""
-    votes = lines.records(lines.parse_rating_lines(lines.read_lines(table.spark, delivered)))
-    newer = newer_votes(materialize(latest_votes(votes), "delivered-votes"), table.read())
+    ratings = lines.records(lines.parse_rating_lines(lines.read_lines(table.spark, delivered)))
+    votes = materialize(latest_votes(ratings), "delivered-votes")
+    newer = newer_votes(votes, table.read(votes.select(*VOTE_KEYS)))
     table.upsert(newer.drop("replaced_rating"), VOTE_KEYS)
 
 
@@ -84,13 +84,14 @@ def refresh_movie_stats(table: VersionedTable, offered: Paths) -> int:
     if files:
         text = lines.read_lines(table.spark, files.paths)
         added = movie_totals(lines.records(lines.parse_rating_lines(text)))
-        added = added.withColumn("n_added", F.col("n_ratings"))
-        updated = add_to_stored(added, table.read(), ["movie_id"])
+        added = materialize(added.withColumn("n_added", F.col("n_ratings")), "delivered-totals")
+        updated = add_to_stored(added, table.read(added.select("movie_id")), ["movie_id"])
         table.upsert(updated.select("*", mean_rating()), ["movie_id"], files.note())
     return len(files)
 
 
 def store_cleaned_reviews(table: VersionedTable, reviews: DataFrame, stopwords: DataFrame) -> None:
+    """Clean the history and store it."""
     table.replace(cleaning.clean_reviews(reviews, stopwords))
 
 
@@ -103,7 +104,7 @@ def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: Data
     if files:
         records = stage_records(read_review_csv(table.spark, files.paths))
         delivered_keys = records.select(*cleaning.CLEANED_KEYS).distinct()
-        revisited = filter_by_keys(table.read(), delivered_keys, cleaning.CLEANED_KEYS)
+        revisited = materialize(table.read(delivered_keys), "revisited-reviews")
         tokenized = cleaning.tokenize_reviews(records, stopwords).unionByName(
             cleaning.tokenize_cleaned(revisited)
         )

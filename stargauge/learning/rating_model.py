@@ -32,6 +32,7 @@ class RatingModel(TableModel):
     def fit(
         cls, ratings: DataFrame, movies: DataFrame, iterations: int = 2, damping: float = 5.0
     ) -> Self:
+        """Learn the biases; each is shrunk as if it had ``damping`` more ratings without any."""
         pairs = store_by_user(pair_totals(ratings))
         biases = fit_movie_biases(pairs, iterations, damping)
         plain_means = merge_totals(pairs, "movie_id").select("movie_id", mean_rating())

@@ -37,6 +37,7 @@ class SentimentModel(TableModel):
 
     @classmethod
     def fit(cls, tokenized: DataFrame) -> Self:
+        """Learn from the rows that are labelled exactly positive or negative."""
         labelled = filter_by_label(tokenized, "sentiment", POSITIVE, NEGATIVE)
         labels = F.array("sentiment").alias("labels")
         examples = labelled.select("aspect", "category", labels, _word_set())

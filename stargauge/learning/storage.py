@@ -23,4 +23,5 @@ class TableModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the model that ``save`` wrote."""
         return cls(*(spark.read.parquet(f"{folder}/{field.name}") for field in fields(cls)))

@@ -14,6 +14,8 @@ _N_SALTS = "_n_salts"
 SKEW_SAMPLE_FRACTION = 0.02
 # Fewer sampled rows than this say little about a key's share, and are no burden anyway.
 _MIN_SAMPLED_ROWS = 20
+# A key filter has 2**28 bits in rows of 64. With ten million keys, 4% of other keys pass it.
+_FILTER_ROWS = 2**22
 
 
 class KeySkew:
@@ -115,6 +117,7 @@ class RepeatedLookup(AbstractContextManager):
         self._laid_out: DataFrame | None = None
 
     def join(self, values: DataFrame) -> DataFrame:
+        """Join the facts to this iteration's ``values``, which have one row per key."""
         if not self._is_measured:
             self._is_measured = True
             values = measured(values)
@@ -146,3 +149,23 @@ def filter_by_keys(
     """A semi or anti join in which a null key matches a null key."""
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of the much smaller ``wanted`` in all of its columns.
+
+    Few of the other rows are shuffled, even if ``wanted`` is too large to broadcast.
+    """
+    if fits_broadcast(wanted):
+        return filter_by_keys(rows, F.broadcast(wanted), wanted.columns)
+    return filter_by_keys(might_match(rows, wanted), wanted, wanted.columns)
+
+
+def might_match(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pass ``rows`` through a Bloom filter of ``wanted``, whose size is bounded by its bits."""
+    key_hash = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

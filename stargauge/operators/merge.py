@@ -35,10 +35,9 @@ def merge_by_key(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -
 def add_to_stored(added: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The new sums of the keys in ``added``: each of its other columns plus the stored one.
 
-    Stored rows of other keys are dropped before the shuffle and are not returned.
+    ``stored`` holds the rows of those keys only, or is ``None`` if there is no table yet.
     """
     if stored is None:
         return added
-    touched = stored.select(*added.columns).join(added.select(*keys), list(keys), "left_semi")
     sums = (F.sum(name).alias(name) for name in added.columns if name not in keys)
-    return touched.unionByName(added).groupBy(*keys).agg(*sums)
+    return stored.select(*added.columns).unionByName(added).groupBy(*keys).agg(*sums)

@@ -113,9 +113,8 @@ def newer_votes(votes: DataFrame, current: DataFrame) -> DataFrame:
     Both tables hold one vote per user and movie.
     """
     keys, vote = list(VOTE_KEYS), F.struct(*VOTE_ORDER)
-    touched = current.join(votes.select(*keys), keys, "left_semi").select(*keys, vote.alias("old"))
     return (
-        votes.join(touched, keys, "left")
+        votes.join(current.select(*keys, vote.alias("old")), keys, "left")
         .where(F.col("old").isNull() | (vote > F.col("old")))
         .select(*votes.columns, F.col("old.rating").alias("replaced_rating"))
     )

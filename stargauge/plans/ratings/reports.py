@@ -35,15 +35,18 @@ def movie_report(stats: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
 
 
 def genre_report(stats: DataFrame) -> DataFrame:
+    """A line per genre, with its mean and count."""
     mean = two_decimals(F.col("avg_rating"))
     return stats.select("genre", _line("genre", GENRE_LAYOUT, mean, "n_ratings"))
 
 
 def gender_report(means: DataFrame) -> DataFrame:
+    """A line per movie, with its male and female mean; ``NaN`` stands for a missing one."""
     figures = (two_decimals(F.col(name)) for name in ("male_avg", "female_avg"))
     return means.select("movie_id", _line("title", GENDER_LAYOUT, *figures))
 
 
 def age_report(means: DataFrame) -> DataFrame:
+    """A line per movie, with its unrounded mean per age band; ``NA`` stands for a missing one."""
     figures = (shortest_decimal(F.col(name)) for name in AGE_MEANS)
     return means.select("movie_id", _line("title", AGE_LAYOUT, *figures))

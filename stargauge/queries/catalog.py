@@ -12,6 +12,8 @@ from stargauge import queries
 
 
 class Query(NamedTuple):
+    """A query's function, the first line of its docstring, and its statement if it has one."""
+
     run: Callable[[SparkSession, str], DataFrame]
     summary: str
     sql: str | None

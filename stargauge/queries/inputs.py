@@ -9,8 +9,10 @@ from stargauge.sources.warehouse import read_tables
 
 
 def tokenized_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored reviews with their tokens, from which the stored stopwords are removed."""
     return tokenize_reviews(*read_tables(spark, folder, "reviews", "stopwords"))
 
 
 def scratch_table(spark: SparkSession, label: str) -> VersionedTable:
+    """A new table that lasts until the application exits."""
     return VersionedTable(spark, scratch_path(spark, label))

@@ -2,16 +2,19 @@
 
 
 def trim(text: str) -> str:
+    """``text`` without the spaces and control characters at its ends."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def two_decimals(mean: str) -> str:
+    """A mean narrowed to 32 bits, with halves rounded up, which ``printf`` alone would not do."""
     narrowed = f"({mean})::FLOAT::DOUBLE"
     rounded = f"sign({narrowed}) * floor(abs({narrowed}) * 100 + 0.5) / 100"
     return f"coalesce(printf('%.2f', {rounded}), 'NaN')"
 
 
 def shortest_decimal(mean: str) -> str:
+    """A mean with the fewest decimals that read back as the same 32-bit number."""
     narrowed = f"({mean})::FLOAT"
     texts = f"[printf('%.' || digits || 'f', {narrowed}::DOUBLE) FOR digits IN range(1, 20)]"
     return f"coalesce([text FOR text IN {texts} IF text::FLOAT = {narrowed}][1], 'NA')"

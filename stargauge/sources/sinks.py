@@ -55,6 +55,7 @@ class OutputFolder:
         return str(self._root / name)
 
     def is_finished(self, name: str) -> bool:
+        """Whether a run with the same input and options has completed the output."""
         marker = self._root / name / FINISHED_MARKER
         return marker.exists() and marker.read_text() == self._signature
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.operators.aggregates import greatest_row
-from stargauge.operators.joins import filter_by_keys
+from stargauge.operators.joins import filter_by_keys, keep_matching
 from stargauge.operators.relational import union_all
 from stargauge.sources.filesystem import Location
 
@@ -52,6 +52,7 @@ class VersionedTable:
         return self._head is not None
 
     def last_note(self) -> dict:
+        """The note of the latest change; empty if there is none."""
         return self._head.note if self._head else {}
 
     def has_notes(self) -> bool:
@@ -63,29 +64,44 @@ class VersionedTable:
         versions = StructType().add("note", StructType.fromDDL(schema))
         return self.spark.read.schema(versions).json(str(self._root / "versions")).select("note.*")
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with the keys in ``matching``.
+
+        ``matching`` has some or all of the table's key columns, and each value of them once.
+        """
         head = self._head
         if head is None:
             raise FileNotFoundError(f"no table has been stored at {self._root}")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else keep_matching(rows, matching)
+
         schema = StructType.fromJson(head.schema)
-        base = self._scan(schema, *head.base)
+        base = narrow(self._scan(schema, *head.base))
         if not head.changes:
             return base
         flagged = StructType.fromJson(head.schema).add(DELETED, "boolean")
-        changes = union_all(
+        numbered = (
             self._scan(flagged, folder).withColumn("_order", F.lit(order))
             for order, folder in enumerate(head.changes)
         )
+        changes = narrow(union_all(numbered))
         unchanged = filter_by_keys(base, changes, head.keys, "left_anti")
         if len(head.changes) > 1:
             values = [name for name in flagged.names if name not in head.keys]
             changes = greatest_row(changes, head.keys, ["_order", *values])
         return unchanged.unionByName(_live(changes).select(*schema.names))
 
+    def read_if_exists(self, matching: DataFrame | None = None) -> DataFrame | None:
+        """As ``read``, but ``None`` before the first change."""
+        return self.read(matching) if self.exists() else None
+
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+        """Make ``rows`` the whole table. They may be derived from its current rows."""
         self._commit(rows.schema, base=[self._write(rows)], note=note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
+        """Add ``rows`` without looking at the earlier ones."""
         if self._head and self._head.changes:
             raise ValueError(f"{self._root} is kept by key; use upsert")
         earlier = self._head.base if self._head else []

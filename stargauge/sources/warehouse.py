@@ -27,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of one data folder, in the order of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

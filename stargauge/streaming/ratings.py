@@ -24,7 +24,7 @@ from stargauge.plans.ratings import inputs, raters, timeline
 from stargauge.plans.ratings.audiences import audience_totals
 from stargauge.scratch import materialize
 from stargauge.sources import lines
-from stargauge.sources.versioned import DELETED
+from stargauge.sources.versioned import DELETED, VersionedTable
 from stargauge.streaming.runner import RESULT, StreamJob, TableUpdate
 
 # A larger vote has cost its movie's total too many digits, so replacing it takes a recount.
@@ -34,7 +34,7 @@ MAX_SUBTRACTED_RATING = 1e4
 def keep_movie_stats(job: StreamJob, rating_lines: DataFrame, movies: DataFrame) -> None:
     """Keep each rated movie's mean and count; lines with a bad rating go to ``quarantine``."""
 
-    def with_titles(changed: DataFrame, _: DataFrame | None) -> DataFrame:
+    def with_titles(changed: DataFrame, _: VersionedTable) -> DataFrame:
         titled = changed.join(inputs.movie_titles(movies), "movie_id", "left")
         return titled.select("movie_id", "title", mean_rating(), "n_ratings")
 
@@ -50,8 +50,8 @@ def keep_genre_daily_ratings(job: StreamJob, ratings: DataFrame, movies: DataFra
     def summarise(batch: DataFrame) -> DataFrame:
         return inputs.genre_totals(timeline.daily_movie_totals(batch), movies, "rated_on")
 
-    def revised_days(added: DataFrame, stored: DataFrame | None) -> DataFrame:
-        both = added if stored is None else stored.select(*added.columns).unionByName(added)
+    def revised_days(added: DataFrame, table: VersionedTable) -> DataFrame:
+        both = added.unionByName(table.read().drop("avg_rating")) if table.exists() else added
         return merge_totals(both, "genre", "rated_on").select("*", mean_rating())
 
     job.start(ratings, [TableUpdate(RESULT, revised_days)], summarise)
@@ -62,7 +62,8 @@ def keep_audience_ratings(job: StreamJob, ratings: DataFrame, users: DataFrame)
     members = materialize(inputs.audiences(users), "audiences")
     keys = ["movie_id", "gender", "age_band"]
 
-    def revised_totals(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def revised_totals(added: DataFrame, table: VersionedTable) -> DataFrame:
+        stored = table.read_if_exists(added.select(*keys))
         return add_to_stored(added, stored, keys).select("*", mean_rating())
 
     update = TableUpdate(RESULT, revised_totals, keys)
@@ -73,18 +74,16 @@ def keep_one_vote_per_user(job: StreamJob, ratings: DataFrame) -> None:
     """Keep movie means over each user's latest vote, and those votes in the table ``votes``."""
 
     def changed_votes(batch: DataFrame) -> DataFrame:
-        votes, table = raters.latest_votes(batch), job.table("votes")
-        return raters.newer_votes(votes, table.read() if table.exists() else votes.limit(0))
-
-    def revised_means(changed: DataFrame, stored: DataFrame | None) -> DataFrame:
-        totals = add_to_stored(_vote_balance(changed), stored, ["movie_id"])
-        outsize = F.abs("replaced_rating") > MAX_SUBTRACTED_RATING
-        blurred = changed.where(outsize).select("movie_id").distinct()
-        if not changed.where(outsize).isEmpty():
-            standing = job.table("votes").read().join(changed, [*raters.VOTE_KEYS], "left_anti")
-            votes = lookup(standing.unionByName(changed, True), blurred, ["movie_id"], "left_semi")
-            recount = _vote_balance(votes.withColumn("replaced_rating", F.lit(None).cast("double")))
-            totals = totals.join(blurred, "movie_id", "left_anti").unionByName(recount)
+        votes = raters.latest_votes(batch)
+        current = job.table("votes").read_if_exists(votes.select(*raters.VOTE_KEYS))
+        return raters.newer_votes(votes, votes.limit(0) if current is None else current)
+
+    def revised_means(changed: DataFrame, table: VersionedTable) -> DataFrame:
+        balance = _vote_balance(changed)
+        stored = table.read_if_exists(balance.select("movie_id"))
+        totals = add_to_stored(balance, stored, ["movie_id"])
+        if stored is not None:
+            totals = _recount_after_outsize_votes(totals, changed, job.table("votes"))
         return totals.withColumn("avg_rating", F.col("total") / F.col("n_raters"))
 
     # The votes come last, so that a batch repeated after a stop finds the same changes again.
@@ -103,17 +102,34 @@ def _vote_balance(changed: DataFrame) -> DataFrame:
     )
 
 
+def _recount_after_outsize_votes(
+    totals: DataFrame, changed: DataFrame, earlier_votes: VersionedTable
+) -> DataFrame:
+    """Sum anew the votes of each movie in which a vote too large to subtract was replaced."""
+    outsize = changed.where(F.abs("replaced_rating") > MAX_SUBTRACTED_RATING)
+    if outsize.isEmpty():
+        return totals
+    movies = outsize.select("movie_id").distinct()
+    all_votes = earlier_votes.read().unionByName(changed.drop("replaced_rating"))
+    recounted = (
+        raters.latest_votes(lookup(all_votes, movies, ["movie_id"], "left_semi"))
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_raters"), F.sum("rating").alias("total"))
+    )
+    return totals.join(movies, "movie_id", "left_anti").unionByName(recounted)
+
+
 def keep_trending_movies(
     job: StreamJob, ratings: DataFrame, window_days: int = 7, k: int = 5
 ) -> None:
     """Keep a chart of the ``k`` most rated movies for the window that starts on each day."""
 
-    def revised_charts(entrants: DataFrame, charts: DataFrame | None) -> DataFrame:
-        if charts is None:
+    def revised_charts(entrants: DataFrame, charts: VersionedTable) -> DataFrame:
+        if not charts.exists():
             return entrants
         # Counts only rise, so a movie that is neither charted nor changed cannot get in.
         keys, values = ["window_start", "movie_id"], ["n_ratings", "avg_rating"]
-        both = entrants.unionByName(charts).repartition("window_start")
+        both = entrants.unionByName(charts.read()).repartition("window_start")
         return timeline.most_rated(greatest_row(both, keys, values), k)
 
     windows = timeline.sliding_windows(ratings, window_days)
@@ -125,37 +141,36 @@ def keep_rating_sittings(
 ) -> None:
     """Keep each user's sittings. A late rating may extend one or join two, which it replaces."""
 
-    def revised_sittings(spans: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def revised_sittings(spans: DataFrame, table: VersionedTable) -> DataFrame:
         pieces = spans.withColumn("is_new", F.lit(True))
-        if stored is not None:
-            known = _sittings_within_reach(stored, spans, gap_minutes)
-            pieces = known.select(*spans.columns, F.lit(False).alias("is_new")).unionByName(pieces)
-        sittings = (
-            raters.number_sittings(pieces, gap_minutes)
-            .groupBy("user_id", "sitting")
-            .agg(
-                F.min("first_at").alias("start"),
-                F.max("last_at").alias("last_at"),
-                F.sum("total").alias("total"),
-                F.sum("n_ratings").alias("n_ratings"),
-                F.bool_or("is_new").alias("has_changed"),
-                F.collect_list(F.when(~F.col("is_new"), F.col("first_at"))).alias("old_starts"),
-            )
-        )
-        starts = F.explode(F.array_union(F.array("start"), "old_starts"))
-        is_superseded = (F.col("first_at") != F.col("start")).alias(DELETED)
-        return (
-            sittings.where("has_changed")
-            .withColumn("first_at", starts)
-            .select(*spans.columns, mean_rating(), is_superseded)
-        )
+        if table.exists():
+            horizon = overall(spans, F.min("first_at") - F.lit(timedelta(minutes=gap_minutes)))
+            known = table.read(spans.select("user_id").distinct())
+            in_reach = known.where(F.col("last_at") >= horizon).select(*spans.columns)
+            pieces = in_reach.withColumn("is_new", F.lit(False)).unionByName(pieces)
+        return _changed_sittings(pieces, gap_minutes)
 
     update = TableUpdate(RESULT, revised_sittings, ["user_id", "first_at"])
     job.start(ratings, [update], lambda batch: raters.rating_spans(batch, gap_minutes))
 
 
-def _sittings_within_reach(stored: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """The stored sittings that a batch might change. Older ones are dropped at the scan."""
-    horizon = overall(spans, F.min("first_at") - F.lit(timedelta(minutes=gap_minutes)))
-    recent = stored.where(F.col("last_at") >= horizon)
-    return recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+def _changed_sittings(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sittings that a new piece is part of, and deletions for the stored ones they absorb."""
+    sittings = (
+        raters.number_sittings(pieces, gap_minutes)
+        .groupBy("user_id", "sitting")
+        .agg(
+            F.min("first_at").alias("start"),
+            F.max("last_at").alias("last_at"),
+            F.sum("total").alias("total"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.bool_or("is_new").alias("has_changed"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("first_at"))).alias("old_starts"),
+        )
+    )
+    is_absorbed = (F.col("first_at") != F.col("start")).alias(DELETED)
+    return (
+        sittings.where("has_changed")
+        .withColumn("first_at", F.explode(F.array_union(F.array("start"), "old_starts")))
+        .select("user_id", "first_at", "last_at", "total", "n_ratings", mean_rating(), is_absorbed)
+    )

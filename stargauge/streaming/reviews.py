@@ -9,6 +9,7 @@ from stargauge.operators.tokens import term_frequency
 from stargauge.plans.reviews.cleaning import CLEANED_KEYS, tokenize_reviews
 from stargauge.plans.reviews.labels import aspect_sentiment_counts
 from stargauge.plans.reviews.words import TOP_WORDS, most_frequent
+from stargauge.sources.versioned import VersionedTable
 from stargauge.streaming.runner import RESULT, StreamJob, TableUpdate
 
 
@@ -20,11 +21,11 @@ def keep_top_words_by_category(
     def leaders(frequencies: DataFrame) -> DataFrame:
         return most_frequent(frequencies, "category", k=k)
 
-    def revised_top(entrants: DataFrame, top: DataFrame | None) -> DataFrame:
-        if top is None:
+    def revised_top(entrants: DataFrame, top: VersionedTable) -> DataFrame:
+        if not top.exists():
             return entrants
         # Counts only rise, so a word that is neither listed nor changed cannot get in.
-        both = top.unionByName(entrants).repartition("category")
+        both = top.read().unionByName(entrants).repartition("category")
         return leaders(greatest_row(both, ["category", "word"], ["freq"]))
 
     tokenized = require_not_null(tokenize_reviews(reviews, stopwords), "category")
@@ -41,8 +42,8 @@ def keep_aspect_sentiment_counts(job: StreamJob, reviews: DataFrame, stopwords:
         is_new = F.col("first_batch") == F.col("last_batch")
         return count_by(seen.where(is_new), "aspect", "sentiment")
 
-    def revised_counts(added: DataFrame, stored: DataFrame | None) -> DataFrame:
-        both = added if stored is None else stored.drop("is_top").unionByName(added)
+    def revised_counts(added: DataFrame, table: VersionedTable) -> DataFrame:
+        both = added.unionByName(table.read().drop("is_top")) if table.exists() else added
         standing = Window.partitionBy("sentiment").orderBy(F.desc("total"), "aspect")
         is_top = F.row_number().over(standing) == 1
         return aspect_sentiment_counts(both).withColumn("is_top", is_top)

@@ -14,12 +14,12 @@ RESULT = "current"
 class TableUpdate(NamedTuple):
     """How a batch changes one table.
 
-    ``rows`` gets the batch and the table so far, which is ``None`` at first. With ``keys``,
-    its result is upserted; without, it replaces the table.
+    ``rows`` gets the batch and the table, which does not exist before the first batch. With
+    ``keys``, its result is upserted; without, it replaces the table.
     """
 
     table: str
-    rows: Callable[[DataFrame, DataFrame | None], DataFrame]
+    rows: Callable[[DataFrame, VersionedTable], DataFrame]
     keys: Sequence[str] = ()
 
 
@@ -37,6 +37,7 @@ class StreamJob:
         self._queries: list[StreamingQuery] = []
 
     def table(self, name: str = RESULT) -> VersionedTable:
+        """One of the job's tables, as it is now."""
         return VersionedTable(self._spark, f"{self._folder}/{name}")
 
     def start(
@@ -78,6 +79,7 @@ class StreamJob:
             self.stop()
 
     def stop(self) -> None:
+        """Stop all parts of the job. A batch that is cut short is repeated at the next start."""
         while self._queries:
             self._queries.pop().stop()
 
@@ -94,7 +96,7 @@ def _apply_once(update: TableUpdate, table: VersionedTable, batch: DataFrame, nu
         raise RuntimeError(
             f"table {update.table!r} ends with batch {applied} but the checkpoint is at {number}"
         )
-    rows = update.rows(batch, table.read() if table.exists() else None)
+    rows = update.rows(batch, table)
     if update.keys:
         table.upsert(rows, update.keys, {"batch": number})
     else:

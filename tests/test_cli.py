@@ -55,3 +55,33 @@ def test_a_stream_goes_on_after_its_table_is_compacted(spark, tmp_path, capsys):
     pq.write_table(arrow_table([("a", "7", 3.0, None)], "ratings"), inbox / "second")
     assert main(command) == 0
     assert_rows(VersionedTable(spark, str(table)).read(), [("7", "F", "35-50", 12.0, 3, 4.0)])
+
+
+# The reviews are made up for the test.
+HISTORY = {
+    "reviews": [
+        (f"{category}{number}", f"{text} {number}", None, category, sentiment)
+        for text, category, sentiment in (("soft", "BED", "positive"), ("cold", "FOOD", "negative"))
+        for number in range(40)
+    ],
+    "ratings": [(user, movie, 4.0, None) for user in "abc" for movie in "12"],
+}
+NEW_ROWS = {"reviews": [("new", "So COLD!", None, None, None)], "ratings": [("z", "1", 1.0, None)]}
+
+
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        ("sentiment", ("new", None, None, None, "negative")),
+        ("categories", ("new", "FOOD")),
+        ("ratings", ("z", "1", 4.0)),
+        ("recommender", ("z", 1, "2")),
+    ],
+)
+def test_a_stored_model_is_applied_to_new_rows(spark, tmp_path, kind, expected):
+    trained, output = tmp_path / "trained", str(tmp_path / "out")
+    history, new = write_tables(tmp_path / "old", HISTORY), write_tables(tmp_path / "new", NEW_ROWS)
+    assert main(["train", kind, "--data", history, "--output", str(trained)]) == 0
+    model = str(trained / "model")
+    assert main(["predict", kind, "--model", model, "--data", new, "--output", output]) == 0
+    assert_rows(spark.read.parquet(output).drop("score"), [expected])

@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stargauge.operators.joins import KeySkew, RepeatedLookup, filter_by_keys, lookup
+from stargauge.operators.joins import (
+    KeySkew,
+    RepeatedLookup,
+    filter_by_keys,
+    keep_matching,
+    lookup,
+    might_match,
+)
 from tests.support import NO_BROADCAST, assert_rows, frame, rows_of, settings
 
 N_FACTS = 30_000
@@ -65,3 +72,19 @@ def test_null_keys_match_each_other_when_filtering(spark):
     others = frame(spark, [("a", None)] * 2, "x string, y string")
     assert_rows(filter_by_keys(rows, others, ["x", "y"]), [("a", None)])
     assert_rows(filter_by_keys(rows, others, ["x", "y"], "left_anti"), [("a", ""), (None, None)])
+
+
+def test_the_key_filter_keeps_all_wanted_rows_and_few_others(spark):
+    passed = might_match(spark.range(200_000), spark.range(0, 200_000, 10))
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert passed.count() < 20_100
+
+
+@pytest.mark.parametrize("options", [{}, NO_BROADCAST], ids=["broadcast", "filtered"])
+def test_matching_rows_are_exact_also_with_null_keys(spark, options):
+    # The first two hash alike, because a hash skips nulls.
+    keys = [("a", None), (None, "a"), (None, None), ("a", ""), ("b", "c")]
+    rows = frame(spark, [(*key, n) for n, key in enumerate(keys)], "x string, y string, n int")
+    with settings(spark, options):
+        kept = keep_matching(rows, frame(spark, keys[::2], "x string, y string"))
+        assert_rows(kept.select("n"), [(0,), (2,), (4,)])

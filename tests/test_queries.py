@@ -18,7 +18,16 @@ def test_query_matches_its_sql(spark, messy_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["enrich_ratings", "genre_audience_totals", "user_rating_profiles", "compound_words"]
+    "name",
+    [
+        "enrich_ratings",
+        "genre_audience_totals",
+        "user_rating_profiles",
+        "compound_words",
+        "gender_rating_report",
+        "merge_latest_ratings",
+        "copycat_raters",
+    ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, sample_dir, name):
     with settings(spark, {**NO_BROADCAST, "spark.sql.ansi.enabled": "false"}):

@@ -32,7 +32,10 @@ def test_upserts_are_laid_over_the_table_and_then_folded_in(spark, tmp_path, mon
             expected[key] = value
             if is_deleted:
                 del expected[key]
-        assert_rows(VersionedTable(spark, str(tmp_path)).read(), expected.items())
+        table = VersionedTable(spark, str(tmp_path))
+        assert_rows(table.read(), expected.items())
+        matching = table.read(frame(spark, [("b",), (None,)], "key string"))
+        assert_rows(matching, [row for row in expected.items() if row[0] in ("b", None)])
     assert len(VersionedTable(spark, str(tmp_path)).unused_folders()) == 3
 
 
