@@ -1,5 +1,8 @@
 """Every ready-made query against its DuckDB statement."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stargauge.queries.catalog import all_queries
@@ -49,3 +52,8 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, sample_dir, nam
 )
 def test_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, {}))
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^- \*\*`(\w+)`\*\*", page, re.MULTILINE)) == sorted(QUERIES)
