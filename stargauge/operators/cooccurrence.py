@@ -168,8 +168,10 @@ def _tiled_product(
     tile = ((F.pmod(F.xxhash64("code"), F.lit(n_tiles)) + share) % n_tiles).cast("int")
     dealt = coded.withColumns({"tile": tile, "is_split": n_shares > 1})
 
-    work = _rows_per_tile(_pack_baskets(_split_long_baskets(dealt, sizes, workload, tiling)))
+    # The number of tasks is fixed, because the rows grow too much for their size to tell the work.
     n_tasks = min(n_tiles, max(cores, shuffle_partitions(spark)))
+    parts = _split_long_baskets(dealt, sizes, workload, tiling)
+    work = _rows_per_tile(_pack_baskets(parts.repartition(n_tasks, "basket", "part")))
     return (
         work.repartitionById(n_tasks, "tile")
         .groupBy("tile")
@@ -212,9 +214,7 @@ def _pack_baskets(parts: DataFrame) -> DataFrame:
     """A row per part: its ``anchors`` by tile, and its partners' sorted ``codes`` and weights."""
     anchor = F.when(F.col("is_anchor"), F.struct("tile", "code", "weight", "is_split"))
     partner = F.when(F.col("is_partner"), F.struct("code", "weight"))
-    # A fixed number of tasks, because the rows grow too much for their size to tell the work.
-    spread = parts.repartition(shuffle_partitions(parts.sparkSession), "basket", "part")
-    packed = spread.groupBy("basket", "part").agg(
+    packed = parts.groupBy("basket", "part").agg(
         F.sort_array(F.collect_list(anchor)).alias("anchors"),
         F.sort_array(F.collect_list(partner)).alias("partners"),
     )

@@ -1,5 +1,8 @@
 """Decisions that depend on how large a table is."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from stargauge.scratch import materialize
 
 # Below this many bytes per core, file splits alone leave most cores idle.
 SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,7 +34,28 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def partitions_sized_for(table: DataFrame) -> Iterator[None]:
+    """Within the block, the session has no more shuffle partitions than ``table`` can fill.
+
+    This is for streams, which pay for every partition of their state in every batch because
+    Spark does not merge small ones there. There is still a partition for each core.
+    """
+    spark = table.sparkSession
+    configured = shuffle_partitions(spark)
+    filled = estimated_bytes(table) // SMALL_INPUT_BYTES_PER_CORE
+    useful = max(filled, spark.sparkContext.defaultParallelism)
+    if useful >= configured:
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, useful)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 def spread_if_small(table: DataFrame, rows_per_run: int = 128) -> DataFrame:

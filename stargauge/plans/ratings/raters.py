@@ -141,21 +141,17 @@ def rating_spans(ratings: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) ->
     )
 
 
-def number_sittings(spans: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) -> DataFrame:
-    """Add ``sitting``, which rises after each pause of more than ``gap_minutes``.
+def with_sitting_start(spans: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) -> DataFrame:
+    """Add the ``start`` of each span's sitting, which follows a pause of over ``gap_minutes``.
 
     Spans may overlap, as a stored sitting and a late rating do.
     """
     in_order = Window.partitionBy("user_id").orderBy("first_at", "last_at")
-    reached = F.max(F.unix_micros("last_at")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    after_pause = F.unix_micros("first_at") - reached > gap_minutes * _MICROS_PER_MINUTE
-    return (
-        spans.withColumn("after_pause", after_pause)
-        .withColumn("sitting", F.count_if("after_pause").over(in_order))
-        .drop("after_pause")
-    )
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(earlier))
+    begins_sitting = F.isnull("pause") | (F.col("pause") > gap_minutes * _MICROS_PER_MINUTE)
+    start = F.max(F.when(begins_sitting, F.col("first_at"))).over(in_order)
+    return spans.withColumn("pause", pause).withColumn("start", start).drop("pause")
 
 
 def copycat_raters(ratings: DataFrame, min_movies: int = 10, min_overlap: float = 0.5) -> DataFrame:

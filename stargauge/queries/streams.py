@@ -4,29 +4,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargauge.operators.sizing import partitions_sized_for
 from stargauge.queries.review_reports import OUTPUT_VIEWS
 from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, HISTORY, REVIEWS, place, review_views
 from stargauge.scratch import scratch_path
-from stargauge.sources import replay
-from stargauge.sources.lines import stream_lines
-from stargauge.sources.reviews import stream_review_csv
-from stargauge.sources.warehouse import read_table
+from stargauge.sources.replay import replay_stream
+from stargauge.sources.warehouse import read_table, read_tables
 from stargauge.streaming import ratings, reviews
 from stargauge.streaming.runner import StreamJob
 
 
-def _final_table(keep: Callable[..., None], stream: DataFrame, *static: DataFrame) -> DataFrame:
-    job = StreamJob(stream.sparkSession, scratch_path(stream.sparkSession, "stream"))
-    keep(job, stream, *static)
-    job.wait()
+def _replay(
+    spark: SparkSession, data_dir: str, keep: Callable[..., None], arriving: str, *static: str
+) -> DataFrame:
+    """Run ``keep`` until all of the table ``arriving`` has arrived; return the table it kept."""
+    job = StreamJob(spark, scratch_path(spark, "stream"))
+    with partitions_sized_for(read_table(spark, data_dir, arriving)):
+        keep(job, replay_stream(spark, data_dir, arriving), *read_tables(spark, data_dir, *static))
+        job.wait()
     return job.table().read()
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's mean and count current as rating files arrive."""
-    folder = replay.export_rating_lines(spark, data_dir)
-    lines = stream_lines(spark, folder, replay.files_per_batch(spark, folder))
-    return _final_table(ratings.keep_movie_stats, lines, read_table(spark, data_dir, "movies"))
+    return _replay(spark, data_dir, ratings.keep_movie_stats, "rating_lines", "movies")
 
 
 STREAM_MOVIE_STATS_SQL = f"""WITH {HISTORY}, {DELIVERY}
@@ -36,9 +37,7 @@ FROM new_ratings LEFT JOIN catalogue USING (movie_id) GROUP BY 1, 2"""
 
 def stream_genre_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each genre's daily mean and count current, correcting past days for late ratings."""
-    votes = replay.replay_table(spark, data_dir, "ratings")
-    movies = read_table(spark, data_dir, "movies")
-    table = _final_table(ratings.keep_genre_daily_ratings, votes, movies)
+    table = _replay(spark, data_dir, ratings.keep_genre_daily_ratings, "ratings", "movies")
     return table.select("genre", "rated_on", "n_ratings", "avg_rating")
 
 
@@ -49,8 +48,7 @@ FROM dated JOIN movie_genres USING (movie_id) GROUP BY 1, 2"""
 
 def stream_audience_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's mean by gender and age band current as ratings arrive."""
-    votes = replay.replay_table(spark, data_dir, "ratings")
-    table = _final_table(ratings.keep_audience_ratings, votes, read_table(spark, data_dir, "users"))
+    table = _replay(spark, data_dir, ratings.keep_audience_ratings, "ratings", "users")
     return table.select("movie_id", "gender", "age_band", "n_ratings", "avg_rating")
 
 
@@ -61,8 +59,7 @@ FROM votes JOIN audiences USING (user_id) GROUP BY 1, 2, 3"""
 
 def stream_one_vote_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep movie means in which a user's new vote replaces their earlier one."""
-    votes = replay.replay_table(spark, data_dir, "ratings")
-    table = _final_table(ratings.keep_one_vote_per_user, votes)
+    table = _replay(spark, data_dir, ratings.keep_one_vote_per_user, "ratings")
     return table.select("movie_id", "n_raters", "avg_rating")
 
 
@@ -74,8 +71,7 @@ GROUP BY 1"""
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a daily chart of the five most rated movies of seven days."""
-    votes = replay.replay_table(spark, data_dir, "ratings")
-    table = _final_table(ratings.keep_trending_movies, votes)
+    table = _replay(spark, data_dir, ratings.keep_trending_movies, "ratings")
     return table.select("window_start", "rank", "movie_id", "n_ratings", "avg_rating")
 
 
@@ -88,8 +84,7 @@ GROUP BY window_start, movie_id QUALIFY rank <= 5"""
 
 def stream_rating_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving ratings into sittings, to see who rates in bulk."""
-    votes = replay.replay_table(spark, data_dir, "ratings")
-    table = _final_table(ratings.keep_rating_sittings, votes)
+    table = _replay(spark, data_dir, ratings.keep_rating_sittings, "ratings")
     return table.select("user_id", "first_at", "last_at", "n_ratings", "avg_rating")
 
 
@@ -106,10 +101,7 @@ GROUP BY user_id, sitting"""
 
 def stream_top_words_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean review files as they arrive and keep each category's five top words current."""
-    folder = replay.export_review_files(spark, data_dir)
-    records = stream_review_csv(spark, folder, replay.files_per_batch(spark, folder))
-    stopwords = read_table(spark, data_dir, "stopwords")
-    return _final_table(reviews.keep_top_words_by_category, records, stopwords)
+    return _replay(spark, data_dir, reviews.keep_top_words_by_category, "review_files", "stopwords")
 
 
 STREAM_TOP_WORDS_BY_CATEGORY_SQL = f"""
@@ -118,9 +110,7 @@ WITH {CSV_RECORDS}, {review_views("csv_records")}, {OUTPUT_VIEWS} SELECT * FROM
 
 def stream_aspect_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cleaned rows per aspect and sentiment, and the leading aspects, current."""
-    rows = replay.replay_table(spark, data_dir, "reviews")
-    stopwords = read_table(spark, data_dir, "stopwords")
-    return _final_table(reviews.keep_aspect_sentiment_counts, rows, stopwords)
+    return _replay(spark, data_dir, reviews.keep_aspect_sentiment_counts, "reviews", "stopwords")
 
 
 STREAM_ASPECT_SENTIMENT_COUNTS_SQL = f"""WITH {REVIEWS}

@@ -5,13 +5,17 @@ such a table out as files again, in the shared scratch folder, and return where.
 """
 
 import math
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.sizing import spread_if_small
 from stargauge.scratch import scratch_path
-from stargauge.sources.filesystem import Location
+from stargauge.sources.files import literal_path
+from stargauge.sources.lines import stream_lines
+from stargauge.sources.reviews import stream_review_csv
 from stargauge.sources.warehouse import read_table, stream_table
 
 REPLAY_BATCHES = 3
@@ -54,17 +58,22 @@ def export_stopwords(spark: SparkSession, data_dir: str) -> str:
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the files that an export wrote, in order."""
-    location = Location(spark, folder)
-    return [str(location / name) for name in location.names() if not name.startswith(("_", "."))]
-
-
-def files_per_batch(spark: SparkSession, folder: str) -> int:
-    """The batch size that takes a stream through an export in ``REPLAY_BATCHES`` batches."""
-    return max(1, math.ceil(len(data_files(spark, folder)) / REPLAY_BATCHES))
-
-
-def replay_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stream that delivers all rows of a stored table in several batches."""
-    rows = read_table(spark, data_dir, table)
-    folder = _export(rows, table, "parquet", _rows_per_file(rows))
-    return stream_table(spark, folder, table, files_per_batch(spark, folder))
+    return sorted(literal_path(unquote(uri)) for uri in spark.read.text(folder).inputFiles())
+
+
+def replay_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stream that delivers all of a stored table in ``REPLAY_BATCHES`` batches.
+
+    ``rating_lines`` arrives as text files, ``review_files`` as CSV, and any other as Parquet.
+    """
+    match table:
+        case "rating_lines":
+            folder, follow = export_rating_lines(spark, data_dir), stream_lines
+        case "review_files":
+            folder, follow = export_review_files(spark, data_dir), stream_review_csv
+        case _:
+            rows = read_table(spark, data_dir, table)
+            folder = _export(rows, table, "parquet", _rows_per_file(rows))
+            follow = partial(stream_table, name=table)
+    n_files = len(data_files(spark, folder))
+    return follow(spark, folder, files_per_batch=max(1, math.ceil(n_files / REPLAY_BATCHES)))

@@ -156,21 +156,21 @@ def keep_rating_sittings(
 
 def _changed_sittings(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     """The sittings that a new piece is part of, and deletions for the stored ones they absorb."""
-    sittings = (
-        raters.number_sittings(pieces, gap_minutes)
-        .groupBy("user_id", "sitting")
+    start, first_at = F.col("start"), F.col("first_at")
+    # A stored piece also appears under its own key, which is deleted if no sitting starts there.
+    is_absorbed = ~F.col("is_new") & (first_at != start)
+    keys = F.when(is_absorbed, F.array(start, first_at)).otherwise(F.array(start))
+    return (
+        raters.with_sitting_start(pieces, gap_minutes)
+        .withColumn("first_at", F.explode(keys))
+        .groupBy("user_id", "first_at")
         .agg(
-            F.min("first_at").alias("start"),
             F.max("last_at").alias("last_at"),
             F.sum("total").alias("total"),
             F.sum("n_ratings").alias("n_ratings"),
             F.bool_or("is_new").alias("has_changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("first_at"))).alias("old_starts"),
+            F.bool_and(first_at != start).alias(DELETED),
         )
-    )
-    is_absorbed = (F.col("first_at") != F.col("start")).alias(DELETED)
-    return (
-        sittings.where("has_changed")
-        .withColumn("first_at", F.explode(F.array_union(F.array("start"), "old_starts")))
-        .select("user_id", "first_at", "last_at", "total", "n_ratings", mean_rating(), is_absorbed)
+        .where(F.col("has_changed") | F.col(DELETED))
+        .select("user_id", "first_at", "last_at", "total", "n_ratings", mean_rating(), DELETED)
     )
