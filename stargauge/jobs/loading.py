@@ -30,7 +30,7 @@ def load_ratings(table: VersionedTable, quarantine: VersionedTable, offered: Pat
         return 0
 
     def parse(chosen: NewFiles) -> DataFrame:
-        return lines.parse_rating_lines(lines.read_lines(table.spark, chosen.paths))
+        return lines.parse_rating_lines(chosen.read(table.spark, lines.read_lines))
 
     # The quarantine goes first and keeps its own record, in case the run stops in between.
     unchecked = files.missing_from(quarantine)
@@ -45,7 +45,7 @@ def load_review_files(table: VersionedTable, offered: Paths) -> int:
     """Append the valid records of new CSV files to ``table``; return the number of files."""
     files = new_files(table, offered)
     if files or not table.exists():
-        table.append(valid_reviews(read_review_csv(table.spark, files.paths)), files.note())
+        table.append(valid_reviews(files.read(table.spark, read_review_csv)), files.note())
     return len(files)
 
 

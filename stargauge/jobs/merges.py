@@ -82,7 +82,7 @@ def refresh_movie_stats(table: VersionedTable, offered: Paths) -> int:
     """Add the votes of new rating files to the stored totals; return the number of files."""
     files = new_files(table, offered)
     if files:
-        text = lines.read_lines(table.spark, files.paths)
+        text = files.read(table.spark, lines.read_lines)
         added = movie_totals(lines.records(lines.parse_rating_lines(text)))
         added = materialize(added.withColumn("n_added", F.col("n_ratings")), "delivered-totals")
         updated = add_to_stored(added, table.read(added.select("movie_id")), ["movie_id"])
@@ -102,7 +102,7 @@ def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: Data
     """
     files = new_files(table, offered)
     if files:
-        records = stage_records(read_review_csv(table.spark, files.paths))
+        records = stage_records(files.read(table.spark, read_review_csv))
         delivered_keys = records.select(*cleaning.CLEANED_KEYS).distinct()
         revisited = materialize(table.read(delivered_keys), "revisited-reviews")
         tokenized = cleaning.tokenize_reviews(records, stopwords).unionByName(

@@ -24,6 +24,8 @@ from stargauge.sources.files import Paths
 from stargauge.sources.sinks import OutputFolder, input_signature
 
 REPORTS = ("movie", "genre", "gender", "age")
+RATING_QUARANTINE = "quarantine/ratings"
+USER_QUARANTINE = "quarantine/users"
 _AUDIENCE_LAYOUTS = {"gender": reports.gender_report, "age": reports.age_report}
 
 
@@ -60,7 +62,8 @@ def write_rating_reports(
     )
     folder = OutputFolder(spark, output, signature)
     pending = [name for name in names if not folder.is_finished(name)]
-    if not pending and not strict:
+    quarantines = [RATING_QUARANTINE, USER_QUARANTINE] if "age" in names else [RATING_QUARANTINE]
+    if not pending and not strict and all(map(folder.is_finished, quarantines)):
         return {}
 
     user_lines = None
@@ -74,9 +77,10 @@ def write_rating_reports(
         }
     )
 
-    rejected = {"ratings": _rejected_lines(stored["tally"])}
-    if "age" in names:
-        rejected["users"] = count_by(lines.rejects(user_lines), *lines.LINE_COLUMNS, name="n_lines")
+    rejected = {RATING_QUARANTINE: _rejected_lines(stored["tally"])}
+    if USER_QUARANTINE in quarantines:
+        bad_ages = lines.rejects(user_lines)
+        rejected[USER_QUARANTINE] = count_by(bad_ages, *lines.LINE_COLUMNS, name="n_lines")
     if strict:
         for bad_lines in rejected.values():
             _fail_on_any(bad_lines)
@@ -87,7 +91,7 @@ def write_rating_reports(
     )
     folder.produce_all(
         {
-            **{f"quarantine/{source}": bad.write.parquet for source, bad in rejected.items()},
+            **{name: bad_lines.write.parquet for name, bad_lines in rejected.items()},
             **{name: partial(write_report, report) for name, report in rows.items()},
         }
     )

@@ -10,6 +10,7 @@ from stargauge.queries.inputs import scratch_table
 from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, review_views
 from stargauge.session import run_together
 from stargauge.sources import replay
+from stargauge.sources.files import list_files
 from stargauge.sources.warehouse import read_table, read_tables
 
 
@@ -124,7 +125,7 @@ def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(merges.store_movie_stats, table, read_table(spark, data_dir, "ratings")),
         partial(replay.export_rating_lines, spark, data_dir),
     )
-    for offered in (replay.data_files(spark, delivered)[::2], delivered):
+    for offered in (list_files(spark, delivered)[::2], delivered):
         merges.refresh_movie_stats(table, offered)
     return table.read().select("movie_id", "avg_rating", "n_ratings", "n_added")
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -15,11 +16,17 @@ def as_path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters of a file's path that a reader would take for a pattern."""
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, as a path that a reader cannot take for a pattern."""
+    path = re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def list_files(spark: SparkSession, paths: Paths) -> list[str]:
+    """The ``literal_path`` of each file that a reader would find at ``paths``, in order."""
+    return sorted(map(literal_path, spark.read.text(as_path_list(paths)).inputFiles()))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files that takes them however old their modification time is.
 

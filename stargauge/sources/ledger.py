@@ -9,19 +9,20 @@ offered file, which is as much as Spark holds to plan the read.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.sources.files import Paths, as_path_list, literal_path
+from stargauge.sources.files import Paths, as_path_list, list_files, literal_path
 from stargauge.sources.versioned import VersionedTable
 
 _NOTE_SCHEMA = "files array<struct<stamp: string, identity: string>>"
 
+Reader = Callable[[SparkSession, Paths], DataFrame]
+
 
 @dataclass(frozen=True)
 class DeliveredFile:
@@ -34,25 +35,33 @@ class DeliveredFile:
 
 @dataclass(frozen=True)
 class NewFiles:
-    """Files that are yet to be applied to a table; false if there are none.
-
-    A reader that is given ``paths`` reads exactly these files.
-    """
+    """Those of the ``offered`` files that are yet to be applied; false if there are none."""
 
     files: Sequence[DeliveredFile]
-    paths: Sequence[str]
+    offered: Paths
 
     def __len__(self) -> int:
         return len(self.files)
 
+    def read(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        """Read exactly these files.
+
+        Naming their folders is cheaper than naming each file, but right only if those hold
+        nothing else. That is checked again afterwards, since a file may arrive at any time.
+        """
+        paths = {file.path for file in self.files}
+        if paths.issuperset(list_files(spark, self.offered)):
+            rows = reader(spark, self.offered)
+            if paths.issuperset(list_files(spark, self.offered)):
+                return rows
+        return reader(spark, sorted(paths))
+
     def missing_from(self, table: VersionedTable) -> "NewFiles":
         """One of each different file that ``table`` has not taken in."""
         different = {file.identity: file for file in self.files}
         known = _on_record(table, "identity", list(different))
         missing = [file for identity, file in different.items() if identity not in known]
-        if len(missing) == len(self.files):
-            return self
-        return NewFiles(missing, [literal_path(file.path) for file in missing])
+        return NewFiles(missing, self.offered)
 
     def note(self) -> dict:
         """The note to store with the change that applies these files."""
@@ -62,9 +71,8 @@ class NewFiles:
 def new_files(table: VersionedTable, offered: Paths) -> NewFiles:
     """The offered text files that ``table`` has not taken in."""
     paths = _unread_paths(table, as_path_list(offered))
-    if not paths:
-        return NewFiles([], [])
-    return NewFiles(_identify(table.spark.read.text(paths)), paths).missing_from(table)
+    files = _identify(table.spark.read.text(paths)) if paths else []
+    return NewFiles(files, offered).missing_from(table)
 
 
 def _stamp() -> Column:
@@ -84,7 +92,7 @@ def _unread_paths(table: VersionedTable, paths: list[str]) -> list[str]:
     known = _on_record(table, "stamp", [row.stamp for row in listing])
     if not known:
         return paths
-    return [literal_path(unquote(row.file_path)) for row in listing if row.stamp not in known]
+    return [literal_path(row.file_path) for row in listing if row.stamp not in known]
 
 
 def _identify(lines: DataFrame) -> list[DeliveredFile]:
@@ -99,7 +107,7 @@ def _identify(lines: DataFrame) -> list[DeliveredFile]:
         F.concat_ws(" ", "name", F.sum("line_hash")).alias("identity")
     )
     return [
-        DeliveredFile(unquote(row.file_path), row.stamp, row.identity)
+        DeliveredFile(literal_path(row.file_path), row.stamp, row.identity)
         for row in sorted(files.collect())
     ]
 

@@ -6,14 +6,13 @@ such a table out as files again, in the shared scratch folder, and return where.
 
 import math
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.sizing import spread_if_small
 from stargauge.scratch import scratch_path
-from stargauge.sources.files import literal_path
+from stargauge.sources.files import list_files
 from stargauge.sources.lines import stream_lines
 from stargauge.sources.reviews import stream_review_csv
 from stargauge.sources.warehouse import read_table, stream_table
@@ -56,11 +55,6 @@ def export_stopwords(spark: SparkSession, data_dir: str) -> str:
     return _export(entries, "stopwords", "text")
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files that an export wrote, in order."""
-    return sorted(literal_path(unquote(uri)) for uri in spark.read.text(folder).inputFiles())
-
-
 def replay_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stream that delivers all of a stored table in ``REPLAY_BATCHES`` batches.
 
@@ -75,5 +69,5 @@ def replay_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             rows = read_table(spark, data_dir, table)
             folder = _export(rows, table, "parquet", _rows_per_file(rows))
             follow = partial(stream_table, name=table)
-    n_files = len(data_files(spark, folder))
+    n_files = len(list_files(spark, folder))
     return follow(spark, folder, files_per_batch=max(1, math.ceil(n_files / REPLAY_BATCHES)))

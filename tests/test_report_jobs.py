@@ -4,6 +4,8 @@ import pytest
 
 from stargauge.cli import main
 from stargauge.jobs import rating_reports, review_reports
+from stargauge.sources.filesystem import Location
+from stargauge.sources.sinks import FINISHED_MARKER
 from tests import examples
 from tests.support import assert_rows, lines_in, write_file
 
@@ -96,6 +98,24 @@ def test_bad_ratings_are_set_aside_or_fail_a_strict_run(spark, rating_command, o
     assert_rows(quarantined, [(f"file:{bad_file}", "1, 10, four, 1", "bad_number", 2)])
 
 
+def test_an_unfinished_quarantine_is_written_again(rating_command, output, monkeypatch):
+    command, create = [*rating_command, "--only", "genre"], Location.create_text
+
+    def refuse(location, text):
+        if "/quarantine/" in str(location):
+            raise OSError("stopped")
+        create(location, text)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "create_text", refuse)
+        assert main(command) == 1
+    finished = files_of(output, "genre")
+
+    assert main(command) == 0
+    assert (output / "quarantine" / "ratings" / FINISHED_MARKER).exists()
+    assert files_of(output, "genre") == finished
+
+
 def test_a_bad_age_matters_to_the_age_report_only(spark, rating_command, output, tmp_path):
     # An unreadable age, made up for the test.
     write_file(tmp_path / "users.txt", examples.USERS.replace("1, M, 18", "1, M, teen"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stargauge import scratch
 from stargauge.sources import versioned
 from stargauge.sources.ledger import new_files
+from stargauge.sources.lines import read_lines
 from stargauge.sources.versioned import DELETED, VersionedTable
 from tests.support import assert_rows, frame, write_file
 
@@ -83,7 +84,16 @@ def test_new_files_are_read_although_their_names_look_like_patterns(spark, tmp_p
     names = ["a[1].txt", "a*.txt", "{a1,b}.txt", "50%25 é+.txt"]
     for name in names:
         write_file(inbox / name, name)
-    assert_rows(spark.read.text(new_files(table, str(inbox)).paths), [(name,) for name in names])
+    lines = new_files(table, str(inbox)).read(spark, read_lines)
+    assert_rows(lines.select("line"), [(name,) for name in names])
+
+
+def test_a_wholly_new_folder_is_read_without_naming_its_files(spark, tmp_path):
+    inbox, asked = str(tmp_path / "in box"), []
+    write_file(tmp_path / "in box" / "é [1].txt", "new\n")
+    found = new_files(VersionedTable(spark, str(tmp_path / "table")), inbox)
+    found.read(spark, lambda _, paths: asked.append(paths))
+    assert asked == [inbox]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):

@@ -1,10 +1,13 @@
 """Streams that are stopped in the middle of a batch and get their input in a bad order."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stargauge.queries import streams as statements
+from stargauge.sources import versioned
 from stargauge.sources.filesystem import Location
 from stargauge.sources.lines import stream_lines
 from stargauge.sources.reviews import stream_review_csv
@@ -138,6 +141,37 @@ def test_table_stream_resumes_exactly(spark, tmp_path, monkeypatch, keep, arrivi
     assert_same_as_batch(table, data_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("keep", "sql"),
+    [
+        (ratings.keep_one_vote_per_user, statements.STREAM_ONE_VOTE_PER_USER_SQL),
+        (ratings.keep_trending_movies, statements.STREAM_TRENDING_MOVIES_SQL),
+        (ratings.keep_rating_sittings, statements.STREAM_RATING_SITTINGS_SQL),
+    ],
+    ids=["one vote", "trending", "sittings"],
+)
+def test_ratings_may_arrive_in_any_order(spark, tmp_path, monkeypatch, keep, sql):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    chance, inbox = random.Random(9), tmp_path / "inbox"
+
+    def vote():
+        seconds = chance.choice([-8, -1, 0, 6, 7]) * DAY + chance.randrange(30) * 600
+        user, movie = chance.choice("abcde"), chance.choice("123456789")
+        return user, movie, chance.randint(1, 10) / 2, moment(seconds)
+
+    batches = [[vote() for _ in range(size)] for size in (0, 90, 60, 0, 90)]
+    inbox.mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table(batch, "ratings"), inbox / str(number))
+    job = StreamJob(spark, str(tmp_path / "job"))
+    keep(job, stream_table(spark, str(inbox), "ratings", 1))
+    job.wait()
+
+    votes = [row for batch in batches for row in batch]
+    data_dir = write_tables(tmp_path / "data", {"ratings": votes})
+    assert_same_as_batch(job.table().read(), data_dir, sql)
+
+
 def test_line_stream_resumes_and_sets_bad_lines_aside_once(spark, tmp_path, monkeypatch):
     def start(job, inbox):
         movies = frame(spark, STATIC["movies"], "movies")

@@ -116,6 +116,22 @@ def test_refresh_counts_each_file_once(spark, table, stopped, tmp_path):
     )
 
 
+def test_a_file_that_arrives_during_a_load_waits_for_the_next(table, tmp_path, monkeypatch):
+    inbox, find = tmp_path / "inbox", loading.new_files
+
+    def find_and_deliver(*arguments):
+        found = find(*arguments)
+        write_file(inbox / "2.txt", "b, 7, 5\n")
+        return found
+
+    write_file(inbox / "1.txt", "a, 7, 4\n")
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "new_files", find_and_deliver)
+        assert loading.load_ratings(table(), table("quarantine"), str(inbox)) == 1
+    assert loading.load_ratings(table(), table("quarantine"), str(inbox)) == 1
+    assert_rows(table().read().select("user_id"), [("a",), ("b",)])
+
+
 def test_a_file_named_twice_in_one_offer_counts_once(table, tmp_path):
     path = write_file(tmp_path / "inbox" / "1.txt", "a, 7, 4\n")
     loading.load_ratings(table(), table("quarantine"), [path, path])
