@@ -13,7 +13,10 @@ from stargauge.sources.warehouse import SCHEMAS
 
 REVIEW_COLUMNS = ("id", "review", "aspect", "category", "sentiment")
 FIELD_SEPARATOR = ";"
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+
+MIN_SPLIT_FILE_BYTES = 512 * 1024 * 1024
+# Sharing a file among tasks takes about this many times the work of reading it in one.
+_SPLIT_COST = 10
 
 _RECORD_OPTIONS = {"sep": FIELD_SEPARATOR, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -37,19 +40,25 @@ def _tidy_records(records: DataFrame, file_name: str = "_metadata.file_path") ->
     return tidy.dropna(how="all", subset=list(REVIEW_COLUMNS))
 
 
-def read_review_csv(
-    spark: SparkSession, paths: Paths, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def largest_whole_file(total_bytes: int, cores: int) -> int:
+    """The size above which a file would hold up the others for longer than splitting takes."""
+    return max(MIN_SPLIT_FILE_BYTES, _SPLIT_COST * total_bytes // cores)
+
+
+def read_review_csv(spark: SparkSession, paths: Paths, split_above: int | None = None) -> DataFrame:
     """Read every record of ``;``-separated files, headers included, with its ``file_name``.
 
     Records end with LF or CRLF. A quoted field may hold separators, doubled quotes and line
     breaks, which are read as LF. Empty and missing fields are null and further ones are
-    ignored. A file of up to ``split_above`` bytes is read by one task. A larger one is shared
-    among many, at the price of a shuffle.
+    ignored. A file is read by one task, unless it has more than ``split_above`` bytes, by
+    default the ``largest_whole_file``. Then it is shared among many, at the price of a shuffle.
     """
     paths = as_path_list(paths)
     files = spark.read.schema(SCHEMAS["reviews"]).options(**_FILE_OPTIONS).csv(paths)
-    if estimated_bytes(files) <= split_above:
+    total_bytes = estimated_bytes(files)
+    if split_above is None:
+        split_above = largest_whole_file(total_bytes, spark.sparkContext.defaultParallelism)
+    if total_bytes <= split_above:
         return _tidy_records(files)
 
     is_large = F.col("_metadata.file_size") > split_above

@@ -6,7 +6,13 @@ import random
 
 import pytest
 
-from stargauge.sources.reviews import read_cleaned, read_review_csv, read_stopwords, write_cleaned
+from stargauge.sources.reviews import (
+    largest_whole_file,
+    read_cleaned,
+    read_review_csv,
+    read_stopwords,
+    write_cleaned,
+)
 from tests.support import assert_rows, frame, lines_in, settings, write_file
 
 AWKWARD = ["a", "é", " ", "\t", ";", '"', '"', "\\", "\n", "\r\n", "\ra", "#", "\x00"]
@@ -56,6 +62,13 @@ def test_a_record_may_span_many_splits_and_look_like_records_inside(spark, tmp_p
     )
 
 
+def test_only_a_file_that_would_hold_up_a_cluster_is_split():
+    gigabyte = 2**30
+    assert largest_whole_file(300 * gigabyte, cores=4000) < 100 * gigabyte
+    assert largest_whole_file(300 * gigabyte, cores=8) > 300 * gigabyte
+    assert largest_whole_file(100_000 * gigabyte, cores=4000) > 10 * gigabyte
+
+
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     write_file(tmp_path / "a.csv", '1;"never closed;A;B;positive\n2;text;A;B;positive\n')
     write_file(tmp_path / "b.csv", "3;fine;A;B;negative")
