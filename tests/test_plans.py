@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
 import re
+from itertools import groupby
 
 import pytest
 
 from stargauge.queries.catalog import all_queries
-from tests.support import NO_BROADCAST, settings
+from tests.support import NO_BROADCAST, settings, write_tables
 
 QUERIES = all_queries()
 
@@ -55,6 +56,18 @@ def test_each_text_is_tokenised_once_and_joined_to_nothing(plan_of, name):
     assert not re.search("Join|Python", plan)
 
 
+def test_a_crowded_review_id_is_split_off_before_its_texts_are_tokenised(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, {"reviews": [("0", "la la", None, None, None)] * 10_000})
+    QUERIES["regroup_tokens"].run(spark, data_dir).explain()
+    steps = re.findall(r"regexp_replace|xxhash64|Join", capsys.readouterr().out)
+    assert [step for step, _ in groupby(steps)] == ["regexp_replace", "xxhash64"] * 2
+
+
+@pytest.mark.parametrize("name", ["scan_ratings", "scrub_text"])
+def test_plans_hold_no_control_characters(plan_of, name):
+    assert plan_of(name).replace("\n", "").isprintable()
+
+
 def test_each_line_is_split_once(plan_of):
     assert plan_of("scan_ratings").count("split(") == 1
 
