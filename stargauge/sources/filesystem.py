@@ -27,6 +27,10 @@ class Location:
     def _system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
