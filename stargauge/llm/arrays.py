@@ -24,6 +24,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities, computed in a way that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
