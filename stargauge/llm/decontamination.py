@@ -21,6 +21,7 @@ from stargauge.llm.bm25 import BlockMaxIndex
 from stargauge.llm.documents import working_name
 from stargauge.llm.words import ALPHANUMERIC, Words
 
+_SIDES = ("question", "answer")
 _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>"
 
 
@@ -53,7 +54,7 @@ class _Benchmark:
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules = rules
         self._ids = items["item_id"].to_pylist()
-        texts = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
+        texts = pa.concat_arrays([items[name].combine_chunks() for name in _SIDES])
         words = _words(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
         self._hashes, self._bounds = words.hashes(), words.bounds
         lengths = np.diff(words.bounds[::2])
@@ -95,7 +96,8 @@ class _Benchmark:
         start, middle, end = self._bounds[2 * item : 2 * item + 3]
         sides = self._hashes[start:middle], self._hashes[middle:end]
         counts = [_n_overlapping(side, nearby, self._rules.phrase_words) for side in sides]
-        shares = [n / len(side) if len(side) else None for n, side in zip(counts, sides, strict=True)]
+        sizes = middle - start, end - middle
+        shares = [n / size if size else None for n, size in zip(counts, sizes, strict=True)]
         is_much = sum(counts) >= self._rules.min_words or 5 * sum(counts) >= 4 * (end - start)
         is_close = max(share or 0 for share in shares) >= self._rules.min_overlap
         return shares if is_much and is_close else None
@@ -133,9 +135,8 @@ def split_items(items: DataFrame) -> DataFrame:
 
 def _searches(items: DataFrame, rules: LeakRules, index_bytes: int) -> list[Callable]:
     """One search for every ``index_bytes`` of distinct items."""
-    sides = [F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *sides).toDF("item_id", "question", "answer")
-    items = items.distinct()
+    sides = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in _SIDES)
+    items = items.select(F.col("item_id").cast("long"), *sides).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
     n_indexes = math.ceil((size or 1) / index_bytes)
     share = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))

@@ -136,12 +136,13 @@ def _pieces(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[dict
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_documents``: its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

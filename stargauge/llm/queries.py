@@ -1,14 +1,19 @@
 """Ready-made corpus queries over a data folder. Each takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm.decontamination import find_leaks, split_items
+from stargauge.llm.labelled import is_held_out
+from stargauge.llm.licenses import scan_licenses
 from stargauge.llm.near_duplicates import near_duplicate_groups
 from stargauge.llm.packing import pack_documents
 from stargauge.llm.quality_rules import judge_documents
+from stargauge.llm.rule_ensemble import score_quality, train_rule_ensemble
+from stargauge.llm.sharding import shard_by_hilbert_curve
 from stargauge.llm.substrings import remove_repeated_spans
 from stargauge.llm.tables import read_corpus_table, read_documents
+from stargauge.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +38,66 @@ def sum_of_squares_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license phrases and labels, and its best containment of a template."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "blocks.label")).alias("labels"),
+        F.zeroifnull(F.array_max("blocks.containment")).alias("score"),
+        F.size("blocks").alias("n_blocks"),
+    )
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight equally long shards, ordered by language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
+    docs = read_documents(spark, data_dir)
+    return shard_by_hilbert_curve(docs, ["lang", "source", "n_chars"], n_shards=8).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def rule_ensemble_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by rules that were learned without a third of the labels."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(n_folds=3, fold=1)
+    model = train_rule_ensemble(docs, _training_labels(spark, data_dir, "quality", held_out))
+    return _predictions(score_quality(docs, model), held_out, threshold=0.5)
+
+
+def string_kernel_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that was learned without a quarter of the labels."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(n_folds=4, fold=2)
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _predictions(score_toxicity(docs, model), held_out, threshold=0.3)
+
+
 def bm25_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away benchmark items, and the figures of the closest one."""
     items = split_items(read_corpus_table(spark, data_dir, "benchmark"))

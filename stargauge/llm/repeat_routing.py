@@ -33,7 +33,9 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     """Per ``key``, the union of its ranges from ``start`` to ``end``, as ascending ``spans``."""
     ranges = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     edges = ranges.select(
-        "key", F.sort_array("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends")
+        "key",
+        F.sort_array("ranges.start").alias("starts"),
+        F.sort_array("ranges.end").alias("ends"),
     )
     # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     opens = F.filter("starts", lambda at, n: F.coalesce(at > F.get("ends", n - 1), F.lit(True)))

@@ -8,7 +8,6 @@ shards are sent only to the tasks whose documents need them.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -83,10 +82,10 @@ def find_repeated_spans(
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .join(stretches, "stretch")
     )
-    is_broadcast = F.col("shard") < sharding.broadcast_shards
-    spans = _stream_by_broadcast(reference.where(is_broadcast), probes.where(is_broadcast), min_words)
-    if not layout.where(~is_broadcast).isEmpty():
-        reference, probes = reference.where(~is_broadcast), probes.where(~is_broadcast)
+    is_first = F.col("shard") < sharding.broadcast_shards
+    spans = _stream_by_broadcast(reference.where(is_first), probes.where(is_first), min_words)
+    if not layout.where(~is_first).isEmpty():
+        reference, probes = reference.where(~is_first), probes.where(~is_first)
         spans = spans.union(_stream_by_shuffle(reference, probes, min_words))
     return merged_spans(spans)
 

@@ -28,7 +28,8 @@ def plain_scores(entries, queries):
             for term, uses in Counter(entry).items()
         }
         for asked, query in enumerate(queries):
-            yield (asked, number), sum(weights.get(t, 0) for t in set(query)) / sum(weights.values())
+            score = sum(weights.get(term, 0) for term in set(query))
+            yield (asked, number), score / sum(weights.values())
 
 
 @pytest.mark.parametrize("min_score", [0.05, 0.3, 0.6, 1.0])
@@ -37,15 +38,16 @@ def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, min_sco
     draw = random.Random(1)
 
     def texts(count, longest):
-        rows = [[int(400 ** draw.random()) for _ in range(draw.randint(1, longest))] for _ in range(count)]
-        owners = np.repeat(np.arange(count), [len(row) for row in rows])
+        lengths = [draw.randint(1, longest) for _ in range(count)]
+        rows = [[int(400 ** draw.random()) for _ in range(length)] for length in lengths]
+        owners = np.repeat(np.arange(count), lengths)
         return rows, owners, np.concatenate(rows).astype(np.uint64)
 
     (entries, *indexed), (queries, askers, asked) = texts(300, 25), texts(80, 90)
     index = bm25.BlockMaxIndex(*indexed)
     terms = index.terms_of(asked)
     hits = index.search(askers[terms >= 0], terms[terms >= 0], min_score)
-    found = [((query, entry), score) for some in hits for query, entry, score in zip(*some, strict=True)]
+    found = [(tuple(pair), score) for some in hits for *pair, score in zip(*some, strict=True)]
     exact = dict(plain_scores(entries, queries))
     assert len(found) == len(dict(found)) > 0
     assert {pair for pair, score in exact.items() if score >= min_score - 1e-12} <= set(dict(found))

@@ -63,7 +63,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(9, 250_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "École", "école", long, edited(long, 1, 3000)]
     texts += [prose(1, 104), prose(1, 79), prose(2, 104), prose(2, 78), prose(3, 8), prose(3, 7)]
-    rows = [*enumerate(texts), (None, prose(1, 130)), (-5, prose(1, 160)), (None, "alone"), (3, "one")]
+    rows = [*enumerate(texts), (None, prose(1, 130)), (-5, prose(1, 160))]
+    rows += [(None, "alone"), (3, "one")]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     assert_rows(found, plain_groups(rows))
 

@@ -105,7 +105,8 @@ def test_odd_rows_in_several_pools(spark, tokenizer):
 
 def test_sequences_hold_their_pieces_in_order(spark, tokenizer):
     rows = [(1, "a"), (2, "b c d"), (3, "e f")]
-    ((_, ids, doc_ids, offsets),) = rows_of(assemble_sequences(pack_documents(documents(spark, rows))))
+    sequences = assemble_sequences(pack_documents(documents(spark, rows)))
+    ((_, ids, doc_ids, offsets),) = rows_of(sequences)
     parts = [[*plain_ids(tokenizer, dict(rows)[doc_id]), 2] for doc_id in (2, 3, 1)]
     assert (doc_ids, offsets) == ([2, 3, 1], [0, *accumulate(map(len, parts[:-1]))])
     assert np.frombuffer(ids, "<u4").tolist() == sum(parts, [])

@@ -16,7 +16,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     write_table(tmp_path, "benchmark", [(1, item), (None, None)])
     clean = [(1, f"{original}\n{passage}"), (6, prose(6, 40_000)), (None, prose(7, 70))]
     rows = [*clean, clean[0], (2, edited(clean[0][1], 1, 2)), (3, f"{passage} {own}"), (4, passage)]
-    rows += [(5, f"{prose(5, 90)} {item}"), *((n, text, None) for n, text in enumerate(ODD_TEXTS, 9))]
+    rows += [(5, f"{prose(5, 90)} {item}")]
+    rows += [(n, text, None) for n, text in enumerate(ODD_TEXTS, 9)]
     docs = given = with_clashing_columns(documents(spark, rows))
     survivors = [[1, 1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 6]]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, survivors, strict=False):

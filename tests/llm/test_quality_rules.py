@@ -30,7 +30,8 @@ def plain_statistics(text):
 
 
 def test_statistics_match_plain_python_on_odd_texts(spark):
-    lines = ["a\na\n a\n\n\n \n \na\r\na", "a", "a a a a", "a b c x a b c", "b c", prose(1, 300_000)]
+    lines = ["a\na\n a\n\n\n \n \na\r\na", "a", "a a a a", "a b c x a b c", "b c"]
+    lines.append(prose(1, 300_000))
     rows = [*enumerate(ODD_TEXTS + lines), (None, "no id"), (3, "one"), (3, "other text")]
     judged = judge_documents(with_clashing_columns(documents(spark, rows)))
     assert_rows(judged.select("doc_id", *BASE), [(n, *plain_statistics(text)) for n, text in rows])

@@ -48,7 +48,8 @@ def test_matching_statistics_match_plain_search(reference, text, first_limit):
 def test_query_matches_plain_python(spark, sample_dir):
     texts = rows_of(read_documents(spark, sample_dir).select("doc_id", "text"))
     expected = [
-        (*counts, hashlib.sha256(left.encode()).hexdigest()) for *counts, left in plain_removal(texts)
+        (*counts, hashlib.sha256(left.encode()).hexdigest())
+        for *counts, left in plain_removal(texts)
     ]
     assert_rows(suffix_automaton_dedup(spark, sample_dir), expected)
 
