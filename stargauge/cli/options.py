@@ -22,6 +22,12 @@ def add_files(parser: ArgumentParser, option: str, contents: str, required: bool
     parser.add_argument(option, nargs="+", required=required, metavar="PATH", help=contents)
 
 
+def add_line_ends(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--cr-ends-lines", action="store_true", help="a lone CR ends a movie, user or rating line"
+    )
+
+
 def add_data_folder(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--data", required=required, help="folder of the stored Parquet tables")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from stargauge.cli.options import add_command, add_files
+from stargauge.cli.options import add_command, add_files, add_line_ends
 from stargauge.jobs import rating_reports, review_reports
 from stargauge.plans.ratings.inputs import MIN_RATINGS
 from stargauge.plans.reviews.words import TOP_WORDS
@@ -16,6 +16,7 @@ def add_commands(commands: Action) -> None:
     add_files(parser, "--movies", "lines of id, title, genres")
     add_files(parser, "--ratings", "lines of user id, movie id, rating, epoch seconds")
     add_files(parser, "--users", "lines of id, gender, age, occupation, zip", required=False)
+    add_line_ends(parser)
     _add_report_folder(parser)
     _add_choice_of(parser, rating_reports.REPORTS)
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable rating or age")
@@ -49,6 +50,7 @@ def _add_choice_of(parser: ArgumentParser, names: Sequence[str]) -> None:
 def _add_review_files(parser: ArgumentParser) -> None:
     add_files(parser, "--reviews", "CSV of id;review;aspect;category;sentiment")
     add_files(parser, "--stopwords", "one lower-case word per line")
+    parser.add_argument("--first-column", action="store_true", help="a tab ends a stopword")
 
 
 def _add_review_outputs(parser: ArgumentParser) -> None:
@@ -64,7 +66,9 @@ def _rating_reports(spark: SparkSession, args: Namespace) -> None:
     OUTPUT/quarantine. The gender and age reports need --users. Run the same command again to
     finish a run that was stopped.
     """
-    delivery = rating_reports.RatingDelivery(args.movies, args.ratings, args.users or ())
+    delivery = rating_reports.RatingDelivery(
+        args.movies, args.ratings, args.users or (), args.cr_ends_lines
+    )
     rating_reports.write_rating_reports(
         spark, delivery, args.output, args.only, args.strict, args.min_ratings
     )
@@ -77,7 +81,7 @@ def _review_reports(spark: SparkSession, args: Namespace) -> None:
     run that was stopped.
     """
     review_reports.run_review_reports(
-        spark, args.reviews, args.stopwords, args.output, args.only, args.top
+        spark, args.reviews, args.stopwords, args.output, args.only, args.top, args.first_column
     )
 
 
@@ -86,7 +90,9 @@ def _clean_reviews(spark: SparkSession, args: Namespace) -> None:
 
     The table goes to OUTPUT/cleaned, with one row per review id and set of labels.
     """
-    review_reports.clean_review_files(spark, args.reviews, args.stopwords, args.output)
+    review_reports.clean_review_files(
+        spark, args.reviews, args.stopwords, args.output, args.first_column
+    )
 
 
 def _report_cleaned(spark: SparkSession, args: Namespace) -> None:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.cli.options import add_command, add_data_folder
+from stargauge.cli.options import add_command, add_data_folder, add_line_ends
 from stargauge.sources.lines import stream_lines
 from stargauge.sources.reviews import stream_review_csv
 from stargauge.sources.warehouse import read_tables, stream_table
@@ -42,6 +42,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--input", required=True, help="folder in which the files arrive")
     parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
     add_data_folder(parser, required=False)
+    add_line_ends(parser)
     parser.add_argument("--files-per-batch", type=int, default=1000, help="at most; default 1000")
     parser.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
 
@@ -56,7 +57,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream = _STREAMS[args.kind]
     if stream.static_tables and not args.data:
         raise ValueError(f"the {args.kind} stream needs --data for its {stream.static_tables[0]}")
-    rows = stream.read(spark, args.input, files_per_batch=args.files_per_batch)
+    options = {"cr_ends_lines": args.cr_ends_lines} if stream.read is stream_lines else {}
+    rows = stream.read(spark, args.input, files_per_batch=args.files_per_batch, **options)
     job = StreamJob(spark, args.output, args.interval)
     stream.keep(job, rows, *read_tables(spark, args.data, *stream.static_tables))
     job.wait()

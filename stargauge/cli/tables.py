@@ -1,6 +1,7 @@
 """The commands that check deliveries and keep tables up to date with them."""
 
 from argparse import Action, ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -8,11 +9,13 @@ from stargauge.cli.options import (
     add_command,
     add_data_folder,
     add_files,
+    add_line_ends,
     add_result_options,
     print_or_export,
 )
 from stargauge.jobs import loading, merges
 from stargauge.plans.ratings.audiences import enrich_ratings
+from stargauge.sources.ledger import Reader
 from stargauge.sources.lines import read_lines
 from stargauge.sources.versioned import VersionedTable
 from stargauge.sources.warehouse import read_table, read_tables
@@ -31,17 +34,20 @@ def add_commands(commands: Action) -> None:
     parser = add_command(commands, "audit", _audit)
     for source in ("movies", "ratings", "users"):
         add_files(parser, f"--{source}", f"the delivered {source}", required=False)
+    add_line_ends(parser)
     parser.add_argument("--quarantine", required=True, help="table for the unusable lines")
     add_result_options(parser)
 
     parser = add_command(commands, "load", _load)
     parser.add_argument("kind", choices=("ratings", "reviews"), help="what the files hold")
     add_files(parser, "--files", "the delivery")
+    add_line_ends(parser)
     _add_table(parser)
 
     parser = add_command(commands, "merge", _merge)
     parser.add_argument("kind", choices=_MERGE_STARTS, help="what the table holds")
     add_files(parser, "--files", "the delivery")
+    add_line_ends(parser)
     _add_table(parser)
     add_data_folder(parser)
 
@@ -64,10 +70,15 @@ def _quarantine_of(spark: SparkSession, args: Namespace) -> VersionedTable:
     return VersionedTable(spark, f"{args.table}/quarantine")
 
 
+def _line_reader(args: Namespace) -> Reader:
+    return partial(read_lines, cr_ends_lines=args.cr_ends_lines)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count each delivered file's blank, short, unreadable and good lines before it is used."""
     given = {"movies": args.movies, "ratings": args.ratings, "users": args.users}
-    delivery = {source: read_lines(spark, paths) for source, paths in given.items() if paths}
+    read = _line_reader(args)
+    delivery = {source: read(spark, paths) for source, paths in given.items() if paths}
     if not delivery:
         raise ValueError("name the movie, rating or user files to audit")
     print_or_export(loading.audit_delivery(delivery, VersionedTable(spark, args.quarantine)), args)
@@ -76,11 +87,13 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append rating or review files to a typed table.
 
-    A file that was loaded before is skipped. Unusable rating lines go to TABLE/quarantine.
+    A file that was loaded before is skipped, or refused if it has changed since. Unusable rating
+    lines go to TABLE/quarantine.
     """
     table = VersionedTable(spark, args.table)
     if args.kind == "ratings":
-        n_files = loading.load_ratings(table, _quarantine_of(spark, args), args.files)
+        quarantine = _quarantine_of(spark, args)
+        n_files = loading.load_ratings(table, quarantine, args.files, _line_reader(args))
     else:
         n_files = loading.load_review_files(table, args.files)
     print(f"new files loaded: {n_files}")
@@ -96,16 +109,17 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     if not table.exists():
         store, history = _MERGE_STARTS[args.kind]
         store(table, *read_tables(spark, args.data, *history))
+    read = _line_reader(args)
     match args.kind:
         case "movies":
-            merges.upsert_movies(table, args.files).groupBy("action").count().show()
+            merges.upsert_movies(table, args.files, read).groupBy("action").count().show()
         case "users":
-            merged = merges.upsert_users(table, _quarantine_of(spark, args), args.files)
+            merged = merges.upsert_users(table, _quarantine_of(spark, args), args.files, read)
             merged.groupBy("action").count().show()
         case "latest-ratings":
-            merges.merge_latest_ratings(table, args.files)
+            merges.merge_latest_ratings(table, args.files, read)
         case "movie-stats":
-            print(f"new files merged: {merges.refresh_movie_stats(table, args.files)}")
+            print(f"new files merged: {merges.refresh_movie_stats(table, args.files, read)}")
         case "cleaned-reviews":
             stopwords = read_table(spark, args.data, "stopwords")
             print(f"new files merged: {merges.merge_cleaned_reviews(table, args.files, stopwords)}")
@@ -123,7 +137,7 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table as one folder, and list the folders that it no longer needs.
+    """Fold all changes into a table, and list the folders that it no longer needs.
 
     They are left for your own retention job. Nothing else may write the table meanwhile.
     """

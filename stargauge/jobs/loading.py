@@ -9,7 +9,7 @@ from stargauge.plans.ratings.audits import count_line_statuses, line_statuses
 from stargauge.plans.reviews.cleaning import valid_reviews
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
-from stargauge.sources.ledger import NewFiles, new_files
+from stargauge.sources.ledger import NewFiles, Reader, new_files
 from stargauge.sources.reviews import read_review_csv
 from stargauge.sources.versioned import VersionedTable
 
@@ -20,24 +20,30 @@ _PARSERS = {
 }
 
 
-def load_ratings(table: VersionedTable, quarantine: VersionedTable, offered: Paths) -> int:
+def load_ratings(
+    table: VersionedTable,
+    quarantine: VersionedTable,
+    offered: Paths,
+    read: Reader = lines.read_lines,
+) -> int:
     """Append the usable lines of new files to ``table``, and all others to ``quarantine``.
 
-    Returns the number of files loaded; a file that was loaded before is skipped.
+    Returns the number of files loaded; a file that was loaded before is skipped, or refused if
+    it has changed since.
     """
     files = new_files(table, offered)
     if not files and table.exists():
         return 0
 
     def parse(chosen: NewFiles) -> DataFrame:
-        return lines.parse_rating_lines(chosen.read(table.spark, lines.read_lines))
+        return lines.parse_rating_lines(chosen.read(read))
 
     # The quarantine goes first and keeps its own record, in case the run stops in between.
     unchecked = files.missing_from(quarantine)
     if unchecked or not quarantine.exists():
         unusable = lines.rejects(parse(unchecked), (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
-        quarantine.append(unusable, unchecked.note())
-    table.append(lines.records(parse(files)), files.note())
+        quarantine.append(unusable, unchecked.files)
+    table.append(lines.records(parse(files)), files.files)
     return len(files)
 
 
@@ -45,7 +51,7 @@ def load_review_files(table: VersionedTable, offered: Paths) -> int:
     """Append the valid records of new CSV files to ``table``; return the number of files."""
     files = new_files(table, offered)
     if files or not table.exists():
-        table.append(valid_reviews(files.read(table.spark, read_review_csv)), files.note())
+        table.append(valid_reviews(files.read(read_review_csv)), files.files)
     return len(files)
 
 

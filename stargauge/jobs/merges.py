@@ -17,7 +17,7 @@ from stargauge.plans.reviews import cleaning
 from stargauge.scratch import materialize
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
-from stargauge.sources.ledger import new_files
+from stargauge.sources.ledger import Reader, new_files
 from stargauge.sources.reviews import read_review_csv
 from stargauge.sources.versioned import VersionedTable
 
@@ -35,38 +35,47 @@ def _upsert_listing(table: VersionedTable, delivered: DataFrame, key: str) -> Da
 
 def store_movies(table: VersionedTable, movies: DataFrame) -> None:
     """Store the catalogue; a repeated id keeps its greatest row."""
-    table.replace(_one_row_per_id(movies, "movie_id"))
+    table.replace(_one_row_per_id(movies, "movie_id"), keys=["movie_id"])
 
 
-def upsert_movies(table: VersionedTable, delivered: Paths) -> DataFrame:
+def upsert_movies(
+    table: VersionedTable, delivered: Paths, read: Reader = lines.read_lines
+) -> DataFrame:
     """Merge movie files into the catalogue; return every movie with the ``action`` taken."""
-    parsed = lines.parse_movie_lines(lines.read_lines(table.spark, delivered))
+    parsed = lines.parse_movie_lines(read(table.spark, delivered))
     return _upsert_listing(table, lines.records(parsed), "movie_id")
 
 
 def store_users(table: VersionedTable, users: DataFrame) -> None:
     """Store the users; a repeated id keeps its greatest row."""
-    table.replace(_one_row_per_id(users, "user_id"))
+    table.replace(_one_row_per_id(users, "user_id"), keys=["user_id"])
 
 
-def upsert_users(table: VersionedTable, quarantine: VersionedTable, delivered: Paths) -> DataFrame:
+def upsert_users(
+    table: VersionedTable,
+    quarantine: VersionedTable,
+    delivered: Paths,
+    read: Reader = lines.read_lines,
+) -> DataFrame:
     """Merge user files into the user table; return every user with the ``action`` taken.
 
     Lines with an unreadable age are added to ``quarantine``, once per file and text.
     """
-    parsed = lines.parse_user_lines(lines.read_lines(table.spark, delivered))
+    parsed = lines.parse_user_lines(read(table.spark, delivered))
     quarantine.upsert(lines.rejects(parsed).distinct(), ["file_name", "line"])
     return _upsert_listing(table, lines.records(parsed), "user_id")
 
 
 def store_latest_ratings(table: VersionedTable, ratings: DataFrame) -> None:
     """Store each user's current rating of each movie."""
-    table.replace(latest_votes(ratings))
+    table.replace(latest_votes(ratings), keys=VOTE_KEYS)
 
 
-def merge_latest_ratings(table: VersionedTable, delivered: Paths) -> None:
+def merge_latest_ratings(
+    table: VersionedTable, delivered: Paths, read: Reader = lines.read_lines
+) -> None:
     """Merge rating files into the current ratings. A late vote never replaces a newer one."""
-    ratings = lines.records(lines.parse_rating_lines(lines.read_lines(table.spark, delivered)))
+    ratings = lines.records(lines.parse_rating_lines(read(table.spark, delivered)))
     votes = materialize(latest_votes(ratings), "delivered-votes")
     newer = newer_votes(votes, table.read(votes.select(*VOTE_KEYS)))
     table.upsert(newer.drop("replaced_rating"), VOTE_KEYS)
@@ -75,24 +84,26 @@ def merge_latest_ratings(table: VersionedTable, delivered: Paths) -> None:
 def store_movie_stats(table: VersionedTable, ratings: DataFrame) -> None:
     """Store each movie's totals and mean. ``n_added`` will count the votes delivered since."""
     nothing_added = F.lit(0).cast("long").alias("n_added")
-    table.replace(movie_totals(ratings).select("*", nothing_added, mean_rating()))
+    stats = movie_totals(ratings).select("*", nothing_added, mean_rating())
+    table.replace(stats, keys=["movie_id"])
 
 
-def refresh_movie_stats(table: VersionedTable, offered: Paths) -> int:
+def refresh_movie_stats(
+    table: VersionedTable, offered: Paths, read: Reader = lines.read_lines
+) -> int:
     """Add the votes of new rating files to the stored totals; return the number of files."""
     files = new_files(table, offered)
     if files:
-        text = files.read(table.spark, lines.read_lines)
-        added = movie_totals(lines.records(lines.parse_rating_lines(text)))
+        added = movie_totals(lines.records(lines.parse_rating_lines(files.read(read))))
         added = materialize(added.withColumn("n_added", F.col("n_ratings")), "delivered-totals")
         updated = add_to_stored(added, table.read(added.select("movie_id")), ["movie_id"])
-        table.upsert(updated.select("*", mean_rating()), ["movie_id"], files.note())
+        table.upsert(updated.select("*", mean_rating()), ["movie_id"], files=files.files)
     return len(files)
 
 
 def store_cleaned_reviews(table: VersionedTable, reviews: DataFrame, stopwords: DataFrame) -> None:
     """Clean the history and store it."""
-    table.replace(cleaning.clean_reviews(reviews, stopwords))
+    table.replace(cleaning.clean_reviews(reviews, stopwords), keys=cleaning.CLEANED_KEYS)
 
 
 def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: DataFrame) -> int:
@@ -102,11 +113,11 @@ def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: Data
     """
     files = new_files(table, offered)
     if files:
-        records = stage_records(files.read(table.spark, read_review_csv))
+        records = stage_records(files.read(read_review_csv))
         delivered_keys = records.select(*cleaning.CLEANED_KEYS).distinct()
         revisited = materialize(table.read(delivered_keys), "revisited-reviews")
         tokenized = cleaning.tokenize_reviews(records, stopwords).unionByName(
             cleaning.tokenize_cleaned(revisited)
         )
-        table.upsert(cleaning.pool_tokens(tokenized), cleaning.CLEANED_KEYS, files.note())
+        table.upsert(cleaning.pool_tokens(tokenized), cleaning.CLEANED_KEYS, files=files.files)
     return len(files)

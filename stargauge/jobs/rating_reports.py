@@ -40,6 +40,7 @@ class RatingDelivery:
     movies: Paths
     ratings: Paths
     users: Paths = ()
+    cr_ends_lines: bool = False
 
 
 def write_rating_reports(
@@ -57,22 +58,22 @@ def write_rating_reports(
     Returns the rows of the reports that this run wrote.
     """
     _check_request(delivery, names)
-    signature = input_signature(
-        spark, delivery.movies, delivery.ratings, delivery.users, min_ratings=min_ratings
-    )
-    folder = OutputFolder(spark, output, signature)
+    inputs = delivery.movies, delivery.ratings, delivery.users
+    options = {"min_ratings": min_ratings, "cr_ends_lines": delivery.cr_ends_lines}
+    folder = OutputFolder(spark, output, input_signature(spark, *inputs, **options))
     pending = [name for name in names if not folder.is_finished(name)]
     quarantines = [RATING_QUARANTINE, USER_QUARANTINE] if "age" in names else [RATING_QUARANTINE]
     if not pending and not strict and all(map(folder.is_finished, quarantines)):
         return {}
 
+    read = partial(lines.read_lines, spark, cr_ends_lines=delivery.cr_ends_lines)
     user_lines = None
     if _needs_users(names):
-        user_lines = lines.parse_user_lines(lines.read_lines(spark, delivery.users))
-    movie_lines = lines.parse_movie_lines(lines.read_lines(spark, delivery.movies))
+        user_lines = lines.parse_user_lines(read(delivery.users))
+    movie_lines = lines.parse_movie_lines(read(delivery.movies))
     stored = materialize_all(
         {
-            "tally": _tally(lines.read_lines(spark, delivery.ratings), user_lines),
+            "tally": _tally(read(delivery.ratings), user_lines),
             "movies": lines.records(movie_lines),
         }
     )

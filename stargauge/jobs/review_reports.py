@@ -29,14 +29,20 @@ def stage_records(records: DataFrame) -> DataFrame:
     return spread_if_small(materialize(valid_reviews(records), "review-records"))
 
 
-def clean_review_files(spark: SparkSession, reviews: Paths, stopwords: Paths, output: str) -> str:
-    """Clean CSV files into ``<output>/cleaned``, unless that is done already; return its path."""
+def clean_review_files(
+    spark: SparkSession, reviews: Paths, stopwords: Paths, output: str, first_column: bool = False
+) -> str:
+    """Clean CSV files into ``<output>/cleaned``, unless that is done already; return its path.
+
+    With ``first_column``, the stopwords are what stands before the first tab of each line.
+    """
 
     def write(path: str) -> None:
         records = stage_records(read_review_csv(spark, reviews))
-        write_cleaned(clean_reviews(records, read_stopwords(spark, stopwords)), path)
+        write_cleaned(clean_reviews(records, read_stopwords(spark, stopwords, first_column)), path)
 
-    folder = OutputFolder(spark, output, input_signature(spark, reviews, stopwords))
+    signature = input_signature(spark, reviews, stopwords, first_column=first_column)
+    folder = OutputFolder(spark, output, signature)
     folder.produce(CLEANED, write)
     return folder.path(CLEANED)
 
@@ -93,7 +99,8 @@ def run_review_reports(
     output: str,
     names: Sequence[str] = OUTPUTS,
     k: int = TOP_WORDS,
+    first_column: bool = False,
 ) -> dict[str, DataFrame]:
     """Clean review files and report on them. A restart keeps whatever was finished."""
-    cleaned = clean_review_files(spark, reviews, stopwords, output)
+    cleaned = clean_review_files(spark, reviews, stopwords, output, first_column)
     return report_on_cleaned(spark, cleaned, output, names, k)

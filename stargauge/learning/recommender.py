@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.learning.storage import TableModel
@@ -13,6 +13,7 @@ from stargauge.operators.cooccurrence import cooccurrences, in_both_directions
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums, top_k_per_group
 from stargauge.operators.relational import union_all, union_labelled
+from stargauge.operators.sieves import share_of_at_least
 from stargauge.session import run_together
 
 # Popularity only orders the movies for which a user's own history gives no evidence.
@@ -31,33 +32,37 @@ class Recommender(TableModel):
     def fit(
         cls,
         seen: DataFrame,
-        n_neighbours: int = 10,
         min_common: int = 3,
+        min_share: float = 0.03,
+        min_strength: float = 0.6,
         shrinkage: float = 10.0,
         popularity_discount: float = 0.3,
     ) -> Self:
         """Learn from a stored table of distinct ``(user_id, movie_id)``.
 
         A neighbour's weight is the share of a movie's raters who also rated it, shrunk for
-        movies with few raters and discounted so that hits are not everyone's neighbours. All
-        ratings are counted; ``n_neighbours`` is the size of the model that is kept per movie.
+        movies with few raters and discounted so that hits are not everyone's neighbours. A movie
+        keeps every neighbour, however many there are, that has ``min_share`` of its raters and
+        ``min_strength`` times the weight of its best.
         """
         entries = seen.select("user_id", "movie_id", F.lit(1.0)).toDF("basket", "item", "weight")
         audience = count_by(seen, "movie_id", name="n_raters")
+        sieve = share_of_at_least(min_share, shrinkage)
         pairs, chart = run_together(
             seen.sparkSession,
-            partial(cooccurrences, entries, min_common),
+            partial(cooccurrences, entries, min_common, sieve=sieve),
             partial(running_sums, audience, [F.desc("n_raters"), "movie_id"], place=F.lit(1)),
         )
         share = F.col("n_common") / (F.col("n_baskets_a") + shrinkage)
-        weighted = in_both_directions(pairs).select(
+        shared = in_both_directions(pairs).where(share >= min_share)
+        weighted = shared.select(
             F.col("item_a").alias("movie_id"),
             F.col("item_b").alias("other_id"),
             (share / F.col("n_baskets_b") ** popularity_discount).alias("score"),
         )
-        order = [F.desc("score"), "other_id"]
-        neighbours = top_k_per_group(weighted, ["movie_id"], order, n_neighbours).drop("rank")
-        return cls(neighbours, chart.select("movie_id", "place"))
+        best = F.max("score").over(Window.partitionBy("movie_id"))
+        strong = weighted.withColumn("is_strong", F.col("score") >= min_strength * best)
+        return cls(strong.where("is_strong").drop("is_strong"), chart.select("movie_id", "place"))
 
     def recommend(self, seen: DataFrame, k: int = 5) -> DataFrame:
         """For each user in ``seen``, the ``k`` best movies that they have not rated."""

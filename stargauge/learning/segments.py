@@ -3,18 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.learning.vectors import store_with_vectors
 from stargauge.operators.aggregates import count_by, sum_by
 from stargauge.operators.joins import KeySkew, lookup
-from stargauge.plans.ratings.inputs import catalogue, movie_genres, rated_pairs
+from stargauge.operators.ranking import running_sums
+from stargauge.plans.ratings.inputs import catalogue, rated_pairs
 from stargauge.scratch import materialize
 
-# With more genres than this, the rarest ones share one dimension.
-MAX_DIMENSIONS = 512
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -42,16 +40,15 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int) -> Da
     return per_user.where(F.col("n_movies") >= min_movies).select("user_id", "n_movies", profile)
 
 
-def _with_features(profiles: DataFrame, movies: DataFrame, max_dimensions: int) -> DataFrame:
-    """Add each profile as a vector: the shares of the commonest genres, then that of the rest."""
-    genres = count_by(movie_genres(movies), "genre").orderBy(F.desc("total"), "genre")
-    names = [row.genre for row in genres.limit(max_dimensions - 1).collect()]
-    shares = F.transform(
-        F.lit(names).cast("array<string>"), lambda name: F.zeroifnull(F.col("profile")[name])
-    )
-    rest = F.aggregate("shares", F.lit(1.0), lambda left, share: left - share)
-    features = array_to_vector(F.array_append("shares", rest))
-    return profiles.withColumn("shares", shares).withColumn("features", features).drop("shares")
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add each stored profile as a sparse vector with one dimension for every rated genre."""
+    shares = profiles.select("user_id", "n_movies", F.explode("profile").alias("genre", "value"))
+    numbered = running_sums(shares.select("genre").distinct(), ["genre"], index=F.lit(1))
+    genres = materialize(numbered.withColumn("index", F.col("index") - 1), "genres")
+    entries = F.sort_array(F.collect_list(F.struct("index", "value", "genre"))).alias("entries")
+    users = lookup(shares, genres, ["genre"]).groupBy("user_id", "n_movies").agg(entries)
+    users = users.withColumn("profile", F.map_from_arrays("entries.genre", "entries.value"))
+    return store_with_vectors(users, F.col("entries"), genres.count(), *profiles.columns)
 
 
 def segment_raters(
@@ -60,16 +57,15 @@ def segment_raters(
     n_segments: int = 8,
     min_movies: int = 5,
     seed: int = 0,
-    max_dimensions: int = MAX_DIMENSIONS,
 ) -> Segmentation:
     """Cluster the users who rated ``min_movies`` movies with a genre, by k-means on profiles."""
-    profiles = _with_features(taste_profiles(ratings, movies, min_movies), movies, max_dimensions)
-    profiles = materialize(profiles, "profiles")
+    profiles = _with_features(materialize(taste_profiles(ratings, movies, min_movies), "profiles"))
     if profiles.isEmpty():
         members = profiles.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=n_segments, seed=seed, maxIter=50, tol=2e-3, predictionCol="segment")
-        members = k_means.fit(profiles).transform(profiles)
+        # The block solver fails where there are fewer different profiles than segments.
+        members = k_means.setSolver("row").fit(profiles).transform(profiles)
 
     shares = members.select("segment", F.explode("profile").alias("genre", "share"))
     centres = (

@@ -22,19 +22,23 @@ def learn_weights(observations: DataFrame, wanted: Column) -> DataFrame:
     Dunning (1993).
     """
     counts = materialize(count_by(observations, "word", "labels", name="n"), "word-labels")
-    label_sizes = sum_by(counts.withColumn("label", F.explode("labels")), "label", column="n")
-    label_sizes = label_sizes.where(F.array_contains(wanted, F.col("label")))
-    all_labels = overall(label_sizes, F.collect_list(F.struct("label", F.col("n").alias("size"))))
-    has_label = F.array_contains("labels", F.col("label"))
-    table = (
-        counts.withColumn("all_labels", all_labels)
-        .select("word", "labels", "n", F.inline("all_labels"))
-        .groupBy("word", "label", "size")
-        .agg(
-            F.sum(F.when(has_label, F.col("n")).otherwise(0)).alias("inside"),
-            F.sum(F.when(has_label, 0).otherwise(F.col("n"))).alias("outside"),
-        )
-        .withColumn("share", F.col("size") / overall(counts, F.sum("n")))
+    seen = sum_by(counts.withColumn("label", F.explode("labels")), "word", "label", column="n")
+    seen = seen.where(F.array_contains(wanted, F.col("label")))
+    of_all = (F.col("n") / overall(counts, F.sum("n"))).alias("share")
+    labels = materialize(sum_by(seen, "label", column="n").select("label", of_all), "labels")
+    totals = sum_by(counts, "word", column="n", name="total")
+
+    # Never being seen under a label is telling too, but only for a word that is common enough.
+    def is_missed(label: Column) -> Column:
+        return -2 * F.col("total") * F.log1p(-label["share"]) >= MIN_G_STATISTIC
+
+    all_labels = overall(labels, F.collect_list(F.struct("label", "share")))
+    missed = totals.withColumn("all_labels", all_labels).select(
+        "word", F.explode(F.filter("all_labels", is_missed)["label"]).alias("label"), F.lit(0)
+    )
+    sightings = sum_by(seen.union(missed), "word", "label", column="n", name="inside")
+    table = lookup(sightings.join(totals, "word"), labels, ["label"]).withColumn(
+        "outside", F.col("total") - F.col("inside")
     )
     inside, outside, share = F.col("inside"), F.col("outside"), F.col("share")
 

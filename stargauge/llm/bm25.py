@@ -15,7 +15,8 @@ from stargauge.llm.arrays import bounds_of, expand, running_within, starts_run
 
 # Scores are whole millionths, so that sums and bounds are exact.
 _FULL_SCORE = 1_000_000
-_ENTRIES_PER_RANGE = 16
+# Queries are long, so the maxima of a wider range would add up to the threshold too often.
+_ENTRIES_PER_RANGE = 4
 _LANES_AT_ONCE = 1 << 18
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]

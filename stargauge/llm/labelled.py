@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.operators.ranking import running_sums
 from stargauge.scratch import materialize
 
 
@@ -11,12 +12,15 @@ def is_held_out(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None
+) -> DataFrame:
     """Up to ``max_rows`` whole texts, half of them for each ``label``, picked by a hash of the id.
 
-    ``n_labelled`` tells how many documents have the row's label in all. Null ids, labels other
-    than 0 and 1, and ids that have both labels are ignored. Repeated labels count once, and of
-    several texts with one id the greatest is taken.
+    With ``max_bytes``, a label's share ends once it has half that much text. ``n_labelled`` tells
+    how many documents have the row's label in all. Null ids, labels other than 0 and 1, and ids
+    that have both labels are ignored. Repeated labels count once, and of several texts with one id
+    the greatest is taken.
     """
     known = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -34,9 +38,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .withColumn("n_labelled", F.lit(totals.get(label, 0)).cast("long"))
         for label in (0, 1)
     )
+    chosen = zeros.union(ones)
+    if max_bytes is not None:
+        sizes = (
+            docs.select("doc_id", F.zeroifnull(F.octet_length("text")).alias("size"))
+            .join(F.broadcast(chosen), "doc_id")
+            .groupBy(chosen.columns)
+            .agg(F.max("size").alias("size"))
+        )
+        filled = running_sums(sizes, [F.xxhash64("doc_id"), "doc_id"], ["label"], end=F.col("size"))
+        chosen = filled.where(F.col("end") - F.col("size") < max_bytes // 2).select(chosen.columns)
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(zeros.union(ones)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label", "n_labelled")
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     )

@@ -5,7 +5,9 @@
    That settles a group of near copies in linear time.
 3. A large bucket that still holds several groups, as a shared passage causes, is replaced by
    buckets of its members' rarest shingles. This prefix filter loses no link.
-4. Further pivots are compared with the members of other groups until no bucket is left open.
+4. Further pivots are compared with the members of other groups until no bucket is left open. The
+   first is a bucket's *hub*, the member with the least text of its own, such as the original of
+   many edited copies.
 """
 
 import math
@@ -25,8 +27,8 @@ from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import lookup
 from stargauge.scratch import materialize
 
-# A bucket of up to this many members is settled in one step. Larger ones start with this many
-# pivots, and take several times more in each further step.
+# A bucket that needs up to this many pivots is settled in one step. Others begin with their hub,
+# and take several times more pivots in each further step.
 _SMALL_BUCKET = 12
 _PIVOT_GROWTH = 4
 _LINKS_PER_TASK = 1_000_000
@@ -48,6 +50,10 @@ class Similarity(NamedTuple):
         """Whether sets of these sizes are similar enough if they share this many shingles."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 
+    def largest_partner(self, shared: Column, size: Column) -> Column:
+        """How large a set may be that shares this many shingles with one of this size."""
+        return 100 * shared / self.min_percent + shared - size
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -134,26 +140,28 @@ def _link_nodes(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> D
     pairs = members.select("node", "pivot").distinct()
     groups = _components(_confirm(pairs, texts, similarity))
     members = members.where("n_members > 2").withColumn("reach", F.col("size"))
-    members = _open_buckets(members, groups)
+    members = _open_buckets(members, groups, similarity)
 
     is_small = F.col("n_members") <= _SMALL_BUCKET
     crowded = members.where(~is_small).select("node")
     if not crowded.isEmpty():
         by_rarity = _rare_shingle_buckets(texts.join(crowded.distinct(), "node"), similarity)
         small = members.where(is_small).select(by_rarity.columns)
-        members = _open_buckets(small.union(by_rarity), groups)
+        members = _open_buckets(small.union(by_rarity), groups, similarity)
 
-    n_pivots = _SMALL_BUCKET
+    n_drawn = 0
     while not members.isEmpty():
-        draw = F.pmod(F.xxhash64("node", F.lit(n_pivots)), F.col("n_outsiders"))
-        is_pivot = (F.col("component") != F.col("largest")) & (draw < n_pivots)
+        is_settled = F.col("n_outsiders") <= max(n_drawn, _SMALL_BUCKET)
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(n_drawn)), F.col("n_outsiders")) < n_drawn
+        is_pivot = F.col("is_outsider") & (is_settled | is_drawn)
+        is_pivot |= (F.col("node") == F.col("hub")) & ~is_settled
         links = _confirm(_pairs_with_pivots(members, is_pivot, similarity), texts, similarity)
         if not links.isEmpty():
             groups = _components(links.union(groups))
-        members = members.where(~is_pivot & (F.col("n_outsiders") > n_pivots))
+        members = members.where(~is_pivot & ~is_settled)
         if not members.isEmpty():
-            members = _open_buckets(members, groups)
-        n_pivots *= _PIVOT_GROWTH
+            members = _open_buckets(members, groups, similarity)
+        n_drawn = max(n_drawn * _PIVOT_GROWTH, _SMALL_BUCKET)
     return groups
 
 
@@ -168,31 +176,46 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(attach(banded, F.col("bucket"), buckets, "inner"), "members")
 
 
-def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_buckets(members: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the buckets that hold several components.
 
-    Each has its ``component``, and its bucket's ``n_members``, ``largest`` component and
-    ``n_outsiders``, which are the members outside that component.
+    Each has its ``component``, whether it ``is_outsider``, and its bucket's ``n_members``, ``hub``
+    and ``n_outsiders``. Every pair that is still in question has an outsider in it. The insiders
+    are the largest component, or else, if they are more, those who can only link to smaller sets.
     """
     placed = attach(members.drop("component"), F.col("node"), groups.toDF("key", "component"))
     component = F.coalesce("component", "node").alias("component")
     placed = materialize(placed.select("bucket", "node", "size", "reach", component), "placed")
+    room = similarity.largest_partner(F.col("reach"), F.col("size"))
+    needs_smaller = room < F.col("size")
+    n_insiders = F.greatest(F.max("count"), F.sum("n_needing"))
     buckets = (
         placed.groupBy(F.col("bucket").alias("key"), "component")
-        .count()
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(needs_smaller).alias("n_needing"),
+            F.max(room).alias("room"),
+            F.max_by("node", room).alias("hub"),
+        )
         .groupBy("key")
         .agg(
             F.sum("count").alias("n_members"),
-            F.max_by("component", "count").alias("largest"),
-            (F.sum("count") - F.max("count")).alias("n_outsiders"),
+            F.max_by("hub", "room").alias("hub"),
+            F.when(F.max("count") == n_insiders, F.max_by("component", "count")).alias("inside"),
+            (F.sum("count") - n_insiders).alias("n_outsiders"),
         )
         .where("n_outsiders > 0")
     )
-    return materialize(attach(placed, F.col("bucket"), buckets, "inner"), "open")
+    is_outsider = F.coalesce(F.col("component") != F.col("inside"), ~needs_smaller)
+    found = attach(placed, F.col("bucket"), buckets, "inner")
+    return materialize(found.withColumn("is_outsider", is_outsider), "open")
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Buckets in which any two similar texts meet, at the rarest shingle that they share."""
+    """Buckets in which any two similar texts meet, at the rarest shingle that they share.
+
+    Texts that can only link to smaller ones at a shingle meet those in a second bucket.
+    """
     ddl = "bucket long, node long, size long"
     shingles = materialize(map_blocks(texts, partial(_list_shingles, similarity), ddl), "shingles")
     shared = (
@@ -202,12 +225,21 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
     reach, size = F.col("reach"), F.col("size")
-    return (
+    members = materialize(
         lookup(shingles, materialize(shared, "shared"), ["bucket"])
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(similarity.is_reached(reach, size, F.greatest("smallest", reach)))
-        .select("bucket", "node", "size", "reach")
+        .select("bucket", "node", "size", "reach"),
+        "prefixes",
+    )
+    room = similarity.largest_partner(reach, size)
+    wanted = members.where(room < size).groupBy("bucket").agg(F.max(room)).toDF("key", "wanted")
+    uneven = (
+        attach(members, F.col("bucket"), wanted, "inner")
+        .where((room < size) | (size <= F.col("wanted")))
+        .withColumn("bucket", F.bitwise_not("bucket"))
     )
+    return members.where(room >= size).union(uneven.drop("wanted"))
 
 
 def _list_shingles(similarity: Similarity, block: pa.RecordBatch) -> Columns:

@@ -8,6 +8,7 @@ shards are sent only to the tasks whose documents need them.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import bounds_of
@@ -28,6 +29,7 @@ from stargauge.operators.ranking import running_sums
 from stargauge.scratch import materialize
 
 _SPAN = f"key {KEY_TYPE}, start int, end int"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Sharding(NamedTuple):
@@ -162,10 +164,23 @@ def remove_repeated_spans(
     the text orders equal ids. Repeated rows are one document, and each gets its result.
     """
     spans = working_name()
-    found = find_repeated_spans(docs, min_words, sharding).withColumnRenamed("spans", spans)
+    with _shuffles_freed(docs.sparkSession):
+        found = find_repeated_spans(docs, min_words, sharding)
+        marked = attach(docs, document_key(), found.withColumnRenamed("spans", spans))
     ddl = "text string, n_words long, n_removed long"
     cut = block_column(_cut, ddl, text=F.col("text"), spans=F.col(spans))
-    return with_fields(attach(docs, document_key(), found), cut).drop(spans)
+    return with_fields(marked, cut).drop(spans)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once it is stored, not at a garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def _cut(block: pa.RecordBatch) -> Columns:

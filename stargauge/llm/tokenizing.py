@@ -12,12 +12,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stargauge.llm.arrays import bounds_of, expand
+from stargauge.llm.words import byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _CHUNKS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 # The bytes with which a white space character may begin in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_GAP, _IS_MARK, _IS_LETTER = (
+    np.frombuffer(byte_class(pattern), bool) for pattern in (rb"[ \n]", rb"[.,]", rb"[A-Za-z]")
+)
+_TEXTS_PER_SCAN = 64
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -28,8 +33,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
-    A byte-level tokenizer never merges across the space in front of a word. For such a one, texts
-    are cut there into chunks, and each distinct chunk of a block is tokenised only once.
+    A byte-level tokenizer always starts a token at the space or line feed in front of a word, and
+    at a stop or comma after a letter. For such a one, texts are cut there into chunks, and each
+    distinct chunk of a block is tokenised only once.
     """
 
     def __init__(self, vocabulary: str):
@@ -75,23 +81,30 @@ class Encoder:
         edges = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
         codes = np.frombuffer(data, np.uint8)
         cuts = []
-        for start, end in pairwise(edges.tolist()):
-            spaces = np.flatnonzero(codes[start:end][1:-1] == ord(" ")) + start + 1
-            cuts.append(np.append(start, spaces[self._starts_word[codes[spaces + 1]]]))
-        bounds = bounds_of([len(own) for own in cuts])
-        offsets = pa.py_buffer(np.concatenate([*cuts, edges[-1:]], dtype=np.int32))
-        return pa.Array.from_buffers(pa.string(), bounds[-1], [None, offsets, data]), bounds
+        for start, end in pairwise([*edges[:-1:_TEXTS_PER_SCAN], edges[-1]]):
+            some = codes[start:end]
+            at = np.flatnonzero(some[1:-1] <= ord(".")) + 1
+            opens_word = _IS_GAP[some[at]] & self._starts_word[some[at + 1]]
+            # The byte after a text's last belongs to the next text.
+            opens_word &= edges[np.searchsorted(edges, start + at + 1)] != start + at + 1
+            is_cut = opens_word | _IS_MARK[some[at]] & _IS_LETTER[some[at - 1]]
+            cuts.append((start + at[is_cut]).astype(np.int32))
+        cuts = np.concatenate(cuts)
+        places = np.searchsorted(cuts, edges, side="right")
+        offsets, bounds = np.insert(cuts, places, edges), places + np.arange(len(edges))
+        buffers = [None, pa.py_buffer(offsets), data]
+        return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers), bounds
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all chunks, where each chunk's ids start, and how many it has.
 
-        Chunks that open with a space and a word are tokenised many to a string, and the lengths
-        of the tokens tell where each ends. Only a text's first chunk can be of another kind.
+        Chunks that open with a gap and a word, as most do, are tokenised many to a string, and the
+        lengths of the tokens tell where each ends.
         """
         sizes = pc.binary_length(chunks).to_numpy()
         codes = np.append(np.frombuffer(chunks.buffers()[2], np.uint8), np.zeros(2, np.uint8))
         at = bounds_of(sizes)[:-1]
-        is_joinable = (sizes > 1) & (codes[at] == ord(" ")) & self._starts_word[codes[at + 1]]
+        is_joinable = (sizes > 1) & _IS_GAP[codes[at]] & self._starts_word[codes[at + 1]]
         joinable = chunks.filter(is_joinable)
         groups = np.append(np.arange(0, len(joinable), _CHUNKS_PER_STRING), len(joinable))
         joined = pc.binary_join(pa.ListArray.from_arrays(groups, joinable), "")
@@ -114,7 +127,7 @@ def _splits_before_words(settings: dict) -> bool:
         and not any(model.get(name) for name in affixes)
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and not set(token["content"]) & set(" \n.,")
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )

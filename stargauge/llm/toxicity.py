@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import logistic, starts_run
@@ -31,7 +31,7 @@ _ERROR_COST = 4.0
 _DISGUISES_PER_SPAN = 16
 _HARMLESS_MARGIN = -1.0
 # The larger a block, the more of its spans are repeats that need no scoring.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -59,16 +59,8 @@ def train_toxicity_model(
     each is for either label. ``labelled_sample`` tells how odd labels are treated. Without letters
     under both labels, the model gives every text the smoothed share of toxic labels.
     """
-    size = F.octet_length("text")
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = (
-        labelled_sample(docs, labels, max_rows)
-        .withColumn("before", so_far - size)
-        .where(F.col("before") < max_bytes // 2)
-        .withColumn("text", F.make_valid_utf8("text"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    sample = labelled_sample(docs, labels, max_rows, max_bytes)
+    sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
     label = sample["label"].to_numpy()
     weights = sample["n_labelled"].to_numpy() / np.bincount(label)[label]
     return fit_toxicity_model(sample["text"].combine_chunks(), label == 1, weights, n_landmarks)

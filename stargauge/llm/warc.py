@@ -9,14 +9,16 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from stargauge.scratch import materialize
 
 _GZIP, _GZIP_START = 31, b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 13
+_ENTRIES_PER_BATCH = 4096
 _LONGEST_HEADER = 1 << 16
 _HEADER = re.compile(rb"WARC/\d\.\d\r\n(?:[^\r\n]+\r\n)+\r\n")
 _INDEX = "file string, offset long, length long, page_id long, record_id string"
@@ -67,50 +70,58 @@ def write_warc(
 ) -> DataFrame:
     """Write the same files into each of ``folders``, and return where each page lies in them.
 
-    ``pages`` has a ``page_id``, a ``url`` and ``html``. A file takes about ``file_bytes`` of HTML.
-    Every row becomes a record with an id of its own, even a repeated one or one with nulls. A
-    file appears whole or not at all, and a task that runs again writes the same bytes.
+    ``pages`` has a ``page_id``, a ``url`` and ``html``, and is not shuffled: each task writes its
+    own rows, and starts a new file after ``file_bytes`` of HTML. Every row becomes a record with
+    an id of its own, even a repeated one or one with nulls. A file appears whole or not at all,
+    and a task that runs again writes the same bytes.
     """
     schema = arrow_schema(_INDEX)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block.to_pylist() for batch in batches for block in in_blocks(batch))
-        if not (first := next(blocks, None)):
-            return
-        name, draft = f"pages-{first[0]['file']:06}.warc.gz", f"_{uuid.uuid4().hex}"
-        locations = [open_location(folder) for folder in folders]
-        with ExitStack() as stack:
-            streams = []
-            for system, folder in locations:
-                system.create_dir(folder)
-                streams.append(stack.enter_context(system.open_output_stream(f"{folder}/{draft}")))
-            for rows in chain([first], blocks):
-                entries = [_append(streams, name, page, date) for page in rows]
-                yield pa.RecordBatch.from_pylist(entries, schema)
-        for system, folder in locations:
-            system.move(f"{folder}/{draft}", f"{folder}/{name}")
+        rows = (row for batch in batches for block in in_blocks(batch) for row in block.to_pylist())
+        for name, own in groupby(_with_file_names(rows, file_bytes), itemgetter("file")):
+            with _new_copies(folders, name) as streams:
+                entries = (_append(streams, page, date) for page in own)
+                while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, schema)
 
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         F.col("html").cast("binary").alias("text"),
     )
-    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + 1)).first()[0]
-    n_files = math.ceil((size or 1) / file_bytes)
-    # The partition number spreads repeated rows, and is the same when a lost task runs again.
-    file = F.pmod(F.hash("page_id", "url", F.spark_partition_id()), F.lit(n_files))
-    dealt = rows.withColumn("file", file).repartitionById(n_files, "file")
-    return materialize(dealt.sortWithinPartitions(rows.columns).mapInArrow(write, _INDEX), "index")
+    return materialize(rows.sortWithinPartitions(rows.columns).mapInArrow(write, _INDEX), "index")
+
+
+def _with_file_names(pages: Iterator[dict], file_bytes: int) -> Iterator[dict]:
+    task, size = TaskContext.get().partitionId(), 0
+    for page in pages:
+        yield {**page, "file": f"pages-{task:06}-{size // file_bytes:04}.warc.gz"}
+        size += len(page["text"] or b"")
+
+
+@contextmanager
+def _new_copies(folders: Sequence[str], name: str) -> Iterator[list[BinaryIO]]:
+    """Streams to a draft in each folder, which get the name once all of them are complete."""
+    draft, locations = f"_{uuid.uuid4().hex}", [open_location(folder) for folder in folders]
+    with ExitStack() as stack:
+        streams = []
+        for system, folder in locations:
+            system.create_dir(folder)
+            streams.append(stack.enter_context(system.open_output_stream(f"{folder}/{draft}")))
+        yield streams
+    for system, folder in locations:
+        system.move(f"{folder}/{draft}", f"{folder}/{name}")
 
 
-def _append(streams: Sequence[BinaryIO], name: str, page: dict, date: datetime) -> dict:
-    offset = streams[0].tell()
-    identity = f"{page['page_id']} {page['url']} {date} {name} {offset}"
+def _append(streams: Sequence[BinaryIO], page: dict, date: datetime) -> dict:
+    place = {"page_id": page["page_id"], "file": page["file"], "offset": streams[0].tell()}
+    identity = " ".join(map(str, [page["url"], date, *place.values()]))
     record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>"
     record = encode_record(record_id, page["url"], page["text"], date)
     for stream in streams:
         stream.write(record)
-    return {**page, "file": name, "offset": offset, "length": len(record), "record_id": record_id}
+    return {**place, "length": len(record), "record_id": record_id}
 
 
 def scan_records(stream: BinaryIO, size: int) -> Iterator[Record]:

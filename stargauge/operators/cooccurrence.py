@@ -9,13 +9,14 @@ Uneven data is split, never cut:
 
 * A hot item's baskets are shared among several tiles, whose partial counts are added up.
 * A long basket is packed in parts, by as many tasks as keep its arrays small.
-* A few baskets that would outweigh all others are left out of the product. A pair needs more
-  baskets than those, so the tiles still find it, and its count is completed afterwards.
+* Giant baskets, each of which outweighs all much smaller ones together, give up the items that too
+  few giants hold to make a pair. Such a pair needs an ordinary basket too, so the tiles still find
+  it, and its count is completed afterwards.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,13 +27,12 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import KeySkew, lookup
-from stargauge.operators.ranking import top_k
+from stargauge.operators.relational import compute_once
+from stargauge.operators.sieves import Sieve
 from stargauge.operators.sizing import measured, shuffle_partitions
 from stargauge.scratch import materialize
 from stargauge.session import run_together
 
-_MAX_BASKETS_SET_ASIDE = 4
-
 
 @dataclass(frozen=True)
 class Tiling:
@@ -50,7 +50,11 @@ class _Workload:
 
 
 def cooccurrences(
-    entries: DataFrame, min_common: int, figures: Sequence[Column] = (), tiling: Tiling = Tiling()
+    entries: DataFrame,
+    min_common: int,
+    figures: Sequence[Column] = (),
+    sieve: Sieve = Sieve(),
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """The pairs of items that share at least ``min_common`` baskets, each pair once.
 
@@ -59,6 +63,9 @@ def cooccurrences(
     ``n_common`` and ``dot``, the sum of the products of the two weights in those baskets. For
     either side it has the ``item``, its ``n_baskets`` and its ``figures``, which are aggregates
     of its entries. These end in ``_a`` for the rarer item and in ``_b`` for the other.
+
+    A ``sieve`` drops most unwanted pairs before they leave their tile. Pairs whose count is not
+    yet complete there pass it, so the caller still applies its own test.
     """
     sizes = count_by(entries, "basket", name="size")
     items, workload = run_together(
@@ -66,18 +73,14 @@ def cooccurrences(
         partial(_number_frequent_items, entries, min_common, figures),
         partial(_measure, sizes),
     )
-    coded = lookup(entries, items.select("item", "code", "n_baskets"), ["item"]).drop("item")
+    codes = items.select("item", "code", "n_baskets", F.col(sieve.figure).alias("figure"))
+    coded = lookup(entries, codes, ["item"]).drop("item")
 
-    giants = _giant_baskets(sizes, workload, min_common, tiling)
+    giants = _giant_baskets(sizes, workload, tiling)
     if giants is None:
-        pairs = _tiled_product(coded, sizes, min_common, workload, tiling)
+        pairs = _tiled_product(coded, sizes, min_common, sieve, workload, tiling)
     else:
-        giants, n_giants = F.broadcast(giants), giants.count()
-        rest, sizes = (rows.join(giants, "basket", "left_anti") for rows in (coded, sizes))
-        found = _tiled_product(rest, sizes, min_common - n_giants, _measure(sizes), tiling)
-        set_aside = coded.join(giants, "basket", "left_semi")
-        pairs = _add_baskets(materialize(found, "partial-pairs"), set_aside)
-        pairs = pairs.where(F.col("n_common") >= min_common)
+        pairs = _product_around_giants(coded, giants, min_common, sieve, tiling)
     return describe_both(materialize(pairs, "pairs"), items, "code").drop("code_a", "code_b")
 
 
@@ -119,43 +122,65 @@ def _measure(sizes: DataFrame) -> _Workload:
     return _Workload(*(figure or 1.0 for figure in figures))
 
 
-def _giant_baskets(
-    sizes: DataFrame, workload: _Workload, min_common: int, tiling: Tiling
-) -> DataFrame | None:
-    """The baskets, fewer than ``min_common``, that each hold more pairs than all ordinary ones."""
+def _giant_baskets(sizes: DataFrame, workload: _Workload, tiling: Tiling) -> DataFrame | None:
+    """The baskets from the first size on at which one outweighs a tile and all smaller baskets.
+
+    Sizes are compared by powers of two, so that giants of similar size do not hide each other.
+    """
     if workload.longest_basket**2 <= tiling.pairs_per_tile:
         return None
-    longest = top_k(sizes, [F.desc("size"), "basket"], min(min_common - 1, _MAX_BASKETS_SET_ASIDE))
-    longest = materialize(longest, "longest-baskets")
-    lengths = [row["size"] for row in longest.collect()]
-    ordinary_pairs = workload.n_ordered_pairs - sum(length**2 for length in lengths)
-    limit = math.sqrt(max(ordinary_pairs, tiling.pairs_per_tile))
-    if max(lengths, default=0) <= limit:
-        return None
-    return longest.where(F.col("size") > limit).select("basket")
+    size, smaller_pairs = F.col("size").cast("double"), 0.0
+    classes = sizes.groupBy(F.floor(F.log2(size))).agg(F.min(size), F.max(size), F.sum(size * size))
+    for _, shortest, longest, n_pairs in sorted(classes.collect()):
+        if longest**2 > max(smaller_pairs, tiling.pairs_per_tile):
+            return measured(sizes.where(size >= shortest).select("basket"))
+        smaller_pairs += n_pairs
+    return None
 
 
-def _add_baskets(pairs: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Add what the few baskets in ``set_aside`` contribute to each pair."""
-    weights = set_aside.groupBy("code").agg(
-        F.map_from_entries(F.collect_list(F.struct("basket", "weight"))).alias("weights")
+def _product_around_giants(
+    coded: DataFrame, giants: DataFrame, min_common: int, sieve: Sieve, tiling: Tiling
+) -> DataFrame:
+    """Set aside the giants' entries of the items that fewer than ``min_common`` giants hold."""
+    in_giants = lookup(coded, giants, ["basket"], "left_semi")
+    holders = measured(count_by(in_giants, "code", name="n_giants"))
+    in_giants = materialize(lookup(in_giants, holders, ["code"]), "giant-entries")
+    is_aside = F.col("n_giants") < min_common
+    most_aside = in_giants.where(is_aside).agg(F.max("n_giants")).first()[0] or 0
+
+    ordinary = lookup(coded, giants, ["basket"], "left_anti")
+    rest = ordinary.unionByName(in_giants.where(~is_aside).drop("n_giants"))
+    sizes = count_by(rest, "basket", name="size")
+    sieve = replace(sieve, keep=None) if most_aside else sieve
+    found = _tiled_product(rest, sizes, min_common - most_aside, sieve, _measure(sizes), tiling)
+    found = materialize(found, "partial-pairs")
+
+    sides = ["code_a", "code_b"]
+    asked = in_both_directions(found.select(*sides))
+    aside = in_giants.where(is_aside).select("code", "basket", "weight")
+    offered = lookup(asked, aside.toDF("code_a", "basket", "weight_a"), ["code_a"])
+    met = lookup(offered, in_giants.withColumnRenamed("code", "code_b"), ["basket", "code_b"])
+    added = met.where(~is_aside | (F.col("code_a") < F.col("code_b"))).select(
+        F.least(*sides), F.greatest(*sides), F.lit(1), F.col("weight_a") * F.col("weight")
     )
-    by_basket = F.map_zip_with("weights_a", "weights_b", lambda _, left, right: left * right)
-    products = F.coalesce(F.array_compact(F.map_values(by_basket)), F.array())
+    return _add_up(found.union(added), min_common)
+
+
+def _add_up(partial_counts: DataFrame, min_common: int) -> DataFrame:
     return (
-        describe_both(pairs, weights, "code", "left")
-        .withColumn("products", products)
-        .select(
-            "code_a",
-            "code_b",
-            (F.col("n_common") + F.size("products")).alias("n_common"),
-            F.aggregate("products", F.col("dot"), lambda total, term: total + term).alias("dot"),
-        )
+        partial_counts.groupBy("code_a", "code_b")
+        .agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
+        .where(F.col("n_common") >= min_common)
     )
 
 
 def _tiled_product(
-    coded: DataFrame, sizes: DataFrame, min_common: int, workload: _Workload, tiling: Tiling
+    coded: DataFrame,
+    sizes: DataFrame,
+    min_common: int,
+    sieve: Sieve,
+    workload: _Workload,
+    tiling: Tiling,
 ) -> DataFrame:
     spark = coded.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -171,18 +196,15 @@ def _tiled_product(
     # The number of tasks is fixed, because the rows grow too much for their size to tell the work.
     n_tasks = min(n_tiles, max(cores, shuffle_partitions(spark)))
     parts = _split_long_baskets(dealt, sizes, workload, tiling)
-    work = _rows_per_tile(_pack_baskets(parts.repartition(n_tasks, "basket", "part")))
-    return (
-        work.repartitionById(n_tasks, "tile")
+    packed = _pack_baskets(parts.repartition(n_tasks, "basket", "part"))
+    counter = _tile_counter(min_common, sieve, pairs_per_pass=max(tiling.pairs_per_tile // 16, 1))
+    partial_counts = (
+        _rows_per_tile(packed, sieve.max_ratio)
+        .repartitionById(n_tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(
-            _tile_counter(min_common, pairs_per_pass=max(tiling.pairs_per_tile // 16, 1)),
-            "code_a long, code_b long, n_common long, dot double",
-        )
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
-        .where(F.col("n_common") >= min_common)
+        .applyInArrow(counter, "code_a long, code_b long, n_common long, dot double")
     )
+    return _add_up(partial_counts, min_common)
 
 
 def _split_long_baskets(
@@ -211,35 +233,42 @@ def _split_long_baskets(
 
 
 def _pack_baskets(parts: DataFrame) -> DataFrame:
-    """A row per part: its ``anchors`` by tile, and its partners' sorted ``codes`` and weights."""
-    anchor = F.when(F.col("is_anchor"), F.struct("tile", "code", "weight", "is_split"))
-    partner = F.when(F.col("is_partner"), F.struct("code", "weight"))
+    """A row per part: its ``anchors`` by tile, and arrays that describe its sorted partners."""
+    anchor = F.when(F.col("is_anchor"), F.struct("tile", "code", "weight", "figure", "is_split"))
+    partner = F.when(F.col("is_partner"), F.struct("code", "weight", "figure"))
     packed = parts.groupBy("basket", "part").agg(
         F.sort_array(F.collect_list(anchor)).alias("anchors"),
         F.sort_array(F.collect_list(partner)).alias("partners"),
     )
-    return packed.select("anchors", "anchors.tile", "partners.code", "partners.weight").toDF(
-        "anchors", "tiles", "codes", "weights"
-    )
+    arrays = (F.col(f"partners.{name}").alias(f"{name}s") for name in ("code", "weight", "figure"))
+    return packed.select("anchors", F.col("anchors.tile").alias("tiles"), *arrays)
 
 
-def _rows_per_tile(packed: DataFrame) -> DataFrame:
-    """For each tile of a part, its anchors and the partners that follow the first of them."""
+def _rows_per_tile(packed: DataFrame, max_ratio: float) -> DataFrame:
+    """For each tile of a part, its anchors and the partners in reach of them."""
     tile = F.col("tile")
     n_anchors = F.size("tiles") - F.size(F.array_remove("tiles", tile))
     rows = packed.withColumn("tile", F.explode(F.array_distinct("tiles"))).withColumn(
         "anchors", F.slice("anchors", F.array_position("tiles", tile).cast("int"), n_anchors)
     )
     first_code = F.col("anchors")[0]["code"]
-    start = F.array_position("codes", first_code).cast("int") + 1
-    followers = (F.slice(name, start, F.size(name)).alias(name) for name in ("codes", "weights"))
+    skipped, end = F.array_position("codes", first_code).cast("int"), F.size("codes")
+    if max_ratio < math.inf:
+        rows = compute_once(rows, limit=max_ratio * F.array_max("anchors.figure"))
+        end = F.size(F.filter("figures", lambda figure: figure <= F.col("limit")))
+    rows = rows.withColumns({"start": skipped + 1, "n": F.greatest(end - skipped, F.lit(0))})
+    arrays = ("codes", "weights", "figures")
+    followers = (F.slice(name, "start", "n").alias(name) for name in arrays)
     return rows.where(first_code < F.try_element_at("codes", F.lit(-1))).select(
         "tile", "anchors", *followers
     )
 
 
-def _tile_counter(min_common: int, pairs_per_pass: int) -> Callable[[pa.Table], pa.Table]:
+def _tile_counter(
+    min_common: int, sieve: Sieve, pairs_per_pass: int
+) -> Callable[[pa.Table], pa.Table]:
     """The task's function. As a closure it is sent by value, so executors need no install."""
+    is_wanted, max_ratio = sieve.keep, sieve.max_ratio
 
     def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different values, and the position of each given value among them."""
@@ -248,14 +277,18 @@ def _tile_counter(min_common: int, pairs_per_pass: int) -> Callable[[pa.Table],
 
     def count_tile(tile: pa.Table) -> pa.Table:
         anchors = pc.list_flatten(tile["anchors"])
-        a_code, a_weight, a_is_split = (
-            pc.struct_field(anchors, name).to_numpy() for name in ("code", "weight", "is_split")
+        a_code, a_weight, a_figure, a_is_split = (
+            pc.struct_field(anchors, name).to_numpy()
+            for name in ("code", "weight", "figure", "is_split")
+        )
+        p_code, p_weight, p_figure = (
+            pc.list_flatten(tile[name]).to_numpy() for name in ("codes", "weights", "figures")
         )
-        p_code, p_weight = (pc.list_flatten(tile[name]).to_numpy() for name in ("codes", "weights"))
         (a_items, a_item), (p_items, p_item) = factorize(a_code), factorize(p_code)
         # A split item's count is partial here, so that no pair of it may be dropped yet.
-        needed = np.empty(len(a_items))
-        needed[a_item] = np.where(a_is_split, 1, min_common)
+        is_split = np.empty(len(a_items), bool)
+        a_figures, p_figures = np.empty(len(a_items)), np.empty(len(p_items))
+        is_split[a_item], a_figures[a_item], p_figures[p_item] = a_is_split, a_figure, p_figure
 
         a_row = pc.list_parent_indices(tile["anchors"]).to_numpy()
         row_lengths = pc.list_value_length(tile["codes"]).to_numpy().astype(np.int64)
@@ -270,16 +303,24 @@ def _tile_counter(min_common: int, pairs_per_pass: int) -> Callable[[pa.Table],
             left = np.repeat(chosen, runs)
             right = np.arange(len(left)) + np.repeat(ends[chosen] - np.cumsum(runs), runs)
             in_order = a_code[left] < p_code[right]
+            if max_ratio < math.inf:
+                in_order &= p_figure[right] <= max_ratio * a_figure[left]
             left, right = left[in_order], right[in_order]
 
             pairs, pair_of = factorize(a_item[left] * len(p_items) + p_item[right])
             n_common = np.bincount(pair_of)
             dot = np.bincount(pair_of, weights=a_weight[left] * p_weight[right]).astype(float)
             first, second = np.divmod(pairs, len(p_items))
-            keep = n_common >= needed[first]
-            found.append((a_items[first[keep]], p_items[second[keep]], n_common[keep], dot[keep]))
-
-        columns = map(np.concatenate, zip(*found, strict=True))
-        return pa.table(list(columns), names=["code_a", "code_b", "n_common", "dot"])
+            keep = (n_common >= min_common) | is_split[first]
+            found.append((first[keep], second[keep], n_common[keep], dot[keep]))
+
+        first, second, n_common, dot = map(np.concatenate, zip(*found, strict=True))
+        pairs = {"a": a_items[first], "b": p_items[second], "n_common": n_common, "dot": dot}
+        keep, is_complete = np.ones(len(first), bool), ~is_split[first]
+        if is_wanted:
+            known = {**pairs, "figure_a": a_figures[first], "figure_b": p_figures[second]}
+            keep[is_complete] = is_wanted(**{name: known[name][is_complete] for name in known})
+        columns = [column[keep] for column in pairs.values()]
+        return pa.table(columns, names=["code_a", "code_b", "n_common", "dot"])
 
     return count_tile

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import KeySkew, RepeatedLookup, lookup
-from stargauge.scratch import materialize
+from stargauge.operators.sizing import measured
+from stargauge.scratch import LoopTable, materialize
 
 # Peeling usually ends within a few steps. If it lasts this long, it is following a chain.
 _STEPS_BETWEEN_CHAIN_CUTS = 6
@@ -32,9 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    links = materialize(links, "links")
+    table = LoopTable("links")
+    links = table.store(links)
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = table.store(_small_star(table.store(_large_star(links))))
     centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.toDF("node", "component").unionByName(centres)
 
@@ -68,27 +70,41 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that all have ``k`` neighbours in it, as ``(node, degree)``.
 
     ``edges`` should be stored, since every step scans it. A step removes the nodes that fall
-    short and lowers their neighbours' degrees; only the degrees are written again.
+    short and lowers their neighbours' degrees. Those nodes are measured, so that no edge is
+    shuffled for a few of them. The edges are stored anew whenever half of them have gone.
     """
-    arcs = _both_directions(edges)
-    skew = KeySkew(arcs, ["node"])
-    nodes = materialize(count_by(arcs, "node", name="degree"), "degrees")
+    degrees, remaining = LoopTable("degrees"), LoopTable("edges")
+    skew = KeySkew(_both_directions(edges), ["node"])
+    nodes = degrees.store(count_by(_both_directions(edges), "node", name="degree"))
+    n_scanned = 0
     for step in count(1):
-        doomed = nodes.where(F.col("degree") < k).select("node")
-        if doomed.isEmpty():
+        n_doomed, n_alive = nodes.agg(F.count_if(F.col("degree") < k), F.sum("degree")).first()
+        if not n_doomed:
             break
+        n_scanned = n_scanned or n_alive
+        if 2 * n_alive <= n_scanned:
+            edges, n_scanned = remaining.store(_edges_among(edges, nodes)), n_alive
+            skew = KeySkew(_both_directions(edges), ["node"])
+        doomed = measured(nodes.where(F.col("degree") < k).select("node"))
         survivors = nodes.where(F.col("degree") >= k)
         if step % _STEPS_BETWEEN_CHAIN_CUTS == 0:
             doomed = materialize(_with_dependent_chains(doomed, nodes, edges, k), "doomed")
             survivors = survivors.join(doomed, "node", "left_anti")
-        cut = lookup(arcs, doomed, ["node"], "left_semi", skew)
+        cut = lookup(_both_directions(edges), doomed, ["node"], "left_semi", skew)
         losses = count_by(cut, F.col("other").alias("node"), name="lost")
         degree = F.col("degree") - F.zeroifnull("lost")
         nodes = survivors.join(losses, "node", "left").select("node", degree.alias("degree"))
-        nodes = materialize(nodes, "degrees")
+        nodes = degrees.store(nodes)
     return nodes
 
 
+def _edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    nodes = measured(nodes.select("node"))
+    for end in ("a", "b"):
+        edges = lookup(edges, nodes.toDF(end), [end], "left_semi")
+    return edges
+
+
 def _with_dependent_chains(
     doomed: DataFrame, nodes: DataFrame, edges: DataFrame, k: int
 ) -> DataFrame:
@@ -96,10 +112,7 @@ def _with_dependent_chains(
 
     They would all fall, but only one step at a time.
     """
-    fragile = nodes.where(F.col("degree") <= k).select("node")
-    for end in ("a", "b"):
-        edges = lookup(edges, fragile.toDF(end), [end], "left_semi")
-    chains = connected_components(edges)
+    chains = connected_components(_edges_among(edges, nodes.where(F.col("degree") <= k)))
     falling = chains.join(doomed, "node").select("component").distinct()
     return lookup(chains, falling, ["component"]).select("node").union(doomed).distinct()
 
@@ -117,6 +130,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         numbered = lookup(numbered, numbers, [end], skew=KeySkew(edges, [end]))
     numbered = materialize(numbered.select("number_a", "number_b").toDF("a", "b"), "edges")
 
+    table = LoopTable("scores")
     scores = nodes.select("number", "degree", F.lit(1.0).alias("score"))
     target = F.col("to").alias("number")
     share = (F.col("score") / F.col("degree")).alias("share")
@@ -126,5 +140,5 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             received = arcs.join(scores.select("number", share)).select(target, "share")
             scores = received.groupBy("number").agg(F.count("*").alias("degree"), score)
             if done % _ITERATIONS_PER_STORE == 0 or done == iterations:
-                scores = materialize(scores, "scores")
+                scores = table.store(scores)
     return nodes.join(scores.drop("degree"), "number").select("node", "degree", "score")

@@ -14,23 +14,26 @@ _N_SALTS = "_n_salts"
 SKEW_SAMPLE_FRACTION = 0.02
 # Fewer sampled rows than this say little about a key's share, and are no burden anyway.
 _MIN_SAMPLED_ROWS = 20
-# A key filter has 2**28 bits in rows of 64. With ten million keys, 4% of other keys pass it.
-_FILTER_ROWS = 2**22
 
 
 class KeySkew:
     """The keys of a table that would overfill a partition, measured on first use.
 
     A ``fraction`` of the rows decides how widely a key is spread. It never decides which rows
-    are joined.
+    are joined. For a many-to-many join, a ``power`` of 2 weighs each key by the rows it will make.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], fraction: float = SKEW_SAMPLE_FRACTION
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        fraction: float = SKEW_SAMPLE_FRACTION,
+        power: int = 1,
     ) -> None:
         self._rows = rows
         self._keys = list(keys)
         self._fraction = fraction
+        self._power = power
 
     @cached_property
     def hot_keys(self) -> DataFrame | None:
@@ -42,7 +45,8 @@ class KeySkew:
         spark = self._rows.sparkSession
         sample = self._rows.select(*self._keys).sample(self._fraction, seed=0)
         counts = sample.groupBy(*self._keys).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        load = F.col("count") ** self._power
+        share = load / counts.agg(F.sum(load)).scalar()
         hot = (
             counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
             .withColumn(_N_SALTS, F.ceil(share * 2 * shuffle_partitions(spark)).cast("int"))
@@ -152,20 +156,6 @@ def filter_by_keys(
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that equal a row of the much smaller ``wanted`` in all of its columns.
-
-    Few of the other rows are shuffled, even if ``wanted`` is too large to broadcast.
-    """
-    if fits_broadcast(wanted):
-        return filter_by_keys(rows, F.broadcast(wanted), wanted.columns)
-    return filter_by_keys(might_match(rows, wanted), wanted, wanted.columns)
-
-
-def might_match(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pass ``rows`` through a Bloom filter of ``wanted``, whose size is bounded by its bits."""
-    key_hash = F.xxhash64(*wanted.columns)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_FILTER_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    """The ``rows`` that equal a row of ``wanted`` in all of its columns."""
+    others = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return filter_by_keys(rows, others, wanted.columns)

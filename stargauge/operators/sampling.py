@@ -1,5 +1,7 @@
 """Repeatable sampling."""
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ _DRAW_RANGE = 2**32
 def sample_stored_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row of a Parquet table with probability ``fraction``, without a shuffle.
 
-    The draw depends on the row's file name and position, so identical rows are drawn
-    independently. Unlike ``DataFrame.sample``, it does not depend on how the files are split
-    into tasks, and so gives the same sample on a cluster of any size.
+    The draw depends on the row's position and on its file's path within the table, so identical
+    rows are drawn independently. Unlike ``DataFrame.sample``, it does not depend on how the files
+    are split into tasks, and so gives the same sample on a cluster of any size.
     """
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    files = table.inputFiles()
+    root = os.path.commonprefix(files).rpartition("/")[0]
+    depth = max((file.count("/") - root.count("/") for file in files), default=1)
+    path = F.substring_index("_metadata.file_path", "/", -depth)
+    draw = F.xxhash64(F.lit(seed), path, "_metadata.row_index")
     return table.where(F.pmod(draw, F.lit(_DRAW_RANGE)) < fraction * _DRAW_RANGE)

@@ -6,6 +6,9 @@ classes and k + 1 of them are shared, two shared ones lie in the same class (Wan
 Similarity Search for Unstructured Text", 2016). So sets are joined on *signatures* of two rare
 elements of one class, which unrelated sets hardly ever have in common. A class holds about a
 dozen elements however large its set is. The candidates are then compared in full.
+
+Owners of identical sets form a *ring*. Only its first owner takes part in the join, and the pairs
+of the others are spelled out at the end.
 """
 
 import math
@@ -17,12 +20,13 @@ from pyspark.sql import functions as F
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.ranking import running_sums
-from stargauge.operators.sizing import fits_broadcast, measured
+from stargauge.operators.sizing import fits_broadcast, measured, shuffle_partitions
 from stargauge.scratch import materialize
 
 ELEMENTS_PER_ARRAY = 50_000
 # There is a class for every so many elements that two sets must share, or up to twice as many.
 _SHARED_PER_CLASS = 5
+_OWNERS_PER_BLOCK = 1_000
 
 
 def similar_sets(
@@ -40,17 +44,52 @@ def similar_sets(
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
     threshold = Fraction(str(min_overlap)).limit_denominator(10**6)
-    ranked = _rank_elements(members, min_size, elements_per_array)
+    rings = _rings(members, min_size)
+    sizes = measured(rings.where(F.col("owner") == F.col("first")).select("owner", "size"))
+    members = materialize(lookup(members, sizes, ["owner"]), "different-sets")
+    ranked = _rank_elements(members, sizes, elements_per_array)
     classes = materialize(_rare_classes(ranked, min_size, threshold), "classes")
     candidates = materialize(_candidates(classes, threshold), "candidates")
     counted = _count_common(candidates, members, elements_per_array)
 
     size_a, size_b, n_common = F.col("size_a"), F.col("size_b"), F.col("n_common")
-    return counted.where(n_common >= _needed(size_a, size_b, threshold)).select(
-        F.least("owner_a", "owner_b").alias("owner_a"),
-        F.greatest("owner_a", "owner_b").alias("owner_b"),
-        n_common,
-        (n_common / (size_a + size_b - n_common)).alias("overlap"),
+    between = counted.where(n_common >= _needed(size_a, size_b, threshold)).select(
+        "owner_a", "owner_b", n_common, (n_common / (size_a + size_b - n_common)).alias("overlap")
+    )
+    within = rings.where((F.col("owner") == F.col("first")) & (F.col("n_owners") > 1))
+    return _spell_out(between.union(within.select("owner", "first", "size", F.lit(1.0))), rings)
+
+
+def _rings(members: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough set's ``owner`` and ``size``, and its ring's ``first`` and ``n_owners``.
+
+    Sets are identical if their sizes and two independent 64-bit digests are.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(n), "element")).alias(f"digest_{n}") for n in (1, 2))
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *digests)
+    sets = materialize(sets.where(F.col("size") >= min_size), "set-digests")
+    same = ["size", "digest_1", "digest_2"]
+    rings = sets.groupBy(same).agg(F.min("owner").alias("first"), F.count("*").alias("n_owners"))
+    return materialize(lookup(sets, rings, same).drop(*same[1:]), "rings")
+
+
+def _spell_out(links: DataFrame, rings: DataFrame) -> DataFrame:
+    """Turn links between first owners into all pairs of their rings, a pair of blocks at a time."""
+    block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("n_owners") / _OWNERS_PER_BLOCK))
+    blocks = measured(rings.groupBy("first", block).agg(F.collect_list("owner")))
+    links = materialize(links, "links")
+    for side in "ab":
+        named = blocks.toDF(f"owner_{side}", f"block_{side}", f"owners_{side}")
+        links = lookup(links, named, [f"owner_{side}"])
+    # The number of tasks is fixed, because the rows grow too much for their size to tell the work.
+    n_tasks = shuffle_partitions(links.sparkSession)
+    return (
+        links.repartition(n_tasks, "owner_a", "block_a", "owner_b", "block_b")
+        .withColumn("a", F.explode("owners_a"))
+        .withColumn("b", F.explode("owners_b"))
+        .where((F.col("owner_a") != F.col("owner_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b"), F.greatest("a", "b"), "n_common", "overlap")
+        .toDF("owner_a", "owner_b", "n_common", "overlap")
     )
 
 
@@ -77,15 +116,13 @@ def _n_classes() -> Column:
     return F.floor(F.pow(2, F.col("level") - 1))
 
 
-def _rank_elements(members: DataFrame, min_size: int, elements_per_array: int) -> DataFrame:
-    """Add each set's ``size``, and each element's ``rank`` in it, the most popular first.
+def _rank_elements(members: DataFrame, sizes: DataFrame, elements_per_array: int) -> DataFrame:
+    """Add each element's ``rank`` in its set, the most popular first.
 
     A set that is too large for one array is ranked by several tasks.
     """
-    sizes = measured(count_by(members, "owner", name="size").where(F.col("size") >= min_size))
     popularity = measured(count_by(members, "element", name="popularity"))
-    sized = lookup(members, sizes, ["owner"])
-    described = lookup(sized, popularity, ["element"], skew=KeySkew(members, ["element"]))
+    described = lookup(members, popularity, ["element"])
 
     order, is_huge = [F.desc("popularity"), "element"], F.col("size") > elements_per_array
     rank = F.row_number().over(Window.partitionBy("owner").orderBy(*order))
@@ -137,11 +174,12 @@ def _candidates(classes: DataFrame, threshold: Fraction) -> DataFrame:
     at_own_level = classes.where(F.col("level") == _level(size, threshold))
     smaller = _signatures(at_own_level).where(F.col("reach") >= _needed(size, size, threshold))
     smaller = materialize(smaller.toDF("signature", "owner_a", "size_a", "reach_a"), "signatures")
+    crowding = KeySkew(smaller, ["signature"], power=2)
     if not fits_broadcast(smaller):
         # The planner takes the other side to be as small as its classes, and might broadcast it.
         smaller = smaller.hint("merge")
     larger = _signatures(classes).toDF("signature", "owner_b", "size_b", "reach_b")
-    meetings = lookup(larger, smaller, ["signature"])
+    meetings = lookup(larger, smaller, ["signature"], skew=crowding)
     return (
         meetings.where(F.struct(size_a, "owner_a") < F.struct(size_b, "owner_b"))
         .where(F.least(size_a, "reach_a", "reach_b") >= _needed(size_a, size_b, threshold))

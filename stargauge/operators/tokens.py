@@ -9,13 +9,13 @@ from stargauge.functions.strings import in_list_sql
 from stargauge.functions.text import split_words
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import lookup
-from stargauge.operators.ranking import top_k
 from stargauge.operators.relational import drop_blank_values
+from stargauge.scratch import materialize
 
 TOKEN_SEPARATOR = ","
 MAX_INLINE_STOPWORDS = 20_000
 MAX_POOLED_ROWS = 2_000
-_MAX_CROWDED_KEYS = 20_000
+_MAX_INLINE_KEYS = 20_000
 # Groups are sampled at a rate that shows this many rows of one at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 20
 
@@ -25,8 +25,8 @@ def remove_stopwords(
 ) -> DataFrame:
     """Drop each element of the array ``column`` that is exactly a stopword. Repeats stay.
 
-    A list of up to ``max_inline`` entries becomes a hash set in the plan, so no row is
-    shuffled. A longer one is joined, which is possible for batches only.
+    A list of up to ``max_inline`` different entries becomes a hash set in the plan, so no row is
+    shuffled. A longer one is joined. For a stream, use ``words_without_stopwords``.
     """
     if is_stopword := _inline_test(stopwords, max_inline):
         return rows.withColumn(column, F.expr(f"filter(`{column}`, piece -> NOT {is_stopword})"))
@@ -43,18 +43,32 @@ def blank_stopwords(
     return _blank_by_join(rows, column, stopwords)
 
 
-def _inline_test(stopwords: DataFrame, max_inline: int) -> str | None:
-    """SQL for whether ``piece`` is a stopword; ``None`` if the list is too long for that."""
-    listed = drop_blank_values(stopwords, "stopword").limit(max_inline + 1).collect()
-    if len(listed) > max_inline:
-        return None
-    return in_list_sql("piece", (entry.stopword for entry in listed))
+def words_without_stopwords(
+    rows: DataFrame, column: str, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS
+) -> DataFrame:
+    """A row per ``word`` of the array ``column`` that is no stopword, beside the other columns.
+
+    Unlike the arrays, single words can be joined in a stream, so the list may be of any length.
+    """
+    words = explode_words(rows, column, *(name for name in rows.columns if name != column))
+    if is_stopword := _inline_test(stopwords, max_inline, "word"):
+        return words.where(f"NOT {is_stopword}")
+    entries = materialize(stopwords.select(F.col("stopword").alias("word")).distinct(), "stopwords")
+    return words.join(entries, "word", "left_anti").select(words.columns)
+
+
+def _inline_test(stopwords: DataFrame, max_inline: int, name: str = "piece") -> str | None:
+    """SQL for whether ``name`` is a stopword; ``None`` if the list is too long for that."""
+    entries = drop_blank_values(stopwords.select("stopword"), "stopword")
+    # Most lists are short enough as they are, which spares the shuffle that removes repeats.
+    for candidates in (entries, entries.distinct()):
+        if len(listed := candidates.take(max_inline + 1)) <= max_inline:
+            return in_list_sql(name, (entry.stopword for entry in listed))
+    return None
 
 
 def _blank_by_join(rows: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
     """Find the stopwords in each different text, and hand every row those of its own text."""
-    if rows.isStreaming:
-        raise ValueError("the stopword list is too long to be applied to a stream")
     entries = stopwords.select("stopword").distinct()
     keyed = rows.withColumn("_text", F.sha2(F.to_json(column), 256))
     pieces = explode_words(keyed, column, "_text", name="stopword").distinct()
@@ -95,23 +109,28 @@ def regroup_tokens(
     only its vocabulary is gathered in one place. Both ways give the same text.
     """
     keyed = tokenized.select(F.struct(*keys).alias("key"), "tokens")
-    if crowded := _crowded_key_hashes(keyed, max_pooled_rows):
+    crowded = _crowded_keys(keyed, max_pooled_rows)
+    hashes = [str(row.hash) for row in crowded.take(_MAX_INLINE_KEYS + 1)]
+    if not hashes:
+        return _pool_and_sort(keyed).select("key.*", F.col("text").alias(name))
+    keyed = keyed.withColumn("hash", F.xxhash64("key"))
+    if len(hashes) <= _MAX_INLINE_KEYS:
         # A filter, unlike a join, is applied before the tokens are computed.
-        is_crowded = F.expr(f"xxhash64(key) IN ({', '.join(map(str, crowded))})")
-        texts = _pool_and_sort(keyed.where(~is_crowded)).unionByName(
-            _count_and_repeat(keyed.where(is_crowded))
-        )
+        is_crowded = F.expr(f"hash IN ({', '.join(hashes)})")
     else:
-        texts = _pool_and_sort(keyed)
+        keyed = lookup(keyed, materialize(crowded, "crowded-keys"), ["hash"], "left")
+        is_crowded = F.isnotnull("total")
+    texts = _pool_and_sort(keyed.where(~is_crowded)).unionByName(
+        _count_and_repeat(keyed.where(is_crowded))
+    )
     return texts.select("key.*", F.col("text").alias(name))
 
 
-def _crowded_key_hashes(keyed: DataFrame, max_pooled_rows: int) -> list[int]:
-    """The most crowded keys, going by a sample. Any that this misses are simply pooled."""
+def _crowded_keys(keyed: DataFrame, max_pooled_rows: int) -> DataFrame:
+    """The ``hash`` of each crowded key, going by a sample. Any that this misses is pooled."""
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_pooled_rows)
     hashes = keyed.select(F.xxhash64("key").alias("hash")).sample(fraction, seed=0)
-    crowded = count_by(hashes, "hash").where(F.col("total") > max_pooled_rows * fraction)
-    return [row.hash for row in top_k(crowded, [F.desc("total")], _MAX_CROWDED_KEYS).collect()]
+    return count_by(hashes, "hash").where(F.col("total") > max_pooled_rows * fraction)
 
 
 def _pool_and_sort(keyed: DataFrame) -> DataFrame:

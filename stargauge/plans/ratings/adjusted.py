@@ -10,7 +10,7 @@ from stargauge.operators.aggregates import mean_rating, merge_totals
 from stargauge.operators.graph import k_core
 from stargauge.operators.joins import RepeatedLookup, lookup
 from stargauge.plans.ratings.inputs import MIN_RATINGS, pair_totals, store_by_user, user_votes
-from stargauge.scratch import materialize
+from stargauge.scratch import LoopTable, materialize
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ def fit_movie_biases(pairs: DataFrame, iterations: int, damping: float) -> Movie
     """Estimate movie and user biases in turn from stored totals per user and movie."""
     mean = merge_totals(pairs).select(mean_rating()).first()[0] or 0.0
     movies = remaining_bias(pairs.withColumn("bias", F.lit(0.0)), ["movie_id"], mean, damping)
+    table = LoopTable("movie-biases")
     with (
         RepeatedLookup(pairs, ["movie_id"]) as by_movie,
         RepeatedLookup(pairs, ["user_id"]) as by_user,
@@ -39,7 +40,7 @@ def fit_movie_biases(pairs: DataFrame, iterations: int, damping: float) -> Movie
         for _ in range(iterations - 1):
             users = remaining_bias(by_movie.join(movies), ["user_id"], mean, damping)
             movies = remaining_bias(by_user.join(users), ["movie_id"], mean, damping)
-            movies = materialize(movies, "movie-biases")
+            movies = table.store(movies)
     return MovieBiases(mean, movies)
 
 
@@ -73,13 +74,14 @@ def reputation_weighted_ratings(
         return weighted_votes.groupBy("movie_id").agg(F.count("*").alias("n_raters"), weighted_mean)
 
     consensus = consensus_of(votes.withColumn("weight", F.lit(1.0)))
+    table = LoopTable("consensus")
     with (
         RepeatedLookup(votes, ["movie_id"]) as by_movie,
         RepeatedLookup(votes, ["user_id"]) as by_user,
     ):
         for _ in range(iterations - 1):
             weights = by_movie.join(consensus).groupBy("user_id").agg(reputation.alias("weight"))
-            consensus = materialize(consensus_of(by_user.join(weights)), "consensus")
+            consensus = table.store(consensus_of(by_user.join(weights)))
     return consensus
 
 

@@ -9,6 +9,7 @@ from stargauge.functions.numbers import is_finite
 from stargauge.functions.strings import trim_blanks
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.relational import union_all, union_labelled
+from stargauge.scratch import materialize
 from stargauge.sources.lines import LINE_COLUMNS
 
 LOWEST_RATING = 0.5
@@ -59,19 +60,23 @@ def rating_integrity_audit(ratings: DataFrame, movies: DataFrame, users: DataFra
         "out_of_range": finite & ~rating.between(LOWEST_RATING, HIGHEST_RATING),
         "no_time": F.col("rated_at").isNull(),
     }
-    plain = ratings.agg(*(F.count_if(test).alias(name) for name, test in row_checks.items()))
-
     rows = count_by(ratings, "user_id", "movie_id", "rating", "rated_at", name="copies")
     pairs = rows.groupBy("user_id", "movie_id").agg(
-        F.sum(copies - 1).alias("repeated_row"), (F.sum(copies) - 1).alias("repeated_pair")
-    )
-    repeats = pairs.agg(*(F.sum(name).alias(name) for name in ("repeated_row", "repeated_pair")))
-
-    summaries = (
-        plain,
-        repeats,
-        _unlisted_ids(ratings, users, "user_id").agg(F.sum("n_rows").alias("unknown_user")),
-        _unlisted_ids(ratings, movies, "movie_id").agg(F.sum("n_rows").alias("unknown_movie")),
+        *(F.sum(F.when(test, copies)).alias(name) for name, test in row_checks.items()),
+        F.sum(copies - 1).alias("repeated_row"),
+        (F.sum(copies) - 1).alias("repeated_pair"),
     )
+    # One pass over the ratings leaves all figures per user and per movie.
+    sums = [F.sum(name).alias(name) for name in pairs.columns[2:]]
+    ids = pairs.select("*", F.posexplode(F.array("user_id", "movie_id")).alias("side", "id"))
+    totals = materialize(ids.groupBy("side", "id").agg(*sums), "id-totals")
+
+    def unknown(side: int, listed: DataFrame, kind: str) -> DataFrame:
+        known = listed.select(F.col(f"{kind}_id").alias("id")).distinct()
+        lost = totals.where(F.col("side") == side).join(known, "id", "left_anti")
+        return lost.agg(F.sum("all").alias(f"unknown_{kind}"))
+
+    of_rows = totals.where(F.col("side") == 1).agg(*sums)
+    summaries = of_rows, unknown(0, users, "user"), unknown(1, movies, "movie")
     checks = union_all(summary.unpivot([], None, "check_name", "n_rows") for summary in summaries)
     return checks.fillna({"n_rows": 0})

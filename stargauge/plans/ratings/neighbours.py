@@ -10,6 +10,8 @@ from stargauge.operators.cooccurrence import cooccurrences, describe_both, in_bo
 from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import top_k_per_group
+from stargauge.operators.sieves import among_nearest, overlap_of_at_least
+from stargauge.operators.sizing import measured
 from stargauge.plans.ratings.inputs import MIN_RATINGS, user_votes
 from stargauge.scratch import materialize
 
@@ -27,8 +29,9 @@ def similar_movies(ratings: DataFrame, k: int = 5, min_common: int = MIN_RATINGS
     scores = materialize(_scores(ratings), "scores")
     length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
     similarity = F.try_divide("dot", F.col("length_a") * F.col("length_b"))
+    sieve = among_nearest(k, "length", tolerance=2 * 10**-SIMILARITY_DECIMALS)
     pairs = (
-        cooccurrences(scores, min_common, [length])
+        cooccurrences(scores, min_common, [length], sieve)
         .where(F.least("length_a", "length_b") > 0)
         .select("item_a", "item_b", "n_common", similarity.alias("similarity"))
         .withColumn("rounded", F.round("similarity", SIMILARITY_DECIMALS))
@@ -51,7 +54,7 @@ def movie_audience_clusters(
     scores = materialize(_scores(ratings), "scores")
     n_either = F.col("n_baskets_a") + F.col("n_baskets_b") - F.col("n_common")
     links = (
-        cooccurrences(scores, min_common)
+        cooccurrences(scores, min_common, sieve=overlap_of_at_least(min_overlap))
         .where(F.col("n_common") / n_either >= min_overlap)
         .select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
     )
@@ -104,16 +107,38 @@ def movies_liked_together(
     )
 
 
+def pair_candidates(likes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of ``(user_id, rare_id, partner_id)`` that hold every fan of every offered pair.
+
+    Each like of a pair's rarer movie is extended in the cheaper of two ways: by the user's own
+    likes, which gives the first table, or by the movie's partners, which gives the second. So
+    neither a busy user nor a well-connected movie is multiplied out.
+    """
+    partners = measured(offers.select("partner_id").distinct())
+    own = lookup(likes.toDF("user_id", "partner_id"), partners, ["partner_id"], "left_semi")
+    own = materialize(own, "liked-partners")
+    n_partners = measured(count_by(offers, "rare_id", name="n_partners"))
+    n_likes = measured(count_by(own, "user_id", name="n_likes"))
+    fans = lookup(likes.toDF("user_id", "rare_id"), n_partners, ["rare_id"])
+    fans = materialize(lookup(fans, n_likes, ["user_id"]), "fans")
+    has_fewer_likes = F.col("n_likes") <= F.col("n_partners")
+    return (
+        lookup(fans.where(has_fewer_likes).select("user_id", "rare_id"), own, ["user_id"]),
+        lookup(fans.where(~has_fewer_likes).select("user_id", "rare_id"), offers, ["rare_id"]),
+    )
+
+
 def _liked_triples(likes: DataFrame, pairs: DataFrame, support: int) -> DataFrame:
     """A frequent triple is two frequent pairs that share their rarest movie and enough users.
 
-    So the pairs become the items, and each user with one rare movie becomes a basket. Starting
-    from the rarer movie keeps the fans of a hit from being matched with its many partners.
+    So the pairs become the items, and each user with one rare movie becomes a basket.
     """
     offers = pairs.select("item", "rare.id", "partner.id").toDF("item", "rare_id", "partner_id")
-    fans = likes.select("basket", "item")
-    offered = lookup(fans.toDF("user_id", "rare_id"), offers, ["rare_id"])
-    liked = offered.join(fans.toDF("user_id", "partner_id"), ["user_id", "partner_id"], "left_semi")
+    likes = likes.select("basket", "item").toDF("user_id", "partner_id")
+    from_likes, from_offers = pair_candidates(likes, offers)
+    liked = lookup(from_likes, offers, ["rare_id", "partner_id"]).unionByName(
+        from_offers.join(likes, ["user_id", "partner_id"], "left_semi")
+    )
     entries = liked.select(
         F.struct("user_id", "rare_id").alias("basket"), "item", F.lit(1.0).alias("weight")
     )

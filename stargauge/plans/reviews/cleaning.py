@@ -10,6 +10,7 @@ from stargauge.operators.tokens import (
     blank_stopwords,
     regroup_tokens,
     remove_stopwords,
+    words_without_stopwords,
 )
 from stargauge.sources.reviews import REVIEW_COLUMNS
 
@@ -46,11 +47,16 @@ def pieces_between_stopwords(reviews: DataFrame, stopwords: DataFrame) -> DataFr
 
 
 def tokenize_reviews(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """The valid rows with their ``tokens`` in text order, which may be none. Works on streams."""
+    """The valid rows with their ``tokens`` in text order, which may be none."""
     pieces = review_pieces(reviews).withColumnRenamed("pieces", "tokens")
     return remove_stopwords(pieces, "tokens", stopwords)
 
 
+def review_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The id and labels of the valid rows, once for each token, as ``word``. Works on streams."""
+    return words_without_stopwords(review_pieces(reviews), "pieces", stopwords)
+
+
 def tokenize_cleaned(cleaned: DataFrame) -> DataFrame:
     """The cleaned table as a tokenized one. It serves every analysis that ignores word order."""
     tokens = F.array_remove(split_words("review", TOKEN_SEPARATOR), " ")

@@ -47,10 +47,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Besides cutting the lineage, this gives the planner the table's real size, so later
     joins broadcast it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LoopTable:
+    """A table that a loop replaces again and again. Only its latest state stays on disk."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: Location | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state. What earlier calls returned can no longer be read."""
+        path = scratch_path(rows.sparkSession, self._label)
+        stored = _store(rows, path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = Location(rows.sparkSession, path)
+        return stored
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 # One or more files, folders or patterns.
@@ -27,6 +27,14 @@ def list_files(spark: SparkSession, paths: Paths) -> list[str]:
     return sorted(map(literal_path, spark.read.text(as_path_list(paths)).inputFiles()))
 
 
+def read_text(
+    spark: SparkSession, paths: Paths, only: Column | None = None, **options: object
+) -> DataFrame:
+    """The text files at ``paths``. One whose ``_metadata`` fails ``only`` is not opened."""
+    text = spark.read.text(as_path_list(paths), **options)
+    return text if only is None else text.where(only)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files that takes them however old their modification time is.
 

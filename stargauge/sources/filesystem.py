@@ -65,6 +65,10 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._system.delete(self._path, True)
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed at exit."""
         if self.exists():

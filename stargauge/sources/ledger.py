@@ -1,121 +1,83 @@
 """Which delivered files a table has taken in, so that none counts twice.
 
-A file is recognised by its name and content, so a copy that is offered again from another
-folder is skipped, while new content under a familiar name is not. A file whose path, size
-and modification time are on record is skipped without being read.
+A file is known by its full path, so equal files from two feeds both count. One whose size and
+modification time are on record is skipped without being read. Otherwise its content decides: the
+same content is skipped, and a file that has changed since it was taken in is refused.
 
-The record grows with every delivery and is only ever joined. What is collected is one row per
-offered file, which is as much as Spark holds to plan the read.
+The record is a table. It is joined with the listing of an offer, and neither is ever collected.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.sources.files import Paths, as_path_list, list_files, literal_path
+from stargauge.operators.joins import lookup
+from stargauge.scratch import materialize
+from stargauge.sources.files import Paths, as_path_list
+from stargauge.sources.lines import read_lines
 from stargauge.sources.versioned import VersionedTable
 
-_NOTE_SCHEMA = "files array<struct<stamp: string, identity: string>>"
+_SCHEMA = "file_name string, size long, modified long, content string"
+_STAMP = ["file_name", "size", "modified"]
 
-Reader = Callable[[SparkSession, Paths], DataFrame]
+# Takes a session, paths and ``only``, a test of a file's metadata. Its rows have a ``file_name``.
+Reader = Callable[..., DataFrame]
 
 
-@dataclass(frozen=True)
-class DeliveredFile:
-    """``stamp`` is made of path, size and modification time; ``identity`` of name and content."""
-
-    path: str
-    stamp: str
-    identity: str
+class ChangedFileError(ValueError):
+    """A file is offered with other content than it had when it was taken in."""
 
 
 @dataclass(frozen=True)
 class NewFiles:
     """Those of the ``offered`` files that are yet to be applied; false if there are none."""
 
-    files: Sequence[DeliveredFile]
     offered: Paths
+    files: DataFrame
+    n_files: int
+    oldest: int
 
-    def __len__(self) -> int:
-        return len(self.files)
+    @classmethod
+    def of(cls, offered: Paths, files: DataFrame) -> "NewFiles":
+        n_files, oldest = files.agg(F.count("*"), F.min("modified")).first()
+        return cls(offered, files, n_files, oldest or 0)
 
-    def read(self, spark: SparkSession, reader: Reader) -> DataFrame:
-        """Read exactly these files.
+    def __len__(self) -> int:
+        return self.n_files
 
-        Naming their folders is cheaper than naming each file, but right only if those hold
-        nothing else. That is checked again afterwards, since a file may arrive at any time.
-        """
-        paths = {file.path for file in self.files}
-        if paths.issuperset(list_files(spark, self.offered)):
-            rows = reader(spark, self.offered)
-            if paths.issuperset(list_files(spark, self.offered)):
-                return rows
-        return reader(spark, sorted(paths))
+    def read(self, reader: Reader) -> DataFrame:
+        """Read exactly these files, even if others have arrived since. Older ones stay unopened."""
+        is_recent = F.unix_millis("_metadata.file_modification_time") >= self.oldest
+        rows = reader(self.files.sparkSession, self.offered, only=is_recent)
+        return lookup(rows, self.files.select("file_name"), ["file_name"], "left_semi")
 
     def missing_from(self, table: VersionedTable) -> "NewFiles":
-        """One of each different file that ``table`` has not taken in."""
-        different = {file.identity: file for file in self.files}
-        known = _on_record(table, "identity", list(different))
-        missing = [file for identity, file in different.items() if identity not in known]
-        return NewFiles(missing, self.offered)
-
-    def note(self) -> dict:
-        """The note to store with the change that applies these files."""
-        return {"files": [{"stamp": file.stamp, "identity": file.identity} for file in self.files]}
+        """Those of these files that another ``table`` has not taken in."""
+        if not table.exists():
+            return self
+        applied = table.applied_files(_SCHEMA)
+        return NewFiles.of(self.offered, self.files.join(applied, "file_name", "left_anti"))
 
 
 def new_files(table: VersionedTable, offered: Paths) -> NewFiles:
     """The offered text files that ``table`` has not taken in."""
-    paths = _unread_paths(table, as_path_list(offered))
-    files = _identify(table.spark.read.text(paths)) if paths else []
-    return NewFiles(files, offered).missing_from(table)
-
-
-def _stamp() -> Column:
-    modified = F.unix_millis("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified).alias("stamp")
-
-
-def _unread_paths(table: VersionedTable, paths: list[str]) -> list[str]:
-    """Narrow ``paths`` to the files whose stamp is not on record, without opening any."""
-    if not paths or (len(paths) == 1 and not table.has_notes()):
-        return paths
-    files = table.spark.read.format("binaryFile").load(paths)
-    listing = files.select("_metadata.file_path", _stamp()).collect()
-    for path, n_offers in Counter(row.file_path for row in listing).items():
-        if n_offers > 1:
-            raise ValueError(f"{path} is offered through more than one path and would count twice")
-    known = _on_record(table, "stamp", [row.stamp for row in listing])
-    if not known:
-        return paths
-    return [literal_path(row.file_path) for row in listing if row.stamp not in known]
-
-
-def _identify(lines: DataFrame) -> list[DeliveredFile]:
-    """The content's part in an identity is a sum of line hashes, which a file's splits share."""
-    described = lines.select(
-        "_metadata.file_path",
-        _stamp(),
-        F.concat_ws(" ", "_metadata.file_name", "_metadata.file_size").alias("name"),
-        F.xxhash64("value").cast("decimal(20,0)").alias("line_hash"),
-    )
-    files = described.groupBy("file_path", "stamp", "name").agg(
-        F.concat_ws(" ", "name", F.sum("line_hash")).alias("identity")
+    applied = table.applied_files(_SCHEMA)
+    listing = table.spark.read.load(as_path_list(offered), "binaryFile").select(
+        "_metadata.file_path", "length", F.unix_millis("modificationTime")
     )
-    return [
-        DeliveredFile(literal_path(row.file_path), row.stamp, row.identity)
-        for row in sorted(files.collect())
-    ]
-
-
-def _on_record(table: VersionedTable, field: str, values: list[str]) -> set[str]:
-    """Those of ``values`` that are the stamp or the identity of a file in ``table``."""
-    if not values or not table.has_notes():
-        return set()
-    asked = table.spark.createDataFrame(pa.table({field: values}))
-    applied = table.notes(_NOTE_SCHEMA).select(F.inline("files"))
-    return {row[field] for row in applied.join(asked, field, "left_semi").collect()}
+    unstamped = listing.toDF(*_STAMP).join(applied, _STAMP, "left_anti")
+    unstamped = materialize(unstamped.groupBy(_STAMP).count(), "offered-files")
+    if twice := unstamped.where(F.col("count") > 1).first():
+        raise ValueError(f"{twice.file_name} is offered through more than one path")
+
+    # The content is summed up as a sum of line hashes, which the splits of a file can share.
+    content = F.sum(F.xxhash64("line").cast("decimal(20,0)")).cast("string").alias("content")
+    contents = NewFiles.of(offered, unstamped).read(read_lines).groupBy("file_name").agg(content)
+    on_record = applied.select("file_name", F.col("content").alias("recorded"))
+    compared = unstamped.join(contents, "file_name").join(on_record, "file_name", "left")
+    compared = materialize(compared, "compared-files")
+    if changed := compared.where(F.col("content") != F.col("recorded")).first():
+        raise ChangedFileError(f"{changed.file_name} has changed since it was taken in")
+    return NewFiles.of(offered, compared.where(F.isnull("recorded")).select(*_STAMP, "content"))

@@ -14,7 +14,7 @@ from stargauge.functions.numbers import is_finite, parse_decimal, parse_integer
 from stargauge.functions.strings import trim_blanks
 from stargauge.functions.times import parse_epoch_seconds
 from stargauge.operators.relational import compute_once
-from stargauge.sources.files import Paths, as_path_list, file_stream
+from stargauge.sources.files import Paths, file_stream, read_text
 
 OK = "ok"
 BLANK = "blank"
@@ -28,14 +28,27 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, folders or patterns as one table of ``(file_name, line)``."""
-    return _with_origin(spark.read.text(as_path_list(paths), lineSep="\n"))
+def _line_end(cr_ends_lines: bool) -> str | None:
+    """Unless it is told the line end, Spark takes LF, CRLF and a lone CR."""
+    return None if cr_ends_lines else "\n"
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Paths, cr_ends_lines: bool = False, only: Column | None = None
+) -> DataFrame:
+    """Read files, folders or patterns as one table of ``(file_name, line)``.
+
+    A line ends with LF or CRLF, and with ``cr_ends_lines`` also with a lone CR.
+    """
+    return _with_origin(read_text(spark, paths, only, lineSep=_line_end(cr_ends_lines)))
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int, cr_ends_lines: bool = False
+) -> DataFrame:
     """Follow the files that arrive in a folder as a stream of ``(file_name, line)``."""
-    return _with_origin(file_stream(spark, files_per_batch).text(folder, lineSep="\n"))
+    reader = file_stream(spark, files_per_batch)
+    return _with_origin(reader.text(folder, lineSep=_line_end(cr_ends_lines)))
 
 
 def _split_lines(lines: DataFrame, **numbers: Column) -> DataFrame:

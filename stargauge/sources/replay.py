@@ -43,10 +43,9 @@ def export_rating_lines(spark: SparkSession, data_dir: str) -> str:
 
 
 def export_review_files(spark: SparkSession, data_dir: str) -> str:
-    """Write each row of ``review_files`` as a CSV file of its own, with LF or CRLF line ends."""
+    """Write each row of ``review_files`` as a CSV file of its own."""
     texts = spread_if_small(read_table(spark, data_dir, "review_files"), rows_per_run=1)
-    contents = texts.select(F.regexp_replace("csv_text", "\r(?!\n)", "\n"))
-    return _export(contents, "review_files", "text", rows_per_file=1)
+    return _export(texts.select("csv_text"), "review_files", "text", rows_per_file=1)
 
 
 def export_stopwords(spark: SparkSession, data_dir: str) -> str:

@@ -6,77 +6,65 @@ from pyspark.sql import functions as F
 from stargauge.functions.strings import empty_to_null
 from stargauge.operators.relational import compute_once, drop_blank_values
 from stargauge.operators.sizing import estimated_bytes
-from stargauge.sources.files import Paths, as_path_list, file_stream
+from stargauge.sources.files import Paths, file_stream, read_text
 from stargauge.sources.sinks import write_delimited
-from stargauge.sources.split_csv import csv_records
+from stargauge.sources.split_csv import records_of_files, records_of_lines
 from stargauge.sources.warehouse import SCHEMAS
 
 REVIEW_COLUMNS = ("id", "review", "aspect", "category", "sentiment")
 FIELD_SEPARATOR = ";"
 
-MIN_SPLIT_FILE_BYTES = 512 * 1024 * 1024
-# Sharing a file among tasks takes about this many times the work of reading it in one.
-_SPLIT_COST = 10
+# A task holds a file of up to this size in memory.
+MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _RECORD_OPTIONS = {"sep": FIELD_SEPARATOR, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# Unless it is told the line end, Spark takes a file's first line break for it, even one within
-# quotes. With LF named, the CR of a CRLF stays behind at the end of the record's last field.
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "multiLine": True, "lineSep": "\n"}
-
 # What stands in the cleaned table for the characters that would break an unquoted row.
 _ESCAPES = {";": "%3B", "\n": "%0A", "\r": "%0D"}
 _ESCAPE_LOOKALIKE = "%(?=3B|0A|0D|25)"
 
 
-def _tidy_field(name: str) -> Column:
-    field = F.col(name)
-    with_lf = empty_to_null(F.regexp_replace(F.rtrim(field, F.lit("\r")), "\r\n?", "\n"))
-    return F.when(field.contains("\r"), with_lf).otherwise(field).alias(name)
-
-
-def _tidy_records(records: DataFrame, file_name: str = "_metadata.file_path") -> DataFrame:
-    tidy = records.select(F.col(file_name).alias("file_name"), *map(_tidy_field, REVIEW_COLUMNS))
-    return tidy.dropna(how="all", subset=list(REVIEW_COLUMNS))
-
+def _parse_records(records: DataFrame) -> DataFrame:
+    row = F.from_csv("record", SCHEMAS["reviews"], _RECORD_OPTIONS)
+    parsed = compute_once(drop_blank_values(records, "record"), row=row)
+    return parsed.select("file_name", "row.*").dropna(how="all", subset=list(REVIEW_COLUMNS))
 
-def largest_whole_file(total_bytes: int, cores: int) -> int:
-    """The size above which a file would hold up the others for longer than splitting takes."""
-    return max(MIN_SPLIT_FILE_BYTES, _SPLIT_COST * total_bytes // cores)
 
-
-def read_review_csv(spark: SparkSession, paths: Paths, split_above: int | None = None) -> DataFrame:
+def read_review_csv(
+    spark: SparkSession,
+    paths: Paths,
+    split_above: int = MAX_WHOLE_FILE_BYTES,
+    only: Column | None = None,
+) -> DataFrame:
     """Read every record of ``;``-separated files, headers included, with its ``file_name``.
 
-    Records end with LF or CRLF. A quoted field may hold separators, doubled quotes and line
-    breaks, which are read as LF. Empty and missing fields are null and further ones are
-    ignored. A file is read by one task, unless it has more than ``split_above`` bytes, by
-    default the ``largest_whole_file``. Then it is shared among many, at the price of a shuffle.
+    Records end with LF, CRLF or a lone CR. A quoted field may hold separators, doubled quotes and
+    line breaks, which are read as LF. Empty and missing fields are null and further ones are
+    ignored. A file of more than ``split_above`` bytes is shared among many tasks, at the price of
+    a shuffle; that changes no record.
     """
-    paths = as_path_list(paths)
-    files = spark.read.schema(SCHEMAS["reviews"]).options(**_FILE_OPTIONS).csv(paths)
-    total_bytes = estimated_bytes(files)
-    if split_above is None:
-        split_above = largest_whole_file(total_bytes, spark.sparkContext.defaultParallelism)
-    if total_bytes <= split_above:
-        return _tidy_records(files)
-
+    files = read_text(spark, paths, only, wholetext=True)
+    if estimated_bytes(files) <= split_above:
+        return _parse_records(records_of_files(files, FIELD_SEPARATOR))
     is_large = F.col("_metadata.file_size") > split_above
-    records = csv_records(spark.read.text(paths).where(is_large), FIELD_SEPARATOR)
-    parsed = compute_once(records, row=F.from_csv("record", SCHEMAS["reviews"], _RECORD_OPTIONS))
-    from_large_files = _tidy_records(parsed.select("file_name", "row.*"), "file_name")
-    return _tidy_records(files.where(~is_large)).unionByName(from_large_files)
+    of_small = records_of_files(files.where(~is_large), FIELD_SEPARATOR)
+    of_large = records_of_lines(read_text(spark, paths, only).where(is_large), FIELD_SEPARATOR)
+    return _parse_records(of_small.unionByName(of_large))
 
 
 def stream_review_csv(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Follow the files that arrive in a folder, reading each of them in one task."""
-    reader = file_stream(spark, files_per_batch).schema(SCHEMAS["reviews"])
-    return _tidy_records(reader.options(**_FILE_OPTIONS).csv(folder))
+    """Follow the files that arrive in a folder, reading each of them whole in one task."""
+    files = file_stream(spark, files_per_batch).text(folder, wholetext=True)
+    return _parse_records(records_of_files(files, FIELD_SEPARATOR))
 
 
-def read_stopwords(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read one ``stopword`` per non-empty line, neither trimmed nor lower-cased."""
-    return drop_blank_values(spark.read.text(as_path_list(paths)).toDF("stopword"), "stopword")
+def read_stopwords(spark: SparkSession, paths: Paths, first_column: bool = False) -> DataFrame:
+    """Read one ``stopword`` per non-empty line, neither trimmed nor lower-cased.
+
+    With ``first_column``, a tab ends the entry, and the rest of its line is ignored.
+    """
+    entry = F.substring_index("value", "\t", 1) if first_column else F.col("value")
+    return drop_blank_values(read_text(spark, paths).select(entry.alias("stopword")), "stopword")
 
 
 def _escape(name: str) -> Column:
@@ -104,7 +92,7 @@ def write_cleaned(cleaned: DataFrame, path: str) -> None:
 
 def read_cleaned(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read the rows that ``write_cleaned`` wrote."""
-    lines = spark.read.text(as_path_list(paths))
+    lines = read_text(spark, paths)
     fields = {name: F.get("fields", position) for position, name in enumerate(REVIEW_COLUMNS)}
     return compute_once(lines, fields=F.split("value", FIELD_SEPARATOR)).select(
         *(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.formats import delimited
-from stargauge.operators.relational import union_labelled
+from stargauge.operators.relational import union_all, union_labelled
 from stargauge.session import run_together
 from stargauge.sources.files import Paths, as_path_list
 from stargauge.sources.filesystem import Location
@@ -31,11 +31,18 @@ def read_outputs(spark: SparkSession, folder: str, *names: str) -> DataFrame:
 
 
 def input_signature(spark: SparkSession, *inputs: Paths, **options: object) -> str:
-    """Text that changes with the options, or when an input file comes, goes or is rewritten."""
-    paths = [path for given in inputs for path in as_path_list(given)]
-    stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
-    listing = spark.read.format("binaryFile").load(paths).agg(F.sum(stamp)).first()[0]
-    return f"files={listing} options={sorted(options.items())}"
+    """Text that changes with the options, or when a file of an input comes, goes or is rewritten.
+
+    The inputs are told apart by their order, so exchanging two of them changes the text as well.
+    """
+
+    def stamps(role: int, paths: Paths) -> DataFrame:
+        stamp = F.xxhash64(F.lit(role), "path", "length", "modificationTime")
+        files = spark.read.format("binaryFile").load(as_path_list(paths))
+        return files.select(stamp.cast("decimal(20,0)").alias("stamp"))
+
+    listing = union_all(stamps(role, paths) for role, paths in enumerate(inputs))
+    return f"files={listing.agg(F.sum('stamp')).first()[0]} options={sorted(options.items())}"
 
 
 class OutputFolder:

@@ -1,9 +1,12 @@
-"""Finding the records of a large CSV file, whose quoted fields span lines, with many tasks.
+"""Finding the records of CSV files whose quoted fields span lines, from whole files or in splits.
 
-Spark reads such a file in one task, because a task that starts in its middle cannot know
-whether it is inside quotes. What a line *does* to that state needs no context, though: it
-keeps it, flips it, or sets it whatever it was. A whole split of lines does one of the same
-things. So the splits are summed up on their own, chained, and then cut into records.
+A record ends at an LF, CRLF or lone CR outside quotes, and any of them inside becomes LF. Both
+ways use the same patterns for a field, so a file has the same records whichever reads it.
+
+A task that starts in the middle of a file cannot know whether it is inside quotes. What a line
+*does* to that state needs no context, though: it keeps it, flips it, or sets it whatever it was.
+A whole split of lines does one of the same things. So the splits are summed up on their own,
+chained, and then cut into records.
 """
 
 import re
@@ -14,13 +17,30 @@ from pyspark.sql import functions as F
 from stargauge.scratch import materialize
 
 _SPLIT = ("file_name", "split")
+_UNCLOSED = '"(?:[^"]++|"")*+'
 
 
-def csv_records(text: DataFrame, separator: str) -> DataFrame:
-    """Join the lines that ``spark.read.text`` gives into ``(file_name, record)``.
+def _field(separator: str) -> str:
+    """The pattern of a complete field. Only a quote at its start has a meaning."""
+    return rf'(?:{_UNCLOSED}"|(?!"))[^{re.escape(separator)}\n]*+'
 
-    Every line break within a record becomes LF. The fields are left for ``from_csv``.
-    """
+
+def _leading_fields(separator: str) -> str:
+    return f"(?:{_field(separator)}{re.escape(separator)})*+"
+
+
+def records_of_files(files: DataFrame, separator: str) -> DataFrame:
+    """Cut files, read or streamed with ``wholetext``, into ``(file_name, record)``."""
+    with_lf = F.replace(F.replace("value", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    # A reader of lines, too, sees neither a byte order mark nor the last line end.
+    text = F.regexp_extract(with_lf, r"(?s)\A\uFEFF?+(.*(?=\n\z)|.*)", 1)
+    record = rf"({_leading_fields(separator)}(?:{_field(separator)}|{_UNCLOSED}))(?:\n|\z)"
+    records = F.explode_outer(F.regexp_extract_all(text, F.lit(record), 1))
+    return files.select("_metadata.file_path", records).toDF("file_name", "record")
+
+
+def records_of_lines(text: DataFrame, separator: str) -> DataFrame:
+    """Join the lines that ``spark.read.text`` gives into ``(file_name, record)``."""
     lines = materialize(_with_quote_effects(text, separator), "csv-lines")
     in_order = Window.partitionBy(*_SPLIT).orderBy("position")
     placed = _with_quote_state(
@@ -44,10 +64,7 @@ def _with_quote_effects(text: DataFrame, separator: str) -> DataFrame:
 
     The line ``resets`` the state if it ends the same way when it starts inside.
     """
-    mark = re.escape(separator)
-    unclosed = '"(?:[^"]++|"")*+'
-    field = f'(?:{unclosed}"|(?!"))[^{mark}]*+'
-    pattern = rf"\A(?:{field}{mark})*+{unclosed}\z"
+    pattern = rf"\A{_leading_fields(separator)}{_UNCLOSED}\z"
     from_outside = F.col("value").rlike(pattern)
     from_inside = F.concat(F.lit('"'), "value").rlike(pattern)
     return text.select(

@@ -3,147 +3,204 @@
 Every change writes a new folder under ``data`` and then adds one numbered file under
 ``versions`` that lists the folders of the table. Until that file exists, readers see the
 earlier table. One writer at a time is supported.
+
+A table that is kept by key is divided into buckets by a hash of its first key column, as many
+as its size calls for. A change reads and rewrites only the buckets that its keys fall in.
 """
 
+import dataclasses
 import json
+import math
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.operators.aggregates import greatest_row
 from stargauge.operators.joins import filter_by_keys, keep_matching
-from stargauge.operators.relational import union_all
+from stargauge.operators.sizing import estimated_bytes
 from stargauge.sources.filesystem import Location
 
 # Rows passed to ``upsert`` may have this boolean column; true removes the row's key.
 DELETED = "_deleted"
 MAX_CHANGE_FOLDERS = 16
+BUCKET_BYTES = 1 << 30
+_BUCKET = "_bucket"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Version:
-    number: int
-    schema: dict
-    base: list[str]
-    changes: list[str]
-    keys: list[str]
-    note: dict
-    has_notes: bool
+    number: int = 0
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    n_buckets: int = 1
+    base: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    ledger: Sequence[str] = ()
+    note: dict | None = None
+
+    def but(self, **fields: object) -> "_Version":
+        return dataclasses.replace(self, **fields)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets))
+
+    def only(self, buckets: Container[int]) -> "_Version":
+        return self.but(
+            base=[folder for folder in self.base if _bucket_of(folder) in buckets],
+            changes=[folder for folder in self.changes if _bucket_of(folder) in buckets],
+        )
 
 
 class VersionedTable:
     """A stored table, as it was when opened plus the changes made through this object.
 
-    Each change can carry a ``note``, such as the files or the stream batch it came from. It
-    is stored in the same atomic step, which lets a job tell after a restart what it has done.
+    A change can carry a ``note``, such as the stream batch it came from, and a table of the
+    ``files`` that it applies. Both are stored in the same atomic step, which lets a job tell
+    after a restart what it has done.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)
         numbers = [int(name) for name in (self._root / "versions").names() if name.isdigit()]
-        self._head = self._load(max(numbers)) if numbers else None
+        self._head = self._load(max(numbers)) if numbers else _Version()
 
     def exists(self) -> bool:
-        return self._head is not None
+        return self._head.number > 0
 
     def last_note(self) -> dict:
         """The note of the latest change; empty if there is none."""
-        return self._head.note if self._head else {}
+        return self._head.note or {}
 
-    def has_notes(self) -> bool:
-        """Whether any change so far has carried a note."""
-        return self._head is not None and self._head.has_notes
-
-    def notes(self, schema: str) -> DataFrame:
-        """The notes of all changes, as a table with the fields that the DDL ``schema`` names."""
-        versions = StructType().add("note", StructType.fromDDL(schema))
-        return self.spark.read.schema(versions).json(str(self._root / "versions")).select("note.*")
+    def applied_files(self, schema: str) -> DataFrame:
+        """The ``files`` of all changes so far, which have the DDL ``schema``."""
+        return self._scan(schema, self._head.ledger)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the keys in ``matching``.
 
-        ``matching`` has some or all of the table's key columns, and each value of them once.
+        ``matching`` has the first key column and any of the others, and each value of them once.
         """
         head = self._head
-        if head is None:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self._root}")
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else keep_matching(rows, matching)
-
-        schema = StructType.fromJson(head.schema)
-        base = narrow(self._scan(schema, *head.base))
-        if not head.changes:
-            return base
-        flagged = StructType.fromJson(head.schema).add(DELETED, "boolean")
-        numbered = (
-            self._scan(flagged, folder).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(head.changes)
-        )
-        changes = narrow(union_all(numbered))
-        unchanged = filter_by_keys(base, changes, head.keys, "left_anti")
-        if len(head.changes) > 1:
-            values = [name for name in flagged.names if name not in head.keys]
-            changes = greatest_row(changes, head.keys, ["_order", *values])
-        return unchanged.unionByName(_live(changes).select(*schema.names))
+        if matching is not None and head.n_buckets > 1:
+            touched = matching.select(head.bucket()).distinct().collect()
+            head = head.only({bucket for (bucket,) in touched})
+        return self._rows(head, matching)
 
     def read_if_exists(self, matching: DataFrame | None = None) -> DataFrame | None:
         """As ``read``, but ``None`` before the first change."""
         return self.read(matching) if self.exists() else None
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Make ``rows`` the whole table. They may be derived from its current rows."""
-        self._commit(rows.schema, base=[self._write(rows)], note=note)
+    def replace(self, rows: DataFrame, note: dict | None = None, keys: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. They may be derived from its current rows.
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
+        Name the ``keys`` of a table that is going to be changed by ``upsert``.
+        """
+        self._commit(self._with_only(rows, keys), note)
+
+    def append(self, rows: DataFrame, files: DataFrame | None = None) -> None:
         """Add ``rows`` without looking at the earlier ones."""
-        if self._head and self._head.changes:
+        if self._head.keys:
             raise ValueError(f"{self._root} is kept by key; use upsert")
-        earlier = self._head.base if self._head else []
-        self._commit(rows.schema, base=[*earlier, self._write(rows)], note=note)
+        base = [*self._head.base, *self._write(rows)]
+        self._commit(self._head.but(schema=rows.schema.jsonValue(), base=base), files=files)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], note: dict | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        note: dict | None = None,
+        files: DataFrame | None = None,
+    ) -> None:
         """Insert, replace or remove one row per key; null keys match each other.
 
-        Only ``rows`` is written, and ``read`` lays it over the earlier rows. After
-        ``MAX_CHANGE_FOLDERS`` such changes the table is rewritten as a whole.
+        Only ``rows`` is written, and ``read`` lays it over the earlier rows. A bucket is
+        rewritten once it has had more than ``MAX_CHANGE_FOLDERS`` such changes.
         """
-        head = self._head
-        if head is None:
-            self.replace(_live(rows), note)
-        elif len(head.changes) >= MAX_CHANGE_FOLDERS:
-            unchanged = filter_by_keys(self.read(), rows, keys, "left_anti")
-            self.replace(unchanged.unionByName(_live(rows)), note)
-        else:
-            changes = [*head.changes, self._write(rows)]
-            self._commit(StructType.fromJson(head.schema), head.base, changes, keys, note)
+        if not self.exists():
+            self._commit(self._with_only(_live(rows), keys), note, files)
+            return
+        if self._head.keys and list(self._head.keys) != list(keys):
+            raise ValueError(f"{self._root} is kept by {self._head.keys}, not by {keys}")
+        draft = self._head.but(keys=keys)
+        draft = draft.but(changes=[*draft.changes, *self._write(rows, draft)])
+        n_changes = Counter(map(_bucket_of, draft.changes))
+        if crowded := {bucket for bucket, n in n_changes.items() if n > MAX_CHANGE_FOLDERS}:
+            folded = self._write(self._rows(draft.only(crowded)), draft)
+            others = draft.only(set(range(draft.n_buckets)) - crowded)
+            draft = self._in_enough_buckets(others.but(base=[*others.base, *folded]))
+        self._commit(draft, note, files)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder. The last note stays the last, so a stream can go on."""
-        self.replace(self.read(), self.last_note())
+        """Rewrite the table and its record of files. The last note stays, so a stream can go on."""
+        draft = self._with_only(self.read(), self._head.keys)
+        files = self.spark.read.parquet(*self._paths(draft.ledger)) if draft.ledger else None
+        self._commit(draft.but(ledger=()), self.last_note(), files)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current table does not need, for a retention job to remove."""
-        used = {*self._head.base, *self._head.changes} if self._head else set()
+        used = {*self._head.base, *self._head.changes, *self._head.ledger}
+        divided = {folder.partition("/")[0] for folder in used} - used
         data = self._root / "data"
-        return [str(data / name) for name in data.names() if name not in used]
+        whole = [name for name in data.names() if name not in divided]
+        parts = [part for name in sorted(divided) for part in self._buckets_in(name)]
+        return self._paths([folder for folder in whole + parts if folder not in used])
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        paths = (str(self._root / "data" / folder) for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _rows(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else keep_matching(rows, matching)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._next_number():08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(str(self._root / "data" / folder))
-        return folder
+        schema = StructType.fromJson(version.schema)
+        base = narrow(self._scan(schema, version.base))
+        if not version.changes:
+            return base
+        flagged = StructType.fromJson(version.schema).add(DELETED, "boolean")
+        number = F.regexp_extract("_metadata.file_path", r".*/(\d{8})-", 1)
+        changes = narrow(self._scan(flagged, version.changes).withColumn("_order", number))
+        unchanged = filter_by_keys(base, changes, version.keys, "left_anti")
+        if len(version.changes) > len(set(map(_bucket_of, version.changes))):
+            values = [name for name in flagged.names if name not in version.keys]
+            changes = greatest_row(changes, version.keys, ["_order", *values])
+        return unchanged.unionByName(_live(changes).select(*schema.names))
 
-    def _next_number(self) -> int:
-        return self._head.number + 1 if self._head else 1
+    def _with_only(self, rows: DataFrame, keys: Sequence[str]) -> _Version:
+        schema, base = rows.schema.jsonValue(), self._write(rows)
+        draft = self._head.but(schema=schema, keys=keys, n_buckets=1, base=base, changes=())
+        return self._in_enough_buckets(draft) if keys else draft
+
+    def _in_enough_buckets(self, draft: _Version) -> _Version:
+        """Divide the table anew if it has grown to twice what its buckets should hold."""
+        size = estimated_bytes(self._scan(StructType.fromJson(draft.schema), draft.base))
+        if size <= 2 * BUCKET_BYTES * draft.n_buckets:
+            return draft
+        finer = draft.but(n_buckets=math.ceil(size / BUCKET_BYTES))
+        return finer.but(base=self._write(self._rows(draft), finer), changes=())
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [str(self._root / "data" / folder) for folder in folders]
+
+    def _scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._paths(folders))
+
+    def _write(self, rows: DataFrame, layout: _Version = _Version()) -> list[str]:
+        folder = f"{self._head.number + 1:08d}-{uuid.uuid4().hex}"
+        [path] = self._paths([folder])
+        if layout.n_buckets == 1:
+            rows.write.parquet(path)
+            return [folder]
+        bucketed = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(path)
+        return self._buckets_in(folder)
+
+    def _buckets_in(self, folder: str) -> list[str]:
+        names = (self._root / "data" / folder).names()
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_BUCKET}=")]
 
     def _version_file(self, number: int) -> Location:
         return self._root / "versions" / f"{number:08d}"
@@ -152,26 +209,18 @@ class VersionedTable:
         return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _commit(
-        self,
-        schema: StructType,
-        base: Sequence[str],
-        changes: Sequence[str] = (),
-        keys: Sequence[str] = (),
-        note: dict | None = None,
+        self, draft: _Version, note: dict | None = None, files: DataFrame | None = None
     ) -> None:
-        version = _Version(
-            number=self._next_number(),
-            schema=schema.jsonValue(),
-            base=list(base),
-            changes=list(changes),
-            keys=list(keys),
-            note=note or {},
-            has_notes=bool(note) or self.has_notes(),
-        )
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        ledger = draft.ledger if files is None else [*draft.ledger, *self._write(files)]
+        version = draft.but(number=self._head.number + 1, note=note, ledger=ledger)
+        self._version_file(version.number).create_text(json.dumps(dataclasses.asdict(version)))
         self._head = version
 
 
+def _bucket_of(folder: str) -> int:
+    return int(folder.partition("=")[2] or 0)
+
+
 def _live(rows: DataFrame) -> DataFrame:
     if DELETED not in rows.columns:
         return rows

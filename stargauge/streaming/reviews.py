@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by, greatest_row
 from stargauge.operators.relational import require_not_null
-from stargauge.operators.tokens import term_frequency
-from stargauge.plans.reviews.cleaning import CLEANED_KEYS, tokenize_reviews
+from stargauge.plans.reviews.cleaning import CLEANED_KEYS, review_words
 from stargauge.plans.reviews.labels import aspect_sentiment_counts
 from stargauge.plans.reviews.words import TOP_WORDS, most_frequent
 from stargauge.sources.versioned import VersionedTable
@@ -28,8 +27,9 @@ def keep_top_words_by_category(
         both = top.read().unionByName(entrants).repartition("category")
         return leaders(greatest_row(both, ["category", "word"], ["freq"]))
 
-    tokenized = require_not_null(tokenize_reviews(reviews, stopwords), "category")
-    job.start(term_frequency(tokenized, "category"), [TableUpdate(RESULT, revised_top)], leaders)
+    words = require_not_null(review_words(reviews, stopwords), "category")
+    frequencies = count_by(words, "category", "word", name="freq")
+    job.start(frequencies, [TableUpdate(RESULT, revised_top)], leaders)
 
 
 def keep_aspect_sentiment_counts(job: StreamJob, reviews: DataFrame, stopwords: DataFrame) -> None:
@@ -51,8 +51,7 @@ def keep_aspect_sentiment_counts(job: StreamJob, reviews: DataFrame, stopwords:
     # The current time is fixed for a batch, also when the batch is repeated. Unlike
     # dropDuplicates, an aggregate folds the copies of a hot row before they are shuffled.
     seen = (
-        require_not_null(tokenize_reviews(reviews, stopwords), "aspect", "sentiment")
-        .where(F.size("tokens") > 0)
+        require_not_null(review_words(reviews, stopwords), "aspect", "sentiment")
         .withColumn("batch", F.current_timestamp())
         .groupBy(*CLEANED_KEYS)
         .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stargauge.queries.catalog import all_queries
 from stargauge.session import build_session
 from stargauge.sources.warehouse import SCHEMAS
 from tests.odd_rows import ODD_ROWS
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,3 +46,13 @@ def messy_dir(spark, data_root, tmp_path_factory) -> str:
         for name in SCHEMAS
     }
     return write_tables(tmp_path_factory.mktemp("messy"), tables)
+
+
+@pytest.fixture
+def query(spark, tmp_path_factory):
+    """Runs a ready-made query over a new data folder that holds the given rows."""
+
+    def run(name, **tables):
+        return all_queries()[name].run(spark, write_tables(tmp_path_factory.mktemp(name), tables))
+
+    return run

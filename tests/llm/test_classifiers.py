@@ -63,6 +63,8 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     labels += [(n, 0) for n in range(10, 30)]
     sample = labelled_sample(docs, frame(spark, labels, LABELS), max_rows=10)
     assert_rows(sample.drop("doc_id"), [(1, 2, "b"), (1, 2, "")] + [(0, 20, "a")] * 5)
+    small = labelled_sample(docs, frame(spark, labels, LABELS), max_rows=10, max_bytes=6)
+    assert_rows(small.drop("doc_id"), [(1, 2, "b"), (1, 2, "")] + [(0, 20, "a")] * 3)
 
 
 @pytest.mark.parametrize(("train", "score"), MODELS)

@@ -19,7 +19,7 @@ from stargauge.llm.tokenizing import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
-BITS = [*" \n\t\r\x1c\x85  　'sa1.<é字😀", "  ", "'ll", " the", "<|endoftext|>"]
+BITS = [*" \n\t\r\x1c\x85  　'sa1.,<é字😀", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

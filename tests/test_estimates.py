@@ -1,10 +1,12 @@
 """The approximate queries against exact figures."""
 
 import math
+import shutil
 from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
+from stargauge.operators.sampling import sample_stored_rows
 from stargauge.plans.ratings.genres import genre_reach, rater_sketches
 from stargauge.plans.reviews.words import frequent_words
 from stargauge.queries import genres, review_words
@@ -69,6 +71,19 @@ def test_identical_rows_are_sampled_one_by_one(spark, tmp_path):
     assert 850 < n_sampled < 1150
 
 
+def test_the_folders_of_a_partitioned_table_are_sampled_independently(spark, tmp_path):
+    rows = spark.range(6000, numPartitions=1).selectExpr("id % 60 AS place", "id div 60 AS day")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "table"))
+    shutil.copytree(tmp_path / "table", tmp_path / "moved")
+    sample, moved = (
+        sample_stored_rows(spark.read.parquet(str(tmp_path / name)), 0.1, seed=0)
+        for name in ("table", "moved")
+    )
+    assert sample.select("place").distinct().count() >= 58
+    assert abs(sample.count() - 600) <= 1.5 * math.sqrt(6000)
+    assert_rows(moved, rows_of(sample))
+
+
 def test_frequent_words_respect_both_thresholds(spark, messy_dir):
     sql = f"""WITH {REVIEWS}
     SELECT category, word, count(*), (sum(count(*)) OVER (PARTITION BY category))::BIGINT

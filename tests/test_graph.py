@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from stargauge import scratch
 from stargauge.operators import graph
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 
@@ -23,13 +24,13 @@ def adjacency(edges):
 @pytest.fixture
 def stored_steps(monkeypatch):
     """The labels of the tables that the graph operators store."""
-    labels, store = [], graph.materialize
+    labels, new_path = [], scratch.scratch_path
 
-    def record(rows, label):
+    def record(spark, label):
         labels.append(label)
-        return store(rows, label)
+        return new_path(spark, label)
 
-    monkeypatch.setattr(graph, "materialize", record)
+    monkeypatch.setattr(scratch, "scratch_path", record)
     return labels
 
 
@@ -65,6 +66,31 @@ def test_core_of_a_random_graph(spark):
     )
 
 
+def test_peeling_a_few_nodes_of_a_large_graph_shuffles_no_edge(spark, monkeypatch, capsys):
+    ring = spark.range(50_000).selectExpr("id AS a", "(id + 1) % 50000 AS b")
+    edges = scratch.materialize(ring.union(frame(spark, [(0, -1), (-1, -2)], EDGES)), "edges")
+    lookup = graph.lookup
+
+    def explained(*arguments):
+        joined = lookup(*arguments)
+        joined.explain()
+        return joined
+
+    monkeypatch.setattr(graph, "lookup", explained)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert graph.k_core(edges, 2).count() == 50_000
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastHashJoin") == 2
+    assert "hashpartitioning" not in plans
+
+
+def test_edges_are_stored_anew_after_a_large_peel(spark, stored_steps):
+    leaves = [(3, leaf) for leaf in range(10, 60)]
+    core = graph.k_core(frame(spark, [*combinations(range(3), 2), (0, 3), *leaves], EDGES), 2)
+    assert_rows(core, [(node, 2) for node in range(3)])
+    assert stored_steps.count("edges") == 1
+
+
 def test_page_rank_around_a_hub_without_broadcasts(spark):
     edges = [*((0, leaf) for leaf in range(1, 3000)), *pairwise(range(1, 40))]
     neighbours = adjacency(edges)

@@ -7,7 +7,6 @@ from stargauge.operators.joins import (
     filter_by_keys,
     keep_matching,
     lookup,
-    might_match,
 )
 from tests.support import NO_BROADCAST, assert_rows, frame, rows_of, settings
 
@@ -74,13 +73,13 @@ def test_null_keys_match_each_other_when_filtering(spark):
     assert_rows(filter_by_keys(rows, others, ["x", "y"], "left_anti"), [("a", ""), (None, None)])
 
 
-def test_the_key_filter_keeps_all_wanted_rows_and_few_others(spark):
-    passed = might_match(spark.range(200_000), spark.range(0, 200_000, 10))
-    assert passed.where("id % 10 = 0").count() == 20_000
-    assert passed.count() < 20_100
+def test_a_key_is_salted_for_the_rows_that_a_self_join_would_make(spark):
+    rows = spark.range(N_FACTS).select(F.greatest("id", F.lit(600)).alias("key"))
+    assert KeySkew(rows, ["key"], fraction=1.0).hot_keys is None
+    assert_rows(KeySkew(rows, ["key"], fraction=1.0, power=2).hot_keys, [(600, 15)])
 
 
-@pytest.mark.parametrize("options", [{}, NO_BROADCAST], ids=["broadcast", "filtered"])
+@pytest.mark.parametrize("options", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
 def test_matching_rows_are_exact_also_with_null_keys(spark, options):
     # The first two hash alike, because a hash skips nulls.
     keys = [("a", None), (None, "a"), (None, None), ("a", ""), ("b", "c")]

@@ -3,9 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import UTC
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from stargauge.jobs import training
@@ -16,6 +19,7 @@ from stargauge.learning.related_words import related_words
 from stargauge.learning.review_models import SentimentModel
 from stargauge.learning.segments import segment_raters
 from stargauge.learning.topics import discover_topics
+from stargauge.queries import models
 from stargauge.queries.sql_views import HISTORY, REVIEWS
 from stargauge.sources.warehouse import read_table, read_tables
 from tests.support import assert_rows, frame, moment, rows_of, run_sql
@@ -101,6 +105,34 @@ def test_recommender_offers_what_little_is_left(spark):
     )
 
 
+def test_evidence_beyond_the_tenth_neighbour_still_beats_popularity(spark):
+    series = [f"part{number:02d}" for number in range(15)]
+    rated = [(f"fan{n}", movie) for n in range(5) for movie in series]
+    rated += [("newcomer", movie) for movie in series[:-1]] + [(str(n), "hit") for n in range(50)]
+    seen = frame(spark, rated, "user_id string, movie_id string")
+    best = Recommender.fit(seen).recommend(seen, k=1).where("user_id = 'newcomer'")
+    assert_rows(best.select("movie_id"), [("part14",)])
+
+
+@pytest.mark.parametrize("name", ["predict_ratings", "recommend_movies"])
+def test_held_out_ratings_do_not_influence_a_model(query, data_root, name):
+    ratings, movies = (
+        rows_of(pq.read_table(data_root / "sf0.001" / f"{table}.parquet"))
+        for table in ("ratings", "movies")
+    )
+
+    def is_later(row):
+        return row[2] is not None and row[3] and row[3].replace(tzinfo=UTC) >= HELD_OUT_FROM
+
+    changed = [(*row[:2], 5.5 - row[2], row[3]) for row in ratings if is_later(row)] * 2
+    assert changed
+    if name == "recommend_movies":
+        changed = [(user, "7", rating, time) for user, _, rating, time in changed]
+    changed += [row for row in ratings if not is_later(row)]
+    original = rows_of(query(name, ratings=ratings, movies=movies).drop("actual"))
+    assert_rows(query(name, ratings=changed, movies=movies).drop("actual"), original)
+
+
 def test_segments_are_tight_and_settled(spark, sample_dir, tmp_path):
     sql = f"""WITH {HISTORY} SELECT user_id, count(DISTINCT movie_id) AS n, list(genre)
     FROM scores JOIN movie_genres USING (movie_id) GROUP BY 1 HAVING n >= 5 ORDER BY 1"""
@@ -122,13 +154,16 @@ def test_segments_are_tight_and_settled(spark, sample_dir, tmp_path):
         assert share == pytest.approx(centres[segment, genres.index(genre)])
 
 
-def test_segments_of_fewer_users_than_segments_and_more_genres_than_dimensions(spark):
-    movies = [(genre, None, genre) for genre in "ABC"]
-    ratings = [(user, movie, 3.0, None) for user, movie in ("xA", "yA", "zB", "zC")]
+@pytest.mark.parametrize(("n_tastes", "n_users"), [(1, 1), (2, 3), (7, 21), (8, 160)])
+def test_segments_separate_planted_tastes_among_many_genres(spark, n_tastes, n_users):
+    movies = [(f"{taste}-{n}", None, f"G{taste}-{n}") for taste in range(8) for n in range(80)]
+    movies += [(f"unrated{n}", None, f"A{n % 600}") for n in range(1200)]
+    users = [(str(user), user % n_tastes) for user in range(n_users)]
+    ratings = [(user, f"{taste}-{n}", 3.0, None) for user, taste in users for n in range(80)]
     tables = frame(spark, ratings, "ratings"), frame(spark, movies, "movies")
-    members = segment_raters(*tables, min_movies=1, max_dimensions=2).members
-    segment = {user: number for user, _, number in rows_of(members)}
-    assert segment["x"] == segment["y"] != segment["z"]
+    segment = {user: number for user, _, number in rows_of(segment_raters(*tables).members)}
+    assert len({(taste, segment[user]) for user, taste in users}) == n_tastes
+    assert len(set(segment.values())) == n_tastes
 
 
 def test_sentiment_model_is_right_on_both_sentiments(spark, sample_dir, tmp_path):
@@ -191,6 +226,43 @@ def test_topics_recover_planted_themes(spark):
     assert sorted(map(sorted, words.values())) == themes
 
 
+def test_topics_drop_no_word_and_no_review_when_words_outnumber_the_slots(spark):
+    words = [f"word{number}" for number in range(40)]
+    reviews = texts(spark, [[word] for word in words] * 5)
+    topics = rows_of(discover_topics(reviews, n_topics=2, n_words=50, n_slots=8, iterations=2))
+    assert sorted(row[3] for row in topics) == sorted(words * 2)
+    assert sum(row[4] for row in topics) == pytest.approx(2)
+    assert sum(n_reviews for _, n_reviews, rank, *_ in topics if rank == 1) == 200
+
+
+def test_topics_of_the_stored_reviews_gather_words_that_occur_together(spark, sample_dir):
+    sql = f"WITH {REVIEWS} SELECT word, list(DISTINCT id) FROM tokens GROUP BY 1"
+    ids = {word: set(found) for word, found in rows_of(run_sql(sample_dir, sql))}
+    n_reviews, topics = len(set().union(*ids.values())), defaultdict(list)
+    for topic, _, _, word, _ in rows_of(models.discover_review_topics(spark, sample_dir)):
+        topics[topic].append(word)
+
+    def mean_lift(words):
+        pairs = combinations((ids[word] for word in words), 2)
+        return fmean(len(a & b) * n_reviews / len(a) / len(b) for a, b in pairs)
+
+    leading = set().union(*topics.values())
+    assert len(topics) == 12 and len(leading) >= 50
+    assert fmean(map(mean_lift, topics.values())) > 1.3 * mean_lift(leading)
+
+
+def test_related_words_of_the_stored_reviews_include_their_other_spellings(spark, sample_dir):
+    related = rows_of(models.learn_related_words(spark, sample_dir))
+    top, with_variant = {row[0] for row in related}, {row[0] for row in related if row[4]}
+    sql = f"""WITH {REVIEWS},
+    uses AS (SELECT word, strip_accents(replace(word, 'đ', 'd')) AS bare, count(DISTINCT id) AS n
+             FROM tokens GROUP BY 1)
+    SELECT a.word FROM uses a JOIN uses b USING (bare) WHERE a.word <> b.word AND b.n >= 10"""
+    learnable = top & {word for (word,) in rows_of(run_sql(sample_dir, sql))}
+    assert len(top) == 100 and len(learnable) >= 10
+    assert len(learnable & with_variant) >= len(learnable) / 2
+
+
 def test_no_topics_without_a_vocabulary(spark):
     assert discover_topics(texts(spark, [["once"], []])).isEmpty()
 

@@ -1,16 +1,19 @@
 """The two pair searches against comparing every pair in plain Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.operators import sieves
+from stargauge.operators import similar_sets as set_search
 from stargauge.operators.cooccurrence import Tiling, cooccurrences
 from stargauge.operators.similar_sets import similar_sets
-from tests.support import assert_rows, frame
+from stargauge.plans.ratings.neighbours import pair_candidates
+from tests.support import assert_rows, frame, rows_of
 
 ENTRIES = "basket int, item string, weight double"
 
@@ -62,13 +65,71 @@ def test_the_rarer_item_comes_first_and_both_bring_their_figures(spark):
     assert_rows(found.select(*sides, "dot"), [("b", 2, 6.0, "a", 3, 9.0, 14.0)])
 
 
-def test_one_basket_with_every_item_is_never_multiplied_out(spark):
-    items = [f"{number:05d}" for number in range(60_000)]
+@pytest.mark.parametrize("n_giants", [1, 6])
+def test_giant_baskets_are_never_multiplied_out(spark, n_giants):
+    items = [f"{number:06d}" for number in range(30_000 * (n_giants + 1))]
     couples = [dict.fromkeys(items[start : start + 2], 1.0) for start in range(0, len(items), 2)]
-    found = cooccurrences(entries_of(spark, [dict.fromkeys(items, 2.0), *couples]), min_common=2)
+    giants = [{i: 2.0 for couple in couples[n::n_giants] for i in couple} for n in range(n_giants)]
+    found = cooccurrences(entries_of(spark, giants + couples), min_common=2)
     assert_rows(by_name(found), [(*couple, 2, 5.0) for couple in couples])
 
 
+@pytest.mark.parametrize(
+    ("n_giants", "tiling", "is_tight"),
+    [(0, Tiling(), True), (0, Tiling(400, 3), False), (2, Tiling(500), False)],
+    ids=["ordinary", "split every way", "giants set aside"],
+)
+def test_the_overlap_sieve_loses_no_link(spark, n_giants, tiling, is_tight):
+    baskets = random_baskets(random.Random(6), 120, n_giants)
+    n_baskets, pairs = Counter(item for basket in baskets for item in basket), all_pairs(baskets, 3)
+    links = {p for p in pairs if p[2] / (n_baskets[p[0]] + n_baskets[p[1]] - p[2]) >= 0.125}
+    sieve = sieves.overlap_of_at_least(0.125)
+    found = set(rows_of(by_name(cooccurrences(entries_of(spark, baskets), 3, (), sieve, tiling))))
+    assert links <= found < set(pairs)
+    assert found == links or not is_tight
+
+
+def test_the_nearest_sieve_keeps_the_best_partners_of_both_items(spark):
+    baskets = random_baskets(random.Random(6), 120, 0)
+    pairs, sieve = all_pairs(baskets, 1), sieves.among_nearest(2, "one", tolerance=0)
+    found = cooccurrences(entries_of(spark, baskets), 1, [F.lit(1.0).alias("one")], sieve)
+    found = set(rows_of(by_name(found)))
+    for item in {item for basket in baskets for item in basket}:
+        own = [pair for pair in pairs if item in pair[:2]]
+        assert {pair for pair in own if pair[3] >= sorted(p[3] for p in own)[-2]} <= found
+    assert len(found) < len(pairs)
+
+
+def test_candidates_for_triples_follow_the_users_own_likes(spark):
+    partners = [f"hit{n}" for n in range(200)]
+    offers = [(n, "rare", partner) for n, partner in enumerate(partners)] + [(-1, "odd", "hit0")]
+    likes = [(str(n), movie) for n, partner in enumerate(partners) for movie in ("rare", partner)]
+    likes += [("busy", movie) for movie in ("odd", *partners)]
+    from_likes, from_offers = pair_candidates(
+        frame(spark, likes, "user_id string, movie_id string"),
+        frame(spark, offers, "item long, rare_id string, partner_id string"),
+    )
+    assert (from_likes.count(), from_offers.count()) == (200, 1)
+
+
+def test_a_ring_of_identical_sets_is_compared_once(spark, monkeypatch):
+    compared, count_common = [], set_search._count_common
+
+    def counting(candidates, *others):
+        compared.append(candidates.count())
+        return count_common(candidates, *others)
+
+    monkeypatch.setattr(set_search, "_count_common", counting)
+    monkeypatch.setattr(set_search, "_OWNERS_PER_BLOCK", 7)
+    sizes = [12] * 30 + [16] * 20
+    rows = [(owner, element) for owner, size in enumerate(sizes) for element in range(size)]
+    assert_rows(
+        similar_sets(frame(spark, rows, "owner int, element int"), 10, 0.5),
+        [(a, b, sizes[a], sizes[a] / sizes[b]) for a, b in combinations(range(50), 2)],
+    )
+    assert compared == [1]
+
+
 def test_similar_sets_at_the_threshold_whose_rarest_elements_all_differ(spark):
     rows, expected = [], []
     for number, (n_common, n_own_a) in enumerate(product(range(1, 90), (0, 1, 30))):

@@ -170,3 +170,13 @@ def test_reports_on_a_cleaned_table_from_elsewhere(output, tmp_path):
         "aspect": ["X,2", "Y,2"],
         "most_negative_aspect": ["X,negative,6"],
     }
+
+
+@pytest.mark.parametrize(("job", "name"), [("rating", "gender"), ("review", "cleaned")])
+def test_correcting_swapped_inputs_rewrites_the_outputs(request, output, job, name):
+    command = request.getfixturevalue(f"{job}_command")
+    swapped = [*command[:2], command[4], command[3], command[2], *command[5:]]
+    assert main(swapped) == 0
+    wrong = lines_in(output / name)
+    assert main(command) == 0
+    assert lines_in(output / name) not in (wrong, [])

@@ -7,10 +7,10 @@ import random
 import pytest
 
 from stargauge.sources.reviews import (
-    largest_whole_file,
     read_cleaned,
     read_review_csv,
     read_stopwords,
+    stream_review_csv,
     write_cleaned,
 )
 from tests.support import assert_rows, frame, lines_in, settings, write_file
@@ -32,7 +32,7 @@ def random_csv(chance: random.Random) -> str:
         return '"' + text.replace('"', '""') + '"' if must_quote or chance.random() < 0.3 else text
 
     records = (";".join(field() for _ in range(chance.randint(1, 7))) for _ in range(40))
-    return "".join(record + chance.choice(["\n", "\r\n", "\r\n\r\n"]) for record in records)
+    return "".join(record + chance.choice(["\n", "\r\n", "\r", "\r\n\r\n"]) for record in records)
 
 
 @pytest.mark.parametrize("split_above", [10**9, 950], ids=["whole files", "larger files split"])
@@ -62,11 +62,20 @@ def test_a_record_may_span_many_splits_and_look_like_records_inside(spark, tmp_p
     )
 
 
-def test_only_a_file_that_would_hold_up_a_cluster_is_split():
-    gigabyte = 2**30
-    assert largest_whole_file(300 * gigabyte, cores=4000) < 100 * gigabyte
-    assert largest_whole_file(300 * gigabyte, cores=8) > 300 * gigabyte
-    assert largest_whole_file(100_000 * gigabyte, cores=4000) > 10 * gigabyte
+@pytest.mark.parametrize("way", ["whole", "split", "streamed"])
+def test_a_file_has_the_same_records_however_it_is_read(spark, tmp_path, way):
+    inbox, long = tmp_path / "inbox", 'a""\n' * 50_000
+    text = f'\ufeff1;good\r2;"a\rb\r\nc"\r\n3;ok\n\r4;"{long}"\r5;"never closed\n'
+    write_file(inbox / "a.csv", text)
+    if way == "streamed":
+        writer = stream_review_csv(spark, str(inbox), 1).writeStream.trigger(availableNow=True)
+        options = {"checkpointLocation": str(tmp_path / "checkpoint")}
+        writer.start(str(tmp_path / "out"), "parquet", **options).awaitTermination()
+        records = spark.read.parquet(str(tmp_path / "out"))
+    else:
+        records = read_review_csv(spark, str(inbox), split_above=0 if way == "split" else 10**9)
+    texts = ["good", "a\nb\nc", "ok", long.replace('""', '"'), "never closed"]
+    assert_rows(records.select("id", "review"), zip("12345", texts, strict=True))
 
 
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
@@ -81,6 +90,11 @@ def test_stopwords_are_read_as_typed(spark, tmp_path):
     assert_rows(read_stopwords(spark, path), [("và",), ("Và",), (" và\t",), ('"hai từ"',)])
 
 
+def test_a_second_column_of_a_stopword_file_is_ignored_if_asked(spark, tmp_path):
+    path = write_file(tmp_path / "stopwords.txt", "và\tchecked\r\tempty\nlà\n")
+    assert_rows(read_stopwords(spark, path, first_column=True), [("và",), ("là",)])
+
+
 def test_cleaned_table_reads_back_as_it_was(spark, tmp_path):
     rows = [
         (' "1" ', "\ta,50%3b,%25,c\\", None, "50%", None),

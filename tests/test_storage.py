@@ -1,5 +1,7 @@
 """Versioned tables, the record of applied files, and the scratch folder."""
 
+import gzip
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,15 +11,17 @@ from pyspark.sql import functions as F
 
 from stargauge import scratch
 from stargauge.sources import versioned
-from stargauge.sources.ledger import new_files
+from stargauge.sources.ledger import ChangedFileError, new_files
 from stargauge.sources.lines import read_lines
 from stargauge.sources.versioned import DELETED, VersionedTable
-from tests.support import assert_rows, frame, write_file
+from tests.support import assert_rows, frame, rows_of, write_file
 
 PAIRS = "key string, value int"
 
 
-def test_upserts_are_laid_over_the_table_and_then_folded_in(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bucket_bytes", [10**9, 200], ids=["one bucket", "several buckets"])
+def test_upserts_are_laid_over_the_table_and_folded_in(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", bucket_bytes)
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     steps = [
         [("a", 1, False), ("b", 1, False), (None, 1, False)],
@@ -37,7 +41,27 @@ def test_upserts_are_laid_over_the_table_and_then_folded_in(spark, tmp_path, mon
         assert_rows(table.read(), expected.items())
         matching = table.read(frame(spark, [("b",), (None,)], "key string"))
         assert_rows(matching, [row for row in expected.items() if row[0] in ("b", None)])
-    assert len(VersionedTable(spark, str(tmp_path)).unused_folders()) == 3
+    unused = table.unused_folders()
+    assert len(unused) >= 4
+    assert not any(f"{folder}/" in file for folder in unused for file in table.read().inputFiles())
+
+
+def test_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(frame(spark, [(str(n), n) for n in range(20_000)], PAIRS), keys=["key"])
+    before = set(table.read().inputFiles())
+    wanted = table.read(frame(spark, [("7",)], "key string"))
+    assert_rows(wanted, [("7", 7)])
+    assert len(before) >= 10 and len(wanted.inputFiles()) == 1
+
+    for value in (-1, -2):
+        table.upsert(frame(spark, [("7", value)], PAIRS), ["key"])
+    reopened = VersionedTable(spark, str(tmp_path)).read()
+    assert before - set(reopened.inputFiles()) == set(wanted.inputFiles())
+    assert len(reopened.inputFiles()) == len(before)
+    assert_rows(reopened, [(str(n), -2 if n == 7 else n) for n in range(20_000)])
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -48,7 +72,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         table.replace(failing, {"step": 2})
 
     reopened = VersionedTable(spark, str(tmp_path))
-    assert_rows(reopened.notes("step int"), [(1,)])
+    assert reopened.last_note() == {"step": 1}
     assert_rows(reopened.read(), [("a", 1)])
     reopened.replace(frame(spark, [("b", 2)], PAIRS))
     assert_rows(reopened.read(), [("b", 2)])
@@ -61,39 +85,57 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.append(frame(spark, [("b", 2)], PAIRS))
 
 
-def test_files_are_known_by_name_and_content(spark, tmp_path):
+def test_files_are_known_by_path_and_a_changed_one_is_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
 
     def offer(folder, contents):
         for name, text in contents.items():
             write_file(tmp_path / folder / name, text)
         found = new_files(table, str(tmp_path / folder))
-        table.append(frame(spark, [], PAIRS), found.note())
-        return sorted(Path(file.path).name for file in found.files)
+        table.append(frame(spark, [], PAIRS), found.files)
+        return sorted(Path(path).name for path, *_ in rows_of(found.files))
 
     assert offer("first day", {"a.txt": "1\n", "b.txt": "1\n"}) == ["a.txt", "b.txt"]
-    assert offer("first day", {}) == []
-    assert offer("second day", {"a.txt": "1\n", "b.txt": "2\n"}) == ["b.txt"]
-    assert offer("first day", {"a.txt": "3\n"}) == ["a.txt"]
+    assert offer("second day", {"a.txt": "1\n"}) == ["a.txt"]
+    table.compact()
+    assert offer("first day", {"a.txt": "1\n"}) == []
+    with pytest.raises(ChangedFileError, match="a.txt"):
+        offer("first day", {"a.txt": "3\n"})
 
 
 def test_new_files_are_read_although_their_names_look_like_patterns(spark, tmp_path):
     table, inbox = VersionedTable(spark, str(tmp_path / "table")), tmp_path / "in box"
     write_file(inbox / "a1.txt", "old\n")
-    table.append(frame(spark, [], PAIRS), new_files(table, str(inbox)).note())
+    table.append(frame(spark, [], PAIRS), new_files(table, str(inbox)).files)
     names = ["a[1].txt", "a*.txt", "{a1,b}.txt", "50%25 é+.txt"]
     for name in names:
         write_file(inbox / name, name)
-    lines = new_files(table, str(inbox)).read(spark, read_lines)
+    lines = new_files(table, str(inbox)).read(read_lines)
     assert_rows(lines.select("line"), [(name,) for name in names])
 
 
-def test_a_wholly_new_folder_is_read_without_naming_its_files(spark, tmp_path):
-    inbox, asked = str(tmp_path / "in box"), []
-    write_file(tmp_path / "in box" / "é [1].txt", "new\n")
-    found = new_files(VersionedTable(spark, str(tmp_path / "table")), inbox)
-    found.read(spark, lambda _, paths: asked.append(paths))
-    assert asked == [inbox]
+def test_files_that_were_taken_in_earlier_are_not_opened_again(spark, tmp_path):
+    table, old = VersionedTable(spark, str(tmp_path / "table")), tmp_path / "inbox" / "old.txt.gz"
+
+    def deliver_old(content):
+        old.write_bytes(content)
+        os.utime(old, (1e9, 1e9))
+
+    old.parent.mkdir()
+    deliver_old(gzip.compress(b"old\n"))
+    table.append(frame(spark, [], PAIRS), new_files(table, str(old.parent)).files)
+    # Made-up damage of the same size and age, on which any reader would fail.
+    deliver_old(b"?" * old.stat().st_size)
+    write_file(old.parent / "new.txt", "new\n")
+    assert_rows(new_files(table, str(old.parent)).read(read_lines).select("line"), [("new",)])
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    table = scratch.LoopTable("numbers")
+    first = table.store(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert_rows(table.store(first.where("id > 1")), [(2,)])
+    assert files and not any(file.exists() for file in files)
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):

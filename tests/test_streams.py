@@ -152,6 +152,7 @@ def test_table_stream_resumes_exactly(spark, tmp_path, monkeypatch, keep, arrivi
 )
 def test_ratings_may_arrive_in_any_order(spark, tmp_path, monkeypatch, keep, sql):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", 500)
     chance, inbox = random.Random(9), tmp_path / "inbox"
 
     def vote():
@@ -198,6 +199,19 @@ def test_a_word_from_outside_the_top_gets_in_with_its_whole_count(spark, tmp_pat
     assert_rows(table, [("AREA", "f", 2), *(("AREA", word, 1) for word in "abcd")])
 
 
+@pytest.mark.parametrize("n_different", [25_000, 1])
+def test_review_streams_take_a_stopword_list_of_any_length(query, n_different):
+    rows = [("1", "stop0 a a", "A", "C", "negative")]
+    rows.append(("2", f"stop{n_different - 1}", "B", "C", "negative"))
+    tables = {
+        "stopwords": [(f"stop{n % n_different}",) for n in range(25_000)],
+        "reviews": rows,
+        "review_files": [(row[0], ";".join(row)) for row in rows],
+    }
+    assert_rows(query("stream_top_words_by_category", **tables), [("C", "a", 2)])
+    assert_rows(query("stream_aspect_sentiment_counts", **tables), [("A", "negative", 1, True)])
+
+
 def test_a_table_from_another_checkpoint_is_refused(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(RATING_BATCHES[0], "ratings"), tmp_path / "inbox" / "first")

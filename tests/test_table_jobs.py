@@ -5,6 +5,7 @@ import pytest
 from stargauge.cli import main
 from stargauge.jobs import loading, merges
 from stargauge.sources.filesystem import Location
+from stargauge.sources.ledger import ChangedFileError
 from stargauge.sources.versioned import VersionedTable
 from tests.support import assert_rows, frame, moment, write_file, write_tables
 
@@ -107,15 +108,41 @@ def test_refresh_counts_each_file_once(spark, table, stopped, tmp_path):
     stopped(merges.refresh_movie_stats, table(), first)
     assert merges.refresh_movie_stats(table(), first) == 1
 
-    write_file(tmp_path / "tuesday" / "1.txt", "a, 7, 4\na, 7, 4\n")
     write_file(tmp_path / "tuesday" / "2.txt", "b, 7, 5\nb, 9, 5\n")
-    assert merges.refresh_movie_stats(table(), str(tmp_path / "tuesday")) == 1
+    assert merges.refresh_movie_stats(table(), [first, str(tmp_path / "tuesday")]) == 1
     assert_rows(
         table().read().select("movie_id", "avg_rating", "n_ratings", "n_added"),
         [("7", 3.5, 4, 3), ("8", 2.0, 1, 0), ("9", 5.0, 1, 1)],
     )
 
 
+def test_equal_files_from_two_feeds_both_count(spark, table, tmp_path):
+    feeds = [write_file(tmp_path / feed / "day1.txt", "a, 7, 4\nb, 7, 2\n") for feed in "xy"]
+    merges.store_movie_stats(table("stats"), frame(spark, [], "ratings"))
+    for n_new in (2, 0):
+        assert loading.load_ratings(table(), table("quarantine"), feeds) == n_new
+        assert merges.refresh_movie_stats(table("stats"), feeds) == n_new
+    assert_rows(table().read().select("user_id"), [("a",), ("b",)] * 2)
+    assert_rows(table("stats").read().select("movie_id", "n_ratings"), [("7", 4)])
+
+
+def test_a_file_that_has_grown_never_counts_twice(table, tmp_path):
+    path = write_file(tmp_path / "day1.txt", "a, 7, 4\nb, 7, 2\n")
+    loading.load_ratings(table(), table("quarantine"), path)
+    write_file(tmp_path / "day1.txt", "a, 7, 4\nb, 7, 2\nc, 7, 1\n")
+    with pytest.raises(ChangedFileError):
+        loading.load_ratings(table(), table("quarantine"), path)
+    assert_rows(table().read().select("user_id"), [("a",), ("b",)])
+
+
+def test_a_lone_cr_ends_a_rating_line_if_asked(table, tmp_path):
+    path = write_file(tmp_path / "a.txt", "a, 7, 4, 1\rb, 7, 3, 1\r\nc, 7, 2, 1\r")
+    for name, options, n_rows in (("plain", [], 2), ("cr", ["--cr-ends-lines"], 3)):
+        place = ["--table", str(tmp_path / name), "--files", path]
+        assert main(["load", "ratings", *place, *options]) == 0
+        assert table(name).read().count() == n_rows
+
+
 def test_a_file_that_arrives_during_a_load_waits_for_the_next(table, tmp_path, monkeypatch):
     inbox, find = tmp_path / "inbox", loading.new_files
 

@@ -53,8 +53,13 @@ def test_removing_stopwords_keeps_order_and_repeats(spark, max_inline):
     )
 
 
-@pytest.mark.parametrize("max_pooled_rows", [10**6, 10], ids=["pooled", "hot keys counted"])
-def test_regrouping_sorts_all_tokens_of_a_key(spark, max_pooled_rows):
+@pytest.mark.parametrize(
+    ("max_pooled_rows", "max_inline"),
+    [(10**6, 100), (10, 100), (10, 1)],
+    ids=["pooled", "hot keys counted", "hot keys joined"],
+)
+def test_regrouping_sorts_all_tokens_of_a_key(spark, monkeypatch, max_pooled_rows, max_inline):
+    monkeypatch.setattr("stargauge.operators.tokens._MAX_INLINE_KEYS", max_inline)
     chance = random.Random(2)
     keys = ["hot"] * 40 + [None] * 20 + [str(number) for number in range(60)]
     words = ["a", "ab", "a&", "\tz", "é", "\uffee", "\U0001f600"]
