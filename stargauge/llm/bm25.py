@@ -1,8 +1,9 @@
 """A BM25 inverted index that finds all entries above a threshold with block-max WAND.
 
-See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Here the
-blocks of all posting lists cover the same ranges of entries, so many queries can move their
-cursors in step, as array operations.
+Spark weighs the postings of all entries together, and any share of them can then be searched on its
+own. The search is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
+(2011). Here the blocks of all posting lists cover the same ranges of entries, so many queries can
+move their cursors in step, as array operations.
 """
 
 from collections.abc import Iterator
@@ -10,8 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import bounds_of, expand, running_within, starts_run
+from stargauge.operators.aggregates import count_by
+from stargauge.operators.joins import lookup
+from stargauge.scratch import materialize
 
 # Scores are whole millionths, so that sums and bounds are exact.
 _FULL_SCORE = 1_000_000
@@ -22,33 +28,44 @@ _LANES_AT_ONCE = 1 << 18
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def weigh_postings(words: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """One row per ``entry`` and ``term`` of a table that has such a row for each word.
+
+    Its ``impact`` is the term's BM25 weight, divided by the score that all of the entry's own
+    terms reach. So one threshold between 0 and 1 suits long and short entries.
+    """
+    postings = materialize(count_by(words, "entry", "term", name="uses"), "postings")
+    uses, n_holders, in_entry = F.col("uses"), F.col("n_holders"), Window.partitionBy("entry")
+    n_entries, n_words = postings.agg(F.count_distinct("entry"), F.sum(uses)).first()
+    rarity = F.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
+    damping = k1 * (1 - b + b * F.sum(uses).over(in_entry) * n_entries / (n_words or 1))
+    return (
+        lookup(postings, count_by(postings, "term", name="n_holders"), ["term"])
+        .withColumn("weight", rarity * uses * (k1 + 1) / (uses + damping))
+        .select("entry", "term", (F.col("weight") / F.sum("weight").over(in_entry)).alias("impact"))
+    )
+
+
 class BlockMaxIndex:
-    """An index of entries, given as the entry number and the hash of each of their words.
+    """Some postings, given as the entry number, the term's hash and the impact of each.
 
-    A query is a set of terms. Its BM25 score for an entry is divided by the score that the
-    entry's own terms reach, so one threshold between 0 and 1 suits long and short entries.
+    A query is a set of terms, and its score for an entry is the sum of their impacts there.
     """
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray, k1: float = 1.2, b: float = 0.75):
-        lengths = np.bincount(entries, minlength=1)
-        self._n_ranges = len(lengths) // _ENTRIES_PER_RANGE + 1
+    def __init__(self, entries: np.ndarray, hashes: np.ndarray, impacts: np.ndarray):
+        self._n_ranges = entries.max(initial=0) // _ENTRIES_PER_RANGE + 1
         self._stride = self._n_ranges * _ENTRIES_PER_RANGE
 
         # Terms are numbered from the commonest on.
-        vocabulary, terms, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        by_use = np.argsort(-uses, kind="stable")
+        vocabulary, terms, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        by_use = np.argsort(-n_holders, kind="stable")
         self._vocabulary = pa.array(vocabulary[by_use])
         keys = np.argsort(by_use)[terms] * self._stride + entries
-        self._postings, frequencies = np.unique(keys, return_counts=True)
+        order = np.argsort(keys)
+        self._postings = keys[order]
+        self._impacts = np.ceil(impacts[order] * _FULL_SCORE).astype(np.int64)
         terms, self._entries = np.divmod(self._postings, self._stride)
 
-        n_holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - n_holders + 0.5) / (n_holders + 0.5))
-        damping = k1 * (1 - b + b * lengths[self._entries] / max(lengths.mean(), 1))
-        weights = rarity * frequencies * (k1 + 1) / (frequencies + damping)
-        shares = weights / np.bincount(self._entries, weights)[self._entries]
-        self._impacts = np.ceil(shares * _FULL_SCORE).astype(np.int64)
-
         starts = np.flatnonzero(starts_run(self._postings // _ENTRIES_PER_RANGE))
         self._blocks = self._postings[starts] // _ENTRIES_PER_RANGE
         self._block_bounds = np.append(starts, len(self._postings))

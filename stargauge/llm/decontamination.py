@@ -6,7 +6,8 @@ retrieves is verified by how much of its question and of its answer stand there
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.arrays import bounds_of, expand, window_hashes
-from stargauge.llm.blocks import Columns, block_column
-from stargauge.llm.bm25 import BlockMaxIndex
-from stargauge.llm.documents import working_name
+from stargauge.llm.arrays import expand, starts_run, window_hashes
+from stargauge.llm.blocks import Columns, block_column, map_blocks
+from stargauge.llm.bm25 import BlockMaxIndex, weigh_postings
+from stargauge.llm.documents import attach, document_key, working_name
 from stargauge.llm.words import ALPHANUMERIC, Words
+from stargauge.operators.relational import union_all
+from stargauge.scratch import materialize
 
+INDEX_BYTES = 16 << 20
 _SIDES = ("question", "answer")
 _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>"
 
@@ -48,21 +52,22 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-class _Benchmark:
-    """The index of some items, and their words for the verification."""
+class _IndexShard:
+    """The postings of some items, and their words for the verification."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
+        items = items.sort_by("item")
         self._rules = rules
         self._ids = items["item_id"].to_pylist()
         texts = pa.concat_arrays([items[name].combine_chunks() for name in _SIDES])
         words = _words(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
         self._hashes, self._bounds = words.hashes(), words.bounds
-        lengths = np.diff(words.bounds[::2])
-        n_parts = -(-lengths // (rules.passage_words // 2))
-        owners, places = expand(0, lengths)
-        parts = bounds_of(n_parts)[owners] + places * n_parts[owners] // lengths[owners]
-        self._item_of_part = np.repeat(np.arange(len(lengths)), n_parts)
-        self._index = BlockMaxIndex(parts, self._hashes)
+
+        postings = postings.sort_by([("item", "ascending"), ("part", "ascending")])
+        owners, parts, terms, impacts = (column.to_numpy() for column in postings.columns)
+        opens_part = starts_run(owners, parts)
+        self._item_of_part = np.searchsorted(items["item"].to_numpy(), owners[opens_part])
+        self._index = BlockMaxIndex(np.cumsum(opens_part) - 1, terms.view(np.uint64), impacts)
 
     def find_leaks(self, block: pa.RecordBatch) -> Columns:
         words = _words(block["text"])
@@ -133,48 +138,85 @@ def split_items(items: DataFrame) -> DataFrame:
     )
 
 
-def _searches(items: DataFrame, rules: LeakRules, index_bytes: int) -> list[Callable]:
-    """One search for every ``index_bytes`` of distinct items."""
-    sides = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in _SIDES)
+def _list_words(rules: LeakRules, block: pa.RecordBatch) -> Columns:
+    """The words of some items, which are cut into even parts of at most half a passage."""
+    words = _words(block["text"])
+    owners, places = expand(0, words.counts)
+    n_parts = -(-words.counts // (rules.passage_words // 2))
+    return {
+        "item": block["item"].take(owners),
+        "part": places * n_parts[owners] // words.counts[owners],
+        "term": words.hashes().view(np.int64),
+    }
+
+
+def _searches(items: DataFrame, rules: LeakRules, n_shards: int) -> Iterator[Column]:
+    """The leaks of a ``text`` in each shard of the index; a shard is fetched when it is due."""
+    texts = items.select("item", F.concat_ws(" ", *_SIDES).alias("text"))
+    words = map_blocks(texts, partial(_list_words, rules), "item long, part long, term long")
+    index = weigh_postings(words.withColumn("entry", F.struct("item", "part")))
+    index = materialize(index.select("entry.*", "term", "impact"), "index")
+    for number in range(n_shards):
+        is_own = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
+        shard = _IndexShard(items.where(is_own).toArrow(), index.where(is_own).toArrow(), rules)
+        text = F.make_valid_utf8("text")
+        yield block_column(shard.find_leaks, f"leaks array<{_LEAK}>", text=text)["leaks"]
+
+
+def _with_leaks(
+    docs: DataFrame, name: str, items: DataFrame, rules: LeakRules, index_bytes: int
+) -> DataFrame:
+    """The last shard is searched in passing. What the others find is stored and joined."""
+    sides = (F.coalesce(F.make_valid_utf8(side), F.lit("")).alias(side) for side in _SIDES)
     items = items.select(F.col("item_id").cast("long"), *sides).distinct()
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
-    n_indexes = math.ceil((size or 1) / index_bytes)
-    share = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
-    order = [(name, "ascending") for name in items.columns]
-    shares = (items.where(share == number).toArrow().sort_by(order) for number in range(n_indexes))
-    return [_Benchmark(some, rules).find_leaks for some in shares]
+    n_shards = math.ceil((size or 1) / index_bytes)
+    searches = _searches(items, rules, n_shards)
+    if n_shards == 1:
+        return docs.withColumn(name, F.sort_array(next(searches)))
 
+    def stored(leaks: Column) -> DataFrame:
+        found = docs.select(document_key().alias("key"), leaks.alias("leaks"))
+        return materialize(found.select("key", F.explode("leaks").alias("leak")), "leaks")
 
-def _leaks(items: DataFrame, rules: LeakRules, index_bytes: int) -> Column:
-    text = F.make_valid_utf8("text")
-    found = [
-        block_column(search, f"leaks array<{_LEAK}>", text=text)["leaks"]
-        for search in _searches(items, rules, index_bytes)
-    ]
-    return F.sort_array(F.concat(*found))
+    earlier = union_all(stored(next(searches)) for _ in range(n_shards - 1))
+    earlier = earlier.groupBy("key").agg(F.collect_set("leak").alias(name))
+    leaks = F.sort_array(F.concat(F.coalesce(name, F.array()), next(searches)))
+    return attach(docs, document_key(), earlier).withColumn(name, leaks)
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 32 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """``docs`` with their ``leaks``, and whether they have any: ``contaminated``.
 
     ``items`` has an ``item_id``, a ``question`` and an ``answer``. A leak has the ``item_id``, its
     best BM25 ``score``, and its ``question_overlap`` and ``answer_overlap``, which are null for a
-    side without words. Case and ASCII punctuation are ignored. Null or empty texts and items
-    match nothing, a repeated item counts once, and every row of ``docs`` is judged on its own,
-    whatever its id. A score or overlap exactly at its limit counts.
+    side without words. Case and ASCII punctuation are ignored.
+
+    Null or empty texts and items match nothing, and long ones are searched whole. A repeated item
+    counts once, and every row of ``docs`` is judged on its own, whatever its id. A score or
+    overlap exactly at its limit counts. Without items nothing has leaked. The two results replace
+    columns of the same names, and all others pass through.
 
-    The documents are not shuffled. Each broadcast index holds about ``index_bytes`` of items.
+    The index is broadcast in shards of about ``index_bytes`` of items, one shard at a time, with
+    one pass over the documents each. No result depends on that size.
     """
-    found = docs.withColumn("leaks", _leaks(items, rules, index_bytes))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    name = working_name()
+    found = _with_leaks(docs, name, items, rules, index_bytes)
+    return found.withColumns({"leaks": F.col(name), "contaminated": F.size(name) > 0}).drop(name)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 32 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
-    leaks = working_name()
-    found = docs.withColumn(leaks, _leaks(items, rules, index_bytes))
-    return found.where(F.size(leaks) == 0).drop(leaks)
+    name = working_name()
+    return _with_leaks(docs, name, items, rules, index_bytes).where(F.size(name) == 0).drop(name)

@@ -32,26 +32,26 @@ def plain_scores(entries, queries):
             yield (asked, number), score / sum(weights.values())
 
 
-@pytest.mark.parametrize("min_score", [0.05, 0.3, 0.6, 1.0])
-def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, min_score):
+def test_block_max_wand_finds_what_exhaustive_scoring_finds(spark, monkeypatch):
     monkeypatch.setattr(bm25, "_LANES_AT_ONCE", 500)
     draw = random.Random(1)
 
     def texts(count, longest):
         lengths = [draw.randint(1, longest) for _ in range(count)]
         rows = [[int(400 ** draw.random()) for _ in range(length)] for length in lengths]
-        owners = np.repeat(np.arange(count), lengths)
-        return rows, owners, np.concatenate(rows).astype(np.uint64)
+        return rows, np.repeat(np.arange(count), lengths), np.concatenate(rows)
 
     (entries, *indexed), (queries, askers, asked) = texts(300, 25), texts(80, 90)
-    index = bm25.BlockMaxIndex(*indexed)
-    terms = index.terms_of(asked)
-    hits = index.search(askers[terms >= 0], terms[terms >= 0], min_score)
-    found = [(tuple(pair), score) for some in hits for *pair, score in zip(*some, strict=True)]
-    exact = dict(plain_scores(entries, queries))
-    assert len(found) == len(dict(found)) > 0
-    assert {pair for pair, score in exact.items() if score >= min_score - 1e-12} <= set(dict(found))
-    assert all(score >= min_score and abs(score - exact[pair]) < 1e-4 for pair, score in found)
+    words = frame(spark, zip(*indexed, strict=True), "entry long, term long")
+    postings = bm25.weigh_postings(words).toArrow()
+    index = bm25.BlockMaxIndex(*(column.to_numpy() for column in postings.columns))
+    terms, exact = index.terms_of(asked), dict(plain_scores(entries, queries))
+    for min_score in (0.05, 0.3, 0.6, 1.0):
+        hits = index.search(askers[terms >= 0], terms[terms >= 0], min_score)
+        found = [(tuple(pair), score) for some in hits for *pair, score in zip(*some, strict=True)]
+        assert len(found) == len(dict(found)) > 0
+        assert {pair for pair in exact if exact[pair] >= min_score - 1e-12} <= set(dict(found))
+        assert all(score >= min_score and abs(score - exact[pair]) < 1e-4 for pair, score in found)
 
 
 def test_query_flags_the_documents_that_hold_an_item(spark, sample_dir):
@@ -68,8 +68,7 @@ def test_query_flags_the_documents_that_hold_an_item(spark, sample_dir):
     )
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 2000])
-def test_questions_and_answers_are_verified(spark, index_bytes):
+def test_questions_and_answers_are_verified_alike_in_one_shard_and_in_several(spark):
     question, answer, essay = prose(1, 30), prose(2, 10), prose(3, 500)
     items = [(1, question, answer)] * 2 + [(2, essay, None), (None, prose(4, 20), "42")]
     items += [(3, None, None), (4, "", "?"), *((n, prose(n, 20), "yes") for n in range(10, 30))]
@@ -83,14 +82,16 @@ def test_questions_and_answers_are_verified(spark, index_bytes):
         *ODD_TEXTS,
     ]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, question)]))
-    found = find_leaks(docs, frame(spark, items, ITEMS), index_bytes=index_bytes)
+    found = find_leaks(docs, frame(spark, items, ITEMS))
     leaks = found.select("doc_id", F.inline("leaks"))
     assert_rows(
         leaks.select("doc_id", "item_id", F.round("question_overlap", 1), "answer_overlap"),
         [(0, 1, 1.0, 1.0), (1, 1, 1.0, 0.0), (4, 2, 1.0, None), (5, None, 1.0, 1.0)]
         + [(None, 1, 1.0, 0.0)],
     )
-    kept = drop_contaminated(docs, frame(spark, items, ITEMS), index_bytes=index_bytes)
+    sharded = find_leaks(docs.union(docs), frame(spark, items, ITEMS), index_bytes=2000)
+    assert_rows(sharded.select("doc_id", F.inline("leaks")), rows_of(leaks) * 2)
+    kept = drop_contaminated(docs, frame(spark, items, ITEMS))
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id"), [(n,) for n in (2, 3, *range(6, len(texts)))])
 
