@@ -7,7 +7,6 @@ them reads no archive again.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,11 +18,12 @@ from pyspark.sql import functions as F
 from stargauge.llm.blocks import arrow_schema
 from stargauge.llm.documents import attach
 from stargauge.llm.warc import open_location, scan_records
+from stargauge.operators.relational import union_all
 from stargauge.scratch import materialize
 from stargauge.sources.filesystem import Location
 
 _RECORDS = """
-    replica int, file string, offset long, length long, digest binary,
+    replica int, file string, split long, offset long, length long, digest binary,
     is_sound boolean, record_id string, uri string
 """
 _RECORDS_PER_BATCH = 4096
@@ -49,17 +49,20 @@ def build_forest(
     range_bytes: int = 1 << 16,
     fan_out: int = 32,
     height: int = 3,
+    split_bytes: int = 128 << 20,
 ) -> MerkleForest:
-    """Hash every ``*.warc.gz`` under each of the folders ``replicas``, one file per task at a time.
+    """Hash every ``*.warc.gz`` under each of the folders ``replicas``, ``split_bytes`` to a task.
 
     A leaf covers ``range_bytes``, and ``height`` levels stand above the leaves. Every node has up
     to ``fan_out`` children, but the root takes as many as its file needs. A file is known by its
     path within its folder. An empty file counts as missing, and so do all of a missing folder.
     """
-    files = reduce(DataFrame.union, (_list(spark, n, path) for n, path in enumerate(replicas)))
-    records = files.repartition(max(files.count(), 1)).mapInArrow(_scanner(), _RECORDS)
+    files = union_all(_list(spark, number, folder) for number, folder in enumerate(replicas))
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
+    splits = files.where("size > 0").withColumn("split", F.explode(starts))
+    records = splits.repartition(max(splits.count(), 1)).mapInArrow(_scanner(split_bytes), _RECORDS)
     leaf = F.call_function("div", F.col("offset"), F.lit(range_bytes))
-    records = materialize(records.withColumn("parent", leaf), "records")
+    records = _outermost(materialize(records.withColumn("parent", leaf), "records"))
     below = records.withColumns({"node": F.col("offset"), "n_records": F.lit(1)})
     levels = []
     for level in range(height + 1):
@@ -81,31 +84,48 @@ def build_forest(
 def _list(spark: SparkSession, replica: int, folder: str) -> DataFrame:
     location = Location(spark, folder)
     if not location.exists():
-        return spark.createDataFrame([], "replica int, path string, root string")
+        return spark.createDataFrame([], "replica int, path string, size long, root string")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
     return reader.load(folder, "binaryFile").select(
         F.lit(replica).alias("replica"),
         F.col("_metadata.file_path").alias("path"),
+        F.col("length").alias("size"),
         F.lit(location.qualified()).alias("root"),
     )
 
 
-def _scanner() -> Callable:
+def _scanner(split_bytes: int) -> Callable:
     schema = arrow_schema(_RECORDS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
             system, path = open_location(unquote(file["path"]))
-            name = path.removeprefix(open_location(file["root"])[1]).lstrip("/")
-            known = {"replica": file["replica"], "file": name}
+            name, start = path.removeprefix(open_location(file["root"])[1]), file["split"]
+            known = {"replica": file["replica"], "file": name.lstrip("/"), "split": start}
             with system.open_input_file(path) as stream:
-                rows = (known | record._asdict() for record in scan_records(stream, stream.size()))
+                records = scan_records(stream, file["size"], start, start + split_bytes)
+                rows = (known | record._asdict() for record in records)
                 while some := list(islice(rows, _RECORDS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, schema)
 
     return scan
 
 
+def _outermost(records: DataFrame) -> DataFrame:
+    """Drop what a split has found inside an earlier split's record, such as an archived archive."""
+    split = ["replica", "file", "split"]
+    in_file = Window.partitionBy("replica", "file").orderBy("split")
+    overlaps = (
+        records.groupBy(split)
+        .agg(F.min("offset").alias("start"), F.max(F.col("offset") + F.col("length")).alias("end"))
+        .withColumn("taken", F.max("end").over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("start < taken")
+        .select(F.struct(*split).alias("key"), "taken")
+    )
+    marked = attach(records, F.struct(*split), overlaps)
+    return marked.where(F.col("offset") >= F.zeroifnull("taken")).drop("split", "taken")
+
+
 def _is_unanimous(n_replicas: int) -> Column:
     return (F.count("*") == n_replicas) & (F.min("digest") == F.max("digest"))
 
@@ -185,7 +205,11 @@ def locate_damage(forest: MerkleForest) -> DataFrame:
 
 
 def audit_replicas(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
-    """The rows of ``locate_damage``, and one with the status ``intact`` for each other file."""
+    """The rows of ``locate_damage``, and one with the status ``intact`` for each other file.
+
+    Folders without archives give no rows. Records of any length are hashed whole, and those
+    without an id or a URI are audited like the rest.
+    """
     forest = build_forest(spark, replicas)
     intact = compare_roots(forest).where("is_intact").select("file", "length")
     intact = intact.withColumns({"offset": F.lit(0), "status": F.lit("intact")})

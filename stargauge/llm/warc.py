@@ -124,15 +124,20 @@ def _append(streams: Sequence[BinaryIO], page: dict, date: datetime) -> dict:
     return {**place, "length": len(record), "record_id": record_id}
 
 
-def scan_records(stream: BinaryIO, size: int) -> Iterator[Record]:
+def scan_records(
+    stream: BinaryIO, size: int, start: int = 0, end: float = math.inf
+) -> Iterator[Record]:
     """Account for every byte of a file, holding only a few kilobytes of it at a time.
 
     A digest is the SHA-256 of the bytes as stored. After damage, the scan goes on at the next
-    sound record, and all bytes before that form one unsound entry.
+    sound record, and all bytes before that form one unsound entry. A split from ``start`` to
+    ``end`` has the sound records that begin in it, each with the damage that follows it.
     """
-    offset = 0
+    offset = _next_sound(stream, start, min(end, size), size) if start else 0
     while offset < size:
         record = _read_record(stream, offset) or _read_damage(stream, offset, size)
+        if record.is_sound and offset >= end:
+            return
         yield record
         offset += record.length
 
@@ -169,16 +174,19 @@ def _read_record(stream: BinaryIO, offset: int) -> Record | None:
 
 
 def _read_damage(stream: BinaryIO, offset: int, size: int) -> Record:
-    candidates = _gzip_starts(stream, offset + 1, size)
-    end = next((start for start in candidates if _read_record(stream, start)), size)
+    end = _next_sound(stream, offset + 1, size, size)
     digest = hashlib.sha256()
     for chunk in _chunks(stream, offset, end):
         digest.update(chunk)
     return Record(offset, end - offset, digest.digest(), False, None, None)
 
 
-def _gzip_starts(stream: BinaryIO, start: int, size: int) -> Iterator[int]:
-    for offset in range(start, size, _READ_BYTES):
+def _next_sound(stream: BinaryIO, start: int, end: int, size: int) -> int:
+    """Where the first sound record between ``start`` and ``end`` begins, or else ``size``."""
+    for offset in range(start, end, _READ_BYTES):
         stream.seek(offset)
-        overlapping = stream.read(_READ_BYTES + len(_GZIP_START) - 1)
-        yield from (offset + found.start() for found in re.finditer(_GZIP_START, overlapping))
+        overlapping = stream.read(min(_READ_BYTES, end - offset) + len(_GZIP_START) - 1)
+        for found in re.finditer(_GZIP_START, overlapping):
+            if _read_record(stream, offset + found.start()):
+                return offset + found.start()
+    return size

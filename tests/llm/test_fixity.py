@@ -58,6 +58,24 @@ def test_a_scan_accounts_for_every_byte_whichever_is_damaged():
         assert scanned[0].is_sound and scanned[2].record_id == "<2>"
 
 
+@pytest.mark.parametrize("split_bytes", [1, 97, len(RECORDS[0]), 1000])
+def test_splits_together_find_what_one_scan_finds(split_bytes):
+    content = b"".join([*RECORDS[:2], flipped(RECORDS[2]), b"junk" * 300, *RECORDS[3:6], b"tail"])
+    stream, size = io.BytesIO(content), len(content)
+    starts = range(0, size, split_bytes)
+    found = [record for at in starts for record in scan_records(stream, size, at, at + split_bytes)]
+    assert found == list(scan_records(stream, size))
+
+
+def test_a_large_file_is_shared_among_tasks_even_if_it_holds_an_archive(spark, tmp_path):
+    nested = gzip.decompress(encode_record("<archive>", None, b"".join(RECORDS[50:90]), DATE))
+    store(tmp_path, "one.warc.gz", [*RECORDS[:9], gzip.compress(nested, 0), *RECORDS[9:30]])
+    whole, split = (build_forest(spark, [str(tmp_path)], split_bytes=n) for n in (1 << 20, 4000))
+    assert whole.records.count() == 31
+    assert_rows(split.records, rows_of(whole.records))
+    assert_rows(split.levels[0], rows_of(whole.levels[0]))
+
+
 def test_each_kind_of_damage_is_located(spark, tmp_path):
     some, forged = RECORDS[:4], encode_record("<3>", "http://a.example/3", b"forged", DATE)
     damaged = {
