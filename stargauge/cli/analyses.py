@@ -16,6 +16,7 @@ _MODELS = {
     "segments": (training.train_segments, ["ratings", "movies"]),
     "sentiment": (training.train_sentiment_model, ["reviews", "stopwords"]),
     "categories": (training.train_category_tagger, ["reviews", "stopwords"]),
+    "accents": (training.train_accent_model, ["reviews"]),
 }
 
 # The job that applies each stored model, and the tables that it is applied to.
@@ -24,6 +25,7 @@ _SCORERS = {
     "recommender": (scoring.recommendations, ["ratings"]),
     "sentiment": (scoring.review_sentiments, ["reviews", "stopwords"]),
     "categories": (scoring.review_categories, ["reviews", "stopwords"]),
+    "accents": (scoring.restored_reviews, ["reviews"]),
 }
 
 

@@ -2,6 +2,7 @@
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +48,18 @@ def without_accents(word: Column | str) -> Column:
     """A lower-case word as it is typed without accents, whether it is composed or decomposed."""
     plain = F.translate(word, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     return F.regexp_replace(plain, r"\p{M}", "")
+
+
+def normalized(text: Column | str, form: str) -> Column:
+    """The text in the Unicode form ``NFC`` or ``NFD``, for which Spark has no function."""
+
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize(form)
+
+    return F.pandas_udf(normalize, "string")(text)
+
+
+def bare_form(text: Column | str) -> Column:
+    """Lower-case text of any script, decomposed, without U+0300 to U+036F, and with d for đ."""
+    unmarked = F.regexp_replace(normalized(text, "NFD"), r"[\u0300-\u036f]", "")
+    return F.replace(unmarked, F.lit("đ"), F.lit("d"))

@@ -5,6 +5,7 @@
 
 from pyspark.sql import DataFrame
 
+from stargauge.learning.accents import AccentModel, is_accented, review_texts
 from stargauge.learning.rating_model import RatingModel
 from stargauge.learning.recommender import Recommender
 from stargauge.learning.review_models import CategoryTagger, SentimentModel
@@ -35,3 +36,10 @@ def review_categories(reviews: DataFrame, stopwords: DataFrame, model_path: str)
     model = CategoryTagger.load(reviews.sparkSession, model_path)
     tags = model.predict(tokenize_reviews(reviews, stopwords))
     return tags.where("predicted").select("id", "category")
+
+
+def restored_reviews(reviews: DataFrame, model_path: str) -> DataFrame:
+    """Each ``id`` and ``text`` that was typed without accents, with the text ``restored``."""
+    model = AccentModel.load(reviews.sparkSession, model_path)
+    unaccented = review_texts(reviews).where(~is_accented())
+    return model.restore(unaccented).select("id", "text", "restored")

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.learning import review_models
+from stargauge.learning import accents, review_models
 from stargauge.learning.holdout import HELD_OUT_FROM, is_held_out_review, split_by_time
 from stargauge.learning.rating_model import RatingModel, prediction_errors
 from stargauge.learning.recommender import Recommender, count_hits
@@ -78,3 +78,18 @@ def train_category_tagger(reviews: DataFrame, stopwords: DataFrame, folder: str)
     predictions = _store(model.predict(tokenized.where(is_held_out_review())), folder, "results")
     _store(review_models.tagging_quality(predictions), folder, "report")
     return predictions
+
+
+def train_accent_model(reviews: DataFrame, folder: str) -> DataFrame:
+    """Restore the held-out texts and the unaccented ones; report the error beside the baseline's.
+
+    The reviews that were typed without accents also go to a table of their own, ``restored``.
+    """
+    texts, is_accented = accents.review_texts(reviews), accents.is_accented()
+    model = accents.AccentModel.fit(texts.where(~is_held_out_review())).save(f"{folder}/model")
+    wanted = texts.where(is_held_out_review() | ~is_accented)
+    restored = _store(model.restore(wanted), folder, "results")
+    columns = ["id", "text", "restored"]
+    _store(restored.where(~is_accented).select(columns), folder, "restored")
+    _store(accents.restoration_errors(restored.where(is_accented)), folder, "report")
+    return restored.select(columns)
