@@ -9,6 +9,7 @@ from stargauge.cli.options import add_command, add_files, add_line_ends
 from stargauge.jobs import rating_reports, review_reports
 from stargauge.plans.ratings.inputs import MIN_RATINGS
 from stargauge.plans.reviews.words import TOP_WORDS
+from stargauge.sources.versioned import VersionedTable
 
 
 def add_commands(commands: Action) -> None:
@@ -33,7 +34,9 @@ def add_commands(commands: Action) -> None:
     _add_report_folder(parser)
 
     parser = add_command(commands, "report-cleaned", _report_cleaned)
-    add_files(parser, "--cleaned", "the table that clean-reviews wrote")
+    source = parser.add_mutually_exclusive_group(required=True)
+    add_files(source, "--cleaned", "the text that clean-reviews wrote", required=False)
+    source.add_argument("--table", help="the table that merge and revise keep")
     _add_review_outputs(parser)
 
 
@@ -97,4 +100,8 @@ def _clean_reviews(spark: SparkSession, args: Namespace) -> None:
 
 def _report_cleaned(spark: SparkSession, args: Namespace) -> None:
     """Write the top words, label counts and leading aspects of a stored cleaned table."""
-    review_reports.report_on_cleaned(spark, args.cleaned, args.output, args.only, args.top)
+    outputs = args.output, args.only, args.top
+    if args.table:
+        review_reports.report_on_table(VersionedTable(spark, args.table), *outputs)
+    else:
+        review_reports.report_on_cleaned(spark, args.cleaned, *outputs)

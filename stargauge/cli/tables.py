@@ -3,7 +3,7 @@
 from argparse import Action, ArgumentParser, Namespace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.cli.options import (
     add_command,
@@ -20,6 +20,8 @@ from stargauge.sources.lines import read_lines
 from stargauge.sources.versioned import VersionedTable
 from stargauge.sources.warehouse import read_table, read_tables
 
+_LINE_SOURCES = ("movies", "ratings", "users")
+
 # How each merged table is started, and from which tables of the history.
 _MERGE_STARTS = {
     "movies": (merges.store_movies, ["movies"]),
@@ -32,12 +34,20 @@ _MERGE_STARTS = {
 
 def add_commands(commands: Action) -> None:
     parser = add_command(commands, "audit", _audit)
-    for source in ("movies", "ratings", "users"):
+    for source in _LINE_SOURCES:
         add_files(parser, f"--{source}", f"the delivered {source}", required=False)
     add_line_ends(parser)
     parser.add_argument("--quarantine", required=True, help="table for the unusable lines")
     add_result_options(parser)
 
+    parser = add_command(commands, "reconcile", _reconcile)
+    for source in _LINE_SOURCES:
+        add_files(parser, f"--{source}", f"the delivered {source}", required=source == "ratings")
+    add_data_folder(parser)
+    parser.add_argument("--doubtful", required=True, help="table for the votes to look into")
+    add_result_options(parser)
+    parser.set_defaults(cr_ends_lines=True)
+
     parser = add_command(commands, "load", _load)
     parser.add_argument("kind", choices=("ratings", "reviews"), help="what the files hold")
     add_files(parser, "--files", "the delivery")
@@ -51,6 +61,10 @@ def add_commands(commands: Action) -> None:
     _add_table(parser)
     add_data_folder(parser)
 
+    parser = add_command(commands, "revise", _revise)
+    add_files(parser, "--stopwords", "the corrected list; a tab ends an entry")
+    _add_table(parser)
+
     parser = add_command(commands, "enrich", _enrich)
     _add_table(parser)
     add_data_folder(parser)
@@ -74,16 +88,29 @@ def _line_reader(args: Namespace) -> Reader:
     return partial(read_lines, cr_ends_lines=args.cr_ends_lines)
 
 
+def _delivery(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    given, read = {source: getattr(args, source) for source in _LINE_SOURCES}, _line_reader(args)
+    return {source: read(spark, paths) for source, paths in given.items() if paths}
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count each delivered file's blank, short, unreadable and good lines before it is used."""
-    given = {"movies": args.movies, "ratings": args.ratings, "users": args.users}
-    read = _line_reader(args)
-    delivery = {source: read(spark, paths) for source, paths in given.items() if paths}
-    if not delivery:
+    if not (delivery := _delivery(spark, args)):
         raise ValueError("name the movie, rating or user files to audit")
     print_or_export(loading.audit_delivery(delivery, VersionedTable(spark, args.quarantine)), args)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Count each rating file's new, resent, replacing and outdated votes before a merge.
+
+    The votes that are outdated or name an unknown user or movie go to DOUBTFUL with their reasons.
+    Lines may end in LF, CRLF or a lone CR. The stored tables stay as they are.
+    """
+    stored = {source: read_table(spark, args.data, source) for source in _LINE_SOURCES}
+    doubtful = VersionedTable(spark, args.doubtful)
+    print_or_export(loading.reconcile_delivery(_delivery(spark, args), stored, doubtful), args)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append rating or review files to a typed table.
 
@@ -125,6 +152,15 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
             print(f"new files merged: {merges.merge_cleaned_reviews(table, args.files, stopwords)}")
 
 
+def _revise(spark: SparkSession, args: Namespace) -> None:
+    """Remove the words of a corrected stopword list from a table of cleaned reviews.
+
+    The table is one that "merge cleaned-reviews" keeps. Applying the list again changes nothing.
+    """
+    revised = merges.apply_stopword_revision(VersionedTable(spark, args.table), args.stopwords)
+    revised.groupBy("action").count().show()
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Replace a table by every stored rating with its rater's audience and its movie's title."""
     enriched = enrich_ratings(*read_tables(spark, args.data, "ratings", "users", "movies"))

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stargauge.operators.relational import filter_by_label
+from stargauge.plans.ratings import reconciliation
 from stargauge.plans.ratings.audits import count_line_statuses, line_statuses
 from stargauge.plans.reviews.cleaning import valid_reviews
+from stargauge.scratch import materialize
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
 from stargauge.sources.ledger import NewFiles, Reader, new_files
@@ -63,3 +65,29 @@ def audit_delivery(delivery: Mapping[str, DataFrame], quarantine: VersionedTable
     statuses = line_statuses({name: _PARSERS[name](text) for name, text in delivery.items()})
     quarantine.replace(filter_by_label(statuses, "status", lines.SHORT, lines.BAD_NUMBER))
     return count_line_statuses(statuses)
+
+
+def reconcile_delivery(
+    delivery: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], doubtful: VersionedTable
+) -> DataFrame:
+    """Count each rating file's new, resent, replacing and outdated votes, and its unknown ids.
+
+    ``delivery`` maps ``ratings``, and optionally ``movies`` and ``users``, to its lines, and
+    ``stored`` maps all three to their tables, which are only read. An id is known if it is stored
+    or on a usable line. The votes that are outdated or name an unknown id replace ``doubtful``.
+    """
+
+    def known(source: str, key: str) -> DataFrame:
+        ids = stored[source].select(key)
+        if source not in delivery:
+            return ids
+        return ids.union(lines.records(_PARSERS[source](delivery[source])).select(key))
+
+    accepted = filter_by_label(lines.parse_rating_lines(delivery["ratings"]), "status", lines.OK)
+    votes = materialize(accepted.drop("line", "status"), "delivered-votes")
+    reconciled = reconciliation.reconcile_votes(
+        votes, stored["ratings"], known("users", "user_id"), known("movies", "movie_id")
+    )
+    reconciled = materialize(reconciled, "reconciled-votes")
+    doubtful.replace(reconciliation.doubtful_votes(reconciled))
+    return reconciliation.count_outcomes(reconciled)

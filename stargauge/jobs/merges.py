@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stargauge.jobs.review_reports import stage_records
 from stargauge.operators.aggregates import greatest_row, mean_rating
 from stargauge.operators.merge import INSERTED, UPDATED, add_to_stored, merge_by_key
-from stargauge.operators.relational import filter_by_label
+from stargauge.operators.relational import filter_by_label, require_not_null
 from stargauge.plans.ratings.inputs import movie_totals
 from stargauge.plans.ratings.raters import VOTE_KEYS, latest_votes, newer_votes
 from stargauge.plans.reviews import cleaning
@@ -18,7 +18,7 @@ from stargauge.scratch import materialize
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
 from stargauge.sources.ledger import Reader, new_files
-from stargauge.sources.reviews import read_review_csv
+from stargauge.sources.reviews import REVIEW_COLUMNS, read_review_csv, read_stopwords
 from stargauge.sources.versioned import VersionedTable
 
 
@@ -121,3 +121,19 @@ def merge_cleaned_reviews(table: VersionedTable, offered: Paths, stopwords: Data
         )
         table.upsert(cleaning.pool_tokens(tokenized), cleaning.CLEANED_KEYS, files=files.files)
     return len(files)
+
+
+def apply_stopword_revision(table: VersionedTable, corrected: Paths) -> DataFrame:
+    """Remove the words of a corrected stopword file from the cleaned table, in one atomic step.
+
+    An entry is what stands before the first tab of its line. The raw reviews are not read, so a
+    word that was removed earlier never returns. A new stopword tends to be in a large share of the
+    rows, so the table is rewritten, unless no row changes. Returns the rows that it had before, as
+    ``revise_cleaned`` describes them.
+    """
+    stopwords = read_stopwords(table.spark, corrected, first_column=True)
+    revised = materialize(cleaning.revise_cleaned(table.read(), stopwords), "revised")
+    if not revised.where(F.col("n_removed") > 0).isEmpty():
+        remaining = require_not_null(revised, "review").select(*REVIEW_COLUMNS)
+        table.replace(remaining, keys=cleaning.CLEANED_KEYS)
+    return revised

@@ -19,6 +19,7 @@ from stargauge.scratch import materialize, materialize_all
 from stargauge.sources.files import Paths
 from stargauge.sources.reviews import read_cleaned, read_review_csv, read_stopwords, write_cleaned
 from stargauge.sources.sinks import OutputFolder, input_signature, write_delimited
+from stargauge.sources.versioned import VersionedTable
 
 CLEANED = "cleaned"
 OUTPUTS = (*WORD_OUTPUTS, *LABEL_OUTPUTS)
@@ -92,6 +93,14 @@ def report_on_cleaned(
     return write_review_outputs(input_from_cleaned(read_cleaned(spark, cleaned)), folder, names, k)
 
 
+def report_on_table(
+    table: VersionedTable, output: str, names: Sequence[str] = OUTPUTS, k: int = TOP_WORDS
+) -> dict[str, DataFrame]:
+    """As ``report_on_cleaned``, for a cleaned table that merges and revisions keep current."""
+    folder = OutputFolder(table.spark, output, f"{table.signature()} k={k}")
+    return write_review_outputs(input_from_cleaned(table.read()), folder, names, k)
+
+
 def run_review_reports(
     spark: SparkSession,
     reviews: Paths,

@@ -9,6 +9,7 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 KEPT = "kept"
+REMOVED = "deleted"
 
 
 def merge_by_key(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:

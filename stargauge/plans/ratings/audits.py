@@ -29,7 +29,8 @@ def count_line_statuses(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _unlisted_ids(ratings: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+def unlisted_ids(ratings: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Each id in the column ``key`` of ``ratings`` that is not ``listed``, with its ``n_rows``."""
     counts = count_by(ratings, key, name="n_rows")
     return counts.join(listed.select(key).distinct(), key, "left_anti")
 
@@ -43,7 +44,7 @@ def unlisted_id_audit(ratings: DataFrame, movies: DataFrame, users: DataFrame) -
     def audit(listed: DataFrame, key: str) -> DataFrame:
         bare_id = F.ltrim(trim_blanks(key), F.lit("0")).alias("bare_id")
         lookalikes = listed.groupBy(bare_id).agg(F.min(key).alias("listed_as"))
-        lost = _unlisted_ids(ratings, listed, key).select(F.col(key).alias("id"), "n_rows", bare_id)
+        lost = unlisted_ids(ratings, listed, key).select(F.col(key).alias("id"), "n_rows", bare_id)
         return lost.join(lookalikes, "bare_id", "left").drop("bare_id")
 
     kinds = {"movie": audit(movies, "movie_id"), "user": audit(users, "user_id")}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.strings import empty_to_null
 from stargauge.functions.text import split_words, text_pieces
+from stargauge.operators.merge import REMOVED, UNCHANGED, UPDATED
 from stargauge.operators.tokens import (
     TOKEN_SEPARATOR,
     blank_stopwords,
@@ -73,6 +74,22 @@ def clean_reviews(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     return pool_tokens(tokenize_reviews(reviews, stopwords))
 
 
+def revise_cleaned(cleaned: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Every cleaned row without these further stopwords, with ``n_removed`` and an ``action``.
+
+    The tokens stay sorted, so nothing is regrouped. A row that loses all has a null ``review``.
+    """
+    tokenized = tokenize_cleaned(cleaned).withColumn("n_tokens", F.size("tokens").cast("long"))
+    revised = remove_stopwords(tokenized, "tokens", stopwords).withColumns(
+        {
+            "review": empty_to_null(F.array_join("tokens", TOKEN_SEPARATOR)),
+            "n_removed": F.col("n_tokens") - F.size("tokens"),
+        }
+    )
+    action = F.when(F.col("n_removed") == 0, UNCHANGED).when(F.isnull("review"), REMOVED)
+    return revised.select(*REVIEW_COLUMNS, "n_removed", action.otherwise(UPDATED).alias("action"))
+
+
 def cleaned_keys(tokenized: DataFrame) -> DataFrame:
     """The id and labels of each cleaned row, found without shuffling any text."""
     longest = tokenized.groupBy(*CLEANED_KEYS).agg(F.max(F.size("tokens")).alias("n_tokens"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stargauge.jobs import loading, merges
 from stargauge.operators.sizing import spread_if_small
 from stargauge.queries.inputs import scratch_table
-from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, review_views
+from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, delivery_views, review_views
 from stargauge.session import run_together
 from stargauge.sources import replay
 from stargauge.sources.files import list_files
@@ -66,6 +66,37 @@ FROM (SELECT 'movies' AS source, * FROM movie_fields
 GROUP BY ALL"""
 
 
+def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the delivered files against the stored tables, before anything is merged."""
+    tables = {"movies": "movie_lines", "ratings": "rating_lines", "users": "user_lines"}
+    reads = (partial(replay.reread_lines, spark, data_dir, name) for name in tables.values())
+    delivery = dict(zip(tables, run_together(spark, *reads), strict=True))
+    stored = {name: read_table(spark, data_dir, name) for name in tables}
+    return loading.reconcile_delivery(delivery, stored, scratch_table(spark, "doubtful-votes"))
+
+
+_SPLIT_LINES = r"(SELECT file_name, unnest(regexp_split_to_array(line, '[\r\n]')) AS line FROM {})"
+
+RECONCILE_DELIVERY_SQL = f"""WITH {delivery_views(_SPLIT_LINES)},
+sent AS (
+    SELECT file_name, f[1] AS user_id, f[2] AS movie_id,
+           [coalesce(try_cast(regexp_extract(f[4], '^[0-9]{{1,10}}$') AS DOUBLE), '-inf'),
+            try_cast(f[3] AS DOUBLE)] AS vote
+    FROM rating_fields WHERE status = 'ok'),
+latest AS (
+    SELECT user_id, movie_id, max([coalesce(epoch(rated_at), '-inf'), rating]) AS kept
+    FROM ratings WHERE isfinite(rating) GROUP BY ALL)
+SELECT file_name,
+       CASE WHEN kept IS NULL THEN 'new' WHEN vote = kept THEN 'resent'
+            WHEN vote > kept THEN 'replacing' ELSE 'outdated' END AS status,
+       count(*) AS n_votes, count(*) - count(u.user_id) AS n_unknown_user,
+       count(*) - count(m.movie_id) AS n_unknown_movie
+FROM sent LEFT JOIN latest USING (user_id, movie_id)
+LEFT JOIN (SELECT user_id FROM users UNION SELECT user_id FROM new_users) u USING (user_id)
+LEFT JOIN (SELECT movie_id FROM movies UNION SELECT movie_id FROM new_movies) m USING (movie_id)
+GROUP BY 1, 2"""
+
+
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered movies into the stored catalogue, and tell what changed."""
     table = scratch_table(spark, "movies")

@@ -69,10 +69,13 @@ _BAD_RATING = r"""NOT (regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(
 _BAD_AGE = """f[3] <> '' AND NOT (regexp_full_match(f[3], '[+-]?[0-9]+')
                                   AND try_cast(f[3] AS INT) IS NOT NULL)"""
 
-DELIVERY = f"""
-movie_fields AS {_fields("movie_lines", 2, "false")},
-rating_fields AS {_fields("rating_lines", 3, _BAD_RATING)},
-user_fields AS {_fields("user_lines", 4, _BAD_AGE)},
+
+def delivery_views(lines: str = "{}") -> str:
+    """The parsed lines and usable rows of the delivery. ``lines`` wraps each table of lines."""
+    return f"""
+movie_fields AS {_fields(lines.format("movie_lines"), 2, "false")},
+rating_fields AS {_fields(lines.format("rating_lines"), 3, _BAD_RATING)},
+user_fields AS {_fields(lines.format("user_lines"), 4, _BAD_AGE)},
 new_movies AS (
     SELECT f[1] AS movie_id, f[2] AS title, f[3] AS genres FROM movie_fields WHERE status = 'ok'),
 new_ratings AS (
@@ -84,6 +87,9 @@ new_users AS (
            f[5] AS zip
     FROM user_fields WHERE status = 'ok')"""
 
+
+DELIVERY = delivery_views()
+
 _CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^;\n]*)'
 _CSV_RECORD = rf"{_CSV_FIELD}(?:;{_CSV_FIELD})*\n"
 

@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.sizing import spread_if_small
+from stargauge.operators.joins import lookup
+from stargauge.operators.sizing import measured, spread_if_small
 from stargauge.scratch import scratch_path
 from stargauge.sources.files import list_files
-from stargauge.sources.lines import stream_lines
+from stargauge.sources.lines import read_lines, stream_lines
 from stargauge.sources.reviews import stream_review_csv
 from stargauge.sources.warehouse import read_table, stream_table
 
@@ -42,6 +43,21 @@ def export_rating_lines(spark: SparkSession, data_dir: str) -> str:
     return _export(lines, "rating_lines", "text", _rows_per_file(lines))
 
 
+def reread_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Write a table of lines as text files, and read them back under their own ``file_name``.
+
+    Any CR or LF then ends a line. Each file gets a folder that is named by a digest of its name,
+    which need not be a valid path.
+    """
+    archived = read_table(spark, data_dir, table).withColumn("folder", F.sha2("file_name", 256))
+    path = scratch_path(spark, table)
+    archived.select("folder", "line").write.partitionBy("folder").text(path)
+    folder = F.regexp_extract("file_name", r"/folder=(\w+)/[^/]+$", 1).alias("folder")
+    text = read_lines(spark, path, cr_ends_lines=True).select(folder, "line")
+    names = measured(archived.select("folder", "file_name").distinct())
+    return lookup(text, names, ["folder"]).select("file_name", "line")
+
+
 def export_review_files(spark: SparkSession, data_dir: str) -> str:
     """Write each row of ``review_files`` as a CSV file of its own."""
     texts = spread_if_small(read_table(spark, data_dir, "review_files"), rows_per_run=1)

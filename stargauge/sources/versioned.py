@@ -72,6 +72,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._head.number > 0
 
+    def signature(self) -> str:
+        """Text that differs after every change."""
+        return f"table={self._root.qualified()} version={self._head.number}"
+
     def last_note(self) -> dict:
         """The note of the latest change; empty if there is none."""
         return self._head.note or {}

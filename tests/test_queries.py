@@ -29,6 +29,7 @@ def test_query_matches_its_sql(spark, messy_dir, name):
         "compound_words",
         "gender_rating_report",
         "merge_latest_ratings",
+        "reconcile_delivery",
         "copycat_raters",
     ],
 )
@@ -43,6 +44,7 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, sample_dir, nam
         "run_rating_reports",
         "run_review_reports",
         "load_ratings",
+        "reconcile_delivery",
         "rating_integrity_audit",
         "label_sentiment_totals",
         "word_frequencies",
@@ -54,6 +56,13 @@ def test_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, {}))
 
 
+def test_files_keep_names_that_are_no_valid_paths(spark, tmp_path):
+    names = ["", "_hidden", "a/../b c%20*", "é" * 300]
+    lines = [(name, "a, 7, 4\rb, 7, 3\r\nc, 7, 2\n") for name in names]
+    tables = {"rating_lines": lines, "user_lines": [("", "x\ra, F, 30, 1")]}
+    check(spark, "reconcile_delivery", write_tables(tmp_path, tables))
+
+
 def test_every_query_is_documented():
     page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert sorted(re.findall(r"^- \*\*`(\w+)`\*\*", page, re.MULTILINE)) == sorted(QUERIES)

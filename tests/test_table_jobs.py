@@ -7,7 +7,7 @@ from stargauge.jobs import loading, merges
 from stargauge.sources.filesystem import Location
 from stargauge.sources.ledger import ChangedFileError
 from stargauge.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame, moment, write_file, write_tables
+from tests.support import assert_rows, frame, lines_in, moment, write_file, write_tables
 
 
 @pytest.fixture
@@ -202,3 +202,58 @@ def test_audit_sets_aside_short_and_unreadable_lines(spark, table, tmp_path):
         [("ok", 2, 1), ("blank", 1, 1), ("short", 1, 1), ("bad_number", 1, 1)],
     )
     assert_rows(table().read().select("line"), [("1, 7",), ("1, 7, n/a",)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_delivery_is_reconciled_with_the_last_stored_votes(spark, table, tmp_path, line_end):
+    stored = [(user, "7", 3.0, moment(100)) for user in "aab"] + [("c", "7", 3.0, None)]
+    stored += [("a", "7", 5.0, moment(50)), ("a", "7", None, moment(200))]
+    users = [(user, "F", 30, None, None) for user in "aabc"]
+    history = {"ratings": stored, "users": users, "movies": [("7", "Seven", None)] * 2}
+    delivery = {
+        "ratings": [
+            *["a, 7, 3, 100", "a, 7, 3.0, 100", "c, 7, 3"],
+            *["a, 7, 1, 101", "b, 7, 4, 100", "c, 7, 1, 0"],
+            *["a, 7, 5, 50", "b, 7, 2, 100", "b, 7, 5"],
+            *["d, 8, 1", "e, 7, 1", "e, 007, 1", "a, 7, n/a"],
+        ],
+        "users": ["d, M, 20, 1", "e, M, 31.5, 1"],
+        "movies": ["8, Eight", "007"],
+    }
+    command = ["reconcile", "--data", write_tables(tmp_path / "data", history)]
+    command += ["--doubtful", str(tmp_path / "table"), "--output", str(tmp_path / "counts")]
+    for source, text in delivery.items():
+        command += [f"--{source}", write_file(tmp_path / f"{source}.txt", line_end.join(text))]
+    assert main(command) == 0
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "counts")).drop("file_name"),
+        [("resent", 3, 0, 0), ("replacing", 3, 0, 0), ("outdated", 3, 0, 0), ("new", 3, 2, 1)],
+    )
+    assert_rows(
+        table().read().where("file_name LIKE '%/ratings.txt'").select("user_id", "reason"),
+        [(user, "outdated") for user in "abb"]
+        + [("e", "unknown_user"), ("e", "unknown_user,unknown_movie")],
+    )
+
+
+def test_a_stopword_revision_survives_a_stop_and_a_repeat(spark, table, stopped, tmp_path):
+    texts = {"1": "so b the a so note", "2": "so very", "3": "c padded"}
+    history = frame(spark, [(*row, "A", "C", None) for row in texts.items()], "reviews")
+    merges.store_cleaned_reviews(table(), history, frame(spark, [("the",)], "stopwords"))
+    corrected = write_file(tmp_path / "list.txt", "so\tnote\rvery\r\nso\n\tb\nC\npadded \tx\ty")
+    place = ["--table", str(tmp_path / "table")]
+    report = ["report-cleaned", *place, "--output", str(tmp_path / "out"), "--only", "category"]
+    stopped(merges.apply_stopword_revision, table(), corrected)
+    assert main(report) == 0
+    assert lines_in(tmp_path / "out" / "category") == ["C,3"]
+
+    revised = merges.apply_stopword_revision(table(), corrected)
+    assert_rows(
+        revised.select("review", "n_removed", "action"),
+        [("a,b,note", 2, "updated"), (None, 2, "deleted"), ("c,padded", 0, "unchanged")],
+    )
+    version = table().signature()
+    assert [main(["revise", *place, "--stopwords", corrected]), main(report)] == [0, 0]
+    assert table().signature() == version
+    assert_rows(table().read().select("id", "review"), [("1", "a,b,note"), ("3", "c,padded")])
+    assert lines_in(tmp_path / "out" / "category") == ["C,2"]
