@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stargauge.operators.relational import filter_by_label
 from stargauge.plans.ratings import reconciliation
@@ -11,7 +12,7 @@ from stargauge.plans.reviews.cleaning import valid_reviews
 from stargauge.scratch import materialize
 from stargauge.sources import lines
 from stargauge.sources.files import Paths
-from stargauge.sources.ledger import NewFiles, Reader, new_files
+from stargauge.sources.ledger import Reader, new_files
 from stargauge.sources.reviews import read_review_csv
 from stargauge.sources.versioned import VersionedTable
 
@@ -37,15 +38,17 @@ def load_ratings(
     if not files and table.exists():
         return 0
 
-    def parse(chosen: NewFiles) -> DataFrame:
-        return lines.parse_rating_lines(chosen.read(read))
+    # The lines are parsed once for both tables, and only the unusable ones keep their text.
+    unusable_text = F.when(F.col("status") != lines.OK, F.col("line"))
+    parsed = lines.parse_rating_lines(files.read(read)).withColumn("line", unusable_text)
+    parsed = materialize(parsed, "parsed-lines")
 
     # The quarantine goes first and keeps its own record, in case the run stops in between.
     unchecked = files.missing_from(quarantine)
     if unchecked or not quarantine.exists():
-        unusable = lines.rejects(parse(unchecked), (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
-        quarantine.append(unusable, unchecked.files)
-    table.append(lines.records(parse(files)), files.files)
+        unusable = lines.rejects(parsed, (lines.BLANK, lines.SHORT, lines.BAD_NUMBER))
+        quarantine.append(unchecked.own(unusable), unchecked.files)
+    table.append(lines.records(parsed), files.files)
     return len(files)
 
 

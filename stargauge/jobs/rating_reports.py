@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by, merge_totals
-from stargauge.operators.joins import SKEW_SAMPLE_FRACTION, KeySkew, lookup
+from stargauge.operators.sizing import measured
 from stargauge.plans.ratings import reports
 from stargauge.plans.ratings.audiences import for_titled_movies, pivot_audiences
 from stargauge.plans.ratings.genres import genre_stats_from_totals
@@ -78,7 +78,7 @@ def write_rating_reports(
         }
     )
 
-    rejected = {RATING_QUARANTINE: _rejected_lines(stored["tally"])}
+    rejected = {RATING_QUARANTINE: lines.tallied_rejects(stored["tally"])}
     if USER_QUARANTINE in quarantines:
         bad_ages = lines.rejects(user_lines)
         rejected[USER_QUARANTINE] = count_by(bad_ages, *lines.LINE_COLUMNS, name="n_lines")
@@ -118,29 +118,15 @@ def _check_request(delivery: RatingDelivery, names: Sequence[str]) -> None:
 
 
 def _tally(rating_text: DataFrame, user_lines: DataFrame | None) -> DataFrame:
-    """Totals per movie and, given users, per gender and age band.
-
-    A line with a bad rating keeps its file name and text, and so forms a group of its own.
-    """
-    is_bad = F.col("status") == lines.BAD_NUMBER
-    origin = {name: F.when(is_bad, F.col(name)).otherwise("") for name in ("file_name", "line")}
-    parsed = lines.parse_rating_lines(rating_text)
-    votes = parsed.where(F.col("status").isin(lines.OK, lines.BAD_NUMBER)).withColumns(origin)
-    keys = ["movie_id", *lines.LINE_COLUMNS]
+    """The ``tally_ratings`` per movie and, given users, per gender and age band."""
+    votes, keys = lines.countable_ratings(rating_text), ["movie_id"]
     if user_lines is not None:
         # A user whose age is unreadable has no band, but still has a gender.
-        users = raters(lines.records(user_lines, (lines.OK, lines.BAD_NUMBER)))
-        some_votes = lines.parse_rating_lines(rating_text.sample(SKEW_SAMPLE_FRACTION, seed=0))
-        busy_users = KeySkew(some_votes, ["user_id"], fraction=1.0)
-        votes = lookup(votes, users, ["user_id"], "left", busy_users)
+        users = measured(raters(lines.records(user_lines, (lines.OK, lines.BAD_NUMBER))))
+        # Sampling for busy users would read all text again, so Spark is left to split their rows.
+        votes = votes.join(users, "user_id", "left")
         keys += ["gender", "age_band"]
-    return votes.groupBy(*keys).agg(F.sum("rating").alias("total"), F.count("*").alias("n_ratings"))
-
-
-def _rejected_lines(tally: DataFrame) -> DataFrame:
-    """Each file's different lines with a bad rating, and how often it has them (``n_lines``)."""
-    bad = tally.where(F.col("status") == lines.BAD_NUMBER)
-    return bad.select(*lines.LINE_COLUMNS, F.col("n_ratings").alias("n_lines"))
+    return lines.tally_ratings(votes, *keys)
 
 
 def _fail_on_any(bad_lines: DataFrame) -> None:

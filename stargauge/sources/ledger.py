@@ -50,7 +50,10 @@ class NewFiles:
     def read(self, reader: Reader) -> DataFrame:
         """Read exactly these files, even if others have arrived since. Older ones stay unopened."""
         is_recent = F.unix_millis("_metadata.file_modification_time") >= self.oldest
-        rows = reader(self.files.sparkSession, self.offered, only=is_recent)
+        return self.own(reader(self.files.sparkSession, self.offered, only=is_recent))
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` is one of these files."""
         return lookup(rows, self.files.select("file_name"), ["file_name"], "left_semi")
 
     def missing_from(self, table: VersionedTable) -> "NewFiles":

@@ -132,3 +132,22 @@ def records(parsed: DataFrame, statuses: Sequence[str] = (OK,)) -> DataFrame:
 def rejects(parsed: DataFrame, statuses: Sequence[str] = (BAD_NUMBER,)) -> DataFrame:
     """The lines to set aside, as ``(file_name, line, status)``."""
     return parsed.where(F.col("status").isin(*statuses)).select(*LINE_COLUMNS)
+
+
+def countable_ratings(lines: DataFrame) -> DataFrame:
+    """The rating lines with enough fields. Only those with a bad rating keep file name and text."""
+    is_bad = F.col("status") == BAD_NUMBER
+    origin = {name: F.when(is_bad, F.col(name)).otherwise("") for name in ("file_name", "line")}
+    return parse_rating_lines(lines).where(is_bad | (F.col("status") == OK)).withColumns(origin)
+
+
+def tally_ratings(countable: DataFrame, *by: str) -> DataFrame:
+    """Totals per group. A bad line forms a group of its own, so the same pass finds those too."""
+    sums = F.sum("rating").alias("total"), F.count("*").alias("n_ratings")
+    return countable.groupBy(*by, *LINE_COLUMNS).agg(*sums)
+
+
+def tallied_rejects(tally: DataFrame) -> DataFrame:
+    """Each file's different lines with a bad rating, and how often it has them (``n_lines``)."""
+    bad = tally.where(F.col("status") == BAD_NUMBER)
+    return bad.select(*LINE_COLUMNS, F.col("n_ratings").alias("n_lines"))

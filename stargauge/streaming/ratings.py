@@ -35,13 +35,17 @@ def keep_movie_stats(job: StreamJob, rating_lines: DataFrame, movies: DataFrame)
     """Keep each rated movie's mean and count; lines with a bad rating go to ``quarantine``."""
 
     def with_titles(changed: DataFrame, _: VersionedTable) -> DataFrame:
-        titled = changed.join(inputs.movie_titles(movies), "movie_id", "left")
+        titled = lines.records(changed).join(inputs.movie_titles(movies), "movie_id", "left")
         return titled.select("movie_id", "title", mean_rating(), "n_ratings")
 
-    parsed = lines.parse_rating_lines(rating_lines)
-    job.set_aside(lines.rejects(parsed), "quarantine")
-    totals = rating_totals(lines.records(parsed), "movie_id")
-    job.start(totals, [TableUpdate(RESULT, with_titles, ["movie_id"])])
+    def bad_lines(changed: DataFrame, _: VersionedTable) -> DataFrame:
+        return lines.tallied_rejects(changed)
+
+    updates = [
+        TableUpdate("quarantine", bad_lines, ["file_name", "line"]),
+        TableUpdate(RESULT, with_titles, ["movie_id"]),
+    ]
+    job.start(lines.tally_ratings(lines.countable_ratings(rating_lines), "movie_id"), updates)
 
 
 def keep_genre_daily_ratings(job: StreamJob, ratings: DataFrame, movies: DataFrame) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stargauge.sources.versioned import VersionedTable
 
@@ -34,7 +34,7 @@ class StreamJob:
         self._spark = spark
         self._folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._queries: list[StreamingQuery] = []
+        self._query: StreamingQuery | None = None
 
     def table(self, name: str = RESULT) -> VersionedTable:
         """One of the job's tables, as it is now."""
@@ -63,29 +63,21 @@ class StreamJob:
             finally:
                 summary.unpersist()
 
-        self._launch(stream.writeStream.outputMode("update").foreachBatch(apply_batch), "tables")
-
-    def set_aside(self, stream: DataFrame, name: str) -> None:
-        """Start appending ``stream`` to the Parquet folder ``name``, exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", f"{self._folder}/{name}")
-        self._launch(writer, name)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/tables")
+        self._query = writer.trigger(**self._trigger).start()
 
     def wait(self) -> None:
-        """Block until the job has ended. If a part of it fails, stop the rest and raise."""
+        """Block until the stream has ended, and raise if it has failed."""
         try:
-            while not all([query.awaitTermination(1) for query in self._queries]):
-                continue
+            self._query.awaitTermination()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        """Stop all parts of the job. A batch that is cut short is repeated at the next start."""
-        while self._queries:
-            self._queries.pop().stop()
-
-    def _launch(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-        self._queries.append(writer.trigger(**self._trigger).start())
+        """Stop the stream. A batch that is cut short is repeated at the next start."""
+        if self._query:
+            self._query.stop()
 
 
 def _apply_once(update: TableUpdate, table: VersionedTable, batch: DataFrame, number: int) -> None:

@@ -5,9 +5,10 @@ import pytest
 from stargauge.cli import main
 from stargauge.jobs import rating_reports, review_reports
 from stargauge.sources.filesystem import Location
+from stargauge.sources.lines import parse_user_lines, read_lines
 from stargauge.sources.sinks import FINISHED_MARKER
 from tests import examples
-from tests.support import assert_rows, lines_in, write_file
+from tests.support import NO_BROADCAST, assert_rows, lines_in, settings, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -180,3 +181,18 @@ def test_correcting_swapped_inputs_rewrites_the_outputs(request, output, job, na
     wrong = lines_in(output / name)
     assert main(command) == 0
     assert lines_in(output / name) not in (wrong, [])
+
+
+def test_a_busy_user_is_shared_among_tasks_in_one_pass_over_the_text(spark, tmp_path, capsys):
+    for part in range(4):
+        write_file(tmp_path / "votes" / f"{part}", "".join(f"bot, {n}, 4\n" for n in range(2000)))
+    users = parse_user_lines(read_lines(spark, write_file(tmp_path / "users", "bot, F, 30, 1")))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, NO_BROADCAST | small_tasks):
+        tally = rating_reports._tally(read_lines(spark, str(tmp_path / "votes")), users)
+        assert [(row.gender, row.n_ratings) for row in tally.collect()] == [("F", 4)] * 2000
+        tally.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -183,8 +183,8 @@ def test_line_stream_resumes_and_sets_bad_lines_aside_once(spark, tmp_path, monk
 
     table = run_with_a_stop(spark, tmp_path, monkeypatch, start, deliver, LINE_BATCHES)
     assert_rows(table, [("1", "One", 3.0, 3), ("9", None, 2.0, 1)])
-    quarantined = spark.read.parquet(str(tmp_path / "job" / "quarantine"))
-    assert_rows(quarantined.select("line"), [("b, 1, n/a",)])
+    quarantined = StreamJob(spark, str(tmp_path / "job")).table("quarantine").read()
+    assert_rows(quarantined.select("line", "n_lines"), [("b, 1, n/a", 1)])
 
 
 def test_a_word_from_outside_the_top_gets_in_with_its_whole_count(spark, tmp_path, monkeypatch):
