@@ -54,7 +54,8 @@ def suspect_stretches(keyed: DataFrame, width: int) -> DataFrame:
     """
     short_key = F.xxhash64("key")
     ddl = "minimiser long, key long, start int, end int, is_repeat boolean"
-    texts = keyed.select(short_key.alias("key"), "text")
+    # Where a run is sent depends on its block, so a lost task must form the same blocks again.
+    texts = keyed.select(short_key.alias("key"), "text").sortWithinPartitions("key")
     runs = map_blocks(texts, partial(_minimiser_runs, width), ddl, _BLOCK_BYTES)
     is_shared = F.count("*").over(Window.partitionBy("minimiser")) > 1
     suspects = runs.withColumn("is_repeat", F.col("is_repeat") | is_shared).where("is_repeat")
