@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given, further
+ones included, whatever their names. Every stage reads whole texts, allows nulls in any column, and
+turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +19,26 @@ from stargauge.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty texts do, and those of bad sources."""
+    """Drop documents that break a rule, as null and empty texts do, and those of bad sources.
+
+    A value exactly at a limit passes, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, near copies and repeated rows: the smallest id."""
+    """Keep one row of each group of copies, near copies and repeated rows: the smallest id.
+
+    A null id loses to any other. A null or empty text is no copy of another document's.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that came earlier, and drop documents left with no word.
 
-    ``n_chars`` is renewed where the text has changed. All other rows stay as they are.
+    ``n_chars`` is renewed where the text has changed. All other rows stay as they are, null and
+    empty texts among them. Null ids come last, and repeated rows are cut alike.
     """
     cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_intact = F.col("n_removed") == 0
@@ -43,12 +52,18 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the folder's ``benchmark`` table."""
+    """Drop the documents that give away an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, split_items(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their places in sequences of 1,024 tokens."""
+    """Tokenise every row, and return its pieces with their places in sequences of 1,024 tokens.
+
+    A null or empty text is one end token, and repeated rows are each packed.
+    """
     return pack_documents(docs)
 
 

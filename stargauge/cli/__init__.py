@@ -18,10 +18,9 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="stargauge", description="Analytics for movie ratings and labelled hotel reviews."
-    )
+def new_parser(prog: str, description: str) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with the options of the Spark session, and the place for its commands."""
+    parser = argparse.ArgumentParser(prog=prog, description=description)
     parser.add_argument("--master", help="Spark master, such as local[8] or yarn")
     parser.add_argument(
         "--conf",
@@ -31,20 +30,11 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting; a cluster needs spark.checkpoint.dir",
     )
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (reports, tables, streams, analyses):
-        group.add_commands(commands)
-    commands.add_parser("list", help="List the ready-made queries.")
-    return parser
+    return parser, parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
-    if args.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name}: {query.summary}")
-        return 0
+def run_command(args: argparse.Namespace) -> int:
+    """Run a parsed command in a session with its options, and return the exit status."""
     spark = build_session(args.master, dict(args.conf))
     try:
         args.run(spark, args)
@@ -52,3 +42,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"stargauge {args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    parser, commands = new_parser(
+        "stargauge", "Analytics for movie ratings and labelled hotel reviews."
+    )
+    for group in (reports, tables, streams, analyses):
+        group.add_commands(commands)
+    commands.add_parser("list", help="List the ready-made queries.")
+    args = parser.parse_args(argv)
+    if args.command != "list":
+        return run_command(args)
+    for name, query in sorted(all_queries().items()):
+        print(f"{name}: {query.summary}")
+    return 0

@@ -58,3 +58,10 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     name = working_name()
     unwrapped = joined.select("_document.*", F.struct(*added).alias(name))
     return with_fields(unwrapped, F.col(name)).drop(name)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join with stored ``keys``, drop the other rows, if that takes no shuffle."""
+    if estimated_bytes(keys) > BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -132,9 +132,12 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z folded, and are
     numbered from 0. A phrase has its first ``word`` and its ``label``. A block has its ``start``
     and ``end``, the number and ``label`` of its ``template``, and its ``containment``, which is
-    at least ``min_percent``; exactly that much counts. A null or empty text has no words and no
-    findings, and a template or phrase without words finds nothing. Every row is scanned on its
-    own, whatever its id, and nothing is shuffled but the counts of the templates' words.
+    at least ``min_percent``; exactly that much counts. Nothing is shuffled but the counts of the
+    templates' words.
+
+    A null or empty text has no words and no findings, and a template or phrase without words finds
+    nothing. Every row is scanned whole and on its own, even a repeated one or one without an id.
+    The results replace columns of the same names, and an empty table gives no rows.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")

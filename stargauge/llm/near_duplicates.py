@@ -8,6 +8,8 @@
 4. Further pivots are compared with the members of other groups until no bucket is left open. The
    first is a bucket's *hub*, the member with the least text of its own, such as the original of
    many edited copies.
+
+A comparison begins with the two signatures, and fetches the texts only if those leave it open.
 """
 
 import math
@@ -21,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.blocks import Columns, map_blocks
-from stargauge.llm.documents import KEY_TYPE, attach, document_key, working_name
-from stargauge.llm.shingles import ShingleSets, band_keys
+from stargauge.llm.documents import KEY_TYPE, attach, document_key, narrowed, working_name
+from stargauge.llm.shingles import ShingleSets, band_keys, sketches
 from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import lookup
 from stargauge.scratch import materialize
@@ -32,6 +34,8 @@ from stargauge.scratch import materialize
 _SMALL_BUCKET = 12
 _PIVOT_GROWTH = 4
 _LINKS_PER_TASK = 1_000_000
+# Signatures rule a pair out only if their estimate is this many standard deviations too low.
+_DEVIATIONS = 6
 
 
 class Similarity(NamedTuple):
@@ -50,6 +54,13 @@ class Similarity(NamedTuple):
         """Whether sets of these sizes are similar enough if they share this many shingles."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 
+    def is_plausible(self, sketch: Column, other_sketch: Column) -> Column:
+        """Whether two sketches agree enough; at the threshold, 1 pair in 100 million does not."""
+        n_values, share = 2 * self.permutations, self.min_percent / 100
+        spread = math.sqrt(n_values * share * (1 - share))
+        agreeing = F.array_remove(F.zip_with(sketch, other_sketch, lambda a, b: a == b), False)
+        return F.size(agreeing) >= n_values * share - _DEVIATIONS * spread
+
     def largest_partner(self, shared: Column, size: Column) -> Column:
         """How large a set may be that shares this many shingles with one of this size."""
         return 100 * shared / self.min_percent + shared - size
@@ -59,9 +70,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` says whether that is the
-    row's own. A pair exactly at the threshold is linked. A null or wordless text is linked with
-    nothing. A row with a null id links others like any row, but never names a group that has an
-    id. Repeated rows each get the same result.
+    row's own. Texts of any length count whole, and a pair exactly at the threshold is linked.
+
+    A null or wordless text is linked with nothing. A row with a null id links others like any row,
+    but never names a group that has an id. Repeated rows each get the same result. Other columns
+    are ignored, whatever their names, and an empty table gives no rows.
     """
     component_id = F.col("first.doc_id")
     return _first_of_groups(docs, similarity).select(
@@ -96,12 +109,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _first_of_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and set ``size``, and the key of the ``first`` document of its group."""
     keyed = docs.select(document_key().alias("key"), "text")
-    ddl = f"key {KEY_TYPE}, size long, digest binary, bands array<long>"
+    ddl = f"key {KEY_TYPE}, size long, digest binary, bands array<long>, sketch array<byte>"
     signed = materialize(map_blocks(keyed, partial(_sign, similarity), ddl), "signatures")
+    signature = (F.first(name).alias(name) for name in ("bands", "sketch"))
     nodes = materialize(
         signed.where("size > 0")
         .groupBy("digest", "size")
-        .agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.count("*").alias("rows"))
+        .agg(F.min("key").alias("key"), F.count("*").alias("rows"), *signature)
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
@@ -114,16 +128,21 @@ def _first_of_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     firsts = grouped.groupBy(F.col("component").alias("group")).agg(F.min("key").alias("first"))
     led = attach(grouped, F.col("component"), firsts.toDF("key", "first"))
-    found = attach(
-        signed.drop("bands"), F.col("digest"), led.select(F.col("digest").alias("key"), "first")
-    )
+    led = led.select(F.col("digest").alias("key"), "first")
+    found = attach(signed.select("key", "size", "digest"), F.col("digest"), led)
     return found.select("key", "size", F.coalesce("first", "key").alias("first"))
 
 
 def _sign(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     sets = ShingleSets(block["text"], similarity.shingle_words)
-    bands = band_keys(sets.signatures(similarity.permutations), similarity.band_size)
-    return {"key": block["key"], "size": sets.sizes, "digest": sets.digests(), "bands": list(bands)}
+    signatures = sets.signatures(similarity.permutations)
+    return {
+        "key": block["key"],
+        "size": sets.sizes,
+        "digest": sets.digests(),
+        "bands": list(band_keys(signatures, similarity.band_size)),
+        "sketch": list(sketches(signatures)),
+    }
 
 
 def _link_nodes(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,7 +152,7 @@ def _link_nodes(nodes: DataFrame, keyed: DataFrame, similarity: Similarity) -> D
     can share with a partner that has to be found in this bucket.
     """
     members = _shared_buckets(nodes)
-    candidates = nodes.join(members.select("node").distinct(), "node").select("key", "node")
+    candidates = nodes.select("key", "node", "sketch").join(members[["node"]].distinct(), "node")
     texts = materialize(attach(keyed, F.col("key"), candidates, "inner").drop("key"), "texts")
 
     members = members.where(F.col("node") != F.col("pivot"))
@@ -269,14 +288,26 @@ def _pairs_with_pivots(members: DataFrame, is_pivot: Column, similarity: Similar
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``pivot`` whose whole shingle sets are similar enough."""
-    pivot_texts = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
-    with_pivot = lookup(materialize(pairs, "pairs"), pivot_texts, ["pivot"])
+    sketched = _with_both(materialize(pairs, "pairs"), texts, "sketch")
+    plausible = sketched.where(similarity.is_plausible(F.col("sketch"), F.col("pivot_sketch")))
+    compared = _with_both(materialize(plausible.select("node", "pivot"), "pairs"), texts, "text")
     ddl = "node long, pivot long, shared long, size long, pivot_size long"
-    overlaps = map_blocks(with_pivot.join(texts, "node"), partial(_overlap, similarity), ddl)
+    overlaps = map_blocks(compared, partial(_overlap, similarity), ddl)
     is_link = similarity.is_reached(F.col("shared"), F.col("size"), F.col("pivot_size"))
     return materialize(overlaps.where(is_link).select("node", "pivot"), "links")
 
 
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """Stored pairs with the node's ``column`` and the pivot's; a repeated row gives its once."""
+
+    def side(end: str, name: str) -> DataFrame:
+        values = texts.select(F.col("node").alias(end), F.col(column).alias(name))
+        return narrowed(values, pairs.select(end)).dropDuplicates([end])
+
+    with_pivot = lookup(pairs, side("pivot", f"pivot_{column}"), ["pivot"])
+    return with_pivot.join(side("node", column), "node")
+
+
 def _overlap(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     texts = pa.concat_arrays([block["text"], block["pivot_text"]]).dictionary_encode()
     sets = ShingleSets(texts.dictionary, similarity.shingle_words)

@@ -68,7 +68,8 @@ def pack_documents(
     Only a document longer than ``capacity`` is cut: into full pieces, after a first piece that
     takes the remainder. The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's
     ids before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and
-    ``offset``. Every row is packed, whether its id is null or repeated.
+    ``offset``. Every row is packed, whether its id is null or repeated. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
 
     Pieces are dealt evenly into pools that stand for about ``pool_bytes`` of text. Each pool is
     packed by one task, longest piece first, and ties go by id.

@@ -107,9 +107,12 @@ def judge_documents(
 
     ``origin`` names the column with the URL or source. ``base_failed`` means too short or too
     repetitive, as every null or empty text is; ``rules_failed`` adds too many symbols or
-    repeated lines. A document is ``kept`` if it breaks no rule and its host is not blocked. One
-    without a host has null host figures and is judged alone. A value exactly at a limit passes.
-    Repeated rows each count towards their host and each get a row; ids may be null.
+    repeated lines. A document is ``kept`` if it breaks no rule and its host is not blocked.
+
+    A document without a host has null host figures and is judged alone. Texts of any length are
+    measured whole, and a value exactly at a limit passes. Repeated rows each count towards their
+    host and each get a row; ids may be null. Other columns are ignored, whatever their names, and
+    an empty table gives no rows.
     """
     checked = materialize(_check(docs, origin, rules), "checked")
     hosts = judge_hosts(checked, rules).withColumnRenamed("host", "key")

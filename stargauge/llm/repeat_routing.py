@@ -151,9 +151,13 @@ def _fingerprints(width: int, block: pa.RecordBatch) -> Columns:
     fingerprints = window_hashes(words.hashes(), width)[windows]
     firsts = first_equal(fingerprints)
     stretches = block["stretch"].to_numpy()[owners]
+    sources = np.where(firsts == np.arange(len(firsts)), -1, stretches[firsts])
+    # Of consecutive windows with one source in the block, the outer two tell all of the route.
+    opens_run = starts_run(stretches, sources)
+    is_sent = (sources < 0) | opens_run | np.roll(opens_run, -1)
     return {
-        "fingerprint": _one_per_block(fingerprints, firsts),
-        "stretch": stretches,
-        "position": windows - words.bounds[owners],
-        "source": pa.array(stretches[firsts], mask=firsts == np.arange(len(firsts))),
+        "fingerprint": _one_per_block(fingerprints, firsts)[is_sent],
+        "stretch": stretches[is_sent],
+        "position": (windows - words.bounds[owners])[is_sent],
+        "source": pa.array(sources[is_sent], mask=sources[is_sent] < 0),
     }

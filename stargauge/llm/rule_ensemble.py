@@ -169,7 +169,9 @@ def _paths(node, above: Rule = ()) -> Iterator[Rule]:
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """``docs`` with the ``score``, from 0 to 1, that the model gives each row's whole text.
 
-    All features of a null or empty text are 0. No other column is read, and nothing is shuffled.
+    All features of a null or empty text are 0, and one exactly at a rule's threshold is not above
+    it. No other column is read, so repeated rows and null ids need no care, and nothing is
+    shuffled. The score replaces a column of that name, and an empty table gives no rows.
     """
     features = working_name()
     scored = _with_features(docs, features).withColumn("score", model.probability(F.col(features)))

@@ -70,8 +70,11 @@ def shard_by_hilbert_curve(
 
     Shards are consecutive runs of the curve, and their numbers of rows are at most one apart.
     Dimensions may be of any ordered type. Ties on the curve go by a hash of the text and then by
-    ``doc_id``, so equal texts in one cell are neighbours. Every row gets a slot of its own, even
-    a repeated one or one with nulls, and a crowded cell is shared by as many tasks as it fills.
+    ``doc_id``, so equal texts in one cell are neighbours. A crowded cell is shared by as many tasks
+    as it fills.
+
+    Every row gets one slot of its own, even a repeated or very long one, or one with nulls. The
+    results replace columns of the same names, and an empty table gives no rows.
     """
     if not 0 < bits * len(dimensions) < 64:
         raise ValueError("the dimensions must take from 1 to 63 bits together")

@@ -66,3 +66,8 @@ def band_keys(signatures: np.ndarray, band_size: int) -> np.ndarray:
     for row in range(band_size):
         keys = mix(keys + signatures[:, row : n_bands * band_size : band_size])
     return keys.view(np.int64)
+
+
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """One byte for each value of the signatures. Where values agree, so do their bytes."""
+    return mix(signatures).astype(np.int8)

@@ -77,18 +77,18 @@ def find_repeated_spans(
     stretches = suspect_stretches(docs.select(document_key().alias("key"), "text"), min_words)
     routes = materialize(route_stretches(stretches, min_words), "routes")
     layout = _lay_out_reference(stretches, routes, sharding)
-    reference = stretches.select("stretch", "text").join(layout, "stretch")
-    probes = (
+    probes = materialize(
         attach(routes, F.col("source"), layout.withColumnRenamed("stretch", "key"), "inner")
-        .groupBy("stretch", "shard", "n_copies")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .join(stretches, "stretch")
+        .groupBy("stretch", "shard", F.pmod(F.hash("stretch"), F.col("n_copies")).alias("copy"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last")),
+        "probes",
     )
     is_first = F.col("shard") < sharding.broadcast_shards
-    spans = _stream_by_broadcast(reference.where(is_first), probes.where(is_first), min_words)
+    first_shards = layout.where(is_first), probes.where(is_first)
+    spans = _stream_by_broadcast(stretches, *first_shards, min_words)
     if not layout.where(~is_first).isEmpty():
-        reference, probes = reference.where(~is_first), probes.where(~is_first)
-        spans = spans.union(_stream_by_shuffle(reference, probes, min_words))
+        other_shards = layout.where(~is_first), probes.where(~is_first)
+        spans = spans.union(_stream_by_shuffle(stretches, *other_shards, min_words))
     return merged_spans(spans)
 
 
@@ -111,16 +111,19 @@ def _lay_out_reference(stretches: DataFrame, routes: DataFrame, sharding: Shardi
     )
 
 
-def _stream_by_broadcast(reference: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
+def _stream_by_broadcast(
+    stretches: DataFrame, layout: DataFrame, probes: DataFrame, min_words: int
+) -> DataFrame:
     """Build each shard's automaton in a task of its own, and broadcast them all."""
     schema = arrow_schema(_SPAN)
 
-    def build(stretches: pa.Table) -> pa.Table:
-        automaton = cloudpickle.dumps(_Shard(stretches))
-        return pa.table({"shard": stretches["shard"][:1], "automaton": [automaton]})
+    def build(reference: pa.Table) -> pa.Table:
+        automaton = cloudpickle.dumps(_Shard(reference))
+        return pa.table({"shard": reference["shard"][:1], "automaton": [automaton]})
 
-    built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary")
-    automata = reference.sparkSession.sparkContext.broadcast(dict(built.collect()))
+    shards = stretches.join(F.broadcast(layout), "stretch").groupBy("shard")
+    built = shards.applyInArrow(build, "shard long, automaton binary")
+    automata = stretches.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for block in in_blocks(batch) for row in block.to_pylist())
@@ -129,27 +132,25 @@ def _stream_by_broadcast(reference: DataFrame, probes: DataFrame, min_words: int
             spans = [span for probe in wanting for span in shard.repeats(probe, min_words)]
             yield pa.RecordBatch.from_pylist(spans, schema)
 
-    return probes.sortWithinPartitions("shard").mapInArrow(stream, _SPAN)
+    return probes.join(stretches, "stretch").sortWithinPartitions("shard").mapInArrow(stream, _SPAN)
 
 
-def _stream_by_shuffle(reference: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
+def _stream_by_shuffle(
+    stretches: DataFrame, layout: DataFrame, probes: DataFrame, min_words: int
+) -> DataFrame:
     """Bring each copy of a shard together with its share of the stretches that need it."""
     schema = arrow_schema(_SPAN)
 
-    def stream(stretches: pa.Table, wanting: pa.Table) -> pa.Table:
-        shard = _Shard(stretches)
-        spans = [span for probe in wanting.to_pylist() for span in shard.repeats(probe, min_words)]
+    def stream(rows: pa.Table) -> pa.Table:
+        shard = _Shard(rows.filter(rows["first"].is_null()))
+        wanting = rows.filter(rows["first"].is_valid()).to_pylist()
+        spans = [span for probe in wanting for span in shard.repeats(probe, min_words)]
         return pa.Table.from_pylist(spans, schema)
 
-    n_copies = F.col("n_copies")
-    copies = reference.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-    # Both sides come from the same table, and a cogroup needs columns that it can tell apart.
-    shares = probes.toDF(*probes.columns).withColumn("copy", F.pmod(F.hash("stretch"), n_copies))
-    return (
-        copies.groupBy("shard", "copy")
-        .cogroup(shares.groupBy("shard", "copy"))
-        .applyInArrow(stream, _SPAN)
-    )
+    copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias("copy")
+    # The shard's own stretches travel as probes without a range, so one join fetches all texts.
+    wanted = probes.unionByName(layout.select("stretch", "shard", copy), allowMissingColumns=True)
+    return wanted.join(stretches, "stretch").groupBy("shard", "copy").applyInArrow(stream, _SPAN)
 
 
 def remove_repeated_spans(
@@ -159,9 +160,12 @@ def remove_repeated_spans(
 
     A word goes if it lies in a run of ``min_words`` words that also starts earlier in the input:
     in a document with a smaller id, or further up in the same one. Words are what lies between
-    ASCII white space, and are compared exactly. The rest of a text keeps its white space, a text
-    that loses every word is empty, and a null text stays null. Null ids come last, and a hash of
-    the text orders equal ids. Repeated rows are one document, and each gets its result.
+    ASCII white space, and are compared exactly, in texts of any length.
+
+    The rest of a text keeps its white space, a text that loses every word is empty, and a null text
+    stays null. Null ids come last, and a hash of the text orders equal ids. Repeated rows are one
+    document, and each gets its result. The counts replace columns of the same names, and an empty
+    table gives no rows.
     """
     spans = working_name()
     with _shuffles_freed(docs.sparkSession):

@@ -69,7 +69,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with the ``score``, from 0 to 1, that the model gives each row's whole text.
 
-    A null or letterless text gets the lowest score. No other column is read or shuffled.
+    A null or letterless text gets the lowest score, and equal texts get equal scores. No other
+    column is read, so repeated rows and null ids need no care, and nothing is shuffled. The score
+    replaces a column of that name, and an empty table gives no rows.
     """
 
     def score(block: pa.RecordBatch) -> Columns:

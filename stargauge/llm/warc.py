@@ -71,9 +71,11 @@ def write_warc(
     """Write the same files into each of ``folders``, and return where each page lies in them.
 
     ``pages`` has a ``page_id``, a ``url`` and ``html``, and is not shuffled: each task writes its
-    own rows, and starts a new file after ``file_bytes`` of HTML. Every row becomes a record with
-    an id of its own, even a repeated one or one with nulls. A file appears whole or not at all,
-    and a task that runs again writes the same bytes.
+    own rows, and starts a new file after ``file_bytes`` of HTML. A file appears whole or not at
+    all, and a task that runs again writes the same bytes.
+
+    Every row becomes one record with an id of its own, even a repeated or very long one, or one
+    with nulls. Other columns are ignored, whatever their names, and an empty table gives no files.
     """
     schema = arrow_schema(_INDEX)
 

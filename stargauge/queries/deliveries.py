@@ -10,7 +10,6 @@ from stargauge.queries.inputs import scratch_table
 from stargauge.queries.sql_views import CSV_RECORDS, DELIVERY, delivery_views, review_views
 from stargauge.session import run_together
 from stargauge.sources import replay
-from stargauge.sources.files import list_files
 from stargauge.sources.warehouse import read_table, read_tables
 
 
@@ -148,7 +147,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
 def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up the stored per-movie totals with the delivered files, in two runs.
 
-    The first run is offered half of the files, and the second all of them.
+    The first run is offered the files with even numbers, and the second all of them.
     """
     table = scratch_table(spark, "movie-stats")
     _, delivered = run_together(
@@ -156,7 +155,7 @@ def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(merges.store_movie_stats, table, read_table(spark, data_dir, "ratings")),
         partial(replay.export_rating_lines, spark, data_dir),
     )
-    for offered in (list_files(spark, delivered)[::2], delivered):
+    for offered in (f"{delivered}/part-*[02468].txt", delivered):
         merges.refresh_movie_stats(table, offered)
     return table.read().select("movie_id", "avg_rating", "n_ratings", "n_added")
 

@@ -1,8 +1,6 @@
 """What all file readers have in common."""
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -16,15 +14,9 @@ def as_path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI, as Spark reports it, as a path that a reader cannot take for a pattern."""
-    path = re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The ``literal_path`` of each file that a reader would find at ``paths``, in order."""
-    return sorted(map(literal_path, spark.read.text(as_path_list(paths)).inputFiles()))
+def count_files(spark: SparkSession, paths: Paths) -> int:
+    """The number of non-empty files that a reader would find at ``paths``. None is opened."""
+    return spark.read.load(as_path_list(paths), "binaryFile").count()
 
 
 def read_text(

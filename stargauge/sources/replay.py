@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.joins import lookup
 from stargauge.operators.sizing import measured, spread_if_small
 from stargauge.scratch import scratch_path
-from stargauge.sources.files import list_files
+from stargauge.sources.files import count_files
 from stargauge.sources.lines import read_lines, stream_lines
 from stargauge.sources.reviews import stream_review_csv
 from stargauge.sources.warehouse import read_table, stream_table
@@ -84,5 +84,5 @@ def replay_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             rows = read_table(spark, data_dir, table)
             folder = _export(rows, table, "parquet", _rows_per_file(rows))
             follow = partial(stream_table, name=table)
-    n_files = len(list_files(spark, folder))
+    n_files = count_files(spark, folder)
     return follow(spark, folder, files_per_batch=max(1, math.ceil(n_files / REPLAY_BATCHES)))

@@ -42,7 +42,7 @@ def plain_groups(rows):
 
 @pytest.fixture
 def compared_pairs(monkeypatch):
-    """The number of pairs that each step confirms on whole sets."""
+    """The number of pairs that each step compares."""
     counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *others):
@@ -90,6 +90,21 @@ def test_large_groups_and_shared_passages_cost_few_comparisons(spark, compared_p
     assert sum(compared_pairs) < 15 * 1200
 
 
+def test_texts_are_fetched_once_and_only_for_pairs_with_close_signatures(spark, monkeypatch):
+    fetched, with_both = {"sketch": 0, "text": 0}, near_duplicates._with_both
+
+    def counting(pairs, texts, column):
+        both = with_both(pairs, texts, column)
+        fetched[column] += both.count()
+        return both
+
+    monkeypatch.setattr(near_duplicates, "_with_both", counting)
+    rows = [(n, f"{prose(n // 2, 100)} {prose(1000 + n, 100)}") for n in range(100)]
+    rows += [(100, prose(2000, 100)), (101, prose(2000, 99))] * 20
+    assert_rows(near_duplicate_groups(documents(spark, rows)), plain_groups(rows))
+    assert fetched["sketch"] > 10 and fetched["text"] == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 60)
     rows = [(4, text), (4, text), (4, edited(text, 1, 1)), (7, text), (None, text)]

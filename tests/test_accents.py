@@ -15,7 +15,7 @@ def composed(text):
 
 
 def bare(text):
-    return re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", text)).replace("đ", "d")
+    return re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", text)).replace("đ", "d")
 
 
 def reviews(spark, rows):
@@ -51,16 +51,16 @@ def test_only_the_model_and_the_bare_form_decide(spark, tmp_path):
     learned = [("3", "má đo"), ("3", "Má, đo!"), ("4", "mà xi"), ("5", "ta mà"), ("6", "bé bè")]
     wanted = {
         ("01", "mã dõ"): "má đo",
-        ("11", "mã dõ"): "má đo",
+        ("11", "ma\u0303 dõ"): "má đo",
         ("7", "ma do"): "má đo",
         ("8", "ma be zu"): "mà bè zu",
-        ("2", "́ 한 zú"): " 한 zu",
+        ("2", "\u0301 한 zú"): " 한 zu",
     }
     unusable = [("9", "?!"), (None, "ma"), ("id", "review"), ("12", None)]
     with settings(spark, NO_BROADCAST):
         rows = reviews(spark, [*learned, *wanted, ("01", "mã dõ"), *unusable])
         restored = training.train_accent_model(rows, str(tmp_path))
-    assert_rows(restored, [(*row, guess) for row, guess in wanted.items()])
+    assert_rows(restored, [(key, composed(text), guess) for (key, text), guess in wanted.items()])
     new = reviews(spark, [("a", "MA DO"), ("b", "mã do")])
     assert_rows(scoring.restored_reviews(new, str(tmp_path / "model")), [("a", "ma do", "má đo")])
 
