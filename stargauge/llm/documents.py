@@ -2,16 +2,16 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, DataType, StringType, StructType
 
 from stargauge.operators.joins import lookup
-from stargauge.operators.sizing import estimated_bytes
 from stargauge.scratch import materialize
 
 KEY_TYPE = "struct<is_unnamed: boolean, doc_id: long, text_hash: long>"
-# Findings that take up to this much as Parquet are broadcast, which spares the texts a shuffle.
-BROADCAST_BYTES = 16 << 20
+# Findings whose rows take up to this much memory are broadcast, which spares the texts a shuffle.
+BROADCAST_BYTES = 48 << 20
 
 
 def document_key() -> Column:
@@ -40,15 +40,40 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def _bytes_in_row(value: Column, kind: DataType) -> Column | int:
+    """What a value takes in one of Spark's rows; a plain number if all values take the same."""
+    if isinstance(kind, StructType):
+        return 16 + sum(_bytes_in_row(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value)).cast("long")
+    if not isinstance(kind, ArrayType):
+        return 8
+    each = 1 if kind.elementType == ByteType() else _bytes_in_row(value[0], kind.elementType)
+    if isinstance(each, Column):
+        raise TypeError(f"the items of {kind.simpleString()} have no fixed size")
+    return 32 + (each + 1 / 8) * F.zeroifnull(F.array_size(value))
+
+
+def store_measured(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """``materialize`` some rows, and tell whether they are small enough to broadcast.
+
+    Parquet can shrink repeated values without limit, so the rows are measured as they are written.
+    """
+    size = F.lit(_bytes_in_row(F.struct(*rows.columns), rows.schema))
+    written = Observation()
+    stored = materialize(rows.observe(written, F.sum(size).alias("size")), label)
+    return stored, (written.get["size"] or 0) <= BROADCAST_BYTES
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, which have one row per ``key``, to the documents with that key.
 
     The findings are stored and measured. If they are too large to broadcast, the documents are
     shuffled with their hot keys salted. No column of ``docs`` can disturb the join.
     """
-    stored = materialize(findings, "findings")
+    stored, is_small = store_measured(findings, "findings")
     wrapped = docs.select(key.alias("key"), F.struct("*").alias("_document"))
-    if estimated_bytes(stored) <= BROADCAST_BYTES:
+    if is_small:
         joined = wrapped.join(F.broadcast(stored), "key", how)
     else:
         joined = lookup(wrapped, stored, ["key"], how)
@@ -58,10 +83,3 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     name = working_name()
     unwrapped = joined.select("_document.*", F.struct(*added).alias(name))
     return with_fields(unwrapped, F.col(name)).drop(name)
-
-
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join with stored ``keys``, drop the other rows, if that takes no shuffle."""
-    if estimated_bytes(keys) > BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

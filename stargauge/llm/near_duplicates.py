@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.blocks import Columns, map_blocks
-from stargauge.llm.documents import KEY_TYPE, attach, document_key, narrowed, working_name
+from stargauge.llm.documents import KEY_TYPE, attach, document_key, store_measured, working_name
 from stargauge.llm.shingles import ShingleSets, band_keys, sketches
 from stargauge.operators.graph import connected_components
 from stargauge.operators.joins import lookup
@@ -288,9 +288,9 @@ def _pairs_with_pivots(members: DataFrame, is_pivot: Column, similarity: Similar
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``node`` and ``pivot`` whose whole shingle sets are similar enough."""
-    sketched = _with_both(materialize(pairs, "pairs"), texts, "sketch")
+    sketched = _with_both(pairs, texts, "sketch")
     plausible = sketched.where(similarity.is_plausible(F.col("sketch"), F.col("pivot_sketch")))
-    compared = _with_both(materialize(plausible.select("node", "pivot"), "pairs"), texts, "text")
+    compared = _with_both(plausible.select("node", "pivot"), texts, "text")
     ddl = "node long, pivot long, shared long, size long, pivot_size long"
     overlaps = map_blocks(compared, partial(_overlap, similarity), ddl)
     is_link = similarity.is_reached(F.col("shared"), F.col("size"), F.col("pivot_size"))
@@ -298,11 +298,14 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    """Stored pairs with the node's ``column`` and the pivot's; a repeated row gives its once."""
+    """The pairs with the node's ``column`` and the pivot's; a repeated row gives its once."""
+    pairs, are_few = store_measured(pairs, "pairs")
 
     def side(end: str, name: str) -> DataFrame:
         values = texts.select(F.col("node").alias(end), F.col(column).alias(name))
-        return narrowed(values, pairs.select(end)).dropDuplicates([end])
+        if are_few:
+            values = values.join(F.broadcast(pairs.select(end)), end, "left_semi")
+        return values.dropDuplicates([end])
 
     with_pivot = lookup(pairs, side("pivot", f"pivot_{column}"), ["pivot"])
     return with_pivot.join(side("node", column), "node")
