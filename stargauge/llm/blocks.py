@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,10 +18,22 @@ from pyspark.sql.types import StructType
 from stargauge.llm.arrays import starts_run
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    Each task holds its batch several times over outside the Java heap. Spark reads the setting
+    only when a plan runs, so it has to stay in the session. No result depends on it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -46,6 +58,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of ``rows``, which have a ``text``, into any number of other rows."""
+    limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +76,7 @@ def block_column(
     **inputs: Column,
 ) -> Column:
     """A struct that ``kernel`` computes for each row from ``inputs``, one of which is ``text``."""
+    limit_batches(SparkSession.active())
     schema, names = arrow_schema(ddl), list(inputs)
 
     def run(*arrays: pa.Array) -> pa.Array:

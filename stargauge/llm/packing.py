@@ -5,22 +5,22 @@ sequences by their free room, and puts each piece where the sum of the squared c
 smallest. That keeps gaps of many sizes on offer, so later pieces tend to close one exactly.
 """
 
-import json
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.blocks import arrow_schema, in_blocks, to_batch
+from stargauge.llm.blocks import BATCH_BYTES, arrow_schema, in_blocks, limit_batches, to_batch
 from stargauge.llm.tokenizing import Encoder, read_vocabulary
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PACKED = f"{_PIECE}, sequence_id long, offset long"
-# The larger a block, the more of its words are repeats that need no tokenising.
-_TOKENIZER_BLOCK_BYTES = 32 << 20
+# A batch ends with the row that fills it, so it can be a little larger than its limit.
+_TOKENIZER_BLOCK_BYTES = 2 * BATCH_BYTES
 _PIECES_PER_BATCH = 1024
 _SEQUENCES_PER_POOL = 1 << 36
 
@@ -74,17 +74,16 @@ def pack_documents(
     Pieces are dealt evenly into pools that stand for about ``pool_bytes`` of text. Each pool is
     packed by one task, longest piece first, and ties go by id.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
-    settings = json.loads(vocabulary)
-    n_ids = len(settings["model"]["vocab"]) + len(settings["added_tokens"])
-    shuffled_type = "<u2" if max(n_ids, end_id + 1) <= 1 << 16 else "<u4"
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    limit_batches(docs.sparkSession)
+    prepared = Encoder(read_vocabulary(tokenizer_file))
+    shuffled_type = "<u2" if max(prepared.highest_id, end_id) < 1 << 16 else "<u4"
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(prepared))
     piece_schema, packed_schema = arrow_schema(_PIECE), arrow_schema(_PACKED)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = None, []
         for block in (b for batch in batches for b in in_blocks(batch, _TOKENIZER_BLOCK_BYTES)):
-            encoder = encoder or Encoder(shared.value)
+            encoder = encoder or cloudpickle.loads(shared.value)
             encoded = encoder.encode(block["text"])
             for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded, strict=True):
                 pieces += _pieces(doc_id, np.append(ids, end_id).astype(shuffled_type), capacity)

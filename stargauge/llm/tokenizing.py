@@ -23,6 +23,7 @@ _IS_GAP, _IS_MARK, _IS_LETTER = (
     np.frombuffer(byte_class(pattern), bool) for pattern in (rb"[ \n]", rb"[.,]", rb"[A-Za-z]")
 )
 _TEXTS_PER_SCAN = 64
+_REMEMBERED_IDS = 4_000_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -34,23 +35,23 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
     A byte-level tokenizer always starts a token at the space or line feed in front of a word, and
-    at a stop or comma after a letter. For such a one, texts are cut there into chunks, and each
-    distinct chunk of a block is tokenised only once.
+    at a stop or comma after a letter. For such a one, texts are cut there into chunks, and the
+    ids of a bounded number of chunks are remembered, so that few are tokenised twice.
     """
 
     def __init__(self, vocabulary: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(vocabulary)
         self._works_by_chunk = _splits_before_words(settings)
         ids = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+        self.highest_id = max(ids.values())
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int32)
         self._token_bytes[list(ids.values())] = [len(token) for token in ids]
         added_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
         self._starts_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added_leads])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
@@ -60,13 +61,36 @@ class Encoder:
             return
         chunks, bounds = self._cut(texts)
         distinct = chunks.dictionary_encode()
-        ids, starts, counts = self._encode_chunks(distinct.dictionary)
-        numbers = distinct.indices.to_numpy()
+        numbers = self._remember(distinct.dictionary)[distinct.indices.to_numpy()]
+        ids, starts, counts = self._ids, self._starts, self._counts
         for first, last in pairwise(bounds):
             own = numbers[first:last]
             yield ids[expand(starts[own], counts[own])[1]]
 
+    def _forget(self) -> None:
+        self._known, self._ids = pa.array([], pa.string()), np.zeros(0, np.uint32)
+        self._starts = self._counts = np.zeros(0, np.int64)
+
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
+        """Where each of some distinct chunks is among the known ones, which the new ones join."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        found = pc.index_in(self._known, chunks)
+        places = np.full(len(chunks), -1, np.int32)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = places < 0
+        if is_new.any():
+            new = chunks.filter(is_new)
+            places[is_new] = len(self._known) + np.arange(len(new))
+            ids, starts, counts = self._encode_chunks(new)
+            self._starts = np.append(self._starts, starts + len(self._ids))
+            self._counts, self._ids = np.append(self._counts, counts), np.append(self._ids, ids)
+            self._known = pa.concat_arrays([self._known, new])
+        return places
+
     def _encode_all(self, strings: Sequence[str]) -> np.ndarray:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast(
                 strings[start : start + _STRINGS_PER_CALL], add_special_tokens=False

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.blocks import arrow_schema, in_blocks
+from stargauge.llm.blocks import arrow_schema, in_blocks, limit_batches
 from stargauge.scratch import materialize
 
 _GZIP, _GZIP_START = 31, b"\x1f\x8b\x08"
@@ -77,6 +77,7 @@ def write_warc(
     Every row becomes one record with an id of its own, even a repeated or very long one, or one
     with nulls. Other columns are ignored, whatever their names, and an empty table gives no files.
     """
+    limit_batches(pages.sparkSession)
     schema = arrow_schema(_INDEX)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stargauge.llm import tokenizing
 from stargauge.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from stargauge.llm.queries import sum_of_squares_packing
 from stargauge.llm.tables import read_documents
@@ -60,6 +61,16 @@ def test_tokenising_by_chunk_gives_the_ids_of_the_whole_text(tokenizer, encoder,
     assert [ids.tolist() for ids in found] == [plain_ids(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("limit", [0, 500, 10**6])
+def test_ids_do_not_depend_on_how_many_chunks_are_remembered(tokenizer, monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", limit)
+    encoder = Encoder(read_vocabulary())
+    for text in ["", *(prose(seed, 100, vocabulary=400) for seed in range(12))]:
+        expected = plain_ids(tokenizer, text)
+        assert next(encoder.encode(pa.array([text]))).tolist() == expected
+        assert len(encoder._ids) <= limit + len(expected)
+
+
 def test_other_tokenizers_are_given_whole_texts():
     vocabulary = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     texts = ["Two  Words", None, "école <|endoftext|>"]

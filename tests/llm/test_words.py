@@ -1,8 +1,9 @@
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stargauge.llm.blocks import in_blocks
+from stargauge.llm.blocks import BATCH_BYTES, BATCH_SETTING, in_blocks, limit_batches
 from stargauge.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, fold_case, words_of
 
@@ -32,3 +33,16 @@ def test_blocks_keep_every_row_whole_and_in_order():
     blocks = [block["text"].to_pylist() for block in in_blocks(pa.record_batch({"text": texts}), 8)]
     assert len(blocks) > 2
     assert [text for block in blocks for text in block] == texts
+
+
+def test_python_gets_small_batches_unless_the_session_has_its_own_limit(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 1.1 * BATCH_BYTES
+    session.conf.set(BATCH_SETTING, "32m")
+    limit_batches(session)
+    assert session.conf.get(BATCH_SETTING) == "32m"
