@@ -24,7 +24,10 @@ def test_a_query_is_exported(spark, data, tmp_path):
 def test_shards_follow_their_dimension(spark, data, tmp_path):
     output = str(tmp_path / "out")
     assert main(["shard", *data, "--by", "source", "--shards", "2", "--output", output]) == 0
-    assert_rows(spark.read.parquet(output), [(*row, row[0] % 2) for row in DOCUMENTS])
+    placed = [(*row, *divmod(row[0], 2)) for row in DOCUMENTS]
+    stored = spark.read.parquet(output)
+    assert stored.columns[-3:] == ["curve_index", "slot", "shard"]
+    assert_rows(stored.drop("curve_index"), placed)
 
 
 def test_a_new_archive_is_intact_and_never_overwritten(data, tmp_path, capsys):
