@@ -254,10 +254,11 @@ def test_topics_of_the_stored_reviews_gather_words_that_occur_together(spark, sa
 def test_related_words_of_the_stored_reviews_include_their_other_spellings(spark, sample_dir):
     related = rows_of(models.learn_related_words(spark, sample_dir))
     top, with_variant = {row[0] for row in related}, {row[0] for row in related if row[4]}
+    # Other accents make another word. A spelling is the same word typed without any.
     sql = f"""WITH {REVIEWS},
     uses AS (SELECT word, strip_accents(replace(word, 'đ', 'd')) AS bare, count(DISTINCT id) AS n
              FROM tokens GROUP BY 1)
-    SELECT a.word FROM uses a JOIN uses b USING (bare) WHERE a.word <> b.word AND b.n >= 10"""
+    SELECT a.word FROM uses a JOIN uses b ON a.bare = b.word WHERE a.word <> b.word AND b.n >= 5"""
     learnable = top & {word for (word,) in rows_of(run_sql(sample_dir, sql))}
     assert len(top) == 100 and len(learnable) >= 10
     assert len(learnable & with_variant) >= len(learnable) / 2
