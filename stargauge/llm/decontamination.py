@@ -1,12 +1,14 @@
 """Finding the training documents that give away items of a benchmark.
 
-The items are indexed for BM25. Every passage of every document is a query, and each item that it
-retrieves is verified by how much of its question and of its answer stand there word for word.
+Questions and answers are indexed for BM25, each on its own. Every passage of every document is a
+query, and each item that it retrieves is verified by how much of its question and of its answer
+stand in the document word for word. An item is retrieved from the least score that a leak of it
+can have, so the search finds what verifying every item would find.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.arrays import expand, starts_run, window_hashes
+from stargauge.llm.arrays import expand, running_within, starts_run, window_hashes
 from stargauge.llm.blocks import Columns, block_column, map_blocks
 from stargauge.llm.bm25 import BlockMaxIndex, weigh_postings
 from stargauge.llm.documents import attach, document_key, working_name
@@ -32,9 +34,8 @@ _LEAK = "struct<item_id: long, score: double, question_overlap: double, answer_o
 class LeakRules(NamedTuple):
     """How items are retrieved and verified.
 
-    Passages have ``passage_words`` words and overlap by half. An item longer than half a passage
-    is indexed in parts, so each part fits in one passage wherever it stands. A passage retrieves
-    every part of whose own BM25 score it reaches the share ``min_score``.
+    Passages have ``passage_words`` words and overlap by half. A question or answer longer than
+    half a passage is indexed in parts, so each part fits in one passage wherever it stands.
 
     The overlap of a question or answer is the share of its words that lie in runs of
     ``phrase_words`` words which the document has too. An item has leaked if either overlap
@@ -42,18 +43,31 @@ class LeakRules(NamedTuple):
     """
 
     passage_words: int = 128
-    min_score: float = 0.4
     phrase_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 13
 
+    def has_leaked(self, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Judge the overlapping words of sides of these sizes, both given as (question, answer)."""
+        total = counts.sum(axis=0)
+        is_much = (total >= self.min_words) | (5 * total >= 4 * sizes.sum(axis=0))
+        is_close = (counts / np.maximum(sizes, 1)).max(axis=0) >= self.min_overlap
+        return (total > 0) & is_much & is_close
+
 
 def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _parts(words: Words, rules: LeakRules) -> np.ndarray:
+    """Each word's part, when texts are cut into even parts of at most half a passage."""
+    owners, places = expand(0, words.counts)
+    n_parts = -(-words.counts // (rules.passage_words // 2))
+    return places * n_parts[owners] // words.counts[owners]
+
+
 class _IndexShard:
-    """The postings of some items, and their words for the verification."""
+    """The postings of some items, and their phrases for the verification."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         items = items.sort_by("item")
@@ -61,13 +75,65 @@ class _IndexShard:
         self._ids = items["item_id"].to_pylist()
         texts = pa.concat_arrays([items[name].combine_chunks() for name in _SIDES])
         words = _words(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
-        self._hashes, self._bounds = words.hashes(), words.bounds
-
-        postings = postings.sort_by([("item", "ascending"), ("part", "ascending")])
-        owners, parts, terms, impacts = (column.to_numpy() for column in postings.columns)
-        opens_part = starts_run(owners, parts)
-        self._item_of_part = np.searchsorted(items["item"].to_numpy(), owners[opens_part])
-        self._index = BlockMaxIndex(np.cumsum(opens_part) - 1, terms.view(np.uint64), impacts)
+        hashes, sides = words.hashes(), words.owners()
+        self._sizes = words.counts.reshape(-1, 2).T
+
+        self._widths = np.minimum(words.counts, rules.phrase_words)
+        owners, starts = expand(words.bounds[:-1], words.counts - self._widths + (words.counts > 0))
+        widths = self._widths[owners]
+        self._phrase_bounds = np.searchsorted(owners, np.arange(len(words.bounds)))
+        self._phrases, self._phrases_by_width = np.zeros(len(starts), np.uint64), {}
+        for width in np.unique(widths):
+            self._phrases[widths == width] = window_hashes(hashes, width)[starts[widths == width]]
+            self._phrases_by_width[width] = pa.array(np.unique(self._phrases[widths == width]))
+        is_searched = self._searched_sides()
+        self._searched_phrases = pa.array(np.unique(self._phrases[is_searched[owners]]))
+
+        keys = ("item", "side", "part", "term")
+        postings = postings.sort_by([(name, "ascending") for name in keys])
+        self._terms = postings["term"].to_numpy().view(np.uint64)
+        self._impacts = postings["impact"].to_numpy()
+        self._entries = np.cumsum(starts_run(*(postings[key].to_numpy() for key in keys[:3]))) - 1
+        opens_entry = starts_run(sides, _parts(words, rules))
+        entries, side_of_entry = np.cumsum(opens_entry) - 1, sides[opens_entry]
+        self._item_of_entry = side_of_entry // 2
+        holders = self._item_of_entry[self._entries]
+        self._posting_bounds = np.searchsorted(holders, np.arange(len(items) + 1))
+
+        # The uses of a term share its impact, so some words never score less than their shares.
+        order, shares = np.lexsort((hashes.view(np.int64), entries)), np.zeros(len(hashes))
+        used = np.cumsum(starts_run(entries[order], hashes[order])) - 1
+        shares[order] = (self._impacts / np.bincount(used))[used]
+        weakest = _weakest_phrases(shares, entries, starts, widths) * is_searched[sides]
+        least = self._least_scores(weakest, sides)
+        # In units of each item's least score, one threshold serves all items.
+        kept = is_searched[side_of_entry[self._entries]]
+        impacts = self._impacts[kept] / least[holders[kept]]
+        self._index = BlockMaxIndex(self._entries[kept], self._terms[kept], np.minimum(impacts, 1))
+
+    def _searched_sides(self) -> np.ndarray:
+        """Whether each side is searched for.
+
+        One such as "yes" stands in countless texts. If it cannot leak without a phrase of the
+        longer side, that phrase retrieves the item.
+        """
+        is_shorter = np.arange(2)[:, None] == self._sizes.argmin(axis=0)
+        is_enough = self._rules.has_leaked(self._sizes * is_shorter, self._sizes)
+        return (~is_shorter | is_enough | (self._sizes >= self._rules.phrase_words)).T.ravel()
+
+    def _least_scores(self, weakest: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """For each item, a score that some passage reaches in every document that leaks it.
+
+        The phrases of a leak may all stand in different passages. But those that score less than
+        this cover too few words to be a leak, even together.
+        """
+        order = np.lexsort((weakest, sides // 2))
+        items, own_sides = np.divmod(sides[order], 2)
+        counts = np.array([running_within(1 * (own_sides == n), starts_run(items)) for n in (0, 1)])
+        is_leak = self._rules.has_leaked(counts, self._sizes[:, items])
+        least = np.ones(len(self._ids))
+        np.minimum.at(least, items[is_leak], weakest[order][is_leak])
+        return least
 
     def find_leaks(self, block: pa.RecordBatch) -> Columns:
         words = _words(block["text"])
@@ -77,44 +143,86 @@ class _IndexShard:
         starts = words.bounds[rows] + steps * stride
         ends = np.minimum(starts + 2 * stride, words.bounds[rows + 1])
 
-        terms = self._index.terms_of(hashes)
-        known = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(known, starts)
-        passages, places = expand(firsts, np.searchsorted(known, ends) - firsts)
-        retrieved = defaultdict(list)
-        for hits in self._index.search(passages, terms[known[places]], self._rules.min_score):
-            for passage, part, score in zip(*hits, strict=True):
-                retrieved[rows[passage], self._item_of_part[part]].append((passage, score))
+        # Only words in a phrase of some item can overlap, so a query needs no others.
+        held, quoted = self._find_phrases(words, hashes)
+        terms = self._index.terms_of(hashes[quoted])
+        firsts = np.searchsorted(quoted, starts)
+        n_terms = np.searchsorted(quoted, ends) - firsts
+        asking = np.flatnonzero(n_terms)
+        queries, places = expand(firsts[asking], n_terms[asking])
+        retrieved = defaultdict(set)
+        for found, entries, _ in self._index.search(queries, terms[places], 1.0):
+            pairs = rows[asking[found]].tolist(), self._item_of_entry[entries].tolist()
+            for row, item in zip(*pairs, strict=True):
+                retrieved[row].add(item)
 
         leaks = [[] for _ in words.counts]
-        for (row, item), hits in retrieved.items():
-            found_in, scores = zip(*hits, strict=True)
-            margin = self._bounds[2 * item + 2] - self._bounds[2 * item]
-            start = max(starts[min(found_in)] - margin, words.bounds[row])
-            end = min(ends[max(found_in)] + margin, words.bounds[row + 1])
-            if overlaps := self._verify(item, hashes[start:end]):
-                leaks[row].append((self._ids[item], max(scores), *overlaps))
+        for row, items in retrieved.items():
+            verified = {item: shares for item in items if (shares := self._verify(item, held[row]))}
+            if verified:
+                own = slice(*np.searchsorted(rows, [row, row + 1]))
+                passages, places = expand(starts[own], ends[own] - starts[own])
+                for item, score in self._best_scores(verified, passages, hashes[places]):
+                    leaks[row].append((self._ids[item], score, *verified[item]))
         return {"leaks": leaks}
 
-    def _verify(self, item: int, nearby: np.ndarray) -> list[float | None] | None:
-        """The overlaps of an item's question and answer with some words, if it has leaked."""
-        start, middle, end = self._bounds[2 * item : 2 * item + 3]
-        sides = self._hashes[start:middle], self._hashes[middle:end]
-        counts = [_n_overlapping(side, nearby, self._rules.phrase_words) for side in sides]
-        sizes = middle - start, end - middle
+    def _find_phrases(self, words: Words, hashes: np.ndarray) -> tuple[dict, np.ndarray]:
+        """The items' phrases that each text holds, and the words that lie in a searched one."""
+        held, is_quoted = defaultdict(set), np.zeros(len(hashes), bool)
+        for width, phrases in self._phrases_by_width.items():
+            windows = window_hashes(hashes, width)
+            places = np.flatnonzero(np.asarray(pc.is_in(windows, phrases)))
+            rows = np.searchsorted(words.bounds, places, side="right") - 1
+            is_inside = places + width <= words.bounds[rows + 1]
+            places, rows = places[is_inside], rows[is_inside]
+            for row, phrase in zip(rows.tolist(), windows[places].tolist(), strict=True):
+                held[row].add(phrase)
+            is_searched = np.asarray(pc.is_in(windows[places], self._searched_phrases))
+            is_quoted[places[is_searched, None] + np.arange(width)] = True
+        return held, np.flatnonzero(is_quoted)
+
+    def _verify(self, item: int, held: set[int]) -> list[float | None] | None:
+        """The overlaps of an item's question and answer with a text's phrases, if it has leaked."""
+        start, middle, end = self._phrase_bounds[2 * item : 2 * item + 3].tolist()
+        phrases = self._phrases[start:end].tolist()
+        if held.isdisjoint(phrases):
+            return None
+        found = np.split(np.array([phrase in held for phrase in phrases]), [middle - start])
+        counts = np.array(list(map(_n_covered, found, self._widths[2 * item : 2 * item + 2])))
+        sizes = self._sizes[:, item]
         shares = [n / size if size else None for n, size in zip(counts, sizes, strict=True)]
-        is_much = sum(counts) >= self._rules.min_words or 5 * sum(counts) >= 4 * (end - start)
-        is_close = max(share or 0 for share in shares) >= self._rules.min_overlap
-        return shares if is_much and is_close else None
-
-
-def _n_overlapping(side: np.ndarray, nearby: np.ndarray, phrase_words: int) -> int:
-    width = min(phrase_words, len(side))
-    if not width:
-        return 0
-    phrases = window_hashes(side, width)[: len(side) - width + 1]
-    is_found = np.isin(phrases, window_hashes(nearby, width))
-    return np.count_nonzero(np.convolve(is_found, np.ones(width, int)))
+        return shares if self._rules.has_leaked(counts, sizes) else None
+
+    def _best_scores(
+        self, items: Iterable[int], passages: np.ndarray, hashes: np.ndarray
+    ) -> Iterator[tuple[int, float]]:
+        """Each item with the best score of any of its entries, given the words of some passages."""
+        order = np.lexsort((passages, hashes))
+        order = order[starts_run(hashes[order], passages[order])]
+        passages, hashes = passages[order], hashes[order]
+        for item in items:
+            own = slice(*self._posting_bounds[item : item + 2])
+            firsts, ends = (hashes.searchsorted(self._terms[own], end) for end in ("left", "right"))
+            postings, matches = expand(firsts, ends - firsts)
+            pairs = passages[matches] << 32 | self._entries[own][postings]
+            pairs = np.unique(pairs, return_inverse=True)[1]
+            yield item, round(np.bincount(pairs, self._impacts[own][postings]).max(), 6)
+
+
+def _weakest_phrases(
+    shares: np.ndarray, entries: np.ndarray, starts: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """For each word, the score that a passage is sure of if it has any phrase around that word."""
+    phrases, places = expand(starts, widths)
+    # A phrase that runs through several entries gives one of them at least their mean.
+    n_entries = entries[starts + widths - 1] - entries[starts] + 1
+    weakest = np.ones(len(shares))
+    np.minimum.at(weakest, places, (np.bincount(phrases, shares[places]) / n_entries)[phrases])
+    return weakest
+
+
+def _n_covered(is_found: np.ndarray, width: int) -> int:
+    return np.count_nonzero(np.convolve(is_found, np.ones(width, int))) if width else 0
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -139,22 +247,23 @@ def split_items(items: DataFrame) -> DataFrame:
 
 
 def _list_words(rules: LeakRules, block: pa.RecordBatch) -> Columns:
-    """The words of some items, which are cut into even parts of at most half a passage."""
+    """The words of some questions and answers, each with its part."""
     words = _words(block["text"])
-    owners, places = expand(0, words.counts)
-    n_parts = -(-words.counts // (rules.passage_words // 2))
+    owners = words.owners()
     return {
         "item": block["item"].take(owners),
-        "part": places * n_parts[owners] // words.counts[owners],
+        "side": block["side"].take(owners),
+        "part": _parts(words, rules),
         "term": words.hashes().view(np.int64),
     }
 
 
 def _searches(items: DataFrame, rules: LeakRules, n_shards: int) -> Iterator[Column]:
     """The leaks of a ``text`` in each shard of the index; a shard is fetched when it is due."""
-    texts = items.select("item", F.concat_ws(" ", *_SIDES).alias("text"))
-    words = map_blocks(texts, partial(_list_words, rules), "item long, part long, term long")
-    index = weigh_postings(words.withColumn("entry", F.struct("item", "part")))
+    texts = items.select("item", F.posexplode(F.array(*_SIDES)).alias("side", "text"))
+    schema = "item long, side int, part long, term long"
+    words = map_blocks(texts, partial(_list_words, rules), schema)
+    index = weigh_postings(words.withColumn("entry", F.struct("item", "side", "part")))
     index = materialize(index.select("entry.*", "term", "impact"), "index")
     for number in range(n_shards):
         is_own = F.pmod(F.xxhash64("item"), F.lit(n_shards)) == number
@@ -167,6 +276,8 @@ def _with_leaks(
     docs: DataFrame, name: str, items: DataFrame, rules: LeakRules, index_bytes: int
 ) -> DataFrame:
     """The last shard is searched in passing. What the others find is stored and joined."""
+    if rules.phrase_words > rules.passage_words // 2 + 1:
+        raise ValueError("passages must overlap enough to hold every phrase whole")
     sides = (F.coalesce(F.make_valid_utf8(side), F.lit("")).alias(side) for side in _SIDES)
     items = items.select(F.col("item_id").cast("long"), *sides).distinct()
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -194,9 +305,9 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with their ``leaks``, and whether they have any: ``contaminated``.
 
-    ``items`` has an ``item_id``, a ``question`` and an ``answer``. A leak has the ``item_id``, its
-    best BM25 ``score``, and its ``question_overlap`` and ``answer_overlap``, which are null for a
-    side without words. Case and ASCII punctuation are ignored.
+    ``items`` has an ``item_id``, a ``question`` and an ``answer``. A leak has the ``item_id``, the
+    best BM25 ``score`` of either side, and its ``question_overlap`` and ``answer_overlap``, which
+    are null for a side without words. Case and ASCII punctuation are ignored.
 
     Null or empty texts and items match nothing, and long ones are searched whole. A repeated item
     counts once, and every row of ``docs`` is judged on its own, whatever its id. A score or

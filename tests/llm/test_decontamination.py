@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -96,6 +97,54 @@ def test_questions_and_answers_are_verified_alike_in_one_shard_and_in_several(sp
     assert_rows(kept.select("doc_id"), [(n,) for n in (2, 3, *range(6, len(texts)))])
 
 
+def test_a_whole_answer_or_half_a_question_is_a_leak(spark):
+    question, answer = prose(1, 40), prose(2, 14)
+    asked = question.split()
+    scattered = f" {prose(3, 300)} ".join(" ".join(asked[at : at + 5]) for at in range(0, 40, 10))
+    texts = [answer, " ".join(asked[10:30]), scattered, " ".join(asked[10:29])]
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_leaks(docs, frame(spark, [(1, question, answer)], ITEMS))
+    assert_rows(
+        found.select("doc_id", F.inline("leaks")).drop("item_id", "score"),
+        [(0, 0.0, 1.0), (1, 0.5, 0.0), (2, 0.5, 0.0)],
+    )
+
+
+def test_the_search_finds_what_verifying_every_item_finds(spark):
+    draw = random.Random(2)
+
+    def skewed(length):
+        return [f"w{int(300 ** draw.random())}" for _ in range(length)]
+
+    def n_overlapping(side, text):
+        width = min(5, len(side))
+        starts = range(len(side) - width + 1)
+        found = [at for at in starts if f" {' '.join(side[at : at + width])} " in f" {text} "]
+        return len({at + step for at in found for step in range(width)})
+
+    lengths = [0, 1, 3, 5, 14, 30, 150]
+    items = [(skewed(asked), skewed(answered)) for asked in lengths for answered in lengths]
+    texts = []
+    for sides in items * 8:
+        words = []
+        for side in draw.choices(sides, k=3):
+            start = draw.randint(0, len(side) // 2)
+            words += side[start : start + draw.randint(1, len(side) + 1)]
+            words += skewed(draw.choice([0, 3, 200]))
+        texts.append(" ".join(words))
+    expected = []
+    for (n, text), (item, sides) in product(enumerate(texts), enumerate(items)):
+        counts = [n_overlapping(side, text) for side in sides]
+        shares = [c / len(side) if side else None for c, side in zip(counts, sides, strict=True)]
+        is_much = sum(counts) >= 13 or 5 * sum(counts) >= 4 * sum(map(len, sides))
+        if is_much and max(share or 0 for share in shares) >= 0.5:
+            expected.append((n, item, *shares))
+    assert len(expected) > 100
+    rows = [(n, *map(" ".join, sides)) for n, sides in enumerate(items)]
+    found = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, rows, ITEMS))
+    assert_rows(found.select("doc_id", F.inline("leaks")).drop("score"), expected)
+
+
 def test_an_item_is_found_wherever_it_stands(spark):
     item = prose(1, 64)
     rows = [(n, f"{prose(2, n)} {item} {prose(3, n % 3)}") for n in range(140)]
