@@ -4,16 +4,19 @@ See Lodhi et al., "Text Classification using String Kernels" (2002), and William
 "Using the Nyström Method to Speed Up Kernel Machines" (2001).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from stargauge.llm.arrays import bounds_of, expand, starts_run
 
 _BOUNDARY, _OTHER_LETTER, _FIRST_LETTER = range(3)
+_HASH_BASE = 0x2545F4914F6CDD1D
 _STRINGS_AT_ONCE = 512
+_EXAMPLES_AT_ONCE = 8192
 _NEWTON_STEPS = 30
 
 
@@ -22,7 +25,7 @@ class SubsequenceKernel(NamedTuple):
 
     An occurrence may skip up to ``max_gaps`` letters, and each that it skips multiplies its weight
     by ``decay``. A string's start and end count as letters. All letters that are not in
-    ``alphabet`` count as one.
+    ``alphabet`` count as one. Subsequences are known by 64-bit hashes, so it can have any size.
     """
 
     alphabet: str
@@ -30,10 +33,6 @@ class SubsequenceKernel(NamedTuple):
     decay: float = 0.85
     max_gaps: int = 3
 
-    @property
-    def n_features(self) -> int:
-        return (len(self.alphabet) + _FIRST_LETTER) ** self.order
-
     def features(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """For some equally long strings at a time: (their numbers, subsequences, weights, norms).
 
@@ -54,9 +53,9 @@ class SubsequenceKernel(NamedTuple):
                 rows = equally_long[first : first + _STRINGS_AT_ONCE]
                 marked = np.full((length + 2, len(rows)), _BOUNDARY, np.int32)
                 marked[1:-1] = letters[starts[rows] + np.arange(length)[:, None]]
-                codes = np.zeros((len(picks), len(rows)), np.int32)
+                codes = np.zeros((len(picks), len(rows)), np.int64)
                 for places in picks.T:
-                    codes *= len(known) + _FIRST_LETTER
+                    codes *= _HASH_BASE
                     codes += marked[places]
                 codes = np.ascontiguousarray(codes.T)
                 yield rows, codes, self.decay**gaps, self._norms(codes, gaps)
@@ -117,14 +116,25 @@ class KernelMachine(NamedTuple):
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
         """Landmarks are summed per subsequence first, so their number costs a string nothing."""
-        owners, known, values = self.kernel.vectors(self.landmarks)
-        summed = np.zeros(self.kernel.n_features, np.float32)
-        np.add.at(summed, known, (values * self.coefficients[owners]).astype(np.float32))
+        weigh = self._subsequence_weights()
         margins = np.full(len(strings), self.bias)
         for rows, codes, weights, norms in self.kernel.features(strings):
-            margins[rows] += summed.take(codes) @ weights.astype(np.float32) / norms
+            margins[rows] += weigh(codes) @ weights.astype(np.float32) / norms
         return margins
 
+    def _subsequence_weights(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives subsequences their sum over the landmarks."""
+        owners, known, values = self.kernel.vectors(self.landmarks)
+        is_new = starts_run(known)
+        known = pd.Index(known[is_new])
+        summed = np.bincount(np.cumsum(is_new) - 1, values * self.coefficients[owners])
+        summed = np.append(summed, 0).astype(np.float32)
+
+        def weigh(codes: np.ndarray) -> np.ndarray:
+            return summed.take(known.get_indexer(codes.ravel())).reshape(codes.shape)
+
+        return weigh
+
 
 def fit_kernel_machine(
     kernel: SubsequenceKernel,
@@ -136,15 +146,21 @@ def fit_kernel_machine(
     """Minimise the squared hinge loss of strings with signs of 1 or -1, by Newton's method."""
     spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
     whitening = basis[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
-    features = kernel.matrix(strings, landmarks) @ whitening.astype(np.float32)
-    features = np.column_stack([features, np.ones(len(strings), np.float32)])
+    features = np.ones((len(strings), whitening.shape[1] + 1), np.float32)
+    chunks = [slice(at, at + _EXAMPLES_AT_ONCE) for at in range(0, len(strings), _EXAMPLES_AT_ONCE)]
+    for some in chunks:
+        features[some, :-1] = kernel.matrix(strings[some], landmarks) @ whitening.astype(np.float32)
     scales = np.sqrt(costs).astype(np.float32)
     targets = (scales * signs).astype(np.float32)
     is_support = np.ones(len(strings), bool)
     for _ in range(_NEWTON_STEPS):
-        scaled = features[is_support] * scales[is_support, None]
-        curvature = scaled.T @ scaled + np.eye(features.shape[1])
-        weights = np.linalg.solve(curvature, targets[is_support] @ scaled)
+        curvature, pull = np.eye(features.shape[1]), np.zeros(features.shape[1])
+        for some in chunks:
+            rows = some.start + np.flatnonzero(is_support[some])
+            scaled = features[rows] * scales[rows, None]
+            curvature += scaled.T @ scaled
+            pull += targets[rows] @ scaled
+        weights = np.linalg.solve(curvature, pull)
         was_support, is_support = is_support, signs * (features @ weights.astype(np.float32)) < 1
         if np.array_equal(was_support, is_support):
             break

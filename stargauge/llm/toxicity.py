@@ -24,7 +24,6 @@ from stargauge.llm.labelled import labelled_sample
 from stargauge.llm.letter_spans import LetterSpans
 from stargauge.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
 
-_ALPHABET_SIZE = 46
 _TRAINING_PASSES = 4
 _CLEAN_SPANS_PER_PASS = 2500
 _ERROR_COST = 4.0
@@ -86,7 +85,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to a sample in which each text stands for ``weights`` labelled ones."""
     spans = LetterSpans(texts)
-    letters = Counter("".join(spans.distinct)).most_common(_ALPHABET_SIZE)
+    letters = Counter("".join(spans.distinct)).most_common()
     kernel = SubsequenceKernel("".join(letter for letter, _ in letters))
     if len(np.unique(is_toxic[spans.owners])) < 2:
         odds = (weights[is_toxic].sum() + 0.1) / (weights[~is_toxic].sum() + 0.9)
@@ -98,10 +97,11 @@ def fit_toxicity_model(
     clean = np.zeros(0, np.int64)
     for _ in range(_TRAINING_PASSES):
         n_toxic, n_clean = _label_sentences(spans, is_toxic, margins)
-        toxic = _highest(n_toxic, np.flatnonzero(n_toxic), n_landmarks // 2)
+        toxic = _highest(n_toxic, np.flatnonzero(n_toxic), len(n_toxic))
         unseen = np.setdiff1d(np.flatnonzero(n_clean), clean)
         clean = np.append(clean, _highest(margins, unseen, _CLEAN_SPANS_PER_PASS))
-        landmarks = np.append(toxic, _highest(margins, clean, n_landmarks - len(toxic)))
+        landmarks = toxic[: n_landmarks // 2]
+        landmarks = np.append(landmarks, _highest(margins, clean, n_landmarks - len(landmarks)))
 
         n_disguises = np.minimum(n_toxic[toxic] - 1, _DISGUISES_PER_SPAN)
         disguised = _disguises(np.repeat(distinct[toxic], n_disguises), kernel.alphabet)

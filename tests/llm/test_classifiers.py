@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stargauge.llm import toxicity
 from stargauge.llm.labelled import labelled_sample
 from stargauge.llm.queries import rule_ensemble_quality, string_kernel_toxicity
 from stargauge.llm.rule_ensemble import Condition, RuleEnsemble, score_quality, train_rule_ensemble
@@ -140,3 +142,35 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     scores = scores_of(spark, score_toxicity, model, toxic + clean)
     assert [score >= 0.3 for score in scores] == [True] * len(toxic) + [False] * len(clean)
     assert scores[len(toxic)] == min(scores)
+
+
+def fitted_to(insults, harmless=(), n_landmarks=768):
+    """A model of texts that each hold one of the insults, one harmless phrase or neither."""
+    phrases = [*insults, *harmless, *[""] * 300]
+    texts = [f"{sentence(n)} {words} {sentence(n + 5000)}." for n, words in enumerate(phrases)]
+    is_toxic = np.arange(len(texts)) < len(insults)
+    return toxicity.fit_toxicity_model(pa.array(texts), is_toxic, np.ones(len(texts)), n_landmarks)
+
+
+def test_insults_in_a_rare_script_are_told_from_its_clean_words():
+    # All words are made up for the test. Sixty other letters are commoner than the Greek ones.
+    draw, letters = random.Random(1), [chr(0x4E00 + n) for n in range(60)]
+    harmless = ["".join(draw.choices(letters, k=6)) for _ in range(300)]
+    model = fitted_to(["ζαβλοκ"] * 30, harmless + ["μερυπι"] * 30)
+    insult, clean = model.scores(pa.array(["ζαβλοκ", "μερυπι"]))
+    assert insult >= 0.3 > clean
+
+
+def test_every_labelled_insult_is_fitted_however_few_the_landmarks(monkeypatch):
+    # The insults are made up for the test.
+    insults = ["snorkwit", "blathergup", "fudgel", "wazzyx", "quijjox", "vexchuw"]
+    fits = []
+
+    def recorded(kernel, landmarks, strings, signs, costs):
+        fits.append((len(landmarks), set(np.array(strings)[signs > 0])))
+        return fit_kernel_machine(kernel, landmarks, strings, signs, costs)
+
+    monkeypatch.setattr(toxicity, "fit_kernel_machine", recorded)
+    texts = pa.array([*insults, *map(sentence, range(20))])
+    toxicity.fit_toxicity_model(texts, np.arange(26) < 6, np.ones(26), n_landmarks=4)
+    assert fits and all(fit == (4, set(insults)) for fit in fits)
