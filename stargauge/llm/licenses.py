@@ -4,9 +4,9 @@ A block *contains* a template to the share of the template's distinct words that
 uses the filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008),
 with words ordered by their frequency in the whole corpus, and so misses no block.
 
-For a template, blocks start every ``stride`` words and are two strides long, where the stride is
-its length rounded up to a power of two. A notice therefore lies within one block, wherever it
-starts and however its lines are broken.
+For a template, a block starts at every use of one of its words. The block is twice as long as the
+template, rounded up to a power of two. A notice of up to that length, inserted words included,
+therefore lies within one block, wherever it starts and however its lines are broken.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -24,6 +24,7 @@ from stargauge.llm.documents import with_fields
 from stargauge.llm.license_templates import PHRASES, TEMPLATES, Template
 from stargauge.llm.words import ALPHANUMERIC, Words
 
+_WORDS_AT_ONCE = 1 << 19
 _FINDINGS = """
     n_words long,
     phrases array<struct<word: long, label: string>>,
@@ -47,10 +48,10 @@ def _tokens(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 
 class _PrefixIndex:
-    """The templates of one stride, as sorted sets of tokens in which rarer tokens are smaller."""
+    """The templates of one block width, as sorted sets of tokens; rarer tokens are smaller."""
 
-    def __init__(self, stride: int, templates: Mapping[int, np.ndarray], min_percent: int):
-        self._stride, self._numbers = stride, np.array(list(templates))
+    def __init__(self, width: int, templates: Mapping[int, np.ndarray], min_percent: int):
+        self._width, self._numbers = width, np.array(list(templates))
         self._tokens = np.concatenate(list(templates.values()))
         self._sizes = np.array([len(tokens) for tokens in templates.values()])
         self._needed = -(-self._sizes * min_percent // 100)
@@ -62,7 +63,13 @@ class _PrefixIndex:
 
     def join(self, words: Words, tokens: np.ndarray) -> Iterator[tuple]:
         """Each match as (text, first word, end, template, containment)."""
-        rows, starts, ends = self._blocks_with_a_prefix_token(words, tokens)
+        blocks = self._blocks_with_a_prefix_token(words, tokens)
+        step = max(1, _WORDS_AT_ONCE // self._width)
+        for first in range(0, len(blocks), step):
+            yield from self._matches(words, tokens, blocks[first : first + step])
+
+    def _matches(self, words: Words, tokens: np.ndarray, extents: np.ndarray) -> Iterator[tuple]:
+        rows, starts, ends = extents.T
         blocks, places = expand(starts, ends - starts)
         known = tokens[places] >= 0
         held = np.unique(blocks[known] << 32 | tokens[places[known]])
@@ -81,23 +88,21 @@ class _PrefixIndex:
         pairs, wanted = expand(self._starts[templates], self._sizes[templates])
         is_held = np.isin(blocks[pairs] << 32 | self._tokens[wanted], held)
         shared = sums_between(is_held, bounds_of(self._sizes[templates]))
-        for pair in np.flatnonzero(shared >= self._needed[templates]):
+        anchored = pairs[self._tokens[wanted] == tokens[starts[blocks[pairs]]]]
+        for pair in anchored[shared[anchored] >= self._needed[templates[anchored]]]:
             block, template = blocks[pair], templates[pair]
             extent = (edge[block] - words.bounds[rows[block]] for edge in (starts, ends))
             containment = shared[pair] / self._sizes[template]
             yield rows[block], *extent, self._numbers[template], containment
 
-    def _blocks_with_a_prefix_token(self, words: Words, tokens: np.ndarray) -> tuple:
-        """The text, first word and end of the only blocks that can match."""
-        places = np.flatnonzero(np.isin(tokens, self._prefix_tokens))
-        rows = np.searchsorted(words.bounds, places, side="right") - 1
-        steps = (places - words.bounds[rows]) // self._stride
-        last_steps = np.maximum((words.counts[rows] - 1) // self._stride - 1, 0)
-        steps = np.clip([steps - 1, steps], 0, last_steps)
-        starts = np.sort(words.bounds[rows] + steps * self._stride, axis=None)
-        starts = starts[starts_run(starts)]
+    def _blocks_with_a_prefix_token(self, words: Words, tokens: np.ndarray) -> np.ndarray:
+        """The text, first word and end of the only blocks that can match, a row for each."""
+        starts = np.flatnonzero(np.isin(tokens, self._tokens))
+        places = starts[np.isin(tokens[starts], self._prefix_tokens)]
         rows = np.searchsorted(words.bounds, starts, side="right") - 1
-        return rows, starts, np.minimum(starts + 2 * self._stride, words.bounds[rows + 1])
+        ends = np.minimum(starts + self._width, words.bounds[rows + 1])
+        has_prefix = places.searchsorted(starts) < places.searchsorted(ends)
+        return np.column_stack([rows, starts, ends])[has_prefix]
 
 
 def _rarest_first(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -143,12 +148,12 @@ def scan_licenses(
         raise ValueError("min_percent must be from 1 to 100")
     notices = _hashes_of([template.text for template in templates])
     vocabulary = _rarest_first(docs, np.unique(np.concatenate([np.zeros(0, np.uint64), *notices])))
-    by_stride: dict[int, dict[int, np.ndarray]] = {}
+    by_width: dict[int, dict[int, np.ndarray]] = {}
     for number, notice in enumerate(notices):
         if len(notice):
-            stride = 1 << (len(notice) - 1).bit_length()
-            by_stride.setdefault(stride, {})[number] = np.unique(_tokens(notice, vocabulary))
-    indexes = [_PrefixIndex(stride, sets, min_percent) for stride, sets in by_stride.items()]
+            width = 2 << (len(notice) - 1).bit_length()
+            by_width.setdefault(width, {})[number] = np.unique(_tokens(notice, vocabulary))
+    indexes = [_PrefixIndex(width, sets, min_percent) for width, sets in by_width.items()]
     wanted = zip(_hashes_of(list(phrases)), phrases.values(), strict=True)
     wanted = [(phrase, label) for phrase, label in wanted if len(phrase)]
     labels = [template.label for template in templates]

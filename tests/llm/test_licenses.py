@@ -31,7 +31,7 @@ def plain_blocks(words, templates=TEMPLATES, min_percent=90):
         notice, stride = plain_words(text), 1
         while stride < len(notice):
             stride *= 2
-        for start in range(0, max(len(words) - stride, 1), stride):
+        for start in (at for at, word in enumerate(words) if word in notice):
             block = words[start : start + 2 * stride]
             shared = len(set(block) & set(notice))
             if notice and 100 * shared >= min_percent * len(set(notice)):
@@ -73,6 +73,15 @@ def test_query_matches_plain_python(spark, data_root):
     assert_rows(license_scan(spark, folder).drop("n_blocks"), [(n, *summary(t)) for n, t in texts])
 
 
+@pytest.mark.parametrize(("n_more", "is_found"), [(0, True), (5, True), (6, False)])
+def test_a_padded_notice_is_judged_alike_at_every_offset(spark, n_more, is_found):
+    notice = f"Licensed under the {'very ' * n_more}terms of the Apache License, Version 2.0"
+    rows = [(n, f"{'word ' * n}{notice}{' word' * 40}") for n in range(33)]
+    found = findings(scan_licenses(documents(spark, rows)), "blocks")
+    expected = {("apache", 1.0)} if is_found else set()
+    assert [{block[3:] for block in blocks} for _, blocks in found] == [expected] * len(rows)
+
+
 def test_odd_rows(spark):
     wrapped = "// Redistribution and use in source and binary forms, with or without\n// changes, "
     wrapped += "are permitted provided that the following conditions\n// are met"
