@@ -13,7 +13,8 @@ from stargauge.operators.cooccurrence import cooccurrences, in_both_directions
 from stargauge.operators.joins import lookup
 from stargauge.operators.ranking import running_sums, top_k_per_group
 from stargauge.operators.relational import union_all, union_labelled
-from stargauge.operators.sieves import share_of_at_least
+from stargauge.operators.sizing import measured
+from stargauge.scratch import materialize
 from stargauge.session import run_together
 
 # Popularity only orders the movies for which a user's own history gives no evidence.
@@ -26,6 +27,7 @@ class Recommender(TableModel):
     """Item-based neighbours (Deshpande and Karypis, 2004), filled up from a popularity chart."""
 
     neighbours: DataFrame
+    weaker_neighbours: DataFrame
     chart: DataFrame
 
     @classmethod
@@ -42,34 +44,44 @@ class Recommender(TableModel):
 
         A neighbour's weight is the share of a movie's raters who also rated it, shrunk for
         movies with few raters and discounted so that hits are not everyone's neighbours. A movie
-        keeps every neighbour, however many there are, that has ``min_share`` of its raters and
-        ``min_strength`` times the weight of its best.
+        keeps every neighbour with which it shares ``min_common`` raters. The strong ones have
+        ``min_share`` of its raters and ``min_strength`` times the weight of the best such one.
         """
         entries = seen.select("user_id", "movie_id", F.lit(1.0)).toDF("basket", "item", "weight")
         audience = count_by(seen, "movie_id", name="n_raters")
-        sieve = share_of_at_least(min_share, shrinkage)
         pairs, chart = run_together(
             seen.sparkSession,
-            partial(cooccurrences, entries, min_common, sieve=sieve),
+            partial(cooccurrences, entries, min_common),
             partial(running_sums, audience, [F.desc("n_raters"), "movie_id"], place=F.lit(1)),
         )
         share = F.col("n_common") / (F.col("n_baskets_a") + shrinkage)
-        shared = in_both_directions(pairs).where(share >= min_share)
-        weighted = shared.select(
+        weighted = in_both_directions(pairs).select(
             F.col("item_a").alias("movie_id"),
             F.col("item_b").alias("other_id"),
             (share / F.col("n_baskets_b") ** popularity_discount).alias("score"),
+            (share >= min_share).alias("is_strong"),
         )
-        best = F.max("score").over(Window.partitionBy("movie_id"))
-        strong = weighted.withColumn("is_strong", F.col("score") >= min_strength * best)
-        return cls(strong.where("is_strong").drop("is_strong"), chart.select("movie_id", "place"))
+        is_strong, score = F.col("is_strong"), F.col("score")
+        best = F.max(F.when(is_strong, score)).over(Window.partitionBy("movie_id"))
+        graded = weighted.withColumn("is_strong", is_strong & (score >= min_strength * best))
+        strong, weaker = (graded.where(own).drop("is_strong") for own in (is_strong, ~is_strong))
+        return cls(strong, weaker, chart.select("movie_id", "place"))
 
     def recommend(self, seen: DataFrame, k: int = 5) -> DataFrame:
-        """For each user in ``seen``, the ``k`` best movies that they have not rated."""
-        related = lookup(seen, self.neighbours, ["movie_id"]).select(
-            "user_id", F.col("other_id").alias("movie_id"), "score"
-        )
-        return _best_unseen(related.unionByName(self._chart_toppers(seen, k)), seen, k)
+        """For each user in ``seen``, the ``k`` best movies that they have not rated.
+
+        Strong neighbours come first, then weaker ones, and the chart fills what is left.
+        """
+        score = F.col("score")
+        candidates = _related(seen, self.neighbours).unionByName(self._chart_toppers(seen, k))
+        draft = materialize(_best_unseen(candidates, seen, k), "recommended")
+        short = measured(draft.where(score <= _POPULARITY_WEIGHT).select("user_id").distinct())
+        theirs = materialize(lookup(seen, short, ["user_id"], "left_semi"), "seen")
+        weaker = _best_unseen(_related(theirs, self.weaker_neighbours), theirs, k)
+        # This keeps their order, above every place of the chart and below every strong neighbour.
+        weaker = weaker.withColumn("score", _POPULARITY_WEIGHT * (1 + score / (1 + score)))
+        both = union_all([draft, weaker]).groupBy("user_id", "movie_id")
+        return _ranked(both.agg(F.max(score).alias("score")), k)
 
     def most_popular(self, seen: DataFrame, k: int = 5) -> DataFrame:
         """The baseline: for each user, the ``k`` most rated movies that they have not rated."""
@@ -87,6 +99,11 @@ class Recommender(TableModel):
         return lookup(wanted, self.chart, ["place"]).select("user_id", "movie_id", score)
 
 
+def _related(seen: DataFrame, neighbours: DataFrame) -> DataFrame:
+    related = lookup(seen, neighbours, ["movie_id"])
+    return related.select("user_id", F.col("other_id").alias("movie_id"), "score")
+
+
 def _best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     # A seen movie enters as a candidate without a score, which spares a join.
     scores = (
@@ -95,6 +112,10 @@ def _best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
         .where(~F.col("is_seen"))
     )
+    return _ranked(scores, k)
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
     best = top_k_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "rank", "movie_id", "score")
 

@@ -34,15 +34,6 @@ def overlap_of_at_least(min_overlap: float) -> Sieve:
     return Sieve(keep=keep, max_ratio=(1 + 1e-9) / min_overlap if min_overlap else math.inf)
 
 
-def share_of_at_least(min_share: float, shrinkage: float) -> Sieve:
-    """The shared baskets are this share of one item's baskets plus ``shrinkage``."""
-
-    def keep(n_common, figure_a, **_):
-        return n_common / (figure_a + shrinkage) >= min_share
-
-    return Sieve(keep=keep)
-
-
 def among_nearest(k: int, length: str, tolerance: float) -> Sieve:
     """In the tile, the pair's cosine is one of either item's ``k`` highest, or about as high."""
 

@@ -114,6 +114,22 @@ def test_evidence_beyond_the_tenth_neighbour_still_beats_popularity(spark):
     assert_rows(best.select("movie_id"), [("part14",)])
 
 
+def test_weaker_neighbours_come_before_the_popularity_chart(spark):
+    audiences = {"sequel": 150, "spin-off": 10, "rarity": 3}
+    rated = [
+        (f"{other}{n}", movie)
+        for other, size in audiences.items()
+        for n in range(size)
+        for movie in ("original", other)
+    ]
+    rated += [("newcomer", "original"), *((str(n), "hit") for n in range(200))]
+    seen = frame(spark, rated, "user_id string, movie_id string")
+    best = Recommender.fit(seen).recommend(seen, k=4).where("user_id = 'newcomer'")
+    _, _, movies, scores = zip(*sorted(rows_of(best)), strict=True)
+    assert movies == ("sequel", "spin-off", "rarity", "hit")
+    assert list(scores) == sorted(scores, reverse=True)
+
+
 @pytest.mark.parametrize("name", ["predict_ratings", "recommend_movies"])
 def test_held_out_ratings_do_not_influence_a_model(query, data_root, name):
     ratings, movies = (
