@@ -1,14 +1,41 @@
 """Cutting sentences into the short strings of letters that a string kernel compares."""
 
+import copy
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stargauge.llm.arrays import bounds_of, expand, starts_run
+from stargauge.llm.arrays import bounds_of, expand, mix, running_within, starts_run
 from stargauge.llm.words import Words
 
 _LONGEST_SPAN = 20
 _SHORTEST_SPELLING = 3
+_WORDS_AT_ONCE = 1 << 13
+
+
+class WordRuns(NamedTuple):
+    """The spans that run across neighbouring words, in some whole sentences.
+
+    Run ``i`` is ``letters[starts[i]:ends[i]]``, and reaches from the word ``firsts[i]`` to the word
+    ``lasts[i]``. Runs of the same words have equal ``hashes``.
+    """
+
+    letters: str
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    owners: np.ndarray
+    sentences: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+    def strings(self, chosen: np.ndarray) -> list[str]:
+        cuts = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist(), strict=True)
+        return [self.letters[start:end] for start, end in cuts]
 
 
 class LetterSpans:
@@ -16,7 +43,8 @@ class LetterSpans:
 
     A run of single letters, as in ``f o o l``, is a span too. A very long word gives several
     spans, which overlap by half. Occurrence ``i`` is of ``distinct[numbers[i]]``, and stands in
-    the sentence ``sentences[i]`` of the text ``owners[i]``.
+    the sentence ``sentences[i]`` of the text ``owners[i]``, in the words ``firsts[i]`` to
+    ``lasts[i]``. ``with_runs`` adds spans across neighbouring words.
     """
 
     def __init__(self, texts: pa.Array):
@@ -45,9 +73,55 @@ class LetterSpans:
         self.distinct, pieces, n_pieces = _cut_long(strings)
         occurrences, own = expand(bounds_of(n_pieces)[numbers], n_pieces[numbers])
         self.numbers = pieces[own]
-        self.owners, self.sentences = (
-            np.append(column, column[places[runs]])[occurrences] for column in (owners, sentences)
+        everywhere = np.arange(len(owners), dtype=np.int32)
+        self.firsts, self.lasts = (
+            np.append(everywhere, places[edge].astype(np.int32))[occurrences]
+            for edge in (runs, runs + sizes - 1)
         )
+        self.owners, self.sentences = owners[self.firsts], sentences[self.firsts]
+        self._n_unjoined, self._letters = len(occurrences), letters
+        self._words = np.array([numbers[places], owners[places], sentences[places], places], "i4")
+
+    def runs(self) -> Iterator[WordRuns]:
+        """From each word to each later one of its sentence, until a span's length is reached."""
+        _, openings = np.unique(self._words[2], return_index=True)
+        cuts = openings[starts_run(openings // _WORDS_AT_ONCE)]
+        spellings = self._letters.dictionary_encode().indices.to_numpy().astype(np.uint64)
+        for start, end in pairwise([*cuts, self._words.shape[1]]):
+            numbers, owners, sentences, places = self._words[:, start:end]
+            words = self._letters.take(numbers)
+            bounds = bounds_of(pc.utf8_length(words).to_numpy())
+            limits, following = bounds[:-1] + _LONGEST_SPAN, np.arange(1, len(bounds))
+            stops = sentences.searchsorted(sentences, "right").clip(0, bounds.searchsorted(limits))
+            firsts, lasts = expand(following, stops - following)
+            hashes = mix(spellings[numbers] + np.uint64(1))
+            added = mix(hashes[lasts] + (lasts - firsts).view(np.uint64))
+            yield WordRuns(
+                pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py(),
+                bounds[firsts],
+                np.minimum(bounds[lasts + 1], limits[firsts]),
+                hashes[firsts] + running_within(added, starts_run(firsts)),
+                owners[firsts],
+                sentences[firsts],
+                places[firsts],
+                places[lasts],
+            )
+
+    def with_runs(self, choose: Callable[[WordRuns], np.ndarray]) -> Self:
+        """These spans with the chosen runs in place of earlier ones. Strings keep their numbers."""
+        names = ("numbers", "owners", "sentences", "firsts", "lasts")
+        parts = [[getattr(self, name)[: self._n_unjoined] for name in names]]
+        known = {string: number for number, string in enumerate(self.distinct)}
+        for runs in self.runs():
+            chosen = choose(runs)
+            numbers = [known.setdefault(string, len(known)) for string in runs.strings(chosen)]
+            others = (getattr(runs, name)[chosen] for name in names[1:])
+            parts.append([np.array(numbers, np.int32), *others])
+        joined = copy.copy(self)
+        joined.distinct = list(known)
+        for name, *columns in zip(names, *parts, strict=True):
+            setattr(joined, name, np.concatenate(columns))
+        return joined
 
 
 def _cut_long(strings: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

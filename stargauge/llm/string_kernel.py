@@ -4,8 +4,10 @@ See Lodhi et al., "Text Classification using String Kernels" (2002), and William
 "Using the Nyström Method to Speed Up Kernel Machines" (2001).
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
 from itertools import combinations
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,22 @@ _HASH_BASE = 0x2545F4914F6CDD1D
 _STRINGS_AT_ONCE = 512
 _EXAMPLES_AT_ONCE = 8192
 _NEWTON_STEPS = 30
+_ROUNDING = 1e-6
+
+
+@cache
+def _occurrences(length: int, order: int, max_gaps: int) -> np.ndarray:
+    """The positions of the letters of every occurrence in a string of this length."""
+    picks = []
+    for first in range(length):
+        in_reach = range(first + 1, min(first + order + max_gaps, length))
+        picks += [(first, *rest) for rest in combinations(in_reach, order - 1)]
+    return np.array(picks)
+
+
+def _hashed(letters: Iterable[np.ndarray]) -> np.ndarray:
+    """The hashes of some subsequences, given their first letters, their second ones and so on."""
+    return reduce(lambda codes, following: codes * _HASH_BASE + following, letters)
 
 
 class SubsequenceKernel(NamedTuple):
@@ -33,41 +51,32 @@ class SubsequenceKernel(NamedTuple):
     decay: float = 0.85
     max_gaps: int = 3
 
+    def numbered(self, letters: str) -> np.ndarray:
+        """The number by which the kernel knows each letter."""
+        known = [ord(letter) for letter in self.alphabet]
+        numbering = np.full(max(known, default=0) + 2, _OTHER_LETTER, np.int64)
+        numbering[known] = np.arange(len(known)) + _FIRST_LETTER
+        return numbering.take(np.frombuffer(letters.encode("utf-32-le"), "<u4"), mode="clip")
+
     def features(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """For some equally long strings at a time: (their numbers, subsequences, weights, norms).
 
         The subsequences are a matrix with a row per string; each column has one weight.
         """
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        known = [ord(letter) for letter in self.alphabet]
-        numbering = np.full(max(known, default=0) + 2, _OTHER_LETTER, np.int32)
-        numbering[known] = np.arange(len(known)) + _FIRST_LETTER
-        letters = numbering.take(points, mode="clip")
+        letters = self.numbered("".join(strings))
         lengths = np.fromiter(map(len, strings), np.int64)
         starts = bounds_of(lengths)
         for length in np.unique(lengths[lengths + 2 >= self.order]):
-            picks = self._occurrences(length + 2)
+            picks = _occurrences(length + 2, self.order, self.max_gaps)
             gaps = (picks[:, -1] - picks[:, 0] + 1 - self.order).astype(np.int32)
             equally_long = np.flatnonzero(lengths == length)
             for first in range(0, len(equally_long), _STRINGS_AT_ONCE):
                 rows = equally_long[first : first + _STRINGS_AT_ONCE]
-                marked = np.full((length + 2, len(rows)), _BOUNDARY, np.int32)
+                marked = np.full((length + 2, len(rows)), _BOUNDARY, np.int64)
                 marked[1:-1] = letters[starts[rows] + np.arange(length)[:, None]]
-                codes = np.zeros((len(picks), len(rows)), np.int64)
-                for places in picks.T:
-                    codes *= _HASH_BASE
-                    codes += marked[places]
-                codes = np.ascontiguousarray(codes.T)
+                codes = np.ascontiguousarray(_hashed(marked[places] for places in picks.T).T)
                 yield rows, codes, self.decay**gaps, self._norms(codes, gaps)
 
-    def _occurrences(self, length: int) -> np.ndarray:
-        """The positions of the letters of every occurrence in a string of this length."""
-        picks = []
-        for first in range(length):
-            in_reach = range(first + 1, min(first + self.order + self.max_gaps, length))
-            picks += [(first, *rest) for rest in combinations(in_reach, self.order - 1)]
-        return np.array(picks)
-
     def _norms(self, codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
         gap_bits = self.max_gaps.bit_length()
         tagged = np.sort(codes << gap_bits | gaps, axis=1).ravel()
@@ -106,34 +115,77 @@ class SubsequenceKernel(NamedTuple):
         return kernel
 
 
-class KernelMachine(NamedTuple):
-    """A string's margin is the ``bias`` plus its kernel with each landmark times a coefficient."""
+class KernelMachine:
+    """A string's margin is the ``bias`` plus its kernel with each landmark times a coefficient.
+
+    Landmarks are summed per subsequence first, so their number costs a string nothing.
+    """
 
-    kernel: SubsequenceKernel
-    landmarks: Sequence[str]
-    coefficients: np.ndarray
-    bias: float
+    def __init__(
+        self,
+        kernel: SubsequenceKernel,
+        landmarks: Sequence[str],
+        coefficients: np.ndarray,
+        bias: float,
+    ):
+        self.kernel, self.landmarks = kernel, landmarks
+        self.coefficients, self.bias = coefficients, bias
+        owners, known, values = kernel.vectors(landmarks)
+        is_new = starts_run(known)
+        summed = np.bincount(np.cumsum(is_new) - 1, values * coefficients[owners])
+        self._known, self._summed = pd.Index(known[is_new]), np.append(summed, 0.0)
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
-        """Landmarks are summed per subsequence first, so their number costs a string nothing."""
-        weigh = self._subsequence_weights()
         margins = np.full(len(strings), self.bias)
         for rows, codes, weights, norms in self.kernel.features(strings):
-            margins[rows] += weigh(codes) @ weights.astype(np.float32) / norms
+            margins[rows] += (self._weigh(codes) * weights).sum(axis=1) / norms
         return margins
 
-    def _subsequence_weights(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that gives subsequences their sum over the landmarks."""
-        owners, known, values = self.kernel.vectors(self.landmarks)
-        is_new = starts_run(known)
-        known = pd.Index(known[is_new])
-        summed = np.bincount(np.cumsum(is_new) - 1, values * self.coefficients[owners])
-        summed = np.append(summed, 0).astype(np.float32)
-
-        def weigh(codes: np.ndarray) -> np.ndarray:
-            return summed.take(known.get_indexer(codes.ravel())).reshape(codes.shape)
+    def ceilings(self, letters: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For many overlapping slices of ``letters``, a value that the margin does not exceed.
 
-        return weigh
+        The slices share the work on their common letters. Only repeated subsequences are not
+        sought, which can but lengthen a slice's vector.
+        """
+        kernel, lengths = self.kernel, ends - starts
+        reach = kernel.order + kernel.max_gaps
+        stream = np.pad(kernel.numbered(letters), reach)
+        (heads, head_of), (tails, tail_of) = (
+            np.unique(edge, return_inverse=True) for edge in (starts, ends)
+        )
+        inner = [stream[reach + step :][: len(letters)] for step in range(reach)]
+        opening = [np.full(len(heads), _BOUNDARY), *(column[heads] for column in inner[:-1])]
+        closing = [stream[tails + step] for step in range(1, reach)]
+        closing.append(np.full(len(tails), _BOUNDARY))
+
+        sums, squares, totals = np.zeros((3, len(starts)))
+        for width in range(kernel.order, reach + 1):
+            weight = kernel.decay ** (width - kernel.order)
+            running = np.append(0, np.cumsum(self._spanning(inner[:width])))
+            sums += weight * (
+                running[np.maximum(ends - width + 1, starts)]
+                - running[starts]
+                + self._spanning(opening[:width])[head_of]
+                + self._spanning(closing[-width:])[tail_of]
+            )
+            n_occurrences = np.maximum(lengths + 3 - width, 1) * comb(width - 2, kernel.order - 2)
+            squares += n_occurrences * weight**2
+            totals += n_occurrences * weight
+        ceilings = self.bias + sums / np.where(sums > 0, np.sqrt(squares), totals)
+        # In a short slice, one occurrence can reach from the start to the end.
+        short = np.flatnonzero(lengths + 2 <= reach)
+        cuts = zip(starts[short].tolist(), ends[short].tolist(), strict=True)
+        ceilings[short] = self.margins([letters[start:end] for start, end in cuts])
+        return ceilings + _ROUNDING
+
+    def _spanning(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The sum over the subsequences from the first column of letters to the last."""
+        first, *between, last = columns
+        middles = combinations(between, self.kernel.order - 2)
+        return sum(self._weigh(_hashed([first, *middle, last])) for middle in middles)
+
+    def _weigh(self, codes: np.ndarray) -> np.ndarray:
+        return self._summed.take(self._known.get_indexer(codes.ravel())).reshape(codes.shape)
 
 
 def fit_kernel_machine(

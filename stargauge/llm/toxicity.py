@@ -1,7 +1,8 @@
 """Scoring toxicity with a string-kernel support vector machine that sees through disguises.
 
 A sentence is as toxic as its worst span of letters, so one insult counts in a text of any length.
-Spans are compared by their subsequences, which survive gaps and inserted characters.
+A span is a word or runs across neighbouring words, which joins a split insult and makes a phrase
+one string. Spans are compared by their subsequences, which survive gaps and inserted characters.
 
 Training is multiple-instance learning (Andrews et al., "Support Vector Machines for
 Multiple-Instance Learning", 2002). All sentences of a clean text are labelled clean, and the most
@@ -11,9 +12,11 @@ span, and then decides anew which sentences and spans those are.
 
 import random
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.arrays import logistic, starts_run
 from stargauge.llm.blocks import Columns, block_column
 from stargauge.llm.labelled import labelled_sample
-from stargauge.llm.letter_spans import LetterSpans
+from stargauge.llm.letter_spans import LetterSpans, WordRuns
 from stargauge.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
 
 _TRAINING_PASSES = 4
@@ -40,7 +43,7 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        spans = LetterSpans(texts)
+        spans = LetterSpans(texts).with_runs(partial(_worst_runs, self.machine))
         highest = _two_highest(spans, self.machine.margins(spans.distinct), len(texts))
         return logistic(highest @ self.calibration[:2] + self.calibration[2])
 
@@ -92,10 +95,12 @@ def fit_toxicity_model(
         silent = KernelMachine(kernel, [], np.zeros(0), _HARMLESS_MARGIN)
         return ToxicityModel(silent, np.array([0, 0, np.log(odds)]))
 
-    distinct = np.array(spans.distinct, object)
     margins = _first_suspicion(spans, is_toxic, kernel)
+    spans = _with_recurring_runs(spans, is_toxic)
+    margins = np.append(margins, _certainty(*_count_texts(spans, is_toxic))[len(margins) :])
     clean = np.zeros(0, np.int64)
     for _ in range(_TRAINING_PASSES):
+        distinct = np.array(spans.distinct, object)
         n_toxic, n_clean = _label_sentences(spans, is_toxic, margins)
         toxic = _highest(n_toxic, np.flatnonzero(n_toxic), len(n_toxic))
         unseen = np.setdiff1d(np.flatnonzero(n_clean), clean)
@@ -113,6 +118,7 @@ def fit_toxicity_model(
             np.repeat([1, -1], [len(toxic) + len(disguised), len(clean)]),
             _ERROR_COST * np.concatenate(uses),
         )
+        spans = spans.with_runs(partial(_worst_runs, machine))
         margins = machine.margins(spans.distinct)
     highest = _two_highest(spans, margins, len(texts))
     # Each text also counts with its worst span alone, so that one insult can be enough.
@@ -132,22 +138,48 @@ def _worst_in(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return places[np.unique(groups[places], return_index=True)[1]]
 
 
-def _first_suspicion(
-    spans: LetterSpans, is_toxic: np.ndarray, kernel: SubsequenceKernel
-) -> np.ndarray:
-    """Before there is a machine: how surely a span, or five letters of it, marks toxic texts."""
+def _worst_runs(machine: KernelMachine, runs: WordRuns) -> np.ndarray:
+    """Each sentence's run with the highest margin, unless even that one is harmless."""
+    ceilings = machine.ceilings(runs.letters, runs.starts, runs.ends)
+    sentences = np.cumsum(starts_run(runs.sentences)) - 1
+    margins = np.full(len(ceilings), _HARMLESS_MARGIN)
+    likeliest = _worst_in(sentences, ceilings)
+    margins[likeliest] = machine.margins(runs.strings(likeliest))
+    is_rival = ceilings >= np.maximum(margins[likeliest], _HARMLESS_MARGIN)[sentences]
+    is_rival[likeliest] = False
+    margins[is_rival] = machine.margins(runs.strings(is_rival))
+    worst = _worst_in(sentences, margins)
+    return worst[margins[worst] > _HARMLESS_MARGIN]
+
+
+def _with_recurring_runs(spans: LetterSpans, is_toxic: np.ndarray) -> LetterSpans:
+    """Before there is a machine, only a run that toxic texts repeat can stand out."""
+    used = [runs.hashes[is_toxic[runs.owners]] for runs in spans.runs()]
+    hashes, uses = np.unique(np.concatenate(used), return_counts=True)
+    recurring = pd.Index(hashes[uses > 1])
+    return spans.with_runs(lambda runs: recurring.get_indexer(runs.hashes) >= 0)
+
+
+def _count_texts(spans: LetterSpans, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many toxic texts each span stands, and in how many texts in all."""
     pairs = np.sort(spans.owners << 32 | spans.numbers)
     pairs = pairs[starts_run(pairs)]
-    n_texts = np.bincount(pairs & 0xFFFFFFFF)
-    n_toxic = np.bincount(pairs & 0xFFFFFFFF, is_toxic[pairs >> 32])
+    return np.bincount(pairs & 0xFFFFFFFF, is_toxic[pairs >> 32]), np.bincount(pairs & 0xFFFFFFFF)
+
 
-    def certainty(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return toxic / (total + 4) - 1
+def _certainty(n_toxic: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    return n_toxic / (n_texts + 4) - 1
 
+
+def _first_suspicion(
+    spans: LetterSpans, is_toxic: np.ndarray, kernel: SubsequenceKernel
+) -> np.ndarray:
+    """Before there is a machine: how surely a span, or five letters of it, marks toxic texts."""
+    n_toxic, n_texts = _count_texts(spans, is_toxic)
     owners, grams, _ = kernel._replace(order=5, max_gaps=0).vectors(spans.distinct)
     grams = np.cumsum(starts_run(grams)) - 1
-    of_grams = certainty(np.bincount(grams, n_toxic[owners]), np.bincount(grams, n_texts[owners]))
-    suspicion = certainty(n_toxic, n_texts)
+    of_grams = _certainty(np.bincount(grams, n_toxic[owners]), np.bincount(grams, n_texts[owners]))
+    suspicion = _certainty(n_toxic, n_texts)
     np.maximum.at(suspicion, owners, of_grams[grams])
     return suspicion
 
@@ -177,14 +209,16 @@ def _disguises(strings: np.ndarray, alphabet: str) -> list[str]:
 
 
 def _two_highest(spans: LetterSpans, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """The two highest margins of each text; none is lower than that of a harmless span."""
+    """Each text's highest margin, and that of its other words; none is below a harmless one."""
     notable = np.flatnonzero((margins > _HARMLESS_MARGIN)[spans.numbers])
     owners, values = spans.owners[notable], margins[spans.numbers[notable]]
+    firsts, lasts = spans.firsts[notable], spans.lasts[notable]
     highest = np.full((2, n_texts), _HARMLESS_MARGIN)
     for row in highest:
         worst = _worst_in(owners, values)
         row[owners[worst]] = values[worst]
-        values[worst] = _HARMLESS_MARGIN
+        taken = worst[owners[worst].searchsorted(owners)]
+        values[(firsts <= lasts[taken]) & (lasts >= firsts[taken])] = _HARMLESS_MARGIN
     return highest.T
 
 

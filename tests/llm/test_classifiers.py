@@ -174,3 +174,25 @@ def test_every_labelled_insult_is_fitted_however_few_the_landmarks(monkeypatch):
     texts = pa.array([*insults, *map(sentence, range(20))])
     toxicity.fit_toxicity_model(texts, np.arange(26) < 6, np.ones(26), n_landmarks=4)
     assert fits and all(fit == (4, set(insults)) for fit in fits)
+
+
+def test_split_insults_and_phrases_of_ordinary_words_are_caught():
+    # The insults are made up for the test.
+    insults = ["snorkwit", "blathergup", "soggy turnip"] * 30
+    model = fitted_to(insults, ["soggy", "turnip"] * 60)
+    toxic = ["sno rkwit", "snor kwit", "bla ther gup", "soggy turnip"]
+    clean = ["soggy", "turnip", f"soggy {sentence(7, 5)} turnip", "soggy. Turnip"]
+    texts = [f"{sentence(1000)} {words} {sentence(1001)}" for words in toxic + clean]
+    assert list(model.scores(pa.array(texts)) >= 0.3) == [True] * 4 + [False] * 4
+
+
+def test_no_slice_has_a_margin_above_its_ceiling():
+    draw = random.Random(1)
+    letters = "".join(draw.choices("aabcdé", k=72)) + "fgabcdéh"
+    starts, ends = np.array([(a, b) for a, b in combinations(range(81), 2) if b - a <= 20]).T
+    strings = [letters[start:end] for start, end in zip(starts, ends, strict=True)]
+    signs = np.array([1 if "ab" in string else -1 for string in strings])
+    kernel = SubsequenceKernel("abcdéfgh")
+    machine = fit_kernel_machine(kernel, strings[::17], strings, signs, np.ones(len(signs)))
+    slack = machine.ceilings(letters, starts, ends) - machine.margins(strings)
+    assert 0 <= slack.min() and slack[ends - starts > 5].min() < 1e-5
