@@ -4,6 +4,7 @@ A self-join would turn every pair within every basket into a row. Here the items
 tiles instead. A tile receives the baskets of its *anchor* items as packed arrays, counts their
 partners in NumPy, and returns only the pairs that share enough baskets. Items are numbered
 from rare to popular and a pair is counted at its rarer item, so a hit has few partners.
+A basket goes to many tiles, so the arrays travel in compressed bundles, a few bytes per partner.
 
 Uneven data is split, never cut:
 
@@ -15,7 +16,7 @@ Uneven data is split, never cut:
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.joins import KeySkew, lookup
-from stargauge.operators.relational import compute_once
 from stargauge.operators.sieves import Sieve
 from stargauge.operators.sizing import measured, shuffle_partitions
 from stargauge.scratch import materialize
 from stargauge.session import run_together
 
+_BUNDLE = "tile long, lengths binary, anchors binary, codes binary, numbers binary"
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -199,7 +201,8 @@ def _tiled_product(
     packed = _pack_baskets(parts.repartition(n_tasks, "basket", "part"))
     counter = _tile_counter(min_common, sieve, pairs_per_pass=max(tiling.pairs_per_tile // 16, 1))
     partial_counts = (
-        _rows_per_tile(packed, sieve.max_ratio)
+        packed.mapInArrow(_bundler(sieve.max_ratio, tiling.pairs_per_tile), _BUNDLE)
+        .withColumn("tile", F.col("tile").cast("int"))
         .repartitionById(n_tasks, "tile")
         .groupBy("tile")
         .applyInArrow(counter, "code_a long, code_b long, n_common long, dot double")
@@ -241,27 +244,78 @@ def _pack_baskets(parts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(partner)).alias("partners"),
     )
     arrays = (F.col(f"partners.{name}").alias(f"{name}s") for name in ("code", "weight", "figure"))
-    return packed.select("anchors", F.col("anchors.tile").alias("tiles"), *arrays)
+    return packed.select("anchors", *arrays)
 
 
-def _rows_per_tile(packed: DataFrame, max_ratio: float) -> DataFrame:
-    """For each tile of a part, its anchors and the partners in reach of them."""
-    tile = F.col("tile")
-    n_anchors = F.size("tiles") - F.size(F.array_remove("tiles", tile))
-    rows = packed.withColumn("tile", F.explode(F.array_distinct("tiles"))).withColumn(
-        "anchors", F.slice("anchors", F.array_position("tiles", tile).cast("int"), n_anchors)
-    )
-    first_code = F.col("anchors")[0]["code"]
-    skipped, end = F.array_position("codes", first_code).cast("int"), F.size("codes")
-    if max_ratio < math.inf:
-        rows = compute_once(rows, limit=max_ratio * F.array_max("anchors.figure"))
-        end = F.size(F.filter("figures", lambda figure: figure <= F.col("limit")))
-    rows = rows.withColumns({"start": skipped + 1, "n": F.greatest(end - skipped, F.lit(0))})
-    arrays = ("codes", "weights", "figures")
-    followers = (F.slice(name, "start", "n").alias(name) for name in arrays)
-    return rows.where(first_code < F.try_element_at("codes", F.lit(-1))).select(
-        "tile", "anchors", *followers
-    )
+def _bundler(
+    max_ratio: float, entries_at_once: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's function that turns packed parts into compressed bundles for the tiles.
+
+    A bundle has a row for each part with anchors in its tile: those, and the partners in reach.
+    """
+
+    def compress(*columns: np.ndarray) -> bytes:
+        """All first bytes of a column, then all second bytes and so on: most hardly vary."""
+        planes = b"".join(column.view(np.uint8).reshape(-1, 8).T.copy() for column in columns)
+        return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+    def first_above(lists: pa.ChunkedArray, parts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Where the sorted list of each of the parts passes its limit, counted over all lists."""
+        values = pc.list_flatten(lists).to_numpy()
+        distinct, ranks = np.unique(np.append(values, limits), return_inverse=True)
+        keys = np.append(pc.list_parent_indices(lists).to_numpy(), parts) * len(distinct) + ranks
+        return keys[: len(values)].searchsorted(keys[len(values) :], "right")
+
+    def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
+    def bundle(packed: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchors = pc.list_flatten(packed["anchors"])
+        tile, code, is_split, weight, figure = (
+            pc.struct_field(anchors, name).to_numpy().astype(kind)
+            for kind, names in ((np.int64, "tile code is_split"), (float, "weight figure"))
+            for name in names.split()
+        )
+        codes, weights, figures = (
+            pc.list_flatten(packed[name]).to_numpy().astype(kind)
+            for name, kind in (("codes", np.int64), ("weights", float), ("figures", float))
+        )
+        part = pc.list_parent_indices(packed["anchors"]).to_numpy()
+        firsts = np.flatnonzero(np.diff(part, prepend=-1) | np.diff(tile, prepend=-1))
+        n_anchors, part, tile = np.diff(firsts, append=len(part)), part[firsts], tile[firsts]
+        starts = first_above(packed["codes"], part, code[firsts])
+        if max_ratio < math.inf:
+            ends = first_above(packed["figures"], part, max_ratio * figure[firsts + n_anchors - 1])
+        else:
+            ends = np.cumsum(pc.list_value_length(packed["codes"]).to_numpy())[part]
+
+        rows = np.flatnonzero(starts < ends)
+        rows = rows[np.argsort(tile[rows], kind="stable")]
+        for own in filter(len, np.split(rows, np.flatnonzero(np.diff(tile[rows])) + 1)):
+            n_partners = ends[own] - starts[own]
+            a, p = positions(firsts[own], n_anchors[own]), positions(starts[own], n_partners)
+            row = {
+                "tile": int(tile[own[0]]),
+                "lengths": compress(n_anchors[own], n_partners),
+                "anchors": compress(code[a], weight[a], figure[a], is_split[a]),
+                "codes": compress(codes[p]),
+                "numbers": compress(weights[p], figures[p]),
+            }
+            yield pa.RecordBatch.from_pylist([row])
+
+    def bundle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch["anchors"].flatten()) + len(batch["codes"].flatten())
+            if n_held >= entries_at_once:
+                yield from bundle(pa.Table.from_batches(held).combine_chunks())
+                held, n_held = [], 0
+        if n_held:
+            yield from bundle(pa.Table.from_batches(held).combine_chunks())
+
+    return bundle_all
 
 
 def _tile_counter(
@@ -275,23 +329,29 @@ def _tile_counter(
         encoded = pc.dictionary_encode(values)
         return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
+    def unpack(bundles: pa.ChunkedArray, *kinds: type) -> list[np.ndarray]:
+        codec, pieces = pa.Codec("zstd"), []
+        for packed in bundles.to_pylist():
+            planes = codec.decompress(packed[8:], int.from_bytes(packed[:8], "little"))
+            planes = np.frombuffer(planes, np.uint8).reshape(len(kinds), 8, -1)
+            pieces.append(planes.transpose(0, 2, 1).copy())
+        columns = zip(np.concatenate(pieces, axis=1), kinds, strict=True)
+        return [column.ravel().view(kind) for column, kind in columns]
+
     def count_tile(tile: pa.Table) -> pa.Table:
-        anchors = pc.list_flatten(tile["anchors"])
-        a_code, a_weight, a_figure, a_is_split = (
-            pc.struct_field(anchors, name).to_numpy()
-            for name in ("code", "weight", "figure", "is_split")
-        )
-        p_code, p_weight, p_figure = (
-            pc.list_flatten(tile[name]).to_numpy() for name in ("codes", "weights", "figures")
+        n_anchors, row_lengths = unpack(tile["lengths"], np.int64, np.int64)
+        a_code, a_weight, a_figure, a_is_split = unpack(
+            tile["anchors"], np.int64, float, float, np.int64
         )
+        [p_code] = unpack(tile["codes"], np.int64)
+        p_weight, p_figure = unpack(tile["numbers"], float, float)
         (a_items, a_item), (p_items, p_item) = factorize(a_code), factorize(p_code)
         # A split item's count is partial here, so that no pair of it may be dropped yet.
         is_split = np.empty(len(a_items), bool)
         a_figures, p_figures = np.empty(len(a_items)), np.empty(len(p_items))
         is_split[a_item], a_figures[a_item], p_figures[p_item] = a_is_split, a_figure, p_figure
 
-        a_row = pc.list_parent_indices(tile["anchors"]).to_numpy()
-        row_lengths = pc.list_value_length(tile["codes"]).to_numpy().astype(np.int64)
+        a_row = np.repeat(np.arange(len(n_anchors)), n_anchors)
         lengths, ends = row_lengths[a_row], np.cumsum(row_lengths)[a_row]
 
         # All baskets of an anchor item go into one pass, so that its counts are complete.

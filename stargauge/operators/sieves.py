@@ -34,13 +34,18 @@ def overlap_of_at_least(min_overlap: float) -> Sieve:
     return Sieve(keep=keep, max_ratio=(1 + 1e-9) / min_overlap if min_overlap else math.inf)
 
 
-def among_nearest(k: int, length: str, tolerance: float) -> Sieve:
-    """In the tile, the pair's cosine is one of either item's ``k`` highest, or about as high."""
+def among_nearest(k: int, length: str, tolerance: float, length_error: float = 0.0) -> Sieve:
+    """In the tile, the pair's cosine is one of either item's ``k`` highest, or about as high.
+
+    A ``length`` may differ from the true one by up to the share ``length_error`` of that.
+    """
+    error = (1 + length_error) ** 2 - 1
 
     def is_near_top(items, cosines):
         order = np.lexsort((-cosines, items))
         firsts, ends = (items[order].searchsorted(items, side) for side in ("left", "right"))
-        return cosines >= cosines[order[np.minimum(firsts + k, ends) - 1]] - tolerance
+        highest, lowest = (cosines * (1 + way * error * np.sign(cosines)) for way in (1, -1))
+        return highest >= lowest[order[np.minimum(firsts + k, ends) - 1]] - tolerance
 
     def keep(a, b, figure_a, figure_b, dot, **_):
         lengths = figure_a * figure_b

@@ -17,6 +17,8 @@ from stargauge.scratch import materialize
 
 # Similarities that agree to this many decimals tie, whatever order they were summed in.
 SIMILARITY_DECIMALS = 9
+# A length travels with every partner in every tile. So few binary digits are enough to sieve by.
+_ROUGH_DIGITS = 5
 
 
 def _scores(ratings: DataFrame) -> DataFrame:
@@ -24,14 +26,22 @@ def _scores(ratings: DataFrame) -> DataFrame:
     return user_votes(ratings).toDF("basket", "item", "weight")
 
 
+def _roughly(length: Column) -> Column:
+    """A positive, finite length rounded to its leading binary digits; any other as it is."""
+    unit = F.pow(2.0, F.floor(F.log2(length)).cast("double") + 1 - _ROUGH_DIGITS)
+    is_ordinary = (length > 0) & (length < math.inf)
+    return F.when(is_ordinary, F.rint(F.try_divide(length, unit)) * unit).otherwise(length)
+
+
 def similar_movies(ratings: DataFrame, k: int = 5, min_common: int = MIN_RATINGS) -> DataFrame:
     """Each movie's ``k`` nearest by cosine similarity, among those sharing enough raters."""
     scores = materialize(_scores(ratings), "scores")
-    length = F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    length = F.sqrt(F.sum(F.col("weight") ** 2))
     similarity = F.try_divide("dot", F.col("length_a") * F.col("length_b"))
-    sieve = among_nearest(k, "length", tolerance=2 * 10**-SIMILARITY_DECIMALS)
+    figures = [length.alias("length"), _roughly(length).alias("rough_length")]
+    sieve = among_nearest(k, "rough_length", 2 * 10**-SIMILARITY_DECIMALS, 2**-_ROUGH_DIGITS)
     pairs = (
-        cooccurrences(scores, min_common, [length], sieve)
+        cooccurrences(scores, min_common, figures, sieve)
         .where(F.least("length_a", "length_b") > 0)
         .select("item_a", "item_b", "n_common", similarity.alias("similarity"))
         .withColumn("rounded", F.round("similarity", SIMILARITY_DECIMALS))

@@ -3,8 +3,10 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from stargauge.operators import sieves
 from stargauge.operators import similar_sets as set_search
 from stargauge.operators.cooccurrence import Tiling, cooccurrences
 from stargauge.operators.similar_sets import similar_sets
-from stargauge.plans.ratings.neighbours import pair_candidates
-from tests.support import assert_rows, frame, rows_of
+from stargauge.plans.ratings.neighbours import pair_candidates, similar_movies
+from tests.support import assert_rows, frame, rows_of, stages_run
 
 ENTRIES = "basket int, item string, weight double"
 
@@ -100,6 +102,28 @@ def test_the_nearest_sieve_keeps_the_best_partners_of_both_items(spark):
     assert len(found) < len(pairs)
 
 
+def test_the_nearest_sieve_allows_for_rough_lengths():
+    pairs = {"a": np.array([0, 0, 1]), "b": np.array([1, 2, 2]), "dot": np.array([1.0, 0.99, 5])}
+    rough = np.array([1, 1.03, 0.97])
+    keep = sieves.among_nearest(1, "length", tolerance=0, length_error=0.03).keep
+    assert keep(**pairs, figure_a=rough[pairs["a"]], figure_b=rough[pairs["b"]])[0]
+
+
+def test_similar_movies_move_only_a_few_bytes_per_pair(spark, monkeypatch):
+    chance, n_users, n_rated = random.Random(2), 300, 100
+    rows = [
+        (str(user), str(movie), chance.randint(1, 10) / 2, None)
+        for user in range(n_users)
+        for movie in chance.sample(range(3000), n_rated)
+    ]
+    in_many_tiles = partial(cooccurrences, tiling=Tiling(pairs_per_tile=12_000))
+    monkeypatch.setattr("stargauge.plans.ratings.neighbours.cooccurrences", in_many_tiles)
+    with stages_run(spark) as stages:
+        assert rows_of(similar_movies(frame(spark, rows, "ratings")))
+    n_pairs = n_users * n_rated * (n_rated - 1) / 2
+    assert 0 < max(stage.shuffleWriteBytes() for stage in stages) < 4 * n_pairs
+
+
 def test_candidates_for_triples_follow_the_users_own_likes(spark):
     partners = [f"hit{n}" for n in range(200)]
     offers = [(n, "rare", partner) for n, partner in enumerate(partners)] + [(-1, "odd", "hit0")]
