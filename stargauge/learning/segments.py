@@ -10,6 +10,7 @@ from stargauge.learning.vectors import store_with_vectors
 from stargauge.operators.aggregates import count_by, sum_by
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.ranking import running_sums
+from stargauge.operators.sizing import spread_groups
 from stargauge.plans.ratings.inputs import catalogue, rated_pairs
 from stargauge.scratch import materialize
 
@@ -27,7 +28,8 @@ def taste_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int) -> Da
     listed = catalogue(movies).drop("title")
     rated = lookup(rated_pairs(ratings), listed, ["movie_id"], skew=KeySkew(ratings, ["movie_id"]))
     per_genre = (
-        rated.select("user_id", F.posexplode("genres").alias("place", "genre"))
+        spread_groups(rated, "user_id")
+        .select("user_id", F.posexplode("genres").alias("place", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_movies"))
     )
@@ -46,7 +48,8 @@ def _with_features(profiles: DataFrame) -> DataFrame:
     numbered = running_sums(shares.select("genre").distinct(), ["genre"], index=F.lit(1))
     genres = materialize(numbered.withColumn("index", F.col("index") - 1), "genres")
     entries = F.sort_array(F.collect_list(F.struct("index", "value", "genre"))).alias("entries")
-    users = lookup(shares, genres, ["genre"]).groupBy("user_id", "n_movies").agg(entries)
+    indexed = spread_groups(lookup(shares, genres, ["genre"]), "user_id")
+    users = indexed.groupBy("user_id", "n_movies").agg(entries)
     users = users.withColumn("profile", F.map_from_arrays("entries.genre", "entries.value"))
     return store_with_vectors(users, F.col("entries"), genres.count(), *profiles.columns)
 

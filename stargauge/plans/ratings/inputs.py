@@ -11,6 +11,7 @@ from stargauge.functions.numbers import is_finite
 from stargauge.operators.aggregates import greatest_values, mean_rating, merge_totals, rating_totals
 from stargauge.operators.joins import lookup
 from stargauge.operators.relational import drop_blank_values, filter_by_label, require_not_null
+from stargauge.operators.sizing import spread_groups
 from stargauge.scratch import materialize
 
 MIN_RATINGS = 5
@@ -33,7 +34,8 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """Totals per user and movie."""
-    return rating_totals(finite_ratings(ratings), "user_id", "movie_id")
+    keys = "user_id", "movie_id"
+    return rating_totals(spread_groups(finite_ratings(ratings), *keys), *keys)
 
 
 def user_votes(ratings: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def user_votes(ratings: DataFrame) -> DataFrame:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Who has rated what, each pair once."""
-    return finite_ratings(ratings).select("user_id", "movie_id").distinct()
+    pairs = finite_ratings(ratings).select("user_id", "movie_id")
+    return spread_groups(pairs, *pairs.columns).distinct()
 
 
 def store_by_user(pairs: DataFrame) -> DataFrame:
