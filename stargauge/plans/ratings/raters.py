@@ -7,7 +7,7 @@ from stargauge.functions.times import month_number, utc_date
 from stargauge.operators.aggregates import count_by, greatest_row, mean_rating
 from stargauge.operators.joins import KeySkew, lookup
 from stargauge.operators.similar_sets import similar_sets
-from stargauge.operators.sizing import measured
+from stargauge.operators.sizing import measured, spread_groups
 from stargauge.plans.ratings.inputs import (
     MIN_RATINGS,
     catalogue,
@@ -38,6 +38,7 @@ def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rated = lookup(
         pair_totals(ratings), movie_facts, ["movie_id"], skew=KeySkew(ratings, ["movie_id"])
     )
+    rated = spread_groups(rated, "user_id")
     # A movie votes for each of its genres, but its figures travel with the first one only.
     per_genre = rated.select("*", F.posexplode_outer("genres").alias("place", "genre"))
     figures = {
