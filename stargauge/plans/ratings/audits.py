@@ -9,6 +9,7 @@ from stargauge.functions.numbers import is_finite
 from stargauge.functions.strings import trim_blanks
 from stargauge.operators.aggregates import count_by
 from stargauge.operators.relational import union_all, union_labelled
+from stargauge.operators.sizing import spread_groups
 from stargauge.scratch import materialize
 from stargauge.sources.lines import LINE_COLUMNS
 
@@ -61,7 +62,8 @@ def rating_integrity_audit(ratings: DataFrame, movies: DataFrame, users: DataFra
         "out_of_range": finite & ~rating.between(LOWEST_RATING, HIGHEST_RATING),
         "no_time": F.col("rated_at").isNull(),
     }
-    rows = count_by(ratings, "user_id", "movie_id", "rating", "rated_at", name="copies")
+    by_pair = spread_groups(ratings, "user_id", "movie_id")
+    rows = count_by(by_pair, "user_id", "movie_id", "rating", "rated_at", name="copies")
     pairs = rows.groupBy("user_id", "movie_id").agg(
         *(F.sum(F.when(test, copies)).alias(name) for name, test in row_checks.items()),
         F.sum(copies - 1).alias("repeated_row"),
