@@ -21,6 +21,8 @@ _STRINGS_AT_ONCE = 512
 _EXAMPLES_AT_ONCE = 8192
 _NEWTON_STEPS = 30
 _ROUNDING = 1e-6
+# Subsequences of the commonest letters are tabulated. No result depends on the table's size.
+_TABLE_ENTRIES = 3 << 20
 
 
 @cache
@@ -134,6 +136,11 @@ class KernelMachine:
         is_new = starts_run(known)
         summed = np.bincount(np.cumsum(is_new) - 1, values * coefficients[owners])
         self._known, self._summed = pd.Index(known[is_new]), np.append(summed, 0.0)
+        self._table: np.ndarray | None = None
+
+    def __getstate__(self) -> dict[str, object]:
+        """The table is quicker to fill again than to send."""
+        return {**vars(self), "_table": None}
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
         margins = np.full(len(strings), self.bias)
@@ -175,14 +182,43 @@ class KernelMachine:
         # In a short slice, one occurrence can reach from the start to the end.
         short = np.flatnonzero(lengths + 2 <= reach)
         cuts = zip(starts[short].tolist(), ends[short].tolist(), strict=True)
-        ceilings[short] = self.margins([letters[start:end] for start, end in cuts])
+        numbers, slices = pd.factorize(np.array([letters[a:b] for a, b in cuts], object))
+        ceilings[short] = self.margins(slices)[numbers]
         return ceilings + _ROUNDING
 
     def _spanning(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """The sum over the subsequences from the first column of letters to the last."""
-        first, *between, last = columns
-        middles = combinations(between, self.kernel.order - 2)
-        return sum(self._weigh(_hashed([first, *middle, last])) for middle in middles)
+        """The sum, rounded up, over the subsequences from the first column to the last."""
+        table, n_between = self._tabulated(), self.kernel.order - 2
+        size = len(table)
+        first, *between, last = (np.minimum(column, size - 1) for column in columns)
+        outer = first * size ** (n_between + 1) + last
+        shifted = [[column * size**n for n in range(n_between, 0, -1)] for column in between]
+        sums = np.zeros(len(first))
+        for middle in combinations(shifted, n_between):
+            sums += table.take(sum((column[n] for n, column in enumerate(middle)), outer))
+
+        if len(rare := np.flatnonzero(np.isnan(sums))):
+            first, *between, last = (column[rare] for column in columns)
+            middles = combinations(between, n_between)
+            sums[rare] = sum(self._weigh(_hashed([first, *middle, last])) for middle in middles)
+        return sums
+
+    def _tabulated(self) -> np.ndarray:
+        """The weight of each subsequence, rounded up, with an axis per letter to spare hashing.
+
+        The last place of an axis is for all letters that have none of their own, and holds NaN.
+        """
+        if self._table is None:
+            order, n_letters = self.kernel.order, _FIRST_LETTER + len(self.kernel.alphabet)
+            letters = np.arange(min(n_letters, int(_TABLE_ENTRIES ** (1 / order)) - 1))
+            table = np.full([len(letters) + 1] * order, np.nan, np.float32)
+            for first in letters:
+                places = np.ix_([first], *[letters] * (order - 1))
+                exact = self._weigh(_hashed(places))
+                nearest = exact.astype(np.float32)
+                table[places] = np.nextafter(nearest, np.inf, out=nearest, where=nearest < exact)
+            self._table = table
+        return self._table
 
     def _weigh(self, codes: np.ndarray) -> np.ndarray:
         return self._summed.take(self._known.get_indexer(codes.ravel())).reshape(codes.shape)

@@ -43,8 +43,12 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        spans = LetterSpans(texts).with_runs(partial(_worst_runs, self.machine))
-        highest = _two_highest(spans, self.machine.margins(spans.distinct), len(texts))
+        spans = LetterSpans(texts)
+        margins = self.machine.margins(spans.distinct)
+        floors = _floors(spans, margins, len(texts))
+        spans = spans.with_runs(partial(_worst_runs, self.machine, floors=floors))
+        margins = np.append(margins, self.machine.margins(spans.distinct[len(margins) :]))
+        highest = _two_highest(spans, margins, len(texts))
         return logistic(highest @ self.calibration[:2] + self.calibration[2])
 
 
@@ -138,18 +142,38 @@ def _worst_in(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return places[np.unique(groups[places], return_index=True)[1]]
 
 
-def _worst_runs(machine: KernelMachine, runs: WordRuns) -> np.ndarray:
-    """Each sentence's run with the highest margin, unless even that one is harmless."""
+def _floors(spans: LetterSpans, margins: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text, a margin below which a further span cannot be one of its two highest.
+
+    It is that of the second worst sentence, unless a notable span ties sentences together.
+    """
+    notable = np.flatnonzero((margins > _HARMLESS_MARGIN)[spans.numbers])
+    worst = notable[_worst_in(spans.sentences[notable], margins[spans.numbers[notable]])]
+    owners, values = spans.owners[worst], margins[spans.numbers[worst]]
+    values[_worst_in(owners, values)] = _HARMLESS_MARGIN
+    floors = np.full(n_texts, _HARMLESS_MARGIN)
+    np.maximum.at(floors, owners, values)
+    spelled = notable[spans.firsts[notable] < spans.lasts[notable]]
+    floors[spans.owners[spelled]] = _HARMLESS_MARGIN
+    return floors
+
+
+def _worst_runs(
+    machine: KernelMachine, runs: WordRuns, floors: np.ndarray | None = None
+) -> np.ndarray:
+    """Each sentence's run with the highest margin, unless harmless or below its text's floor."""
     ceilings = machine.ceilings(runs.letters, runs.starts, runs.ends)
-    sentences = np.cumsum(starts_run(runs.sentences)) - 1
+    floor = _HARMLESS_MARGIN if floors is None else floors[runs.owners]
+    suspects = np.flatnonzero(ceilings >= floor)
+    ceilings, sentences = ceilings[suspects], np.cumsum(starts_run(runs.sentences[suspects])) - 1
     margins = np.full(len(ceilings), _HARMLESS_MARGIN)
     likeliest = _worst_in(sentences, ceilings)
-    margins[likeliest] = machine.margins(runs.strings(likeliest))
+    margins[likeliest] = machine.margins(runs.strings(suspects[likeliest]))
     is_rival = ceilings >= np.maximum(margins[likeliest], _HARMLESS_MARGIN)[sentences]
     is_rival[likeliest] = False
-    margins[is_rival] = machine.margins(runs.strings(is_rival))
+    margins[is_rival] = machine.margins(runs.strings(suspects[is_rival]))
     worst = _worst_in(sentences, margins)
-    return worst[margins[worst] > _HARMLESS_MARGIN]
+    return suspects[worst[margins[worst] > _HARMLESS_MARGIN]]
 
 
 def _with_recurring_runs(spans: LetterSpans, is_toxic: np.ndarray) -> LetterSpans:

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,9 +12,10 @@ import pytest
 
 from stargauge.llm import toxicity
 from stargauge.llm.labelled import labelled_sample
+from stargauge.llm.letter_spans import LetterSpans
 from stargauge.llm.queries import rule_ensemble_quality, string_kernel_toxicity
 from stargauge.llm.rule_ensemble import Condition, RuleEnsemble, score_quality, train_rule_ensemble
-from stargauge.llm.string_kernel import SubsequenceKernel, fit_kernel_machine
+from stargauge.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
 from stargauge.llm.tables import SCHEMAS
 from stargauge.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -196,3 +198,36 @@ def test_no_slice_has_a_margin_above_its_ceiling():
     machine = fit_kernel_machine(kernel, strings[::17], strings, signs, np.ones(len(signs)))
     slack = machine.ceilings(letters, starts, ends) - machine.margins(strings)
     assert 0 <= slack.min() and slack[ends - starts > 5].min() < 1e-5
+
+
+def random_machine(draw, alphabet, letters):
+    landmarks = [letters[at : at + 6] for at in range(0, len(letters), 9)]
+    coefficients = np.array([draw.uniform(-1, 2) for _ in landmarks])
+    return KernelMachine(SubsequenceKernel(alphabet), landmarks, coefficients, -1.2)
+
+
+def test_ceilings_hash_only_subsequences_with_rare_letters(monkeypatch):
+    draw, alphabet = random.Random(2), "".join(map(chr, range(0x4E00, 0x4E80)))
+    letters = "".join(draw.choices(alphabet[:20], k=3000) + draw.choices(alphabet, k=100))
+    machine = random_machine(draw, alphabet, letters)
+    starts = np.arange(len(letters) - 12)
+    margins = machine.margins([letters[start : start + 12] for start in starts])
+    slack = machine.ceilings(letters, starts, starts + 12) - margins
+    assert 0 <= slack.min() and np.median(slack[-80:]) < 1e-5
+
+    weigh, hashed = machine._weigh, []
+    monkeypatch.setattr(machine, "_weigh", lambda codes: hashed.append(codes.size) or weigh(codes))
+    machine.ceilings(letters, starts, starts + 12)
+    assert 0 < sum(hashed) < 2 * len(letters)
+
+
+def test_skipping_runs_that_cannot_matter_changes_no_score():
+    # Letters drawn at random for the test; single ones spell words across the ends of sentences.
+    draw = random.Random(3)
+    machine = random_machine(draw, "abcdef", "".join(draw.choices("abcdef", k=300)))
+    pieces = [*"abcdef" * 2, *" " * 5, ". "]
+    texts = pa.array(["".join(draw.choices(pieces, k=draw.randint(0, 150))) for _ in range(1500)])
+    spans = LetterSpans(texts).with_runs(partial(toxicity._worst_runs, machine))
+    highest = toxicity._two_highest(spans, machine.margins(spans.distinct), len(texts))
+    scores = toxicity.ToxicityModel(machine, np.array([1.0, 1.0, 0.0])).scores(texts)
+    assert scores == pytest.approx(1 / (1 + np.exp(-highest.sum(axis=1))), rel=1e-12)
