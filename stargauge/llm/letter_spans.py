string_kernel_toxicity: rule out harmless spans with less work

Symptom: On 0.1 GB of documents the query takes 1,737 CPU seconds a GB, 1,137 of them in the Python workers.
Evidence: A profile puts the time in the upper bounds of spans, which redid their index arithmetic for every gap width, and in exact margins of plainly harmless words.
Fix: Bounds share that arithmetic and their running sums, and now also screen words and short runs, so only suspects are scored in full. Only training hashes runs, and only long words are cut.
Effect: at 0.6 GB of input CPU 1064 -> 679 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 76 -> 44 s, peak JVM execution memory of a task 41 -> 41 MB; at 6 GB of input CPU 8616 -> 5518 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 206 -> 143 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 445 -> 416 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -21,13 +22,13 @@ class WordRuns(NamedTuple):
     """The spans that run across neighbouring words, in some whole sentences.
 
     Run ``i`` is ``letters[starts[i]:ends[i]]``, and reaches from the word ``firsts[i]`` to the word
-    ``lasts[i]``. Runs of the same words have equal ``hashes``.
+    ``lasts[i]``. Runs of the same words have equal ``hashes()``, which only training asks for.
     """
 
     letters: str
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
+    hashes: Callable[[], np.ndarray]
     owners: np.ndarray
     sentences: np.ndarray
     firsts: np.ndarray
@@ -84,9 +85,8 @@ class LetterSpans:
 
     def runs(self) -> Iterator[WordRuns]:
         """From each word to each later one of its sentence, until a span's length is reached."""
-        _, openings = np.unique(self._words[2], return_index=True)
+        openings = np.flatnonzero(starts_run(self._words[2]))
         cuts = openings[starts_run(openings // _WORDS_AT_ONCE)]
-        spellings = self._letters.dictionary_encode().indices.to_numpy().astype(np.uint64)
         for start, end in pairwise([*cuts, self._words.shape[1]]):
             numbers, owners, sentences, places = self._words[:, start:end]
             words = self._letters.take(numbers)
@@ -94,19 +94,26 @@ class LetterSpans:
             limits, following = bounds[:-1] + _LONGEST_SPAN, np.arange(1, len(bounds))
             stops = sentences.searchsorted(sentences, "right").clip(0, bounds.searchsorted(limits))
             firsts, lasts = expand(following, stops - following)
-            hashes = mix(spellings[numbers] + np.uint64(1))
-            added = mix(hashes[lasts] + (lasts - firsts).view(np.uint64))
             yield WordRuns(
                 pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py(),
                 bounds[firsts],
                 np.minimum(bounds[lasts + 1], limits[firsts]),
-                hashes[firsts] + running_within(added, starts_run(firsts)),
+                partial(self._run_hashes, numbers, firsts, lasts),
                 owners[firsts],
                 sentences[firsts],
                 places[firsts],
                 places[lasts],
             )
 
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        return self._letters.dictionary_encode().indices.to_numpy().astype(np.uint64)
+
+    def _run_hashes(self, words: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        hashes = mix(self._spellings[words] + np.uint64(1))
+        added = mix(hashes[lasts] + (lasts - firsts).view(np.uint64))
+        return hashes[firsts] + running_within(added, starts_run(firsts))
+
     def with_runs(self, choose: Callable[[WordRuns], np.ndarray]) -> Self:
         """These spans with the chosen runs in place of earlier ones. Strings keep their numbers."""
         names = ("numbers", "owners", "sentences", "firsts", "lasts")
@@ -129,9 +136,11 @@ def _cut_long(strings: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     step = _LONGEST_SPAN // 2
     lengths = pc.utf8_length(strings).to_numpy()
     n_pieces = np.maximum((lengths - 1) // step, lengths > 0)
-    whole = strings.to_pylist()
     owners, steps = expand(0, n_pieces)
-    cuts = zip(owners.tolist(), (steps * step).tolist(), strict=True)
-    pieces = pa.array([whole[n][at : at + _LONGEST_SPAN] for n, at in cuts], pa.string())
-    pieces = pieces.dictionary_encode()
-    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), n_pieces
+    pieces = strings.to_numpy(zero_copy_only=False)[owners]
+    cut = np.flatnonzero(lengths[owners] > _LONGEST_SPAN)
+    cuts = zip(pieces[cut], (steps[cut] * step).tolist(), strict=True)
+    pieces[cut] = [whole[at : at + _LONGEST_SPAN] for whole, at in cuts]
+    pieces = pa.array(pieces.tolist(), pa.string()).dictionary_encode()
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, pieces.indices.to_numpy(), n_pieces

@@ -18,6 +18,7 @@ from stargauge.llm.arrays import bounds_of, expand, starts_run
 _BOUNDARY, _OTHER_LETTER, _FIRST_LETTER = range(3)
 _HASH_BASE = 0x2545F4914F6CDD1D
 _STRINGS_AT_ONCE = 512
+_CEILINGS_AT_ONCE = 4096
 _EXAMPLES_AT_ONCE = 8192
 _NEWTON_STEPS = 30
 _ROUNDING = 1e-6
@@ -69,16 +70,30 @@ class SubsequenceKernel(NamedTuple):
         lengths = np.fromiter(map(len, strings), np.int64)
         starts = bounds_of(lengths)
         for length in np.unique(lengths[lengths + 2 >= self.order]):
-            picks = _occurrences(length + 2, self.order, self.max_gaps)
-            gaps = (picks[:, -1] - picks[:, 0] + 1 - self.order).astype(np.int32)
             equally_long = np.flatnonzero(lengths == length)
             for first in range(0, len(equally_long), _STRINGS_AT_ONCE):
                 rows = equally_long[first : first + _STRINGS_AT_ONCE]
-                marked = np.full((length + 2, len(rows)), _BOUNDARY, np.int64)
-                marked[1:-1] = letters[starts[rows] + np.arange(length)[:, None]]
-                codes = np.ascontiguousarray(_hashed(marked[places] for places in picks.T).T)
+                codes, gaps = self.subsequences(letters, starts[rows], length)
                 yield rows, codes, self.decay**gaps, self._norms(codes, gaps)
 
+    def subsequences(
+        self, letters: np.ndarray, starts: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A row of subsequences for each slice of the numbered letters, and each column's gaps."""
+        picks = _occurrences(length + 2, self.order, self.max_gaps)
+        marked = np.full((length + 2, len(starts)), _BOUNDARY, np.int64)
+        marked[1:-1] = letters[starts + np.arange(length)[:, None]]
+        codes = np.ascontiguousarray(_hashed(marked[places] for places in picks.T).T)
+        return codes, (picks[:, -1] - picks[:, 0] + 1 - self.order).astype(np.int32)
+
+    def norm_limits(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """By a string's length: its norm if all subsequences differ, and if all are equal."""
+        gaps = np.arange(self.max_gaps + 1)
+        n_places = np.arange(longest + 1)[:, None] + 3 - self.order - gaps
+        counts = n_places.clip(0) * [comb(self.order - 2 + n, n) for n in gaps]
+        weights = self.decay**gaps
+        return np.sqrt(counts @ weights**2).clip(1), (counts @ weights).clip(1)
+
     def _norms(self, codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
         gap_bits = self.max_gaps.bit_length()
         tagged = np.sort(codes << gap_bits | gaps, axis=1).ravel()
@@ -148,6 +163,18 @@ class KernelMachine:
             margins[rows] += (self._weigh(codes) * weights).sum(axis=1) / norms
         return margins
 
+    def margins_above(self, strings: Sequence[str], floor: float) -> np.ndarray:
+        """The greater of each margin and ``floor``. Strings that cannot reach it are not scored."""
+        suspects = []
+        for first in range(0, len(strings), _CEILINGS_AT_ONCE):
+            some = strings[first : first + _CEILINGS_AT_ONCE]
+            bounds = bounds_of(np.fromiter(map(len, some), np.int64))
+            ceilings = self.ceilings("".join(some), bounds[:-1], bounds[1:])
+            suspects += (first + np.flatnonzero(ceilings >= floor)).tolist()
+        margins = np.full(len(strings), floor, float)
+        margins[suspects] = self.margins([strings[n] for n in suspects]).clip(floor)
+        return margins
+
     def ceilings(self, letters: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For many overlapping slices of ``letters``, a value that the margin does not exceed.
 
@@ -155,52 +182,76 @@ class KernelMachine:
         sought, which can but lengthen a slice's vector.
         """
         kernel, lengths = self.kernel, ends - starts
-        reach = kernel.order + kernel.max_gaps
-        stream = np.pad(kernel.numbered(letters), reach)
-        (heads, head_of), (tails, tail_of) = (
-            np.unique(edge, return_inverse=True) for edge in (starts, ends)
-        )
-        inner = [stream[reach + step :][: len(letters)] for step in range(reach)]
-        opening = [np.full(len(heads), _BOUNDARY), *(column[heads] for column in inner[:-1])]
-        closing = [stream[tails + step] for step in range(1, reach)]
-        closing.append(np.full(len(tails), _BOUNDARY))
-
-        sums, squares, totals = np.zeros((3, len(starts)))
-        for width in range(kernel.order, reach + 1):
-            weight = kernel.decay ** (width - kernel.order)
-            running = np.append(0, np.cumsum(self._spanning(inner[:width])))
-            sums += weight * (
-                running[np.maximum(ends - width + 1, starts)]
-                - running[starts]
-                + self._spanning(opening[:width])[head_of]
-                + self._spanning(closing[-width:])[tail_of]
-            )
-            n_occurrences = np.maximum(lengths + 3 - width, 1) * comb(width - 2, kernel.order - 2)
-            squares += n_occurrences * weight**2
-            totals += n_occurrences * weight
-        ceilings = self.bias + sums / np.where(sums > 0, np.sqrt(squares), totals)
+        numbered = kernel.numbered(letters)
+        sums = self._slice_sums(numbered, starts, ends)
         # In a short slice, one occurrence can reach from the start to the end.
-        short = np.flatnonzero(lengths + 2 <= reach)
-        cuts = zip(starts[short].tolist(), ends[short].tolist(), strict=True)
-        numbers, slices = pd.factorize(np.array([letters[a:b] for a, b in cuts], object))
-        ceilings[short] = self.margins(slices)[numbers]
-        return ceilings + _ROUNDING
-
-    def _spanning(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """The sum, rounded up, over the subsequences from the first column to the last."""
-        table, n_between = self._tabulated(), self.kernel.order - 2
-        size = len(table)
-        first, *between, last = (np.minimum(column, size - 1) for column in columns)
-        outer = first * size ** (n_between + 1) + last
-        shifted = [[column * size**n for n in range(n_between, 0, -1)] for column in between]
-        sums = np.zeros(len(first))
-        for middle in combinations(shifted, n_between):
-            sums += table.take(sum((column[n] for n, column in enumerate(middle)), outer))
-
-        if len(rare := np.flatnonzero(np.isnan(sums))):
-            first, *between, last = (column[rare] for column in columns)
-            middles = combinations(between, n_between)
-            sums[rare] = sum(self._weigh(_hashed([first, *middle, last])) for middle in middles)
+        short = np.flatnonzero(lengths + 2 <= kernel.order + kernel.max_gaps)
+        sums[short] = 0
+        for length in kernel.order - 2 + np.arange(kernel.max_gaps + 1):
+            rows = short[lengths[short] == length]
+            codes, gaps = kernel.subsequences(numbered, starts[rows], length)
+            sums[rows] = self._weigh(codes) @ kernel.decay**gaps
+        least, greatest = kernel.norm_limits(lengths.max(initial=0))
+        return self.bias + _ROUNDING + np.maximum(sums / least[lengths], sums / greatest[lengths])
+
+    def _slice_sums(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The weighted sum, rounded up, over the occurrences in each slice that is not short.
+
+        They are those that are over by the slice's end, less those that began before its start.
+        """
+        kernel, n_letters = self.kernel, len(letters)
+        reach = kernel.order + kernel.max_gaps
+        stream = np.zeros(n_letters + 2 * reach, np.int32)
+        stream[reach:-reach] = letters
+        weights = kernel.decay ** np.arange(kernel.max_gaps + 1)
+
+        inner = self._spanning([stream[reach + step :][:n_letters] for step in range(reach)])
+        begun, over = np.zeros((2, n_letters + reach))
+        for gaps, weight in enumerate(weights):
+            weighted = np.multiply(inner[gaps], weight, dtype=float)
+            begun[1:][:n_letters] += weighted
+            over[kernel.order + gaps :][:n_letters] += weighted
+        begun, over = np.cumsum(begun), np.cumsum(over)
+
+        heads, tails = (np.flatnonzero(np.bincount(edge) > 0) for edge in (starts, ends))
+        opening = [stream[reach + step :].take(heads) for step in range(reach - 1)]
+        closing = [stream[reach - step :].take(tails) for step in range(1, reach)]
+        for columns in (opening, closing):
+            columns.insert(0, np.full_like(columns[0], _BOUNDARY))
+        begun[heads] -= weights @ self._spanning(opening)
+        over[tails] += weights @ self._spanning(closing, direction=-1)
+        return over[ends] - begun[starts]
+
+    def _spanning(self, columns: Sequence[np.ndarray], direction: int = 1) -> np.ndarray:
+        """By their number of gaps, the sum, rounded up, over subsequences from the first column on.
+
+        With a ``direction`` of -1, the columns run backwards through the text. Subsequences that
+        begin alike share the work of finding their place in the table.
+        """
+        table, order, n_gaps = self._tabulated(), self.kernel.order, self.kernel.max_gaps + 1
+        letters = [np.minimum(column, len(table) - 1) for column in columns]
+        strides = [len(table) ** n for n in range(order)][::-direction]
+        prefixes = [(0, letters[0] * strides[0])]
+        for n in range(1, order - 1):
+            steps = [column * strides[n] for column in letters[n : n + n_gaps]]
+            prefixes = [
+                (gaps, place + steps[gaps])
+                for skipped, place in prefixes
+                for gaps in range(skipped, n_gaps)
+            ]
+        steps = [column * strides[-1] for column in letters[-n_gaps:]]
+        sums = np.zeros((n_gaps, len(letters[0])), np.float32)
+        for skipped, place in prefixes:
+            for gaps in range(skipped, n_gaps):
+                sums[gaps] += table.take(place + steps[gaps])
+
+        if len(rare := np.flatnonzero(np.isnan(sums).any(axis=0))):
+            first, *others = (column[rare].astype(np.int64) for column in columns)
+            exact = np.zeros((n_gaps, len(rare)))
+            for picks in combinations(range(len(others)), order - 1):
+                codes = _hashed([first, *(others[n] for n in picks)][::direction])
+                exact[picks[-1] + 2 - order] += self._weigh(codes)
+            sums[:, rare] = self._rounded_up(exact)
         return sums
 
     def _tabulated(self) -> np.ndarray:
@@ -214,12 +265,16 @@ class KernelMachine:
             table = np.full([len(letters) + 1] * order, np.nan, np.float32)
             for first in letters:
                 places = np.ix_([first], *[letters] * (order - 1))
-                exact = self._weigh(_hashed(places))
-                nearest = exact.astype(np.float32)
-                table[places] = np.nextafter(nearest, np.inf, out=nearest, where=nearest < exact)
+                table[places] = self._rounded_up(self._weigh(_hashed(places)))
             self._table = table
         return self._table
 
+    def _rounded_up(self, weights: np.ndarray) -> np.ndarray:
+        """In single precision, raised by more than ``_spanning`` can lose in adding them up."""
+        n_terms = comb(self.kernel.order - 2 + self.kernel.max_gaps, self.kernel.max_gaps)
+        error = (n_terms + 1) * float(np.finfo(np.float32).epsneg)
+        return (weights + error * np.abs(weights)).astype(np.float32)
+
     def _weigh(self, codes: np.ndarray) -> np.ndarray:
         return self._summed.take(self._known.get_indexer(codes.ravel())).reshape(codes.shape)
 

@@ -44,7 +44,7 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         spans = LetterSpans(texts)
-        margins = self.machine.margins(spans.distinct)
+        margins = self.machine.margins_above(spans.distinct, _HARMLESS_MARGIN)
         floors = _floors(spans, margins, len(texts))
         spans = spans.with_runs(partial(_worst_runs, self.machine, floors=floors))
         margins = np.append(margins, self.machine.margins(spans.distinct[len(margins) :]))
@@ -178,10 +178,10 @@ def _worst_runs(
 
 def _with_recurring_runs(spans: LetterSpans, is_toxic: np.ndarray) -> LetterSpans:
     """Before there is a machine, only a run that toxic texts repeat can stand out."""
-    used = [runs.hashes[is_toxic[runs.owners]] for runs in spans.runs()]
+    used = [runs.hashes()[is_toxic[runs.owners]] for runs in spans.runs()]
     hashes, uses = np.unique(np.concatenate(used), return_counts=True)
     recurring = pd.Index(hashes[uses > 1])
-    return spans.with_runs(lambda runs: recurring.get_indexer(runs.hashes) >= 0)
+    return spans.with_runs(lambda runs: recurring.get_indexer(runs.hashes()) >= 0)
 
 
 def _count_texts(spans: LetterSpans, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from functools import partial
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -231,3 +232,33 @@ def test_skipping_runs_that_cannot_matter_changes_no_score():
     highest = toxicity._two_highest(spans, machine.margins(spans.distinct), len(texts))
     scores = toxicity.ToxicityModel(machine, np.array([1.0, 1.0, 0.0])).scores(texts)
     assert scores == pytest.approx(1 / (1 + np.exp(-highest.sum(axis=1))), rel=1e-12)
+
+
+@pytest.mark.parametrize("shape", [(4, 0.85, 3), (2, 0.5, 4), (5, 0.7, 0)], ids=str)
+def test_margins_above_a_floor_are_exact_for_strings_of_any_length_and_script(shape):
+    draw, alphabet = random.Random(4), "ab" + "".join(map(chr, range(0x4E00, 0x4E80)))
+    letters = "aaabbbx" + alphabet[-2:]
+    strings = ["".join(draw.choices(letters, k=n % 21)) for n in range(5000)]
+    coefficients = np.array([draw.uniform(-2, 2) for _ in range(100)])
+    machine = KernelMachine(SubsequenceKernel(alphabet, *shape), strings[:100], coefficients, -1.2)
+    margins = machine.margins(strings)
+    for floor in np.quantile(margins, [0, 0.3, 0.9]):
+        assert np.array_equal(machine.margins_above(strings, floor), margins.clip(floor))
+    assert len(machine.margins_above([], 0)) == 0
+
+
+def test_only_suspicious_spans_are_scored_in_full(monkeypatch):
+    # The insult is made up for the test.
+    machine = KernelMachine(SubsequenceKernel(ascii_lowercase), ["snorkwit"], np.array([3]), -1.2)
+    model = toxicity.ToxicityModel(machine, np.array([1.0, 1.0, 0.0]))
+    texts = pa.array(["a snorkwit", "snor kwit", *ODD_TEXTS, *map(sentence, range(300))])
+    spans = LetterSpans(texts).with_runs(partial(toxicity._worst_runs, machine))
+    highest = toxicity._two_highest(spans, machine.margins(spans.distinct), len(texts))
+
+    margins, scored = machine.margins, []
+    monkeypatch.setattr(machine, "margins", lambda some: scored.extend(some) or margins(some))
+    scores = model.scores(texts)
+    assert scores == pytest.approx(1 / (1 + np.exp(-highest.sum(axis=1))), rel=1e-12)
+    assert 0 < len(scored) < len(spans.distinct) / 10
+    for letterless in ([None], [""], ["12 ?", None]):
+        assert set(model.scores(pa.array(letterless, pa.string()))) == {scores.min()}
