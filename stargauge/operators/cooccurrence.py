@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.operators.aggregates import count_by
@@ -198,7 +198,7 @@ def _tiled_product(
     # The number of tasks is fixed, because the rows grow too much for their size to tell the work.
     n_tasks = min(n_tiles, max(cores, shuffle_partitions(spark)))
     parts = _split_long_baskets(dealt, sizes, workload, tiling)
-    packed = _pack_baskets(parts.repartition(n_tasks, "basket", "part"))
+    packed = _pack_baskets(parts, n_tasks)
     counter = _tile_counter(min_common, sieve, pairs_per_pass=max(tiling.pairs_per_tile // 16, 1))
     partial_counts = (
         packed.mapInArrow(_bundler(sieve.max_ratio, tiling.pairs_per_tile), _BUNDLE)
@@ -217,10 +217,11 @@ def _split_long_baskets(
 
     A long basket's entries fall into n ranges, and it has a part for each of the n * n ways
     to take the anchors from one range and the partners from one. Other baskets have one part.
+    If none is long there is no ``part``: Spark would drop a constant from the keys of a group but
+    not from those of a partitioning, and so shuffle the baskets twice.
     """
     if workload.longest_basket <= tiling.items_per_array:
-        whole = {"part": F.lit(0), "is_anchor": F.lit(True), "is_partner": F.lit(True)}
-        return dealt.withColumns(whole)
+        return dealt.withColumns({"is_anchor": F.lit(True), "is_partner": F.lit(True)})
 
     long_baskets = measured(sizes.where(F.col("size") > tiling.items_per_array))
     n = F.coalesce(F.ceil(F.col("size") / tiling.items_per_array), F.lit(1))
@@ -235,16 +236,12 @@ def _split_long_baskets(
     )
 
 
-def _pack_baskets(parts: DataFrame) -> DataFrame:
-    """A row per part: its ``anchors`` by tile, and arrays that describe its sorted partners."""
-    anchor = F.when(F.col("is_anchor"), F.struct("tile", "code", "weight", "figure", "is_split"))
-    partner = F.when(F.col("is_partner"), F.struct("code", "weight", "figure"))
-    packed = parts.groupBy("basket", "part").agg(
-        F.sort_array(F.collect_list(anchor)).alias("anchors"),
-        F.sort_array(F.collect_list(partner)).alias("partners"),
-    )
-    arrays = (F.col(f"partners.{name}").alias(f"{name}s") for name in ("code", "weight", "figure"))
-    return packed.select("anchors", *arrays)
+def _pack_baskets(parts: DataFrame, n_tasks: int) -> DataFrame:
+    """Each part's entries one after another by ``code``; the first of them ``opens_part``."""
+    keys = [name for name in ("basket", "part") if name in parts.columns]
+    opens_part = F.row_number().over(Window.partitionBy(*keys).orderBy("code")) == 1
+    entry = ["tile", "code", "weight", "figure", "is_split", "is_anchor", "is_partner"]
+    return parts.repartition(n_tasks, *keys).select(*entry, opens_part.alias("opens_part"))
 
 
 def _bundler(
@@ -260,60 +257,62 @@ def _bundler(
         planes = b"".join(column.view(np.uint8).reshape(-1, 8).T.copy() for column in columns)
         return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    def first_above(lists: pa.ChunkedArray, parts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Where the sorted list of each of the parts passes its limit, counted over all lists."""
-        values = pc.list_flatten(lists).to_numpy()
+    def first_above(
+        owners: np.ndarray, values: np.ndarray, parts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Where the sorted values that each of the parts owns pass its limit, counted over all."""
         distinct, ranks = np.unique(np.append(values, limits), return_inverse=True)
-        keys = np.append(pc.list_parent_indices(lists).to_numpy(), parts) * len(distinct) + ranks
+        keys = np.append(owners, parts) * len(distinct) + ranks
         return keys[: len(values)].searchsorted(keys[len(values) :], "right")
 
     def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
 
     def bundle(packed: pa.Table) -> Iterator[pa.RecordBatch]:
-        anchors = pc.list_flatten(packed["anchors"])
-        tile, code, is_split, weight, figure = (
-            pc.struct_field(anchors, name).to_numpy().astype(kind)
+        tiles, code, is_split, weight, figure = (
+            packed[name].to_numpy().astype(kind)
             for kind, names in ((np.int64, "tile code is_split"), (float, "weight figure"))
             for name in names.split()
         )
-        codes, weights, figures = (
-            pc.list_flatten(packed[name]).to_numpy().astype(kind)
-            for name, kind in (("codes", np.int64), ("weights", float), ("figures", float))
-        )
-        part = pc.list_parent_indices(packed["anchors"]).to_numpy()
+        parts = np.cumsum(packed["opens_part"].to_numpy())
+        partners = np.flatnonzero(packed["is_partner"].to_numpy())
+        anchors = np.flatnonzero(packed["is_anchor"].to_numpy())
+        anchors = anchors[np.argsort(tiles[anchors], kind="stable")]
+        part, tile = parts[anchors], tiles[anchors]
         firsts = np.flatnonzero(np.diff(part, prepend=-1) | np.diff(tile, prepend=-1))
         n_anchors, part, tile = np.diff(firsts, append=len(part)), part[firsts], tile[firsts]
-        starts = first_above(packed["codes"], part, code[firsts])
+        starts = partners.searchsorted(anchors[firsts], "right")
         if max_ratio < math.inf:
-            ends = first_above(packed["figures"], part, max_ratio * figure[firsts + n_anchors - 1])
+            limits = max_ratio * figure[anchors[firsts + n_anchors - 1]]
+            ends = first_above(parts[partners], figure[partners], part, limits)
         else:
-            ends = np.cumsum(pc.list_value_length(packed["codes"]).to_numpy())[part]
+            ends = parts[partners].searchsorted(part, "right")
 
         rows = np.flatnonzero(starts < ends)
-        rows = rows[np.argsort(tile[rows], kind="stable")]
         for own in filter(len, np.split(rows, np.flatnonzero(np.diff(tile[rows])) + 1)):
             n_partners = ends[own] - starts[own]
-            a, p = positions(firsts[own], n_anchors[own]), positions(starts[own], n_partners)
+            a = anchors[positions(firsts[own], n_anchors[own])]
+            p = partners[positions(starts[own], n_partners)]
             row = {
                 "tile": int(tile[own[0]]),
                 "lengths": compress(n_anchors[own], n_partners),
                 "anchors": compress(code[a], weight[a], figure[a], is_split[a]),
-                "codes": compress(codes[p]),
-                "numbers": compress(weights[p], figures[p]),
+                "codes": compress(code[p]),
+                "numbers": compress(weight[p], figure[p]),
             }
             yield pa.RecordBatch.from_pylist([row])
 
     def bundle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
+            # A part can go on in the next batch, so what is held ends only where another opens.
+            if n_held >= entries_at_once and (cut := batch["opens_part"].index(True).as_py()) >= 0:
+                yield from bundle(pa.Table.from_batches([*held, batch[:cut]]))
+                held, n_held, batch = [], 0, batch[cut:]
             held.append(batch)
-            n_held += len(batch["anchors"].flatten()) + len(batch["codes"].flatten())
-            if n_held >= entries_at_once:
-                yield from bundle(pa.Table.from_batches(held).combine_chunks())
-                held, n_held = [], 0
+            n_held += batch["is_anchor"].true_count + batch["is_partner"].true_count
         if n_held:
-            yield from bundle(pa.Table.from_batches(held).combine_chunks())
+            yield from bundle(pa.Table.from_batches(held))
 
     return bundle_all
 

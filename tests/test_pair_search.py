@@ -15,7 +15,8 @@ from stargauge.operators import similar_sets as set_search
 from stargauge.operators.cooccurrence import Tiling, cooccurrences
 from stargauge.operators.similar_sets import similar_sets
 from stargauge.plans.ratings.neighbours import pair_candidates, similar_movies
-from tests.support import assert_rows, frame, rows_of, stages_run
+from stargauge.scratch import materialize
+from tests.support import assert_rows, frame, rows_of, settings, stages_run
 
 ENTRIES = "basket int, item string, weight double"
 
@@ -60,6 +61,28 @@ def test_cooccurrences_are_exact_however_they_are_tiled(spark, n_giants, min_com
     assert_rows(by_name(found), all_pairs(baskets, min_common))
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(items_per_array=3)], ids=["whole", "in parts"])
+def test_entries_are_shuffled_by_basket_only_once(spark, monkeypatch, tiling):
+    plans = {}
+
+    def recorded(rows, label):
+        plans[label] = rows._jdf.queryExecution().executedPlan().toString()
+        return materialize(rows, label)
+
+    monkeypatch.setattr("stargauge.operators.cooccurrence.materialize", recorded)
+    cooccurrences(entries_of(spark, random_baskets(random.Random(6), 120, 0)), 1, tiling=tiling)
+    above_the_joins = plans["pairs"].partition("Join")[0]
+    assert above_the_joins.count("Exchange hashpartitioning(basket") == 1
+
+
+@pytest.mark.parametrize("tiling", [Tiling(40), Tiling(40, 3)], ids=["whole", "in parts"])
+def test_baskets_stay_whole_across_arrow_batches_even_without_a_name(spark, tiling):
+    baskets = [{"0": 2.0, "1": 3.0, "2": 0.0}, *random_baskets(random.Random(6), 120, 0)]
+    entries = entries_of(spark, baskets).withColumn("basket", F.nullif("basket", F.lit(0)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_rows(by_name(cooccurrences(entries, 1, tiling=tiling)), all_pairs(baskets, 1))
+
+
 def test_the_rarer_item_comes_first_and_both_bring_their_figures(spark):
     baskets = [{"a": 1.0, "b": 2.0}, {"a": 3.0, "b": 4.0, "c": 1.0}, {"a": 5.0}]
     found = cooccurrences(entries_of(spark, baskets), 2, [F.sum("weight").alias("total")])
