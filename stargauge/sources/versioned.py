stream_one_vote_per_user: read each batch and stored file once

Symptom: Streaming 353,500 ratings in three batches reads 1,782,361 rows in 63 stages.
Evidence: Later batches were scanned and grouped twice, for a semi join that the next join repeated. Stored changes were scanned twice, and a batch's movies grouped up to four times.
Fix: A stored table can now be read for a join: its files are merged in one shuffle by key, and filtered first only if the wanted keys fit a broadcast. Untouched buckets are still skipped.
Effect: at 1 GB of input CPU 777 -> 710 s, shuffle 2.66 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 6.51 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3544 -> 2638 s, shuffle 20.92 -> 12.82 GB, spill 0.00 -> 0.00 GB, read 56.15 -> 42.66 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 535 -> 563 s, shuffle 2.21 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 5.08 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stargauge.operators.aggregates import greatest_row
 from stargauge.operators.joins import filter_by_keys, keep_matching
-from stargauge.operators.sizing import estimated_bytes
+from stargauge.operators.sizing import estimated_bytes, fits_broadcast
 from stargauge.sources.filesystem import Location
 
 # Rows passed to ``upsert`` may have this boolean column; true removes the row's key.
@@ -84,10 +84,14 @@ class VersionedTable:
         """The ``files`` of all changes so far, which have the DDL ``schema``."""
         return self._scan(schema, self._head.ledger)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, or_more: bool = False) -> DataFrame:
         """The current rows, or only those with the keys in ``matching``.
 
         ``matching`` has the first key column and any of the others, and each value of them once.
+
+        ``or_more`` is for a caller that joins or groups by the table's keys anyway, and needs a
+        table with one row per key. Other keys are then left out only where that takes no shuffle,
+        and each file is read once.
         """
         head = self._head
         if not self.exists():
@@ -95,11 +99,15 @@ class VersionedTable:
         if matching is not None and head.n_buckets > 1:
             touched = matching.select(head.bucket()).distinct().collect()
             head = head.only({bucket for (bucket,) in touched})
-        return self._rows(head, matching)
+        if or_more and matching is not None and not fits_broadcast(matching):
+            matching = None
+        return self._rows(head, matching, by_key=or_more)
 
-    def read_if_exists(self, matching: DataFrame | None = None) -> DataFrame | None:
+    def read_if_exists(
+        self, matching: DataFrame | None = None, or_more: bool = False
+    ) -> DataFrame | None:
         """As ``read``, but ``None`` before the first change."""
-        return self.read(matching) if self.exists() else None
+        return self.read(matching, or_more) if self.exists() else None
 
     def replace(self, rows: DataFrame, note: dict | None = None, keys: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be derived from its current rows.
@@ -156,7 +164,11 @@ class VersionedTable:
         parts = [part for name in sorted(divided) for part in self._buckets_in(name)]
         return self._paths([folder for folder in whole + parts if folder not in used])
 
-    def _rows(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
+    def _rows(
+        self, version: _Version, matching: DataFrame | None = None, by_key: bool = False
+    ) -> DataFrame:
+        """Lay the changes over the base: by an anti join, or in one shuffle of both ``by_key``."""
+
         def narrow(rows: DataFrame) -> DataFrame:
             return rows if matching is None else keep_matching(rows, matching)
 
@@ -167,9 +179,14 @@ class VersionedTable:
         flagged = StructType.fromJson(version.schema).add(DELETED, "boolean")
         number = F.regexp_extract("_metadata.file_path", r".*/(\d{8})-", 1)
         changes = narrow(self._scan(flagged, version.changes).withColumn("_order", number))
+        values = [name for name in flagged.names if name not in version.keys]
+        if by_key:
+            # Few keys repeat, so grouping before the shuffle would only add a sort.
+            both = base.unionByName(changes, allowMissingColumns=True).repartition(*version.keys)
+            latest = greatest_row(both, version.keys, ["_order", *values])
+            return _live(latest).select(*schema.names)
         unchanged = filter_by_keys(base, changes, version.keys, "left_anti")
         if len(version.changes) > len(set(map(_bucket_of, version.changes))):
-            values = [name for name in flagged.names if name not in version.keys]
             changes = greatest_row(changes, version.keys, ["_order", *values])
         return unchanged.unionByName(_live(changes).select(*schema.names))
 

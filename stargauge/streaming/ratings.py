@@ -79,13 +79,13 @@ def keep_one_vote_per_user(job: StreamJob, ratings: DataFrame) -> None:
 
     def changed_votes(batch: DataFrame) -> DataFrame:
         votes = raters.latest_votes(batch)
-        current = job.table("votes").read_if_exists(votes.select(*raters.VOTE_KEYS))
+        current = job.table("votes").read_if_exists(votes.select(*raters.VOTE_KEYS), or_more=True)
         return raters.newer_votes(votes, votes.limit(0) if current is None else current)
 
     def revised_means(changed: DataFrame, table: VersionedTable) -> DataFrame:
         balance = _vote_balance(changed)
-        stored = table.read_if_exists(balance.select("movie_id"))
-        totals = add_to_stored(balance, stored, ["movie_id"])
+        stored = table.read_if_exists(balance.select("movie_id"), or_more=True)
+        totals = _changed_totals(balance, stored)
         if stored is not None:
             totals = _recount_after_outsize_votes(totals, changed, job.table("votes"))
         return totals.withColumn("avg_rating", F.col("total") / F.col("n_raters"))
@@ -106,6 +106,13 @@ def _vote_balance(changed: DataFrame) -> DataFrame:
     )
 
 
+def _changed_totals(balance: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The new totals of the movies in ``balance``; ``stored`` may hold other movies too."""
+    earlier = None if stored is None else stored.withColumn("n_changes", F.lit(0))
+    totals = add_to_stored(balance.withColumn("n_changes", F.lit(1)), earlier, ["movie_id"])
+    return totals.where(F.col("n_changes") > 0).drop("n_changes")
+
+
 def _recount_after_outsize_votes(
     totals: DataFrame, changed: DataFrame, earlier_votes: VersionedTable
 ) -> DataFrame:

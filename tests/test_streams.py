@@ -15,12 +15,15 @@ from stargauge.sources.warehouse import read_tables, stream_table
 from stargauge.streaming import ratings, reviews
 from stargauge.streaming.runner import StreamJob
 from tests.support import (
+    NO_BROADCAST,
     arrow_table,
     assert_rows,
     frame,
     moment,
     rows_of,
     run_sql,
+    settings,
+    stages_run,
     write_file,
     write_tables,
 )
@@ -173,6 +176,44 @@ def test_ratings_may_arrive_in_any_order(spark, tmp_path, monkeypatch, keep, sql
     assert_same_as_batch(job.table().read(), data_dir, sql)
 
 
+def test_large_batches_of_votes_are_read_once_and_rewrite_only_their_movies(spark, tmp_path):
+    nameless, untitled = (None, "2", 1.0, None), ("a", None, 3.0, None)
+    batches = [
+        [("a", "1", 2.0, None), ("a", "3", 4.0, None), nameless, untitled],
+        [("a", "1", 3.0, moment(5)), ("a", "1", 3.0, moment(5)), ("b", "3", None, None)],
+        [("a", "1", 5.0, moment(4)), ("b", "1", 1.0, None), nameless, untitled],
+    ]
+    (tmp_path / "inbox").mkdir()
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_table(batch, "ratings"), tmp_path / "inbox" / str(number))
+        job = StreamJob(spark, str(tmp_path / "job"))
+        arriving = stream_table(spark, str(tmp_path / "inbox"), "ratings", 1)
+        with settings(spark, NO_BROADCAST):
+            ratings.keep_one_vote_per_user(job, arriving)
+            job.wait()
+        assert job._query.lastProgress.numInputRows == len(batch)
+
+    means = job.table().read().select("movie_id", "n_raters", "avg_rating")
+    assert_rows(means, [("1", 2, 2.0), ("2", 2, 1.0), ("3", 1, 4.0), (None, 2, 3.0)])
+    [last_change] = (tmp_path / "job" / "current" / "data").glob("00000003-*")
+    assert_rows(pq.read_table(last_change, columns=["movie_id"]), [("1",), ("2",), (None,)])
+
+
+def test_a_table_that_is_read_for_a_join_scans_each_file_once(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path))
+    for rows in (
+        [("a", 9, None), ("b", 9, None), ("c", 9, None), (None, 9, None)],
+        [("a", 5, None), ("b", None, True)],
+        [("a", None, False), (None, 1, None)],
+    ):
+        table.upsert(frame(spark, rows, f"key string, n int, {versioned.DELETED} boolean"), ["key"])
+    wanted = frame(spark, [("a",), ("b",), (None,)], "key string")
+    assert_rows(table.read(wanted, or_more=True), [("a", None), (None, 1)])
+    with settings(spark, NO_BROADCAST), stages_run(spark) as stages:
+        assert_rows(table.read(wanted, or_more=True), [("a", None), ("c", 9), (None, 1)])
+    assert sum(stage.inputRecords() for stage in stages) == 8
+
+
 def test_line_stream_resumes_and_sets_bad_lines_aside_once(spark, tmp_path, monkeypatch):
     def start(job, inbox):
         movies = frame(spark, STATIC["movies"], "movies")
